@@ -1,0 +1,277 @@
+"""A Parquet table with numbered versions.
+
+Spark writes every change into a folder of its own, ``data/write_id=<id>``, which is never touched again. A
+change takes effect when one small record, ``commits/<version>``, names the folders that now make up the table.
+So readers see all of a change or none of it, a stopped job leaves only an unnamed folder, and every earlier
+version stays readable.
+"""
+
+from __future__ import annotations
+
+import bisect
+import json
+import uuid
+from collections import Counter
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass
+from datetime import UTC, datetime, timedelta
+
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
+
+from claimlake.operators.skew import join_lookup, pin
+from claimlake.sources.location import Location
+
+ROWS_PER_FILE = 4_000_000
+_WRITE_ID = "write_id"
+
+
+class SchemaMismatch(ValueError):
+    """The rows do not fit the table; ``column`` is the first column that differs."""
+
+    def __init__(self, column: str, expected: str | None, found: str | None):
+        super().__init__(f"column {column} is {expected or 'absent'} in the table but {found or 'absent'} in the rows")
+        self.column = column
+
+
+class UnknownVersion(LookupError):
+    """The table has no version with that number or at that moment."""
+
+
+class ConcurrentCommit(RuntimeError):
+    """Another writer took the version number first. The table is intact and the job can be run again."""
+
+
+@dataclass(frozen=True)
+class Commit:
+    """One version of a table.
+
+    ``writes`` maps its folders to their readable rows, ``retired`` lists the partitions of those folders that
+    later changes replaced, and ``marks`` is where jobs note, with the data itself, how far they have got.
+    """
+
+    version: int
+    operation: str
+    committed_at: str
+    rows: int
+    schema: dict
+    partition_by: list[str]
+    writes: dict[str, int]
+    retired: dict[str, list[str]]
+    marks: dict[str, int]
+
+    @property
+    def moment(self) -> datetime:
+        """When the version was committed."""
+        return datetime.fromisoformat(self.committed_at)
+
+
+@dataclass(frozen=True)
+class StagedWrite:
+    """Rows that are written but belong to no version yet."""
+
+    write_id: str
+    rows: int
+    schema: dict
+    partition_by: list[str]
+    base: Commit | None
+
+
+class VersionedTable:
+    """The table at ``path``. ``partition_by`` applies when it is created; afterwards its own layout does."""
+
+    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
+        self.spark = spark
+        self.path = str(path)
+        self._partition_by = list(partition_by)
+
+    def latest(self) -> Commit | None:
+        """The current version, or None before the first commit."""
+        beyond = 1
+        while self._record(beyond - 1).exists():
+            beyond *= 2
+        count = bisect.bisect(range(beyond - 1), False, lo=beyond // 2, key=lambda v: not self._record(v).exists())
+        return self._load(count - 1) if count else None
+
+    def commit_of(self, version: int | None = None, *, at: datetime | None = None) -> Commit:
+        """The commit of a version, the last one not after the moment ``at``, or else the current one."""
+        if version is not None and at is not None:
+            raise ValueError("give a version or a moment, not both")
+        if version is not None:
+            if not self._record(version).exists():
+                raise UnknownVersion(f"{self.path} has no version {version}")
+            return self._load(version)
+        latest = self.latest()
+        if latest is None:
+            raise UnknownVersion(f"{self.path} has no version yet")
+        if at is None:
+            return latest
+        earlier = bisect.bisect(range(latest.version + 1), at.astimezone(UTC), key=lambda v: self._load(v).moment)
+        if earlier == 0:
+            raise UnknownVersion(f"{self.path} had no version at {at.isoformat()}")
+        return self._load(earlier - 1)
+
+    def read(self, version: int | None = None, *, at: datetime | None = None) -> DataFrame:
+        """The rows of a version. Filters on partition columns skip whole folders."""
+        return self._scan(self.commit_of(version, at=at)).drop(_WRITE_ID)
+
+    def read_difference(self, version: int, other: int) -> DataFrame:
+        """The rows of ``version`` in files that ``other`` does not share; all rows that differ are among them."""
+        return self._scan(self.commit_of(version)).where(~_is_in(self.commit_of(other))).drop(_WRITE_ID)
+
+    def files(self, version: int | None = None) -> DataFrame:
+        """One row per data file of a version: its write_id, partition values, file name and rows."""
+        commit = self.commit_of(version)
+        name = F.col("_metadata.file_name") if commit.writes else F.lit("")
+        by_file = self._scan(commit).groupBy(_WRITE_ID, *commit.partition_by, name.alias("file"))
+        return by_file.agg(F.count("*").alias("rows"))
+
+    def history(self) -> DataFrame:
+        """Every version with its operation, commit time and row count."""
+        reader = self.spark.read.schema("version bigint, operation string, committed_at timestamp, rows bigint")
+        return reader.json(f"{self.path}/commits", recursiveFileLookup=True)
+
+    def overwrite(self, rows: DataFrame, *, new_schema: bool = False, marks: Mapping[str, int] | None = None) -> Commit:
+        """Replace all rows; with ``new_schema`` the columns may change as well."""
+        return self.publish(self.stage(rows, new_schema=new_schema), marks=marks)
+
+    def append(self, rows: DataFrame, *, marks: Mapping[str, int] | None = None) -> Commit:
+        """Add rows without rewriting any."""
+        return self.publish(self.stage(rows), append=True, marks=marks)
+
+    def stage(self, rows: DataFrame, *, new_schema: bool = False) -> StagedWrite:
+        """Check and write rows without changing the table; `publish` makes them a version."""
+        return self._stage(rows, self.latest(), new_schema=new_schema)
+
+    def publish(self, staged: StagedWrite, *, append: bool = False, marks: Mapping[str, int] | None = None) -> Commit:
+        """Make staged rows the whole table, or an addition to it."""
+        if append:
+            return self._commit(staged, "APPEND", [], marks)
+        return self._commit(staged, "WRITE", None, marks)
+
+    def merge(self, keys: DataFrame, rows: DataFrame, *, marks: Mapping[str, int] | None = None) -> Commit:
+        """In one version, remove all rows that equal one of the distinct ``keys`` in its columns and add ``rows``.
+
+        Null keys match nulls. Only partitions that hold a removed row are rewritten.
+        """
+        base = self.latest()
+        if base is None:
+            return self._commit(self._stage(rows, None), "MERGE", [], marks)
+        rows = _conformed(rows, base)
+        current, on = self._scan(base), keys.columns
+        flagged = join_lookup(current, keys.withColumn("_hit", F.lit(True)), on, "left", match_nulls=True)
+        parts = flagged.groupBy(_WRITE_ID, *base.partition_by).agg(
+            F.count("*").alias("rows"), F.max("_hit").alias("_hit")
+        )
+        replaced = _list_parts(parts.where("_hit"), base)
+        kept = join_lookup(current.where(_is_among(replaced, base)), keys, on, "left_anti", match_nulls=True)
+        return self._commit(self._stage(kept.drop(_WRITE_ID).unionByName(rows), base), "MERGE", replaced, marks)
+
+    def compact(self, rows_per_file: int = ROWS_PER_FILE) -> Commit:
+        """In one version, rewrite the partitions that have more files than their rows call for."""
+        base = self.commit_of()
+        by_write = self.files(base.version).groupBy(_WRITE_ID, *base.partition_by)
+        parts = by_write.agg(F.sum("rows").alias("rows"), F.count("*").alias("_files"))
+        partition = Window.partitionBy(*base.partition_by)
+        parts = parts.withColumn("_wanted", F.ceil(F.sum("rows").over(partition) / rows_per_file))
+        parts = pin(parts.withColumn("_files", F.sum("_files").over(partition)).where("_files > _wanted"))
+        replaced = _list_parts(parts, base)
+
+        place = F.xxhash64("_metadata.file_name", "_metadata.row_index") if base.writes else F.lit(0)
+        scattered = self._scan(base).where(_is_among(replaced, base)).withColumn("_place", place)
+        keys = [_WRITE_ID, *base.partition_by]
+        sized = join_lookup(scattered, parts.select(*keys, "_wanted"), keys, match_nulls=True)
+        gathered = sized.repartition(*base.partition_by, F.pmod("_place", "_wanted"))
+        staged = self._write(gathered.drop(_WRITE_ID, "_place", "_wanted"), base, base.partition_by)
+        return self._commit(staged, "OPTIMIZE", replaced, None)
+
+    def _scan(self, commit: Commit) -> DataFrame:
+        schema = StructType([*StructType.fromJson(commit.schema), StructField(_WRITE_ID, StringType())])
+        if not commit.writes:
+            return self.spark.createDataFrame([], schema).limit(0)
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
+        rows = reader.parquet(*map(self._folder, commit.writes))
+        return (rows.where(_is_in(commit)) if commit.retired else rows).select(*schema.names)
+
+    def _stage(self, rows: DataFrame, base: Commit | None, *, new_schema: bool = False) -> StagedWrite:
+        partition_by = self._partition_by
+        if base and not new_schema:
+            rows, partition_by = _conformed(rows, base), base.partition_by
+        # Rebalancing gives a small partition one file and spreads a large one over as many tasks as it needs.
+        return self._write(rows.hint("rebalance", *partition_by) if partition_by else rows, base, partition_by)
+
+    def _write(self, rows: DataFrame, base: Commit | None, partition_by: list[str]) -> StagedWrite:
+        write_id, written = uuid.uuid4().hex, Observation()
+        counted = rows.observe(written, F.count("*").alias("rows"))
+        counted.write.partitionBy(*partition_by).parquet(self._folder(write_id))
+        return StagedWrite(write_id, written.get["rows"], rows.schema.toNullable().jsonValue(), partition_by, base)
+
+    def _commit(
+        self, staged: StagedWrite, operation: str, replaced: list[Row] | None, marks: Mapping[str, int] | None
+    ) -> Commit:
+        """Record ``staged`` plus the base version without its ``replaced`` parts; None replaces all of it."""
+        base, moment = staged.base, datetime.now(UTC)
+        writes, retired = Counter({staged.write_id: staged.rows}), {}
+        if base and replaced is not None:
+            writes.update(base.writes)
+            retired = {write_id: list(parts) for write_id, parts in base.retired.items()}
+            for write_id, part, rows in replaced:
+                writes[write_id] -= rows
+                retired.setdefault(write_id, []).append(part)
+        commit = Commit(
+            version=base.version + 1 if base else 0,
+            operation=operation,
+            committed_at=(max(moment, base.moment + timedelta(milliseconds=1)) if base else moment).isoformat(),
+            rows=writes.total(),
+            schema=staged.schema,
+            partition_by=staged.partition_by,
+            writes={write_id: rows for write_id, rows in writes.items() if rows},
+            retired={write_id: parts for write_id, parts in retired.items() if writes[write_id]},
+            marks={**(base.marks if base else {}), **(marks or {})},
+        )
+        # Renaming a folder never replaces one that has content, so of two racing writers exactly one wins.
+        text, pending = json.dumps(asdict(commit)), Location(self.spark, f"{self.path}/commits/.{uuid.uuid4().hex}")
+        (pending / "commit.json").write_text(text)
+        pending.rename(Location(self.spark, f"{self.path}/commits/{commit.version:010d}"))
+        if self._record(commit.version).read_text() != text:
+            raise ConcurrentCommit(f"another writer committed version {commit.version} of {self.path}")
+        return commit
+
+    def _folder(self, write_id: str) -> str:
+        return f"{self.path}/data/{_WRITE_ID}={write_id}"
+
+    def _record(self, version: int) -> Location:
+        return Location(self.spark, f"{self.path}/commits/{version:010d}/commit.json")
+
+    def _load(self, version: int) -> Commit:
+        return Commit(**json.loads(self._record(version).read_text()))
+
+
+def _conformed(rows: DataFrame, commit: Commit) -> DataFrame:
+    """The rows in the table's column order. Columns are matched by name and never cast."""
+    expected = {field.name: field.dataType.simpleString() for field in StructType.fromJson(commit.schema)}
+    found = dict(rows.dtypes)
+    for name in expected | found:
+        if expected.get(name) != found.get(name):
+            raise SchemaMismatch(name, expected.get(name), found.get(name))
+    return rows.select(*expected)
+
+
+def _part(commit: Commit) -> Column:
+    """The name of a row's partition within its write. It uses partition columns only, so it prunes folders."""
+    return F.to_json(F.array(*[F.col(name).cast("string") for name in (_WRITE_ID, *commit.partition_by)]))
+
+
+def _list_parts(parts: DataFrame, commit: Commit) -> list[Row]:
+    """(write id, part name, rows) per folder: less than the file listing that Spark holds for any scan."""
+    return parts.select(_WRITE_ID, _part(commit), "rows").collect()
+
+
+def _is_among(parts: list[Row], commit: Commit) -> Column:
+    return _part(commit).isin([name for _, name, _ in parts])
+
+
+def _is_in(commit: Commit) -> Column:
+    retired = [name for names in commit.retired.values() for name in names]
+    return F.col(_WRITE_ID).isin(list(commit.writes)) & ~_part(commit).isin(retired)
