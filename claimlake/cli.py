@@ -1,0 +1,182 @@
+"""Run the claim jobs from the command line."""
+
+import argparse
+import inspect
+from collections.abc import Callable, Sequence
+from datetime import UTC, date, datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from claimlake.full_run import Platform
+from claimlake.lake import audit
+from claimlake.lake import jobs as lake_jobs
+from claimlake.lake.layout import open_lake
+from claimlake.models.warehouse import Warehouse
+from claimlake.operators.expectations import all_passed
+from claimlake.plans.directory import all_plans
+from claimlake.reports import layers
+from claimlake.schemas import TABLES
+from claimlake.session import session_builder
+from claimlake.sources import json_files
+from claimlake.sources.trace import RunTrace
+from claimlake.sources.versioned import Commit, SchemaMismatch, UnknownVersion
+from claimlake.validation import jobs as validation_jobs
+from claimlake.validation.validator import Validator
+
+TESTS_FAILED, REFUSED = 1, 2
+
+
+def validate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Split claim files into valid claims and a quarantine."""
+    outputs = validation_jobs.Outputs(args.valid, args.quarantine, args.trace)
+    validator = Validator.read(spark, args.catalog, args.as_of)
+    if args.arrays:
+        verdicts = validation_jobs.validate_exports(json_files.read_exports(spark, args.input), outputs, validator)
+    else:
+        verdicts = validation_jobs.validate_line_files(spark, args.input, outputs, validator)
+    verdicts.groupBy("valido").count().show()
+
+
+def load(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Replace the lake's content with JSON-lines files of accepted claims."""
+    _announce(lake_jobs.load_files(args.input, open_lake(spark, args.lake), RunTrace(spark, args.trace)))
+
+
+def append(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add the valid landed claims (Parquet) that the lake does not hold yet."""
+    landed = spark.read.schema(TABLES["claims_raw"]).parquet(args.input)
+    validator = Validator.read(spark, args.catalog, args.as_of)
+    added = lake_jobs.append_new_claims(landed, open_lake(spark, args.lake), args.quarantine, validator)
+    print(f"{added.count()} claims added")
+
+
+def merge(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge claim corrections (Parquet) into the lake."""
+    corrections = spark.read.schema(TABLES["claim_corrections"]).parquet(args.input)
+    _announce(lake_jobs.merge_corrections(corrections, open_lake(spark, args.lake)))
+
+
+def compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rewrite the lake's small files without changing its content."""
+    _announce(open_lake(spark, args.lake).compact())
+
+
+def history(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the lake's versions, newest first."""
+    _show(audit.history(open_lake(spark, args.lake)).orderBy("version", ascending=False), args)
+
+
+def models(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Build the silver and gold tables."""
+    lake, warehouse = open_lake(spark, args.lake), Warehouse(spark, args.warehouse)
+    if args.select in ("all", "silver"):
+        warehouse.build_silver(lake)
+    if args.select in ("all", "gold"):
+        warehouse.build_gold()
+        warehouse.reconciliation().show(truncate=False)
+
+
+def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rebuild only those monthly KPIs that changes to the lake have touched."""
+    Warehouse(spark, args.warehouse).refresh_monthly(open_lake(spark, args.lake))
+
+
+def test(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Run the data tests on the stored tables; the exit code is 1 if any fails."""
+    return _verdict(Warehouse(spark, args.warehouse).run_tests())
+
+
+def run(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Validate, load, build and test in one go; the exit code is 1 if a data test fails."""
+    return _verdict(Platform(spark, args.root).run(args.input, Validator.read(spark, args.catalog, args.as_of)))
+
+
+def sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a SQL statement on the layer views of any lake version, and on the model tables."""
+    stored = open_lake(spark, args.lake).read(args.version, at=args.at)
+    layers.register_views(json_files.read_claim_files(spark, args.raw) if args.raw else stored, stored)
+    if args.warehouse:
+        Warehouse(spark, args.warehouse).register_views()
+    _show(spark.sql(args.statement), args)
+
+
+def plan(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a named plan on the tables of a data folder."""
+    chosen = all_plans()[args.name]
+    given = {"output_dir": args.output_dir, "as_of": args.as_of}
+    options = {name: value for name, value in given.items() if value and name in inspect.signature(chosen).parameters}
+    _show(chosen(spark, args.data_dir, **options), args)
+
+
+def parser() -> argparse.ArgumentParser:
+    """The parser of all commands."""
+    root = argparse.ArgumentParser(prog="claimlake", description=__doc__)
+    commands = root.add_subparsers(required=True, metavar="command")
+
+    def command(action: Callable, *positionals: str, validates: bool = False, shows: bool = False):
+        own = commands.add_parser(action.__name__, help=action.__doc__, description=action.__doc__)
+        own.set_defaults(action=action)
+        for name in positionals:
+            own.add_argument(name)
+        if validates:
+            own.add_argument("--catalog", required=True, help="folder with the insurance_types and providers tables")
+            today = datetime.now(UTC).date()
+            own.add_argument("--as-of", type=date.fromisoformat, default=today, help="last valid accident day")
+        if shows:
+            own.add_argument("--rows", type=int, default=20, help="rows to print")
+            own.add_argument("--save", help="write the whole result as Parquet to this new folder instead")
+        return own
+
+    validating = command(validate, "input", "valid", "quarantine", "trace", validates=True)
+    validating.add_argument("--arrays", action="store_true", help="each file is one JSON array, not JSON lines")
+    command(load, "input", "lake", "trace")
+    command(append, "input", "lake", "quarantine", validates=True)
+    command(merge, "input", "lake")
+    command(compact, "lake")
+    command(history, "lake", shows=True)
+    command(models, "lake", "warehouse").add_argument("--select", choices=("all", "silver", "gold"), default="all")
+    command(refresh, "lake", "warehouse")
+    command(test, "warehouse")
+    command(run, "input", "root", validates=True)
+
+    querying = command(sql, "lake", "statement", shows=True)
+    querying.add_argument("--raw", help="JSON-lines claim files to offer as the bronze view")
+    querying.add_argument("--warehouse", help="also offer the model tables of this folder")
+    moment = querying.add_mutually_exclusive_group()
+    moment.add_argument("--version", type=int, help="read this version of the lake")
+    moment.add_argument("--at", type=datetime.fromisoformat, help="read the lake as it was at this ISO moment")
+
+    planning = command(plan, shows=True)
+    planning.add_argument("name", choices=sorted(all_plans()), metavar="name", help="one of: %(choices)s")
+    planning.add_argument("data_dir")
+    planning.add_argument("--output-dir", help="where a plan that writes puts its outputs")
+    planning.add_argument("--as-of", type=date.fromisoformat, help="last valid accident day")
+    return root
+
+
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Run one command and return its exit code."""
+    root = parser()
+    args = root.parse_args(arguments)
+    try:
+        return args.action(spark or session_builder().getOrCreate(), args) or 0
+    except (FileExistsError, SchemaMismatch, UnknownVersion) as refusal:
+        root.exit(REFUSED, f"claimlake: {refusal}\n")
+
+
+def _announce(commit: Commit | None) -> None:
+    print(f"version {commit.version}: {commit.operation}, {commit.rows} rows" if commit else "nothing to load")
+
+
+def _show(result: DataFrame, args: argparse.Namespace) -> None:
+    if args.save:
+        result.write.parquet(args.save)
+    else:
+        result.show(args.rows, truncate=False)
+
+
+def _verdict(report: DataFrame) -> int:
+    report.orderBy("modelo", "columna", "prueba").show(report.count(), truncate=False)
+    passed = all_passed(report)
+    print("all data tests passed" if passed else "some data tests failed")
+    return 0 if passed else TESTS_FAILED

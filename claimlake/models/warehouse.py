@@ -107,6 +107,12 @@ class Warehouse:
         ]
         return reduce(DataFrame.unionByName, totals)
 
+    def register_views(self) -> None:
+        """Offer the models that have been built as views under their own names."""
+        for name in (SILVER, MONTHLY, PROVIDERS):
+            if self.table(name).latest():
+                self.read(name).createOrReplaceTempView(name)
+
     def run_tests(self) -> DataFrame:
         """Run the data tests on the stored tables, keep their report as a table and return it."""
         tables = {name: self.read(name) for name in MODEL_TESTS}

@@ -95,6 +95,11 @@ def typed_exports(exports: DataFrame) -> DataFrame:
     return _with_declared_types(export_fields(exports), is_corrupt=F.col("indice") < 0)
 
 
+def read_claim_files(spark: SparkSession, path: str) -> DataFrame:
+    """`typed_lines` of the JSON-lines files under ``path``, each with its file (fichero)."""
+    return typed_lines(read_lines(spark, path).select("fichero", "texto"))
+
+
 def _with_declared_types(parsed: DataFrame, is_corrupt: Column) -> DataFrame:
     """Number fields take JSON numbers only and are null otherwise; text fields take any value as text."""
     typed = {name: json_values.unmark(F.col(f"_fields.{name}")) for name in CLAIM_FIELDS}
