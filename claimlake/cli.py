@@ -17,9 +17,10 @@ from claimlake.plans.directory import all_plans
 from claimlake.reports import layers
 from claimlake.schemas import TABLES
 from claimlake.session import session_builder
-from claimlake.sources import json_files
+from claimlake.sources import claim_json, json_files
+from claimlake.sources.commits import Commit, ConcurrentCommit, UnknownVersion
 from claimlake.sources.trace import RunTrace
-from claimlake.sources.versioned import Commit, SchemaMismatch, UnknownVersion
+from claimlake.sources.versioned import SchemaMismatch
 from claimlake.validation import jobs as validation_jobs
 from claimlake.validation.validator import Validator
 
@@ -94,7 +95,7 @@ def run(spark: SparkSession, args: argparse.Namespace) -> int:
 def sql(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a SQL statement on the layer views of any lake version, and on the model tables."""
     stored = open_lake(spark, args.lake).read(args.version, at=args.at)
-    layers.register_views(json_files.read_claim_files(spark, args.raw) if args.raw else stored, stored)
+    layers.register_views(claim_json.read_claim_files(spark, args.raw) if args.raw else stored, stored)
     if args.warehouse:
         Warehouse(spark, args.warehouse).register_views()
     _show(spark.sql(args.statement), args)
@@ -160,7 +161,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     args = root.parse_args(arguments)
     try:
         return args.action(spark or session_builder().getOrCreate(), args) or 0
-    except (FileExistsError, SchemaMismatch, UnknownVersion) as refusal:
+    except (ConcurrentCommit, FileExistsError, SchemaMismatch, UnknownVersion) as refusal:
         root.exit(REFUSED, f"claimlake: {refusal}\n")
 
 

@@ -20,12 +20,12 @@ class Platform:
         self.lake = open_lake(spark, f"{root}/lago")
         self.warehouse = Warehouse(spark, f"{root}/modelos")
 
-    def run(self, input_path: str, validator: Validator) -> DataFrame:
+    def run(self, input_path: str, validator: Validator, line_end: str | None = None) -> DataFrame:
         """Process the JSON-lines claim files at ``input_path`` and return the report of the data tests.
 
         Every phase replaces its output whole, so running again after a stop anywhere ends with the same tables.
         """
-        validate_line_files(self.spark, input_path, self.outputs, validator)
+        validate_line_files(self.spark, input_path, self.outputs, validator, line_end)
         load_files(self.outputs.valid, self.lake, self.trace)
         self.warehouse.build(self.lake)
         return self.warehouse.run_tests()

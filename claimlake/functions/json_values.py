@@ -25,14 +25,16 @@ def mark(text: Column) -> Column:
 
 
 def object_fields(marked: Column, names: Sequence[str]) -> Column:
-    """A struct of the marked values under ``names``; null unless the text is exactly one object.
+    """The `json_type` (types) and the text (texts) of the values under ``names``, as a struct of two arrays.
 
-    Keys are case-sensitive, the last of a repeated key wins and an absent key gives null.
+    It is null unless the text is exactly one object. Keys are case-sensitive and the last of a repeated key wins.
     """
     fields = ", ".join(f"`~{name}`: string" for name in names)
 
     def if_alone(first: Column, second: Column) -> Column:
-        return F.when(second["end"].isNotNull(), F.struct(*[first[f"~{name}"].alias(name) for name in names]))
+        values = F.array(*[first[f"~{name}"] for name in names])
+        types, texts = F.transform(values, json_type), F.transform(values, unmark)
+        return F.when(second["end"].isNotNull(), F.struct(types.alias("types"), texts.alias("texts")))
 
     return _read_before_end(marked, f"struct<{fields}, end: string>", '{"end":""}', if_alone)
 
@@ -73,23 +75,12 @@ def unmark(value: Column) -> Column:
     )
 
 
-def number_text(value: Column) -> Column:
-    """The spelling of a marked number; null for any other value."""
-    is_number = value.startswith("-") | F.substring(value, 1, 1).between("0", "9")
-    return F.when(is_number, F.substring_index(value, "~", 1))
-
-
 def json_text(value: Column) -> Column:
     """A marked value as JSON text without white space."""
     quoted = F.regexp_replace(F.to_json(F.array(unmark(value))), r"\A\[|\]\z", "")
     return F.when(value.startswith("~") | (value == "null~"), quoted).otherwise(unmark(value))
 
 
-def evaluated_once(value: Column) -> Column:
-    """``value`` behind a one-row generator, so that filters on its parts cannot each parse the text again."""
-    return F.explode(F.array(value))
-
-
 def _read_before_end(marked: Column, data_type: str, end: str, pick: Callable[[Column, Column], Column]) -> Column:
     """Read the list ``[marked, end]`` and ``pick`` from its first two values.
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 INFINITY = float("inf")
 _CENTS = "decimal(28,0)"
 _WHOLE = "decimal(38,0)"
+_LARGE_CENTS = 10**10
 
 
 def finite(amount: Column) -> Column:
@@ -18,16 +19,16 @@ def finite(amount: Column) -> Column:
 
 
 def cents(amount: Column) -> Column:
-    """A finite amount in whole cents, halves of its decimal value away from zero; null for other amounts.
+    """A finite amount in whole cents, halves of its decimal value away from zero; null for other amounts."""
+    return F.coalesce(_clear_cents(amount).cast(_CENTS), _cents_by_decimal_value(amount))
 
-    Casting a double to a decimal goes through text and is slow, so only amounts that are huge or close to a
-    half cent take that way.
-    """
-    scaled = amount * 100
-    nearest = F.rint(scaled)
-    is_clear = (F.abs(scaled) < 1e13) & (F.abs(scaled - nearest) < 0.49)
-    by_decimal_value = finite(amount).cast("decimal(28,2)") * 100
-    return F.when(is_clear, nearest.cast("bigint").cast(_CENTS)).otherwise(by_decimal_value.cast(_CENTS))
+
+def total_cents(amount: Column) -> Column:
+    """The exact sum of `cents`, as an aggregate. It adds two longs per row, which is much faster than one decimal."""
+    clear, unclear = _clear_cents(amount), _cents_by_decimal_value(amount)
+    low = F.coalesce(clear, (unclear % _LARGE_CENTS).cast("bigint"))
+    high = F.when(clear.isNotNull(), 0).otherwise(F.call_function("div", unclear, F.lit(_LARGE_CENTS)))
+    return F.sum(high).cast("decimal(20,0)") * _LARGE_CENTS + F.sum(low)
 
 
 def euros(whole_cents: Column) -> Column:
@@ -65,6 +66,18 @@ def shortest_text(amount: Column) -> Column:
     )
 
 
+def _clear_cents(amount: Column) -> Column:
+    """The cents of an amount that is neither huge nor close to a half cent, so that double arithmetic is enough."""
+    scaled = amount * 100
+    nearest = F.rint(scaled)
+    return F.when((F.abs(scaled) < _LARGE_CENTS) & (F.abs(scaled - nearest) < 0.49), nearest.cast("bigint"))
+
+
+def _cents_by_decimal_value(amount: Column) -> Column:
+    """Exact for any amount below 1e26, but slow, as the cast goes through text. A greater one counts as infinite."""
+    return (amount.try_cast("decimal(28,2)") * 100).cast(_CENTS)
+
+
 def _rounded_quotient(numerator: Column, denominator: Column, half_even: bool) -> Column:
     size = F.abs(F.when(denominator != 0, denominator.cast(_WHOLE)))
     shifted = F.abs(numerator) * 2 + size

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from claimlake.functions.money import INFINITY, finite
 from claimlake.lake.layout import LAKE_ROW, PARTITION_BY
 from claimlake.schemas import CLAIM_FIELDS, CLAIM_KEY
+from claimlake.sources.commits import MERGE
 from claimlake.sources.versioned import VersionedTable
 
 
@@ -16,7 +17,10 @@ def current_rows(lake: VersionedTable) -> DataFrame:
 
 
 def history(lake: VersionedTable) -> DataFrame:
-    """Every version with its operation, readable rows and commit time; ``actual`` marks the current one."""
+    """Every version with its operation, readable rows and commit time; ``actual`` marks the current one.
+
+    A stream does not count the rows it replaces, so ``filas`` is null from its merges until the next compaction.
+    """
     current = lake.commit_of().version
     versions = lake.history().where(F.col("version") <= current)
     return versions.selectExpr(
@@ -36,7 +40,7 @@ def partition_totals(rows: DataFrame) -> DataFrame:
 
 
 def partition_files(lake: VersionedTable, version: int | None = None) -> DataFrame:
-    """Rows and live data files per partition, to see when the lake needs compacting."""
+    """Stored rows and live data files per partition, to see when the lake needs compacting."""
     return lake.files(version).groupBy(*PARTITION_BY).agg(F.sum("rows").alias("filas"), F.count("*").alias("ficheros"))
 
 
@@ -62,7 +66,8 @@ def version_diff(lake: VersionedTable, old: int, new: int) -> DataFrame:
 
     A claim has changed if some combination of its fields occurs a different number of times.
     """
-    both = lake.read(old).withColumn("is_new", F.lit(False)).union(lake.read(new).withColumn("is_new", F.lit(True)))
+    before, after = _rows_to_compare(lake, old, new)
+    both = before.withColumn("is_new", F.lit(False)).union(after.withColumn("is_new", F.lit(True)))
     variants = (
         both.where("siniestro_id IS NOT NULL")
         .groupBy("oficina_id", *CLAIM_FIELDS)
@@ -81,3 +86,11 @@ def version_diff(lake: VersionedTable, old: int, new: int) -> DataFrame:
         F.expr("bool_or(antes != despues)").alias("differs"),
     )
     return claims.where("differs").drop("differs")
+
+
+def _rows_to_compare(lake: VersionedTable, old: int, new: int) -> tuple[DataFrame, DataFrame]:
+    """Corrections replace claims whole, so if nothing else happened in between, the shared rows can be left out."""
+    between = (lake.commit_of(version) for version in range(min(old, new) + 1, max(old, new) + 1))
+    if all(commit.operation == MERGE and commit.merge_key == list(CLAIM_KEY) for commit in between):
+        return lake.read_difference(old, new), lake.read_difference(new, old)
+    return lake.read(old), lake.read(new)

@@ -1,21 +1,22 @@
 """The jobs that change the lake. Each commits at most one version, all or nothing."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from claimlake.lake.layout import ADDED_COLUMNS, lake_rows
 from claimlake.operators.ordered import last_per_key
 from claimlake.schemas import CLAIM, CLAIM_KEY
+from claimlake.sources.commits import Commit
 from claimlake.sources.json_files import read_json_lines, write_json_lines
-from claimlake.sources.scratch import materialized
 from claimlake.sources.trace import LAKE_LOAD, RunTrace
-from claimlake.sources.versioned import Commit, VersionedTable
+from claimlake.sources.versioned import VersionedTable
 from claimlake.validation import quarantine
 from claimlake.validation.validator import Validator, only_valid
 
 # The input of a load. The ids are optional; they tell where a row came from.
 LOAD_INPUT = f"fila_id bigint, registro_id bigint, oficina_id bigint, {CLAIM}"
 CORRECTION_ORDER = ("cambiado_en", "cambio_id")
+ANNULLED = "anulado"
 
 
 def load_files(input_path: str, lake: VersionedTable, trace: RunTrace) -> Commit | None:
@@ -27,38 +28,40 @@ def load(claims: DataFrame, lake: VersionedTable, trace: RunTrace) -> Commit | N
     """Replace the lake's content with ``claims`` and trace it. An empty input changes neither, and gives None."""
     if claims.isEmpty():
         return None
-    commit = lake.overwrite(lake_rows(claims))
-    trace.append(_load_entry(lake, commit))
+    seen = Observation()
+    commit = lake.overwrite(lake_rows(claims).observe(seen, F.collect_set("tipo_seguro").alias("types")))
+    trace.append(_load_entry(lake, commit, sorted(seen.get["types"])))
     return commit
 
 
-def _load_entry(lake: VersionedTable, commit: Commit) -> DataFrame:
+def _load_entry(lake: VersionedTable, commit: Commit, partitions: list[str]) -> DataFrame:
     """A load drops no row, so the count taken during the write serves for both rows in and rows out."""
-    types = lake.read(commit.version).select("tipo_seguro").distinct()
-    return types.agg(F.sort_array(F.collect_list("tipo_seguro")).alias("particiones_generadas")).withColumns(
-        {
-            "fase": F.lit(LAKE_LOAD),
-            "registros_entrada": F.lit(commit.rows),
-            "registros_salida": F.lit(commit.rows),
-            "columnas_anadidas": F.lit(list(ADDED_COLUMNS)),
-            "output_path": F.lit(lake.path),
-            "formato": F.lit("parquet"),
-            "delta_version": F.lit(commit.version),
-            "delta_operacion": F.lit(commit.operation),
-        }
+    return lake.spark.range(1, numPartitions=1).select(
+        F.lit(LAKE_LOAD).alias("fase"),
+        F.lit(commit.rows).alias("registros_entrada"),
+        F.lit(commit.rows).alias("registros_salida"),
+        F.lit(list(ADDED_COLUMNS)).alias("columnas_anadidas"),
+        F.lit(partitions).cast("array<string>").alias("particiones_generadas"),
+        F.lit(lake.path).alias("output_path"),
+        F.lit("parquet").alias("formato"),
+        F.lit(commit.version).alias("delta_version"),
+        F.lit(commit.operation).alias("delta_operacion"),
     )
 
 
 def merge_corrections(corrections: DataFrame, lake: VersionedTable) -> Commit:
     """Apply each claim's latest correction: update the claim, insert it if unknown, or remove it if annulled."""
-    latest = last_per_key(corrections.where("siniestro_id IS NOT NULL"), CLAIM_KEY, CORRECTION_ORDER)
-    with materialized(lake.spark, latest) as winners:
-        return apply_corrections(winners, lake)
+    return lake.merge(lake_changes(latest_corrections(corrections)), CLAIM_KEY, removal=ANNULLED)
 
 
-def apply_corrections(winners: DataFrame, lake: VersionedTable, marks: dict[str, int] | None = None) -> Commit:
-    """Merge corrections that are already one per claim."""
-    return lake.merge(winners.select(*CLAIM_KEY), lake_rows(winners.where("NOT anulado")), marks=marks)
+def latest_corrections(corrections: DataFrame) -> DataFrame:
+    """The correction that counts for each claim, in a batch or a stream. One without a claim number is ignored."""
+    return last_per_key(corrections.where("siniestro_id IS NOT NULL"), CLAIM_KEY, CORRECTION_ORDER)
+
+
+def lake_changes(corrections: DataFrame) -> DataFrame:
+    """Corrections as lake rows that also say whether they annul their claim."""
+    return lake_rows(corrections, ANNULLED)
 
 
 def append_new_claims(landed: DataFrame, lake: VersionedTable, quarantine_path: str, validator: Validator) -> DataFrame:

@@ -33,8 +33,11 @@ def with_year_and_range(claims: DataFrame) -> DataFrame:
     return claims.withColumns({"anio_accidente": year, "rango_importe": amount_range})
 
 
-def lake_rows(claims: DataFrame) -> DataFrame:
-    """Claims as the lake stores them, with their origin. An empty type or date names no folder and becomes null."""
+def lake_rows(claims: DataFrame, *keep: str) -> DataFrame:
+    """Claims as the lake stores them, with their origin and any further columns to ``keep``.
+
+    An empty type or date names no folder and becomes null.
+    """
     ids = [name for name in _ORIGINS if name in claims.columns]
     stored = claims.withColumns(
         {
@@ -44,4 +47,4 @@ def lake_rows(claims: DataFrame) -> DataFrame:
             "fecha_accidente": empty_as_null(F.col("fecha_accidente")),
         }
     )
-    return with_year_and_range(stored.select("origen", "origen_id", "oficina_id", *CLAIM_FIELDS))
+    return with_year_and_range(stored.select("origen", "origen_id", "oficina_id", *CLAIM_FIELDS, *keep))

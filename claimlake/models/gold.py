@@ -8,7 +8,9 @@ from claimlake.models.silver import by_clean_type
 from claimlake.operators.median import with_exact_median
 
 MONTH_AND_TYPE = ("anio_mes", "tipo_seguro")
+_PROVIDER_AND_TYPE = ("codigo_proveedor", "tipo_seguro")
 _AMOUNT = "importe_reclamado"
+_DAYS_OF_MONTH = tuple(f"{day:02d}" for day in range(1, 32))
 
 
 def monthly_totals(silver: DataFrame) -> DataFrame:
@@ -44,19 +46,33 @@ def monthly_kpis(silver: DataFrame) -> DataFrame:
 
 def provider_kpis(silver: DataFrame) -> DataFrame:
     """Volume, amounts, active months, first and last accident and share of the type's claims, per provider and type."""
-    providers = (
-        by_clean_type(silver)
-        .groupBy("codigo_proveedor", "tipo_seguro")
-        .agg(
-            F.count("*").alias("total_siniestros"),
-            F.sum(_AMOUNT).alias("importe_total"),
-            F.avg(_AMOUNT).alias("importe_promedio"),
-            F.max(_AMOUNT).alias("importe_maximo"),
-            F.count_distinct("anio_mes").alias("meses_con_siniestros"),
-            F.min("fecha_accidente").alias("primer_siniestro"),
-            F.max("fecha_accidente").alias("ultimo_siniestro"),
-        )
+    providers = _provider_months(silver).groupBy(*_PROVIDER_AND_TYPE).agg(
+        F.sum("claims").alias("total_siniestros"),
+        F.sum("amount").alias("importe_total"),
+        (F.sum("amount") / F.sum("claims")).alias("importe_promedio"),
+        F.max("greatest").alias("importe_maximo"),
+        F.count_distinct(F.substring("stem", 1, 7)).alias("meses_con_siniestros"),
+        F.min("first").alias("primer_siniestro"),
+        F.max("last").alias("ultimo_siniestro"),
     )
     of_type = providers.withColumn("_of_type", F.sum("total_siniestros").over(Window.partitionBy("tipo_seguro")))
     share = percentage(F.col("total_siniestros"), F.col("_of_type"))
     return of_type.withColumn("porcentaje_tipo_seguro", share).drop("_of_type")
+
+
+def _provider_months(silver: DataFrame) -> DataFrame:
+    """The figures of each provider and type per ``stem``: the accident date less its day, if it ends in one.
+
+    To find the least and greatest of a text Spark sorts all rows. With the day as a number it only hashes them.
+    """
+    day = F.expr(f"if(substr(fecha_accidente, 9) IN {_DAYS_OF_MONTH}, int(substr(fecha_accidente, 9)), NULL)")
+    stem = F.expr("if(day IS NULL, fecha_accidente, left(fecha_accidente, 8)) AS stem")
+    months = by_clean_type(silver).withColumn("day", day).groupBy(*_PROVIDER_AND_TYPE, stem, F.isnull("day"))
+    figures = months.agg(
+        F.count("*").alias("claims"),
+        F.sum(_AMOUNT).alias("amount"),
+        F.max(_AMOUNT).alias("greatest"),
+        F.min("day").alias("first"),
+        F.max("day").alias("last"),
+    )
+    return figures.withColumns({end: F.expr(f"stem || ifnull(lpad({end}, 2, '0'), '')") for end in ("first", "last")})

@@ -92,7 +92,9 @@ class Warehouse:
             self.replace(MONTHLY, gold.monthly_kpis(silver), current)
         elif reflected != current:
             groups = pin(changed_groups(lake, reflected, current))
-            monthly.merge(groups, gold.monthly_kpis(_claims_of(silver, groups)), marks={_LAKE_VERSION: current})
+            outdated = groups.withColumn("outdated", F.lit(True))
+            changes = gold.monthly_kpis(_claims_of(silver, groups)).unionByName(outdated, allowMissingColumns=True)
+            monthly.merge(changes, gold.MONTH_AND_TYPE, removal="outdated", counted=False, marks={_LAKE_VERSION: current})
 
     def reconciliation(self) -> DataFrame:
         """Per table its rows and the claims and amount it stands for; the last two must be the same in all."""
@@ -128,8 +130,8 @@ def unwritten_models(claims: DataFrame) -> dict[str, DataFrame]:
 def changed_groups(lake: VersionedTable, old: int, new: int) -> DataFrame:
     """The months and types that a silver claim left or entered between two lake versions.
 
-    Only files that the versions do not share are read. Rows that a merge merely copied cancel out in a signed
-    sum of row hashes per group, so no row is shuffled.
+    Only rows that the versions do not share count. Those that a compaction merely copied cancel out in a signed
+    sum of row hashes per group, so the two sides need no join.
     """
 
     def signed(version: int, other: int, sign: int) -> DataFrame:

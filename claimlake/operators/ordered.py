@@ -97,7 +97,7 @@ def with_id_position(rows: DataFrame, among: DataFrame, key: str, id_column: str
     words = among.groupBy(key, word.alias("_word")).agg(F.bit_or(bit).alias("_ids"))
     counted = OrderedGroups(words, [key], ["_word"], probe=among).with_earlier_sum("_before", F.bit_count("_ids"))
     return (
-        join_lookup(rows.withColumn("_word", word), counted, [key, "_word"])
+        join_lookup(rows.withColumn("_word", word), counted, [key, "_word"], probe=among.withColumn("_word", word))
         .withColumn(name, F.col("_before") + F.bit_count(F.col("_ids").bitwiseAND(lower_bits)))
         .drop("_word", "_ids", "_before")
     )

@@ -46,17 +46,24 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", *, match_nulls: bool = False
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    match_nulls: bool = False,
+    probe: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` that has one row per key: 'inner', 'left', 'left_semi' or 'left_anti'.
 
     A lookup of a checked, small size is broadcast. A larger one is joined by a shuffle in which the rows of
-    hot keys are salted over all tasks and only their lookup rows are repeated.
+    hot keys are salted over all tasks and only their lookup rows are repeated. ``probe`` may name a cheaper
+    DataFrame than ``rows`` in which to look for those keys.
     """
     on = list(keys)
     if fits_broadcast(lookup):
         lookup = F.broadcast(lookup)
-    elif not rows.isStreaming and (is_hot := hot_keys(rows, keys)) is not None:
+    elif not rows.isStreaming and (is_hot := hot_keys(rows if probe is None else probe, keys)) is not None:
         width = F.when(is_hot, shuffle_partitions(rows.sparkSession)).otherwise(1)
         lookup = lookup.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
         lookup = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), width - 1)))

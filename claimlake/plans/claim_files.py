@@ -3,14 +3,13 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from claimlake.full_run import Platform
 from claimlake.models.warehouse import MONTHLY
-from claimlake.operators.ordered import with_id_position
 from claimlake.plans.inputs import CLOSING_DAY, output_folder
-from claimlake.sources import json_files
-from claimlake.sources.scratch import new_folder
+from claimlake.reports import drift
+from claimlake.sources import claim_json, line_archive
+from claimlake.sources.scratch import scratch_folder
 from claimlake.sources.tables import read_table
 from claimlake.validation import jobs, json_claims
 from claimlake.validation.validator import Validator
@@ -18,12 +17,12 @@ from claimlake.validation.validator import Validator
 
 def read_typed_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The non-blank lines read against the declared claim schema; a broken line is flagged and never fatal."""
-    return json_files.typed_lines(read_table(spark, data_dir, "claim_lines").drop("fichero_id"))
+    return claim_json.typed_lines(read_table(spark, data_dir, "claim_lines").drop("fichero_id"))
 
 
 def read_json_array_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The elements of the legacy exports as typed claim rows; a broken file is flagged and never fatal."""
-    return json_files.typed_exports(read_table(spark, data_dir, "claim_exports"))
+    return claim_json.typed_exports(read_table(spark, data_dir, "claim_exports"))
 
 
 def json_schema_errors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,22 +32,19 @@ def json_schema_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def json_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Schema drift: which keys arrive with which JSON types, and which of them validation drops."""
-    return json_claims.field_profile(read_table(spark, data_dir, "claim_lines"))
+    return drift.field_profile(read_table(spark, data_dir, "claim_lines"))
 
 
 def validate_claim_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = CLOSING_DAY
 ) -> DataFrame:
-    """Restore the archived files, run the validation job on them, and give its verdict on each archived line."""
-    lines, inbox = _archived_lines(spark, data_dir), new_folder(spark, "inbox")
-    json_files.restore_line_files(lines, inbox)
+    """Restore the archived lines as files, run the validation job on them, and give its verdict on each line."""
+    archive, validator = read_table(spark, data_dir, "claim_lines"), Validator.read(spark, data_dir, as_of)
     outputs = Platform(spark, output_folder(spark, output_dir)).outputs
-    verdicts = jobs.validate_line_files(spark, inbox, outputs, Validator.read(spark, data_dir, as_of))
-    verdicts = verdicts.withColumn("fichero_id", F.substring_index("fichero", "=", -1).cast("bigint"))
-
-    ids = lines.where(json_files.has_content(F.col("texto"))).drop("texto")
-    numbered = with_id_position(ids, ids, "fichero_id", "linea_id", "indice")
-    return numbered.join(verdicts, ["fichero_id", "indice"]).select(*numbered.columns, "valido", "campos")
+    with scratch_folder(spark) as inbox:
+        line_archive.write_bundles(archive, inbox)
+        verdicts = jobs.validate_numbered_lines(line_archive.read_bundles(archive, inbox), outputs, validator)
+    return verdicts.withColumnRenamed("fichero", "fichero_id")
 
 
 def validate_export_files(
@@ -65,15 +61,9 @@ def raw_to_gold(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = CLOSING_DAY
 ) -> DataFrame:
     """Put the archived lines, as files, through the whole run, and read the monthly KPIs back from gold."""
-    inbox = new_folder(spark, "inbox")
-    _archived_lines(spark, data_dir).select("texto").write.text(inbox)
     platform = Platform(spark, output_folder(spark, output_dir))
-    platform.run(inbox, Validator.read(spark, data_dir, as_of))
+    with scratch_folder(spark) as inbox:
+        line_archive.write_lines(read_table(spark, data_dir, "claim_lines"), inbox)
+        platform.run(inbox, Validator.read(spark, data_dir, as_of), line_archive.LINE_END)
     figures = ("num_siniestros", "importe_total", "mediana_importe", "proveedores_distintos")
     return platform.warehouse.read(MONTHLY).select("anio_mes", "tipo_seguro", *figures)
-
-
-def _archived_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A line break inside an archived line would split it in a file; a tab means the same to JSON and does not."""
-    lines = read_table(spark, data_dir, "claim_lines")
-    return lines.withColumn("texto", F.expr(r"replace(replace(texto, '\r', '\t'), '\n', '\t')"))

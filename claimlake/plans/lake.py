@@ -19,7 +19,7 @@ from claimlake.plans.inputs import (
     output_folder,
 )
 from claimlake.sources.json_files import write_json_lines
-from claimlake.sources.scratch import new_folder
+from claimlake.sources.scratch import scratch_folder
 from claimlake.sources.tables import read_table
 from claimlake.sources.trace import RunTrace
 from claimlake.validation.validator import Validator
@@ -27,10 +27,11 @@ from claimlake.validation.validator import Validator
 
 def load_lake(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Hand the accepted claims to the lake job as JSON-lines files, and read the lake back."""
-    folder, inbox = output_folder(spark, output_dir), new_folder(spark, "inbox")
-    write_json_lines(accepted(spark, data_dir).drop("aceptado_en"), inbox)
+    folder = output_folder(spark, output_dir)
     lake = open_lake(spark, f"{folder}/lago")
-    jobs.load_files(inbox, lake, RunTrace(spark, f"{folder}/traza"))
+    with scratch_folder(spark) as inbox:
+        write_json_lines(accepted(spark, data_dir).drop("aceptado_en"), inbox)
+        jobs.load_files(inbox, lake, RunTrace(spark, f"{folder}/traza"))
     return audit.current_rows(lake).drop("origen").withColumnRenamed("origen_id", "fila_id")
 
 

@@ -7,7 +7,7 @@ Every window here runs over aggregated rows, never over claims.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimlake.functions.money import cents, euros, mean_amount, percentage
+from claimlake.functions.money import euros, finite, mean_amount, percentage, total_cents
 from claimlake.models.silver import by_clean_type
 from claimlake.reports.silver import with_calendar
 
@@ -108,7 +108,7 @@ def rollup(silver: DataFrame) -> DataFrame:
 
 def _costs(claims: DataFrame, *keys: str) -> DataFrame:
     """Per group its rows, its finite amounts and their sum in cents."""
-    priced = claims.withColumn("cents", cents(F.col("importe_reclamado")))
-    return priced.groupBy(*keys).agg(
-        F.count("*").alias("rows"), F.count("cents").alias("amounts"), F.sum("cents").alias("cents")
+    amount = F.col("importe_reclamado")
+    return claims.groupBy(*keys).agg(
+        F.count("*").alias("rows"), F.count(finite(amount)).alias("amounts"), total_cents(amount).alias("cents")
     )

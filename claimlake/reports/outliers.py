@@ -1,9 +1,9 @@
 """Claims whose amount is unusual for their line of business."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimlake.functions.money import cents, euros, finite, mean_amount
+from claimlake.functions.money import cents, euros, finite, mean_amount, total_cents
 from claimlake.models.silver import by_clean_type
 from claimlake.operators.outliers import clip_until_stable, group_statistics, with_outlier_class
 
@@ -18,22 +18,26 @@ def amount_statistics(silver: DataFrame) -> DataFrame:
 
 def high_impact_claims(claims: DataFrame, deviations: float = 2) -> DataFrame:
     """Claims more than ``deviations`` above the mean of their type as stored, with its statistics to the cent."""
-    priced = claims.where(finite(F.col(_AMOUNT)).isNotNull()).withColumn("_cents", cents(F.col(_AMOUNT)))
-    exact_mean = mean_amount(F.sum("_cents"), F.count("*")).alias("media_tipo")
-    classed = with_outlier_class(priced, "tipo_seguro", F.col("_cents").cast("double"), deviations, exact_mean)
-    return (
-        classed.where("tipo_outlier = 'OUTLIER_SUPERIOR'")
-        .select(*claims.columns, "media_tipo", euros(F.round("desviacion")).alias("stddev_tipo"))
-        .orderBy("tipo_seguro", F.desc(_AMOUNT))
-    )
+    amount = F.col(_AMOUNT)
+    priced = claims.where(finite(amount).isNotNull()).withColumn("_cents", cents(amount).cast("double"))
+    exact_mean = mean_amount(total_cents(amount), F.count("*")).alias("media_tipo")
+    classed = with_outlier_class(priced, "tipo_seguro", F.col("_cents"), deviations, exact_mean)
+    high = classed.where("tipo_outlier = 'OUTLIER_SUPERIOR'")
+    shown = high.select(*claims.columns, "media_tipo", euros(F.round("desviacion")).alias("stddev_tipo"))
+    return _sorted(shown, "tipo_seguro", amount.desc())
 
 
 def amount_outliers(silver: DataFrame, deviations: float = 3) -> DataFrame:
     """Silver claims more than ``deviations`` from their type's mean on either side, highest amount first."""
     classed = with_outlier_class(silver.where(F.col(_CLEAN_TYPE).isNotNull()), _CLEAN_TYPE, F.col(_AMOUNT), deviations)
-    return classed.where("tipo_outlier != 'NORMAL'").orderBy(F.desc(_AMOUNT))
+    return _sorted(classed.where("tipo_outlier != 'NORMAL'"), F.desc(_AMOUNT))
 
 
 def iterated_outliers(silver: DataFrame, deviations: float = 3) -> DataFrame:
     """Outliers found by repeating the analysis until it is stable, so that extreme claims hide no lesser ones."""
     return clip_until_stable(by_clean_type(silver).where("tipo_seguro IS NOT NULL"), "tipo_seguro", _AMOUNT, deviations)
+
+
+def _sorted(outliers: DataFrame, *order: Column | str) -> DataFrame:
+    """A sort reads its input twice. Shuffling the few outliers first spares a further scan of all claims."""
+    return outliers.hint("rebalance").orderBy(*order)

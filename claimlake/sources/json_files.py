@@ -1,4 +1,4 @@
-"""Claim files in JSON: one object per line, or legacy exports that are one array per file."""
+"""Reading and writing JSON files: as raw lines, as whole texts, or as rows of a declared schema."""
 
 import uuid
 from datetime import UTC, datetime
@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from claimlake.functions import json_values
 from claimlake.operators.ordered import OrderedGroups
 from claimlake.operators.skew import join_lookup
-from claimlake.schemas import CLAIM_FIELDS
-from claimlake.session import shuffle_partitions
 from claimlake.sources.location import Location
 
 # Nulls are written out and instants keep their microseconds.
 JSON_OPTIONS = {"ignoreNullFields": "false", "timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
+# The columns of `read_lines` that order the lines of a file.
+LINE_ORDER = ("_piece", "_block", "_line")
 _BLOCK = ("fichero", "_piece", "_block")
 
 
@@ -23,12 +24,13 @@ def has_content(text: Column) -> Column:
     return F.btrim(text, F.lit(" \t")) != ""
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
     """The non-blank lines (texto) of all files under ``path``, each with its file (fichero) and its place in it.
 
     A folder of ``part-*`` pieces counts as one file. `with_line_index` turns the place into a number.
+    Without a ``line_end``, each of LF, CRLF and CR ends a line.
     """
-    text = spark.read.text(path, recursiveFileLookup=True).where(has_content(F.col("value")))
+    text = spark.read.text(path, lineSep=line_end, recursiveFileLookup=True).where(has_content(F.col("value")))
     piece = F.col("_metadata.file_name")
     location = F.col("_metadata.file_path")
     folder = F.left(location, F.length(location) - F.length(piece) - 1)
@@ -41,15 +43,15 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def with_line_index(rows: DataFrame, lines: DataFrame) -> DataFrame:
-    """Give some of the stored ``lines`` of `read_lines` their number within the file (indice), from 0.
+def with_line_index(lines: DataFrame) -> DataFrame:
+    """Give the stored ``lines`` of `read_lines` their number within the file (indice), from 0.
 
     One task reads a block in order, so only a count per block is shuffled, however long a file is.
     """
     blocks = lines.groupBy(*_BLOCK).agg(F.count("*").alias("_lines"), F.min("_line").alias("_first"))
     counted = OrderedGroups(blocks, _BLOCK[:1], _BLOCK[1:]).with_earlier_sum("_before", F.col("_lines"))
-    numbered = join_lookup(rows, counted, _BLOCK).withColumn("indice", F.expr("_before + _line - _first"))
-    return numbered.drop("_piece", "_block", "_line", "_lines", "_first", "_before")
+    numbered = join_lookup(lines, counted, _BLOCK).withColumn("indice", F.expr("_before + _line - _first"))
+    return numbered.drop(*LINE_ORDER, "_lines", "_first", "_before")
 
 
 def read_exports(spark: SparkSession, path: str) -> DataFrame:
@@ -58,56 +60,6 @@ def read_exports(spark: SparkSession, path: str) -> DataFrame:
     return files.select(F.col("_metadata.file_path").alias("fichero"), F.col("value").alias("contenido"))
 
 
-def line_fields(lines: DataFrame) -> DataFrame:
-    """Add ``_fields``, the marked claim fields of ``texto``; null if the line is not exactly one JSON object."""
-    fields = json_values.object_fields(json_values.mark(F.col("texto")), CLAIM_FIELDS)
-    return lines.withColumn("_fields", json_values.evaluated_once(fields))
-
-
-def export_fields(exports: DataFrame) -> DataFrame:
-    """One row per array element of ``contenido``, with its ``indice``, its ``texto`` and its ``_fields``.
-
-    A file that is not exactly one JSON array gives a single row with indice -1 and the whole text.
-    """
-    elements = json_values.array_elements(json_values.mark(F.col("contenido")))
-    files = exports.withColumn("_elements", json_values.evaluated_once(elements))
-    others = [name for name in exports.columns if name != "contenido"]
-    broken_text = F.when(F.col("_elements").isNull(), F.col("contenido")).alias("_broken")
-    items = files.select(*others, broken_text, "_elements").select(
-        *others, "_broken", F.posexplode(F.coalesce("_elements", F.array(F.lit("")))).alias("indice", "_element")
-    )
-    return items.select(
-        *others,
-        F.expr("if(_broken IS NULL, indice, -1L)").alias("indice"),
-        F.coalesce("_broken", json_values.json_text(F.col("_element"))).alias("texto"),
-        json_values.evaluated_once(json_values.object_fields(F.col("_element"), CLAIM_FIELDS)).alias("_fields"),
-    )
-
-
-def typed_lines(lines: DataFrame) -> DataFrame:
-    """Non-blank lines as the six typed claim fields; a line that is not one JSON object is ``corrupto``."""
-    parsed = line_fields(lines.where(has_content(F.col("texto"))))
-    return _with_declared_types(parsed, is_corrupt=F.col("_fields").isNull())
-
-
-def typed_exports(exports: DataFrame) -> DataFrame:
-    """Array elements as the six typed claim fields; a file that is not one JSON array is ``corrupto``."""
-    return _with_declared_types(export_fields(exports), is_corrupt=F.col("indice") < 0)
-
-
-def read_claim_files(spark: SparkSession, path: str) -> DataFrame:
-    """`typed_lines` of the JSON-lines files under ``path``, each with its file (fichero)."""
-    return typed_lines(read_lines(spark, path).select("fichero", "texto"))
-
-
-def _with_declared_types(parsed: DataFrame, is_corrupt: Column) -> DataFrame:
-    """Number fields take JSON numbers only and are null otherwise; text fields take any value as text."""
-    typed = {name: json_values.unmark(F.col(f"_fields.{name}")) for name in CLAIM_FIELDS}
-    typed["siniestro_id"] = json_values.number_text(F.col("_fields.siniestro_id")).try_cast("bigint")
-    typed["importe_reclamado"] = json_values.number_text(F.col("_fields.importe_reclamado")).try_cast("double")
-    return parsed.withColumns({**typed, "corrupto": is_corrupt}).drop("texto", "_fields")
-
-
 def read_json_lines(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """JSON-lines files with a declared schema; a value that does not fit it reads as null."""
     return spark.read.schema(schema).json(str(path))
@@ -129,13 +81,3 @@ def write_json_lines(rows: DataFrame, path: str) -> None:
     if is_taken:
         folder.rename(folder.hidden_sibling(f"replaced-{datetime.now(UTC):%Y%m%dT%H%M%S%f}"))
     pending.rename(folder)
-
-
-def restore_line_files(lines: DataFrame, path: str) -> None:
-    """Write archived lines back as the files they came in, ``fichero_id=<id>`` under the new folder ``path``.
-
-    Ranges of lines are written in parallel, so a long file becomes several pieces in line order.
-    """
-    ordered = lines.repartitionByRange(shuffle_partitions(lines.sparkSession), "fichero_id", "linea_id")
-    pieces = ordered.sortWithinPartitions("fichero_id", "linea_id").select("fichero_id", "texto")
-    pieces.write.partitionBy("fichero_id").text(path)

@@ -29,13 +29,11 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/claimlake-{label}-{uuid.uuid4().hex}"
 
 
-class _ScratchTable(Location):
-    """Rows written to a new folder. It is the only kind of folder that the library ever removes."""
+class _ScratchFolder(Location):
+    """A folder under a new, random name. It is the only kind of folder that the library ever removes."""
 
-    def __init__(self, spark: SparkSession, rows: DataFrame):
+    def __init__(self, spark: SparkSession):
         super().__init__(spark, new_folder(spark, "scratch"))
-        rows.write.parquet(str(self))
-        self.rows = spark.read.schema(rows.schema).parquet(str(self))
 
     def remove(self) -> None:
         self._files.delete(self._path, True)
@@ -44,21 +42,34 @@ class _ScratchTable(Location):
         self._files.deleteOnExit(self._path)
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """The path of a new folder that is removed when the block ends."""
+    folder = _ScratchFolder(spark)
+    try:
+        yield str(folder)
+    finally:
+        folder.remove()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a table that lasts until the application ends, and cut their lineage.
 
     Unlike a checkpoint, the table can be read column by column and has a known size.
     """
-    table = _ScratchTable(rows.sparkSession, rows)
-    table.remove_at_exit()
-    return table.rows
+    folder = _ScratchFolder(rows.sparkSession)
+    stored = _through_parquet(rows.sparkSession, rows, str(folder))
+    folder.remove_at_exit()
+    return stored
 
 
 @contextmanager
 def materialized(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
     """Like `materialize`, read in ``spark`` and removed when the block ends."""
-    table = _ScratchTable(spark, rows)
-    try:
-        yield table.rows
-    finally:
-        table.remove()
+    with scratch_folder(spark) as folder:
+        yield _through_parquet(spark, rows, folder)
+
+
+def _through_parquet(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)

@@ -4,27 +4,35 @@ Spark writes every change into a folder of its own, ``data/write_id=<id>``, whic
 change takes effect when one small record, ``commits/<version>``, names the folders that now make up the table.
 So readers see all of a change or none of it, a stopped job leaves only an unnamed folder, and every earlier
 version stays readable.
-"""
 
-from __future__ import annotations
+A merge rewrites nothing. It also keeps its input under ``changes/write_id=<id>``, and a read leaves out the older
+rows with those keys by an anti-join, until a compaction drops them for good.
+"""
 
-import bisect
-import json
 import uuid
 from collections import Counter
-from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
-from datetime import UTC, datetime, timedelta
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, replace
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from claimlake.operators.skew import join_lookup, pin
-from claimlake.sources.location import Location
+from claimlake.session import shuffle_partitions
+from claimlake.sources.commits import APPEND, MERGE, OPTIMIZE, WRITE, Commit, CommitLog
 
 ROWS_PER_FILE = 4_000_000
+
+Marks = Mapping[str, int] | None
+
+_DATA, _CHANGES = "data", "changes"
 _WRITE_ID = "write_id"
+_WRITE_VERSION = f"bigint(substring_index({_WRITE_ID}, '-', 1))"
+
+# With this many shuffle blocks two partitions rarely share one, so Spark can even out the writing tasks.
+_LEAST_WRITE_BLOCKS = 64
 
 
 class SchemaMismatch(ValueError):
@@ -35,41 +43,9 @@ class SchemaMismatch(ValueError):
         self.column = column
 
 
-class UnknownVersion(LookupError):
-    """The table has no version with that number or at that moment."""
-
-
-class ConcurrentCommit(RuntimeError):
-    """Another writer took the version number first. The table is intact and the job can be run again."""
-
-
-@dataclass(frozen=True)
-class Commit:
-    """One version of a table.
-
-    ``writes`` maps its folders to their readable rows, ``retired`` lists the partitions of those folders that
-    later changes replaced, and ``marks`` is where jobs note, with the data itself, how far they have got.
-    """
-
-    version: int
-    operation: str
-    committed_at: str
-    rows: int
-    schema: dict
-    partition_by: list[str]
-    writes: dict[str, int]
-    retired: dict[str, list[str]]
-    marks: dict[str, int]
-
-    @property
-    def moment(self) -> datetime:
-        """When the version was committed."""
-        return datetime.fromisoformat(self.committed_at)
-
-
 @dataclass(frozen=True)
 class StagedWrite:
-    """Rows that are written but belong to no version yet."""
+    """Rows that are written for the version after ``base`` but belong to no version yet."""
 
     write_id: str
     rows: int
@@ -77,6 +53,20 @@ class StagedWrite:
     partition_by: list[str]
     base: Commit | None
 
+    def alone(self, operation: str) -> Commit:
+        """The next version if it holds only these rows."""
+        writes = {self.write_id: self.rows} if self.rows else {}
+        commit = Commit(_next_version(self.base), operation, self.rows, self.schema, self.partition_by, writes)
+        return replace(commit, marks=self.base.marks) if self.base else commit
+
+    def added(self, operation: str) -> Commit:
+        """The next version if it holds the rows of the base and these."""
+        base, own = self.base, self.alone(operation)
+        if base is None:
+            return own
+        rows = None if base.rows is None else base.rows + self.rows
+        return replace(base, version=own.version, operation=operation, rows=rows, writes=base.writes | own.writes)
+
 
 class VersionedTable:
     """The table at ``path``. ``partition_by`` applies when it is created; afterwards its own layout does."""
@@ -85,167 +75,187 @@ class VersionedTable:
         self.spark = spark
         self.path = str(path)
         self._partition_by = list(partition_by)
+        self._log = CommitLog(spark, f"{self.path}/commits")
 
     def latest(self) -> Commit | None:
         """The current version, or None before the first commit."""
-        beyond = 1
-        while self._record(beyond - 1).exists():
-            beyond *= 2
-        count = bisect.bisect(range(beyond - 1), False, lo=beyond // 2, key=lambda v: not self._record(v).exists())
-        return self._load(count - 1) if count else None
+        return self._log.latest()
 
     def commit_of(self, version: int | None = None, *, at: datetime | None = None) -> Commit:
         """The commit of a version, the last one not after the moment ``at``, or else the current one."""
         if version is not None and at is not None:
             raise ValueError("give a version or a moment, not both")
-        if version is not None:
-            if not self._record(version).exists():
-                raise UnknownVersion(f"{self.path} has no version {version}")
-            return self._load(version)
-        latest = self.latest()
-        if latest is None:
-            raise UnknownVersion(f"{self.path} has no version yet")
-        if at is None:
-            return latest
-        earlier = bisect.bisect(range(latest.version + 1), at.astimezone(UTC), key=lambda v: self._load(v).moment)
-        if earlier == 0:
-            raise UnknownVersion(f"{self.path} had no version at {at.isoformat()}")
-        return self._load(earlier - 1)
+        return self._log.current_at(at) if version is None else self._log.get(version)
+
+    def history(self) -> DataFrame:
+        """Every version with its operation, commit time and row count."""
+        return self._log.entries()
 
     def read(self, version: int | None = None, *, at: datetime | None = None) -> DataFrame:
         """The rows of a version. Filters on partition columns skip whole folders."""
-        return self._scan(self.commit_of(version, at=at)).drop(_WRITE_ID)
+        commit = self.commit_of(version, at=at)
+        return self._live(self._stored(commit), commit).drop(_WRITE_ID)
 
     def read_difference(self, version: int, other: int) -> DataFrame:
-        """The rows of ``version`` in files that ``other`` does not share; all rows that differ are among them."""
-        return self._scan(self.commit_of(version)).where(~_is_in(self.commit_of(other))).drop(_WRITE_ID)
+        """The stored rows that ``version`` shows and ``other`` does not.
+
+        All rows that differ are among them, and so are rows that an overwrite or a compaction merely copied.
+        """
+        own, others = self.commit_of(version), self.commit_of(other)
+        rows, is_shared = self._live(self._stored(own), own), _is_in(others)
+        difference = rows.where(~is_shared)
+        if later := [merge for merge in others.merges if merge not in own.merges]:
+            affected = rows.where(is_shared & _may_hold_replaced_rows(others, later))
+            difference = difference.union(self._join_changes(affected, others, later, "left_semi"))
+        return difference.drop(_WRITE_ID)
 
     def files(self, version: int | None = None) -> DataFrame:
-        """One row per data file of a version: its write_id, partition values, file name and rows."""
+        """One row per data file of a version: its write_id, partition values, file name and stored rows."""
         commit = self.commit_of(version)
         name = F.col("_metadata.file_name") if commit.writes else F.lit("")
-        by_file = self._scan(commit).groupBy(_WRITE_ID, *commit.partition_by, name.alias("file"))
+        by_file = self._stored(commit).groupBy(_WRITE_ID, *commit.partition_by, name.alias("file"))
         return by_file.agg(F.count("*").alias("rows"))
 
-    def history(self) -> DataFrame:
-        """Every version with its operation, commit time and row count."""
-        reader = self.spark.read.schema("version bigint, operation string, committed_at timestamp, rows bigint")
-        return reader.json(f"{self.path}/commits", recursiveFileLookup=True)
-
-    def overwrite(self, rows: DataFrame, *, new_schema: bool = False, marks: Mapping[str, int] | None = None) -> Commit:
+    def overwrite(self, rows: DataFrame, *, new_schema: bool = False, marks: Marks = None) -> Commit:
         """Replace all rows; with ``new_schema`` the columns may change as well."""
         return self.publish(self.stage(rows, new_schema=new_schema), marks=marks)
 
-    def append(self, rows: DataFrame, *, marks: Mapping[str, int] | None = None) -> Commit:
+    def append(self, rows: DataFrame, *, marks: Marks = None) -> Commit:
         """Add rows without rewriting any."""
         return self.publish(self.stage(rows), append=True, marks=marks)
 
     def stage(self, rows: DataFrame, *, new_schema: bool = False) -> StagedWrite:
         """Check and write rows without changing the table; `publish` makes them a version."""
-        return self._stage(rows, self.latest(), new_schema=new_schema)
+        base = self.latest()
+        return self._stage(rows, base, _new_write_id(base), new_schema=new_schema)
 
-    def publish(self, staged: StagedWrite, *, append: bool = False, marks: Mapping[str, int] | None = None) -> Commit:
+    def publish(self, staged: StagedWrite, *, append: bool = False, marks: Marks = None) -> Commit:
         """Make staged rows the whole table, or an addition to it."""
-        if append:
-            return self._commit(staged, "APPEND", [], marks)
-        return self._commit(staged, "WRITE", None, marks)
-
-    def merge(self, keys: DataFrame, rows: DataFrame, *, marks: Mapping[str, int] | None = None) -> Commit:
-        """In one version, remove all rows that equal one of the distinct ``keys`` in its columns and add ``rows``.
+        return self._commit(staged.added(APPEND) if append else staged.alone(WRITE), marks)
+
+    def merge(
+        self,
+        changes: DataFrame,
+        key: Sequence[str],
+        *,
+        removal: str | None = None,
+        counted: bool = True,
+        marks: Marks = None,
+    ) -> Commit:
+        """In one version, put ``changes`` in place of all rows with the same ``key``; null keys match nulls.
 
-        Null keys match nulls. Only partitions that hold a removed row are rewritten.
+        ``removal`` names an extra boolean column; a change in which it is true removes rows and adds none.
+        Counting the replaced rows reads the table's key columns. Without it a merge reads nothing of the table.
         """
-        base = self.latest()
-        if base is None:
-            return self._commit(self._stage(rows, None), "MERGE", [], marks)
-        rows = _conformed(rows, base)
-        current, on = self._scan(base), keys.columns
-        flagged = join_lookup(current, keys.withColumn("_hit", F.lit(True)), on, "left", match_nulls=True)
-        parts = flagged.groupBy(_WRITE_ID, *base.partition_by).agg(
-            F.count("*").alias("rows"), F.max("_hit").alias("_hit")
-        )
-        replaced = _list_parts(parts.where("_hit"), base)
-        kept = join_lookup(current.where(_is_among(replaced, base)), keys, on, "left_anti", match_nulls=True)
-        return self._commit(self._stage(kept.drop(_WRITE_ID).unionByName(rows), base), "MERGE", replaced, marks)
+        base, key = self.latest(), list(key)
+        if base and base.merges and base.merge_key != key:
+            raise ValueError(f"{self.path} was merged by {base.merge_key}; compact it before merging by {key}")
+
+        def additions(rows: DataFrame) -> DataFrame:
+            return rows.where(f"`{removal}` IS NOT TRUE").drop(removal) if removal else rows
+
+        if base:
+            _conformed(additions(changes), base)
+        write_id = _new_write_id(base)
+        folder = self._folder(_CHANGES, write_id)
+        changes.write.parquet(folder)
+        kept = self.spark.read.schema(changes.schema).parquet(folder)
+        commit = self._stage(additions(kept), base, write_id).added(MERGE)
+        if base is None or not base.writes:
+            return self._commit(commit, marks)
+
+        commit, parts, rows = replace(commit, merge_key=key), None, None
+        if counted:
+            replaced = self._join_changes(self._live(self._stored(base), base), commit, [write_id], "left_semi")
+            found = _list_parts(replaced.groupBy(_WRITE_ID, *base.partition_by).agg(F.count("*").alias("rows")), base)
+            parts = [part.name for part in found]
+            rows = None if commit.rows is None else commit.rows - sum(part.rows for part in found)
+        return self._commit(replace(commit, rows=rows, merges=base.merges | {write_id: parts}), marks)
 
     def compact(self, rows_per_file: int = ROWS_PER_FILE) -> Commit:
-        """In one version, rewrite the partitions that have more files than their rows call for."""
+        """In one version, rewrite small files as few and drop the rows that merges replaced. Other files stay."""
         base = self.commit_of()
-        by_write = self.files(base.version).groupBy(_WRITE_ID, *base.partition_by)
-        parts = by_write.agg(F.sum("rows").alias("rows"), F.count("*").alias("_files"))
-        partition = Window.partitionBy(*base.partition_by)
-        parts = parts.withColumn("_wanted", F.ceil(F.sum("rows").over(partition) / rows_per_file))
-        parts = pin(parts.withColumn("_files", F.sum("_files").over(partition)).where("_files > _wanted"))
-        replaced = _list_parts(parts, base)
+        parts = pin(self._parts_to_rewrite(base, rows_per_file))
+        rewritten = _list_parts(parts, base)
 
         place = F.xxhash64("_metadata.file_name", "_metadata.row_index") if base.writes else F.lit(0)
-        scattered = self._scan(base).where(_is_among(replaced, base)).withColumn("_place", place)
+        chosen = self._stored(base).where(_part_name(base).isin([part.name for part in rewritten]))
         keys = [_WRITE_ID, *base.partition_by]
-        sized = join_lookup(scattered, parts.select(*keys, "_wanted"), keys, match_nulls=True)
-        gathered = sized.repartition(*base.partition_by, F.pmod("_place", "_wanted"))
-        staged = self._write(gathered.drop(_WRITE_ID, "_place", "_wanted"), base, base.partition_by)
-        return self._commit(staged, "OPTIMIZE", replaced, None)
-
-    def _scan(self, commit: Commit) -> DataFrame:
-        schema = StructType([*StructType.fromJson(commit.schema), StructField(_WRITE_ID, StringType())])
-        if not commit.writes:
+        rows = self._live(chosen.withColumn("_place", place), base)
+        sized = join_lookup(rows, parts.select(*keys, "_wanted"), keys, match_nulls=True)
+        gathered = sized.repartition(*base.partition_by, F.pmod("_place", "_wanted")).drop(_WRITE_ID, "_place", "_wanted")
+        staged = self._write(gathered, base, _new_write_id(base), base.partition_by)
+        return self._commit(_without_parts(staged.added(OPTIMIZE), rewritten), None)
+
+    def _parts_to_rewrite(self, commit: Commit, rows_per_file: int) -> DataFrame:
+        """The parts worth rewriting, each with the number of files (_wanted) that those of its partition need."""
+        by_part = self.files(commit.version).groupBy(_WRITE_ID, *commit.partition_by)
+        parts = by_part.agg(F.sum("rows").alias("rows"), F.count("*").alias("_files"))
+        parts = parts.withColumn("_stale", _may_hold_replaced_rows(commit, commit.merges))
+        untidy = parts.where(F.col("_stale") | (F.col("rows") / F.col("_files") < rows_per_file / 2))
+        partition = Window.partitionBy(*commit.partition_by)
+        wanted = F.ceil(F.sum("rows").over(partition) / rows_per_file)
+        gains = F.max("_stale").over(partition) | (F.sum("_files").over(partition) > wanted)
+        return untidy.withColumns({"_wanted": wanted, "_gains": gains}).where("_gains")
+
+    def _stored(self, commit: Commit) -> DataFrame:
+        """The rows in a version's files, with their write_id, whether a merge has replaced them or not."""
+        rows = self._scan(_DATA, commit.writes, commit)
+        return rows.where(_is_in(commit)) if commit.retired else rows
+
+    def _live(self, stored: DataFrame, commit: Commit) -> DataFrame:
+        return self._join_changes(stored, commit, commit.merges, "left_anti") if commit.merges else stored
+
+    def _join_changes(self, stored: DataFrame, commit: Commit, merges: Iterable[str], how: str) -> DataFrame:
+        """Match stored rows with the changes that later merges made to their key.
+
+        Both sides come straight from files. So Spark broadcasts the keys only if their size is within its
+        threshold, and otherwise adaptive execution can split a hot key of the stored rows over several tasks.
+        """
+        aliases = {name: f"_changed_{name}" for name in commit.merge_key}
+        keys = self._scan(_CHANGES, merges, commit).selectExpr(
+            *[f"`{name}` AS `{alias}`" for name, alias in aliases.items()], f"{_WRITE_VERSION} AS _changed_in"
+        )
+        same_key = " AND ".join(f"`{name}` <=> `{alias}`" for name, alias in aliases.items())
+        return stored.join(keys, F.expr(f"{same_key} AND {_WRITE_VERSION} < _changed_in"), how)
+
+    def _scan(self, area: str, write_ids: Iterable[str], commit: Commit) -> DataFrame:
+        schema = StructType.fromJson(commit.schema).add(_WRITE_ID, "string")
+        folders = [self._folder(area, write_id) for write_id in write_ids]
+        if not folders:
             return self.spark.createDataFrame([], schema).limit(0)
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
-        rows = reader.parquet(*map(self._folder, commit.writes))
-        return (rows.where(_is_in(commit)) if commit.retired else rows).select(*schema.names)
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/{area}")
+        return reader.parquet(*folders).select(*schema.names)
 
-    def _stage(self, rows: DataFrame, base: Commit | None, *, new_schema: bool = False) -> StagedWrite:
+    def _stage(self, rows: DataFrame, base: Commit | None, write_id: str, *, new_schema: bool = False) -> StagedWrite:
         partition_by = self._partition_by
         if base and not new_schema:
             rows, partition_by = _conformed(rows, base), base.partition_by
-        # Rebalancing gives a small partition one file and spreads a large one over as many tasks as it needs.
-        return self._write(rows.hint("rebalance", *partition_by) if partition_by else rows, base, partition_by)
+        if partition_by:
+            # Rebalancing gives a small partition one file and spreads a large one over as many tasks as it needs.
+            rows = rows.hint("rebalance", max(shuffle_partitions(self.spark), _LEAST_WRITE_BLOCKS), *partition_by)
+        return self._write(rows, base, write_id, partition_by)
 
-    def _write(self, rows: DataFrame, base: Commit | None, partition_by: list[str]) -> StagedWrite:
-        write_id, written = uuid.uuid4().hex, Observation()
+    def _write(self, rows: DataFrame, base: Commit | None, write_id: str, partition_by: list[str]) -> StagedWrite:
+        written = Observation()
         counted = rows.observe(written, F.count("*").alias("rows"))
-        counted.write.partitionBy(*partition_by).parquet(self._folder(write_id))
+        counted.write.partitionBy(*partition_by).parquet(self._folder(_DATA, write_id))
         return StagedWrite(write_id, written.get["rows"], rows.schema.toNullable().jsonValue(), partition_by, base)
 
-    def _commit(
-        self, staged: StagedWrite, operation: str, replaced: list[Row] | None, marks: Mapping[str, int] | None
-    ) -> Commit:
-        """Record ``staged`` plus the base version without its ``replaced`` parts; None replaces all of it."""
-        base, moment = staged.base, datetime.now(UTC)
-        writes, retired = Counter({staged.write_id: staged.rows}), {}
-        if base and replaced is not None:
-            writes.update(base.writes)
-            retired = {write_id: list(parts) for write_id, parts in base.retired.items()}
-            for write_id, part, rows in replaced:
-                writes[write_id] -= rows
-                retired.setdefault(write_id, []).append(part)
-        commit = Commit(
-            version=base.version + 1 if base else 0,
-            operation=operation,
-            committed_at=(max(moment, base.moment + timedelta(milliseconds=1)) if base else moment).isoformat(),
-            rows=writes.total(),
-            schema=staged.schema,
-            partition_by=staged.partition_by,
-            writes={write_id: rows for write_id, rows in writes.items() if rows},
-            retired={write_id: parts for write_id, parts in retired.items() if writes[write_id]},
-            marks={**(base.marks if base else {}), **(marks or {})},
-        )
-        # Renaming a folder never replaces one that has content, so of two racing writers exactly one wins.
-        text, pending = json.dumps(asdict(commit)), Location(self.spark, f"{self.path}/commits/.{uuid.uuid4().hex}")
-        (pending / "commit.json").write_text(text)
-        pending.rename(Location(self.spark, f"{self.path}/commits/{commit.version:010d}"))
-        if self._record(commit.version).read_text() != text:
-            raise ConcurrentCommit(f"another writer committed version {commit.version} of {self.path}")
-        return commit
+    def _commit(self, commit: Commit, marks: Marks) -> Commit:
+        return self._log.add(replace(commit, marks={**commit.marks, **(marks or {})}))
+
+    def _folder(self, area: str, write_id: str) -> str:
+        return f"{self.path}/{area}/{_WRITE_ID}={write_id}"
+
 
-    def _folder(self, write_id: str) -> str:
-        return f"{self.path}/data/{_WRITE_ID}={write_id}"
+def _next_version(base: Commit | None) -> int:
+    return base.version + 1 if base else 0
 
-    def _record(self, version: int) -> Location:
-        return Location(self.spark, f"{self.path}/commits/{version:010d}/commit.json")
 
-    def _load(self, version: int) -> Commit:
-        return Commit(**json.loads(self._record(version).read_text()))
+def _new_write_id(base: Commit | None) -> str:
+    """The version in the id orders the writes; the random rest keeps a restart clear of a stopped attempt."""
+    return f"{_next_version(base)}-{uuid.uuid4().hex}"
 
 
 def _conformed(rows: DataFrame, commit: Commit) -> DataFrame:
@@ -258,20 +268,33 @@ def _conformed(rows: DataFrame, commit: Commit) -> DataFrame:
     return rows.select(*expected)
 
 
-def _part(commit: Commit) -> Column:
-    """The name of a row's partition within its write. It uses partition columns only, so it prunes folders."""
+def _part_name(commit: Commit) -> Column:
+    """The name of a row's part. It uses partition columns only, so a filter on it skips whole folders."""
     return F.to_json(F.array(*[F.col(name).cast("string") for name in (_WRITE_ID, *commit.partition_by)]))
 
 
 def _list_parts(parts: DataFrame, commit: Commit) -> list[Row]:
-    """(write id, part name, rows) per folder: less than the file listing that Spark holds for any scan."""
-    return parts.select(_WRITE_ID, _part(commit), "rows").collect()
-
-
-def _is_among(parts: list[Row], commit: Commit) -> Column:
-    return _part(commit).isin([name for _, name, _ in parts])
+    """(write_id, name, rows) per folder: less than the file listing that Spark holds for any scan."""
+    return parts.select(_WRITE_ID, _part_name(commit).alias("name"), "rows").collect()
 
 
 def _is_in(commit: Commit) -> Column:
     retired = [name for names in commit.retired.values() for name in names]
-    return F.col(_WRITE_ID).isin(list(commit.writes)) & ~_part(commit).isin(retired)
+    return F.col(_WRITE_ID).isin(list(commit.writes)) & ~_part_name(commit).isin(retired)
+
+
+def _may_hold_replaced_rows(commit: Commit, merges: Iterable[str]) -> Column:
+    found = [commit.merges[merge] for merge in merges]
+    return F.lit(True) if None in found else _part_name(commit).isin(sorted(set().union(*found)))
+
+
+def _without_parts(commit: Commit, parts: list[Row]) -> Commit:
+    """``commit`` once ``parts``, among them all that hold replaced rows, are retired."""
+    stored = Counter(commit.writes)
+    retired = {write_id: list(names) for write_id, names in commit.retired.items()}
+    for part in parts:
+        stored[part.write_id] -= part.rows
+        retired.setdefault(part.write_id, []).append(part.name)
+    writes = {write_id: rows for write_id, rows in stored.items() if rows}
+    retired = {write_id: names for write_id, names in retired.items() if write_id in writes}
+    return replace(commit, rows=stored.total(), writes=writes, retired=retired, merges={}, merge_key=[])

@@ -5,7 +5,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from claimlake.lake import jobs
 from claimlake.lake.layout import lake_rows
-from claimlake.operators.ordered import last_per_key
 from claimlake.schemas import CLAIM_KEY
 from claimlake.sources.scratch import materialized
 from claimlake.sources.trace import RunTrace
@@ -28,10 +27,8 @@ def validate_to_lake(
 
     def store(batch: MicroBatch) -> None:
         with materialized(lake.spark, batch.rows) as checked:
-            if batch.is_new_to(lake):
-                lake.append(lake_rows(only_valid(checked)), marks=batch.marks)
-            if batch.is_new_to(quarantine):
-                quarantine.append(rejects(validator, checked), marks=batch.marks)
+            batch.with_rows(lake_rows(only_valid(checked))).append_to(lake)
+            batch.with_rows(rejects(validator, checked)).append_to(quarantine)
             trace.append(metrics.trace_entries(metrics.validation_figures(checked)), batch.name)
 
     return start(validator.check(first_deliveries(landed, ["registro_id"], options)), "append", store, options)
@@ -45,9 +42,6 @@ def apply_corrections(corrections: DataFrame, lake: VersionedTable, options: Str
     """
 
     def store(batch: MicroBatch) -> None:
-        with materialized(lake.spark, batch.rows) as winners:
-            if batch.is_new_to(lake):
-                jobs.apply_corrections(winners, lake, batch.marks)
+        batch.with_rows(jobs.lake_changes(batch.rows)).merge_into(lake, CLAIM_KEY, removal=jobs.ANNULLED)
 
-    newest = last_per_key(corrections.where("siniestro_id IS NOT NULL"), CLAIM_KEY, jobs.CORRECTION_ORDER)
-    return start(newest, "update", store, options)
+    return start(jobs.latest_corrections(corrections), "update", store, options)

@@ -9,7 +9,6 @@ from claimlake.models.gold import MONTH_AND_TYPE
 from claimlake.models.silver import by_clean_type, silver_claims
 from claimlake.operators.skew import join_lookup, pin
 from claimlake.reports.outliers import amount_statistics
-from claimlake.sources.scratch import materialized
 from claimlake.sources.versioned import VersionedTable
 from claimlake.streaming.runtime import MicroBatch, StreamOptions, first_deliveries, start
 from claimlake.validation.metrics import EXPECTED_REJECT_RATE
@@ -87,14 +86,8 @@ def high_amount_alerts(
     high = validator.valid(landed.where(F.col(_AMOUNT) > bands.HIGH_AMOUNT))
     high = high.select("registro_id", "oficina_id", "siniestro_id", "tipo_seguro", _AMOUNT)
     alerts = join_lookup(first_deliveries(high, ["registro_id"], options), thresholds, ["tipo_seguro"], "left")
-
-    def store(batch: MicroBatch) -> None:
-        staged = table.stage(batch.rows)
-        if batch.is_new_to(table):
-            table.publish(staged, append=True, marks=batch.marks)
-
     is_outlier = F.coalesce(F.col(_AMOUNT) > F.col("umbral"), F.lit(False))
-    return start(alerts.withColumn("es_outlier", is_outlier), "append", store, options)
+    return start(alerts.withColumn("es_outlier", is_outlier), "append", lambda batch: batch.append_to(table), options)
 
 
 def double_filings(
@@ -119,10 +112,4 @@ def double_filings(
             F.max("emitido_en").alias("ultimo"),
         )
     )
-
-    def store(batch: MicroBatch) -> None:
-        with materialized(table.spark, batch.rows) as changed:
-            if batch.is_new_to(table):
-                table.merge(changed.select(*accident), changed, marks=batch.marks)
-
-    return start(accidents.where("siniestros > 1"), "update", store, options)
+    return start(accidents.where("siniestros > 1"), "update", lambda batch: batch.merge_into(table, accident), options)

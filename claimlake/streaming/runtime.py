@@ -1,21 +1,28 @@
 """What all streaming jobs share: the file source, the removal of redeliveries and exactly-once writes."""
 
+from __future__ import annotations
+
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from claimlake.sources.commits import Commit
 from claimlake.sources.versioned import VersionedTable
 
 # State can outgrow the heap, so it is kept in RocksDB unless the session has chosen otherwise.
+# Keeping count of the state's rows would cost a look-up for every write.
 _STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -23,39 +30,59 @@ _STATE_STORE = {
 class StreamOptions:
     """How a job runs.
 
-    ``checkpoint`` is its own folder on shared storage; a job started on it again resumes where it stopped.
-    ``every``, such as '1 minute', keeps the job running; without it the job ends once it has caught up.
-    ``remember_for``, such as '90 days', bounds the state that recognises redeliveries. It counts from a
-    record's arrival, so late records are still taken; without it records are remembered for good.
+    Attributes:
+        checkpoint: The job's own folder on shared storage; started on it again, the job resumes where it stopped.
+        every: An interval such as '1 minute' keeps the job running; without one it ends once it has caught up.
+        remember_for: A time such as '90 days' bounds the state that recognises redeliveries. It counts from a
+            record's arrival, so late records are still taken; without it records are remembered for good.
+        compact_every: After this many batches the job compacts the tables that it adds to.
     """
 
     checkpoint: str
     every: str | None = None
     remember_for: str | None = None
+    compact_every: int = 500
 
 
 @dataclass(frozen=True)
 class MicroBatch:
-    """The rows of one trigger. After a stop Spark hands over the last batch again, under the same number."""
+    """The rows of one trigger.
+
+    After a stop Spark hands over the last batch again, under the same number. A table notes that number in the
+    commit that takes the rows, and so takes them only once.
+    """
 
     rows: DataFrame
     stream_id: str
     number: int
+    options: StreamOptions
 
     @property
     def name(self) -> str:
         """A name that is the same when the batch is handed over again."""
         return f"{self.stream_id}-{self.number}"
 
-    @property
-    def marks(self) -> dict[str, int]:
-        """What to commit with this batch's changes so that `is_new_to` recognises it."""
-        return {self.stream_id: self.number}
+    def with_rows(self, rows: DataFrame) -> MicroBatch:
+        """The same batch, holding rows derived from its own."""
+        return replace(self, rows=rows)
+
+    def append_to(self, table: VersionedTable) -> None:
+        """Append the rows, unless the table has them already."""
+        self._once(table, partial(table.append, self.rows))
+
+    def merge_into(self, table: VersionedTable, key: Sequence[str], removal: str | None = None) -> None:
+        """Merge the rows, unless the table has them already. The cost is that of the batch, not of the table."""
+        self._once(table, partial(table.merge, self.rows, key, removal=removal, counted=False))
 
-    def is_new_to(self, table: VersionedTable) -> bool:
-        """Whether the table has yet to receive this batch."""
+    def _once(self, table: VersionedTable, change: Callable[..., Commit]) -> None:
         latest = table.latest()
-        return latest is None or latest.marks.get(self.stream_id, -1) < self.number
+        if latest and latest.marks.get(self.stream_id, -1) >= self.number:
+            # The stream's state moves on only as its rows are read.
+            self.rows.write.format("noop").mode("append").save()
+            return
+        change(marks={self.stream_id: self.number})
+        if (self.number + 1) % self.options.compact_every == 0:
+            table.compact()
 
 
 def read_arrivals(
@@ -63,7 +90,7 @@ def read_arrivals(
 ) -> DataFrame:
     """The files arriving at ``path`` (a folder, a file or a pattern) as a stream with a declared schema.
 
-    A backlog is worked off in batches of ``max_batch_bytes``, which also bounds what one key can send to a task.
+    A backlog is worked off in batches of about ``max_batch_bytes``.
     """
     parent, separator, name = str(path).rstrip("/").rpartition("/")
     reader = spark.readStream.format(file_format).schema(schema).option("maxBytesPerTrigger", max_batch_bytes)
@@ -73,18 +100,35 @@ def read_arrivals(
 
 def first_deliveries(rows: DataFrame, keys: Sequence[str], options: StreamOptions) -> DataFrame:
     """The stream without the rows whose ``keys`` it has seen before."""
+    rows = without_nearby_repeats(rows, keys)
     if options.remember_for is None:
         return rows.dropDuplicates(list(keys))
     arrived = rows.withColumn("_arrived", F.current_timestamp()).withWatermark("_arrived", options.remember_for)
     return arrived.dropDuplicatesWithinWatermark(list(keys)).drop("_arrived")
 
 
+def without_nearby_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep one row per key in each Arrow batch, without a shuffle.
+
+    On a stream ``dropDuplicates`` has no such step of its own, so a flood of one key would all go to one task.
+    """
+    keys = list(keys)
+
+    def keep_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            placed = pa.table(batch.select(keys)).append_column("_place", pa.arange(0, batch.num_rows))
+            first = placed.group_by(keys, use_threads=False).aggregate([("_place", "min")])
+            yield batch.take(first["_place_min"].combine_chunks())
+
+    return rows.mapInArrow(keep_first, rows.schema)
+
+
 def start(stream: DataFrame, mode: str, store: Callable[[MicroBatch], None], options: StreamOptions) -> StreamingQuery:
     """Start handing the stream's batches, in the output ``mode``, to ``store``, which must read all their rows."""
     spark = stream.sparkSession
 
     def hand_over(rows: DataFrame, number: int) -> None:
-        store(MicroBatch(rows, spark.sparkContext.getLocalProperty("sql.streaming.queryId"), number))
+        store(MicroBatch(rows, spark.sparkContext.getLocalProperty("sql.streaming.queryId"), number, options))
 
     trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).foreachBatch(hand_over).trigger(**trigger)

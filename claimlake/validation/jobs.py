@@ -1,6 +1,5 @@
 """The validation jobs: each reads a feed and writes valid claims, a quarantine or trace entries."""
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +7,7 @@ from pyspark.sql import functions as F
 
 from claimlake.operators.ordered import last_per_key, with_id_position
 from claimlake.schemas import CLAIM, CLAIM_FIELDS
-from claimlake.sources import json_files
+from claimlake.sources import claim_json, json_files
 from claimlake.sources.json_files import write_json_lines
 from claimlake.sources.scratch import materialize, materialized
 from claimlake.sources.trace import RunTrace
@@ -28,34 +27,43 @@ class Outputs:
     trace: str
 
 
-def validate_line_files(spark: SparkSession, path: str, outputs: Outputs, validator: Validator) -> DataFrame:
+def validate_line_files(
+    spark: SparkSession, path: str, outputs: Outputs, validator: Validator, line_end: str | None = None
+) -> DataFrame:
     """Split the JSON-lines files under ``path`` into valid claims and a quarantine; a broken line is a reject.
 
     Returns the verdict on every non-blank line: fichero, indice, valido and campos.
     """
-    records = json_files.line_fields(json_files.read_lines(spark, path))
-    return _split_records(records, outputs, validator, json_files.with_line_index)
+    checked = _check_once(claim_json.parse_lines(json_files.read_lines(spark, path, line_end)), validator)
+    return _write_outputs(checked, json_files.with_line_index(checked), outputs, validator)
+
+
+def validate_numbered_lines(lines: DataFrame, outputs: Outputs, validator: Validator) -> DataFrame:
+    """Like `validate_line_files` for lines that know their place (fichero, indice, texto); other columns are kept."""
+    checked = _check_once(claim_json.parse_lines(lines), validator)
+    return _write_outputs(checked, checked, outputs, validator)
 
 
 def validate_exports(exports: DataFrame, outputs: Outputs, validator: Validator) -> DataFrame:
     """Like `validate_line_files` for legacy exports (fichero, contenido); a broken file is one reject."""
-    return _split_records(json_files.export_fields(exports), outputs, validator, lambda rows, _: rows)
+    checked = _check_once(claim_json.parse_exports(exports), validator)
+    return _write_outputs(checked, checked, outputs, validator)
 
 
-def _split_records(
-    records: DataFrame, outputs: Outputs, validator: Validator, with_index: Callable[[DataFrame, DataFrame], DataFrame]
-) -> DataFrame:
-    """Parse and check once, keeping the text of rejects only, then write all three outputs from that."""
-    checked = json_claims.check_records(validator, records)
-    checked = materialize(checked.withColumn("texto", F.expr("if(valido, NULL, texto)")))
+def _check_once(records: DataFrame, validator: Validator) -> DataFrame:
+    """Parsing is the costly step, so its outcome is stored for all outputs to share."""
+    return materialize(json_claims.check_records(validator, records))
+
+
+def _write_outputs(checked: DataFrame, numbered: DataFrame, outputs: Outputs, validator: Validator) -> DataFrame:
+    """Write the valid claims, the quarantine and the trace; ``numbered`` is ``checked`` with each record's indice."""
     write_json_lines(checks.only_valid(checked).select(*CLAIM_FIELDS), outputs.valid)
-    reject = "fichero", "indice", "id_original AS siniestro_id", "errores", "texto AS datos_originales"
-    write_json_lines(with_index(checks.only_rejected(checked), checked).selectExpr(*reject), outputs.quarantine)
+    write_json_lines(json_claims.rejects(validator, numbered), outputs.quarantine)
 
     failing = {name: F.array_contains("campos", name) for name in (json_claims.WHOLE_RECORD, *CLAIM_FIELDS)}
     figures = metrics.validation_figures(checked, failing=failing)
-    RunTrace(records.sparkSession, outputs.trace).append(metrics.trace_entries(figures))
-    return with_index(checked, checked).select("fichero", "indice", "valido", "campos")
+    RunTrace(checked.sparkSession, outputs.trace).append(metrics.trace_entries(figures))
+    return numbered.drop(*CLAIM_FIELDS, json_claims.EVIDENCE)
 
 
 def write_valid_claims(landed: DataFrame, path: str, validator: Validator) -> DataFrame:
@@ -72,8 +80,9 @@ def read_valid_claims(spark: SparkSession, path: str) -> DataFrame:
 
 def write_quarantine(landed: DataFrame, path: str, validator: Validator) -> DataFrame:
     """Write the other landed claims as JSON lines, each with its position in its batch, and read them back."""
-    rejected = quarantine.rejects(validator, validator.check(landed))
-    write_json_lines(with_id_position(rejected, landed, "lote_id", "registro_id", "indice"), path)
+    rejected = checks.only_rejected(validator.check(landed))
+    placed = with_id_position(rejected, landed, "lote_id", "registro_id", "indice")
+    write_json_lines(quarantine.rejects(validator, placed, "indice"), path)
     return quarantine.read_quarantine(landed.sparkSession, path)
 
 

@@ -5,15 +5,16 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimlake.functions import json_values
+from claimlake.operators.projection import with_columns_once
 from claimlake.schemas import CLAIM_FIELDS, CLAIM_TYPES
-from claimlake.sources import json_files
+from claimlake.sources import claim_json
 from claimlake.validation import validator as checks
 from claimlake.validation.rules import JSON_RULES
 from claimlake.validation.validator import Validator
 
 # The name under which a record fails when it is not one JSON object.
 WHOLE_RECORD = "json"
+EVIDENCE = "evidencia"
 
 _UNREADABLE = (
     f"array(named_struct('type', 'json_invalid', 'loc', array('{WHOLE_RECORD}'), "
@@ -25,62 +26,47 @@ _LARGEST_ID = 1e18
 
 
 def check_records(validator: Validator, records: DataFrame) -> DataFrame:
-    """Check parsed records (texto, _fields), giving their six typed fields, valido, campos and errores."""
-    validator = replace(validator, rules=(*JSON_RULES, *validator.rules))
-    checked = validator.with_errors(validator.check(_decoded(records)))
-    is_object = F.col("_fields").isNotNull()
+    """Check parsed JSON records, giving their six typed fields, ``valido`` and the failing fields (campos).
+
+    Only a rejected record keeps its text and working columns, in the struct ``evidencia``, for `rejects` to word.
+    """
+    checked = _with_json_rules(validator).check(_with_values(records))
+    evidence = ["texto", *(name for name in checked.columns if name.startswith("_") and name not in records.columns)]
+    evidence += claim_json.WORKING_COLUMNS
     return checked.select(
-        *[name for name in records.columns if name != "_fields"],
-        *CLAIM_FIELDS,
-        F.col("_input.siniestro_id").alias("id_original"),
-        "valido",
-        F.when(is_object, checks.failing_fields()).otherwise(F.lit([WHOLE_RECORD])).alias("campos"),
-        F.expr(f"CASE WHEN _fields IS NULL THEN {_UNREADABLE} WHEN NOT valido THEN errores END").alias("errores"),
+        *[name for name in checked.columns if name not in evidence],
+        F.when(F.col("_is_object"), checks.failing_fields()).otherwise(F.lit([WHOLE_RECORD])).alias("campos"),
+        F.expr(f"if(valido, NULL, struct({', '.join(evidence)}))").alias(EVIDENCE),
+    )
+
+
+def rejects(validator: Validator, checked: DataFrame) -> DataFrame:
+    """The quarantine record of each checked record that is not valid: its place, id as sent, errors and text."""
+    rejected = checks.only_rejected(checked).select("*", f"{EVIDENCE}.*")
+    return _with_json_rules(validator).with_errors(rejected).selectExpr(
+        "fichero",
+        "indice",
+        "_input.siniestro_id",
+        f"if(_is_object, errores, {_UNREADABLE}) AS errores",
+        "texto AS datos_originales",
     )
 
 
 def schema_errors(lines: DataFrame) -> DataFrame:
     """Missing, null and wrongly typed fields (linea_id, campo, tipo_error) of the lines that are a JSON object."""
-    objects = json_files.line_fields(lines).where("_fields IS NOT NULL")
-    return checks.error_kinds(checks.with_broken_rules(_decoded(objects), JSON_RULES), JSON_RULES, "linea_id")
-
-
-def field_profile(lines: DataFrame) -> DataFrame:
-    """Lines and files per top-level key and JSON type. A claim field that a line lacks counts as 'missing'."""
-    entries = json_values.object_entries(json_values.mark(F.col("texto")))
-    objects = lines.withColumn("entries", json_values.evaluated_once(entries)).where("entries IS NOT NULL")
-    # Nearly all lines of a file have the same keys and types, so they are counted by shape before taking it apart.
-    shapes = objects.groupBy(
-        "fichero_id",
-        F.col("entries.key").alias("keys"),
-        F.transform("entries.value", json_values.json_type).alias("types"),
-    ).agg(F.count("*").alias("lineas"), F.min("linea_id").alias("primera_linea_id"))
-
-    # Defaults come first, as the last of a repeated key wins.
-    keys = F.concat(F.lit(list(CLAIM_FIELDS)), F.transform("keys", json_values.unmark))
-    types = F.concat(F.lit(["missing"] * len(CLAIM_FIELDS)), "types")
-    members = F.posexplode(F.arrays_zip(keys.alias("clave"), types.alias("tipo_json"))).alias("place", "member")
-    per_key = (
-        shapes.select("fichero_id", "lineas", "primera_linea_id", members)
-        .groupBy("fichero_id", "lineas", "primera_linea_id", "member.clave")
-        .agg(F.max_by("member.tipo_json", "place").alias("tipo_json"))
-    )
-    return per_key.groupBy("clave", "tipo_json", F.col("clave").isin(*CLAIM_FIELDS).alias("declarada")).agg(
-        F.sum("lineas").alias("lineas"),
-        F.count_distinct("fichero_id").alias("ficheros"),
-        F.min("primera_linea_id").alias("primera_linea_id"),
-    )
+    unusual = lines.where(~F.col("texto").rlike(claim_json.USUAL_LINE))
+    objects = claim_json.parse_lines(unusual).where("_is_object")
+    return checks.error_kinds(checks.with_broken_rules(_with_values(objects), JSON_RULES), JSON_RULES, "linea_id")
+
+
+def _with_json_rules(validator: Validator) -> Validator:
+    return replace(validator, rules=(*JSON_RULES, *validator.rules))
 
 
-def _decoded(records: DataFrame) -> DataFrame:
-    """Add each field's typed value, null if it has none, its JSON type (_json) and its original text (_input)."""
-    marked = {name: F.col(f"_fields.{name}") for name in CLAIM_FIELDS}
-    types = F.struct(*[json_values.json_type(value).alias(name) for name, value in marked.items()])
-    texts = F.struct(*[json_values.unmark(value).alias(name) for name, value in marked.items()])
-    described = records.select("*", F.inline(F.array(F.struct(types.alias("_json"), texts.alias("_input")))))
-    decoders = {"bigint": _whole_number, "double": _number, "string": _string}
-    values = [decoders[data_type](name).alias(name) for name, data_type in CLAIM_TYPES.items()]
-    return described.select("*", F.inline(F.array(F.struct(*values))))
+def _with_values(records: DataFrame) -> DataFrame:
+    """Add the six claim fields with their declared types; null where the JSON value cannot stand for one."""
+    readers = {"bigint": _whole_number, "double": _number, "string": _string}
+    return with_columns_once(records, {name: readers[data_type](name) for name, data_type in CLAIM_TYPES.items()})
 
 
 def _string(field: str) -> Column:
@@ -96,7 +82,8 @@ def _number(field: str) -> Column:
 
 def _whole_number(field: str) -> Column:
     """Huge values are clamped, which leaves them out of range rather than unreadable."""
-    clamped = F.greatest(F.least(_number(field), F.lit(_LARGEST_ID)), F.lit(-_LARGEST_ID))
-    text = F.col(f"_input.{field}")
-    has_fraction = text.contains(".") & text.rlike(_FRACTION)
-    return F.when(~has_fraction & (F.rint(_number(field)) == _number(field)), clamped.cast("bigint"))
+    number, text = _number(field), F.col(f"_input.{field}")
+    clamped = F.greatest(F.least(number, F.lit(_LARGEST_ID)), F.lit(-_LARGEST_ID))
+    is_whole = ~text.rlike(_FRACTION) & (F.rint(number) == number)
+    integer_literal = F.when(F.col(f"_json.{field}") == "number", text.try_cast("bigint"))
+    return F.coalesce(integer_literal, F.when(is_whole, clamped.cast("bigint")))

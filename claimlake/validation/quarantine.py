@@ -18,7 +18,7 @@ REJECT = (
 )
 
 
-def rejects(validator: Validator, checked: DataFrame) -> DataFrame:
+def rejects(validator: Validator, checked: DataFrame, *keep: str) -> DataFrame:
     """The quarantine record of each checked landed claim that is not valid: delivery, errors and original values."""
     return validator.with_errors(checks.only_rejected(checked)).select(
         *DELIVERY,
@@ -26,6 +26,7 @@ def rejects(validator: Validator, checked: DataFrame) -> DataFrame:
         checks.failing_fields().alias("campos"),
         "errores",
         F.struct(*CLAIM_FIELDS).alias("datos_originales"),
+        *keep,
     )
 
 

@@ -26,7 +26,7 @@ LEAST_ID, GREATEST_ID = 10000, 99999
 class Rule:
     """``field`` has an error of ``kind`` where ``broken_when`` is true.
 
-    ``message`` is a printf pattern for ``arguments``; ``limit`` is the name and SQL value of the bound crossed.
+    Each %s in ``message`` takes one of the ``arguments``; ``limit`` is the name and SQL value of the bound crossed.
     """
 
     field: str

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlake.functions import dates, money, national_id
+from claimlake.operators.projection import with_columns_once
 from claimlake.schemas import CLAIM_FIELDS
 from claimlake.validation.catalog import Catalog
 from claimlake.validation.rules import CLAIM_RULES, Rule
@@ -34,11 +35,11 @@ class Validator:
     def check(self, claims: DataFrame) -> DataFrame:
         """The *checked* claims: with ``valido``, and with working columns for the other functions here."""
         derived = {
-            "_as_of": F.expr(f"DATE '{self.as_of.isoformat()}'"),
             "_day": dates.day_with_optional_time(F.col("fecha_accidente")),
             "_letter": national_id.expected_letter(F.col("dni_asegurado")),
         }
-        return with_broken_rules(self.catalog.look_up(claims).withColumns(derived), self.rules)
+        prepared = with_columns_once(self.catalog.look_up(claims), derived)
+        return with_broken_rules(prepared.withColumn("_as_of", F.expr(f"DATE '{self.as_of}'")), self.rules)
 
     def valid(self, claims: DataFrame) -> DataFrame:
         """The claims that pass every rule, with the accident date cut to its day."""
@@ -50,11 +51,9 @@ class Validator:
         The value is taken from the struct ``_input`` where a reader kept the original there.
         """
         source = "_input." if "_input" in checked.columns else ""
-        errors = [
-            _by_broken_rule(field, (_error(rule, source) for rule in rules)) for field, rules in _by_field(self.rules)
-        ]
+        errors = {field: _error(field, own, source) for field, own in _by_field(self.rules)}
         worded = checked.withColumn("_amount", money.shortest_text(F.col("importe_reclamado")))
-        return worded.withColumn("errores", F.expr(f"array_compact(array({', '.join(errors)}))")).drop("_amount")
+        return worded.withColumn("errores", _of_failing_fields(errors)).drop("_amount")
 
 
 def with_broken_rules(claims: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -84,15 +83,12 @@ def fails(field: str) -> Column:
 
 def failing_fields() -> Column:
     """The names of a checked claim's failing fields, in the order of the claim."""
-    names = (f"if(_broken_{field} IS NULL, array(), array('{field}'))" for field in CLAIM_FIELDS)
-    return F.expr(f"concat({', '.join(names)})")
+    return _of_failing_fields({field: _quoted(field) for field in CLAIM_FIELDS})
 
 
 def error_kinds(checked: DataFrame, rules: Sequence[Rule], *keep: str) -> DataFrame:
     """One row per checked claim and failing field: the columns to ``keep``, ``campo`` and ``tipo_error``."""
-    kinds = [
-        f"'{field}', {_by_broken_rule(field, (_quoted(rule.kind) for rule in own))}" for field, own in _by_field(rules)
-    ]
+    kinds = [f"'{field}', {_by_broken_rule(field, own, _kind)}" for field, own in _by_field(rules)]
     stacked = f"stack({len(kinds)}, {', '.join(kinds)}) AS (campo, tipo_error)"
     return only_rejected(checked).selectExpr(*keep, stacked).where("tipo_error IS NOT NULL")
 
@@ -103,19 +99,34 @@ def _by_field(rules: Sequence[Rule]) -> list[tuple[str, list[Rule]]]:
     return [(field, [rule for rule in rules if rule.field == field]) for field in CLAIM_FIELDS]
 
 
-def _by_broken_rule(field: str, outcomes: Iterator[str]) -> str:
-    return f"CASE _broken_{field} {' '.join(f'WHEN {n} THEN {outcome}' for n, outcome in enumerate(outcomes))} END"
+def _of_failing_fields(values: dict[str, str]) -> Column:
+    """An array of the SQL ``values`` of those fields that fail. Filtering an array would leave generated code."""
+    lists = (f"if(_broken_{field} IS NULL, array(), array({value}))" for field, value in values.items())
+    return F.expr(f"concat({', '.join(lists)})")
+
+
+def _by_broken_rule(field: str, rules: Sequence[Rule], outcome: Callable[[Rule], str]) -> str:
+    return f"CASE _broken_{field} {' '.join(f'WHEN {n} THEN {outcome(rule)}' for n, rule in enumerate(rules))} END"
+
+
+def _error(field: str, rules: Sequence[Rule], source: str) -> str:
+    kind, message, limit = (_by_broken_rule(field, rules, outcome) for outcome in (_kind, _message, _limit))
+    value = f"string({source}{field})"
+    return f"struct({kind} AS type, array('{field}') AS loc, {message} AS msg, {value} AS input, {limit} AS ctx)"
+
+
+def _kind(rule: Rule) -> str:
+    return _quoted(rule.kind)
+
+
+def _message(rule: Rule) -> str:
+    first, *others = map(_quoted, rule.message.split("%s"))
+    filled = (f", string({argument}), {text}" for argument, text in zip(rule.arguments, others, strict=True))
+    return f"concat_ws('', {first}{''.join(filled)})"
 
 
-def _error(rule: Rule, source: str) -> str:
-    message = _quoted(rule.message)
-    if rule.arguments:
-        message = f"format_string({message}, {', '.join(f'string({argument})' for argument in rule.arguments)})"
-    limit = f"map({_quoted(rule.limit[0])}, string({rule.limit[1]}))" if rule.limit else "NULL::map<string, string>"
-    return (
-        f"named_struct('type', {_quoted(rule.kind)}, 'loc', array('{rule.field}'), 'msg', {message}, "
-        f"'input', string({source}{rule.field}), 'ctx', {limit})"
-    )
+def _limit(rule: Rule) -> str:
+    return f"map({_quoted(rule.limit[0])}, string({rule.limit[1]}))" if rule.limit else "NULL::map<string, string>"
 
 
 def _quoted(text: str) -> str:
