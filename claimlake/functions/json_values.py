@@ -1,95 +1,116 @@
 """Strict JSON reading that keeps each value's JSON type and spelling.
 
-On its own ``from_json`` cannot tell ``"12"`` from ``12`` or a null from a missing key, respells numbers and
-ignores text after the first value. So every scalar is first turned into a *marked* string: ``"abc"`` becomes
-``"~abc"`` and the literal ``12.50`` becomes ``"12.50~"``. Spark then reads all values as text, and the first
-character of a marked value tells its type. Marking never makes broken JSON well-formed.
+On its own ``from_json`` cannot tell ``"12"`` from ``12`` or a null from a missing key, respells numbers and ignores
+text after the first value. Validation needs all of that, so values are read as *tokens*: a string is an opening
+quote and its unescaped content (``"HOGAR``), and any other value is its JSON text (``12.50``, ``null``, ``[1]``).
+
+To get there every scalar is first turned into a *marked* string: ``"abc"`` becomes ``"~abc"`` and ``12.50`` becomes
+``"12.50~"``. Spark then reads all values as text and loses nothing. Marking never makes broken JSON well-formed.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
-_LITERAL = r"(?>-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?|true|false|null)"
-_SCALAR = rf'"({_STRING_BODY})"|(?<![^\[,:\s])({_LITERAL})(?!\s*+:)'
-_MARKED_SCALAR = rf'"([^"~]++)~"|(")~({_STRING_BODY}")'
+# Patterns for JSON values. A plain string has no escapes.
+INTEGER = r"-?(?:0|[1-9][0-9]*+)"
+NUMBER = rf"{INTEGER}(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+_LITERAL = f"(?>{NUMBER}|true|false|null)"
+_PLAIN_CONTENT = r'[^"\\\x00-\x1f]*+'
+PLAIN_STRING = f'"{_PLAIN_CONTENT}"'
+CAPTURED_TOKEN = f'("{_PLAIN_CONTENT}(?=")|{_LITERAL}(?!"))"?+'
+
+_ANY_CONTENT = r'(?:[^"\\]++|\\.)*+'
+_SCALAR = rf'"({_ANY_CONTENT})"|(?<![^\[,:\s])({_LITERAL})(?!\s*+:)'
+_MARKED_SCALAR = rf'"([^"~]++)~"|(")~({_ANY_CONTENT}")'
+
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
-_TYPE_BY_FIRST_CHARACTER = {"~": "string", "n": "null", "t": "boolean", "f": "boolean", "[": "array", "{": "object"}
+_TYPE_BY_FIRST_CHARACTER = (
+    """map('"', 'string', 'n', 'null', 't', 'boolean', 'f', 'boolean', '[', 'array', '{', 'object')"""
+)
 
 
-def mark(text: Column) -> Column:
-    """JSON text with all its keys and scalars marked."""
-    return F.regexp_replace(text, _SCALAR, '"$2~$1"')
+def object_pattern(values: Mapping[str, str]) -> str:
+    """A pattern for a line that is one object with just these keys, in order, whose ``values`` match patterns."""
+    members = ", ?".join(f'"{key}": ?{value}' for key, value in values.items())
+    return rf"\A[ \t\r]*+\{{{members}\}}[ \t\r]*+\z"
 
 
-def object_fields(marked: Column, names: Sequence[str]) -> Column:
-    """The `json_type` (types) and the text (texts) of the values under ``names``, as a struct of two arrays.
+def object_tokens(text: Column, keys: Sequence[str]) -> Column:
+    """The tokens under ``keys``, null for an absent key; null as a whole unless the text is exactly one object.
 
-    It is null unless the text is exactly one object. Keys are case-sensitive and the last of a repeated key wins.
+    Keys are case-sensitive and the last of a repeated key wins.
     """
-    fields = ", ".join(f"`~{name}`: string" for name in names)
 
     def if_alone(first: Column, second: Column) -> Column:
-        values = F.array(*[first[f"~{name}"] for name in names])
-        types, texts = F.transform(values, json_type), F.transform(values, unmark)
-        return F.when(second["end"].isNotNull(), F.struct(types.alias("types"), texts.alias("texts")))
+        return F.when(second["end"].isNotNull(), F.transform(F.array(*[first[f"~{key}"] for key in keys]), _token))
 
-    return _read_before_end(marked, f"struct<{fields}, end: string>", '{"end":""}', if_alone)
+    fields = ", ".join(f"`~{key}`: string" for key in keys)
+    return _read_before_end(text, f"struct<{fields}, end: string>", '{"end":""}', if_alone)
 
 
-def object_entries(marked: Column) -> Column:
-    """All marked (key, value) pairs in order, repeats included; null unless the text is exactly one object."""
+def object_members(text: Column) -> Column:
+    """The ``keys`` and value ``types`` of an object, in order and with repeats; null unless the text is exactly one."""
 
     def if_alone(first: Column, second: Column) -> Column:
-        return F.when(F.map_contains_key(second, "end"), F.map_entries(first))
+        keys = F.transform(F.map_keys(first), _after_first_character)
+        types = F.transform(F.transform(F.map_values(first), _token), json_type)
+        return F.when(F.map_contains_key(second, "end"), F.struct(keys.alias("keys"), types.alias("types")))
 
-    return _read_before_end(marked, "map<string, string>", '{"end":""}', if_alone)
+    return _read_before_end(text, "map<string, string>", '{"end":""}', if_alone)
 
 
-def array_elements(marked: Column) -> Column:
-    """The marked elements in order; null unless the text is exactly one array."""
+def marked_elements(text: Column) -> Column:
+    """The elements of an array, still marked; null unless the text is exactly one array. See `element_text`."""
 
     def if_alone(first: Column, second: Column) -> Column:
         return F.when(F.array_contains(second, "end"), first)
 
-    return _read_before_end(marked, "array<string>", '["end"]', if_alone)
+    return _read_before_end(text, "array<string>", '["end"]', if_alone)
+
+
+def element_text(marked: Column) -> Column:
+    """One of the `marked_elements` as JSON text without white space."""
+    quoted = F.regexp_replace(F.to_json(F.array(_after_first_character(marked))), r"\A\[|\]\z", "")
+    return F.when(marked.startswith("~"), quoted).otherwise(_token(marked))
+
+
+def json_type(token: Column) -> Column:
+    """The type of a token: string, number, boolean, null, array or object; 'missing' without a token."""
+    named = F.try_element_at(F.expr(_TYPE_BY_FIRST_CHARACTER), F.substring(token, 1, 1))
+    return F.coalesce(named, F.when(token.isNull(), "missing").otherwise("number"))
 
 
-def json_type(value: Column) -> Column:
-    """The type of a marked value: string, number, boolean, null, array or object; 'missing' for an absent one."""
-    label = F.when(value.isNull(), "missing")
-    for first_character, name in _TYPE_BY_FIRST_CHARACTER.items():
-        label = label.when(value.startswith(first_character), name)
-    return label.otherwise("number")
+def token_text(token: Column) -> Column:
+    """A string's content or any other value's JSON text; null for a JSON null and without a token."""
+    return F.when(token.startswith('"'), _after_first_character(token)).when(token != "null", token)
 
 
-def unmark(value: Column) -> Column:
-    """A marked string's content, or any other value's JSON text without white space; null for null or absent."""
+def _token(marked: Column) -> Column:
     return (
-        F.when(value.startswith("~"), F.substr(value, F.lit(2)))
-        .when(value == "null~", None)
-        .when(value.endswith("~"), F.substring_index(value, "~", 1))
-        .otherwise(F.regexp_replace(value, _MARKED_SCALAR, "$1$2$3"))
+        F.when(marked.startswith("~"), F.overlay(marked, F.lit('"'), 1))
+        .when(marked.endswith("~"), F.substring_index(marked, "~", 1))
+        .otherwise(F.regexp_replace(marked, _MARKED_SCALAR, "$1$2$3"))
     )
 
 
-def json_text(value: Column) -> Column:
-    """A marked value as JSON text without white space."""
-    quoted = F.regexp_replace(F.to_json(F.array(unmark(value))), r"\A\[|\]\z", "")
-    return F.when(value.startswith("~") | (value == "null~"), quoted).otherwise(unmark(value))
+def _after_first_character(text: Column) -> Column:
+    return F.substr(text, F.lit(2))
 
 
-def _read_before_end(marked: Column, data_type: str, end: str, pick: Callable[[Column, Column], Column]) -> Column:
-    """Read the list ``[marked, end]`` and ``pick`` from its first two values.
+def _read_before_end(text: Column, data_type: str, end: str, pick: Callable[[Column, Column], Column]) -> Column:
+    """Read the list ``[marked text, end]`` and ``pick`` from its first two values.
 
-    ``end`` is unmarked, so no text can forge it: it comes second only if the text is exactly one value.
+    ``end`` is unmarked, so no text can forge it: it comes second only if the text is exactly one value. A failing
+    parse is costly, so text that does not even close as ``end`` does is not read at all.
     """
+    marked = F.regexp_replace(text, _SCALAR, '"$2~$1"')
     document = F.concat(F.lit('{"values":['), marked, F.lit(f",{end}]}}"))
     parsed = F.from_json(document, f"struct<values: array<{data_type}>, broken: string>", _STRICT)
 
     def if_whole(result: Column) -> Column:
         return F.when(result["broken"].isNull(), pick(F.get(result["values"], 0), F.get(result["values"], 1)))
 
-    return F.get(F.transform(F.array(parsed), if_whole), 0)
+    closes = F.btrim(text, F.lit(" \t\r\n")).endswith(end[-1])
+    return F.when(closes, F.get(F.transform(F.array(parsed), if_whole), 0))

@@ -5,10 +5,22 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from claimlake.schemas import LINES_OF_BUSINESS
 
-def normalised_code(text: Column) -> Column:
-    """Upper case without outer spaces; other white space, such as the no-break space, stays."""
-    return F.upper(F.trim(text))
+# The micro sign, U+00B5, is the first character after 'z' that has a capital.
+_BEYOND_ASCII_LETTERS = r"[^\x00-\xB4]"
+
+
+def normalised_type(text: Column) -> Column:
+    """An insurance type in upper case without outer spaces; other white space, such as the no-break space, stays.
+
+    Full Unicode casing is slow and takes seconds to load on each executor, so only text that needs it gets it.
+    """
+    return (
+        F.when(text.isin(*LINES_OF_BUSINESS), text)
+        .when(text.rlike(_BEYOND_ASCII_LETTERS), F.upper(F.trim(text)))
+        .otherwise(ascii_upper(F.trim(text)))
+    )
 
 
 def ascii_upper(text: Column) -> Column:

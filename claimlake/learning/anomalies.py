@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from claimlake.functions import dates
 from claimlake.functions.money import finite
-from claimlake.functions.text import normalised_code
-from claimlake.operators.skew import join_lookup, pin
+from claimlake.functions.text import normalised_type
+from claimlake.operators.sizing import pin
+from claimlake.operators.skew import join_lookup
 from claimlake.reports.timelines import with_claimant_history
 from claimlake.sources.scratch import materialize
 
@@ -30,14 +31,13 @@ _EVIDENCE = ("importe_reclamado", "codigo_proveedor", "demora_dias", "previos_36
 
 def anomaly_scores(accepted: DataFrame) -> DataFrame:
     """Every accepted claim with its traits, their rarities, its score (puntuacion) and its rarest trait."""
-    claims = materialize(_traits(accepted))
     levels = {
         "importe": _log_level(F.when(F.col("importe_reclamado") > 0, finite(F.col("importe_reclamado"))), 32),
         "proveedor": F.when(F.col("codigo_proveedor").isNotNull(), F.xxhash64("codigo_proveedor")),
         "demora": _log_level(F.col("demora_dias"), 8),
         "historial": _log_level(F.col("previos_365d"), 2),
     }
-    scored = claims.withColumns(levels)
+    scored = materialize(_traits(accepted).withColumns(levels))
     rarities = pin(_rarities(scored))
     for trait in _TAILS:
         of_trait = rarities.where(F.col("trait") == trait)
@@ -54,7 +54,7 @@ def _traits(accepted: DataFrame) -> DataFrame:
     day = dates.exact_day(F.col("fecha_accidente"))
     described = accepted.withColumns(
         {
-            "tipo_seguro": normalised_code(F.col("tipo_seguro")),
+            "tipo_seguro": normalised_type(F.col("tipo_seguro")),
             "dia": day,
             "demora_dias": F.datediff(dates.utc_day(F.col("aceptado_en")), day),
         }

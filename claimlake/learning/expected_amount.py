@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimlake.models.silver import by_clean_type
-from claimlake.operators.skew import join_lookup, pin
+from claimlake.operators.sizing import pin
+from claimlake.operators.skew import join_lookup
 from claimlake.sources.scratch import materialize
 from claimlake.sources.versioned import VersionedTable
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimlake.functions import bands, dates
-from claimlake.functions.text import normalised_code
+from claimlake.functions.text import normalised_type
 
 _IS_USABLE = "siniestro_id IS NOT NULL AND importe_reclamado > 0 AND importe_reclamado < double('inf')"
 
@@ -21,7 +21,7 @@ def silver_claims(claims: DataFrame) -> DataFrame:
             "mes_accidente": F.substring("fecha_accidente", 6, 2),
             "anio_mes": F.substring("fecha_accidente", 1, 7),
             "es_importe_alto": amount > bands.HIGH_AMOUNT,
-            "tipo_seguro_normalizado": normalised_code(F.col("tipo_seguro")),
+            "tipo_seguro_normalizado": normalised_type(F.col("tipo_seguro")),
         }
     )
 

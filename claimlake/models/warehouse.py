@@ -10,8 +10,10 @@ from claimlake.models import gold
 from claimlake.models.silver import by_clean_type, silver_claims
 from claimlake.operators import expectations
 from claimlake.operators.expectations import AcceptedValues, NotNull, Unique
-from claimlake.operators.skew import join_lookup, pin
+from claimlake.operators.sizing import pin
+from claimlake.operators.skew import join_lookup
 from claimlake.schemas import LINES_OF_BUSINESS
+from claimlake.session import concurrently
 from claimlake.sources.versioned import VersionedTable
 
 SILVER, MONTHLY, PROVIDERS = "silver_siniestros", "gold_kpi_mensual", "gold_top_proveedores"
@@ -75,9 +77,12 @@ class Warehouse:
     def build_gold(self) -> None:
         """Build both gold tables from the written silver table."""
         commit = self.table(SILVER).commit_of()
-        silver = self.table(SILVER).read(commit.version)
-        self.replace(MONTHLY, gold.monthly_kpis(silver), commit.marks[_LAKE_VERSION])
-        self.replace(PROVIDERS, gold.provider_kpis(silver), commit.marks[_LAKE_VERSION])
+        silver, lake_version = self.table(SILVER).read(commit.version), commit.marks[_LAKE_VERSION]
+        concurrently(
+            self.spark,
+            lambda: self.replace(MONTHLY, gold.monthly_kpis(silver), lake_version),
+            lambda: self.replace(PROVIDERS, gold.provider_kpis(silver), lake_version),
+        )
 
     def refresh_monthly(self, lake: VersionedTable) -> None:
         """Bring the monthly KPIs up to the lake's current version, rebuilding only the groups that changed.
@@ -92,9 +97,8 @@ class Warehouse:
             self.replace(MONTHLY, gold.monthly_kpis(silver), current)
         elif reflected != current:
             groups = pin(changed_groups(lake, reflected, current))
-            outdated = groups.withColumn("outdated", F.lit(True))
-            changes = gold.monthly_kpis(_claims_of(silver, groups)).unionByName(outdated, allowMissingColumns=True)
-            monthly.merge(changes, gold.MONTH_AND_TYPE, removal="outdated", counted=False, marks={_LAKE_VERSION: current})
+            kept = join_lookup(monthly.read(built.version), groups, gold.MONTH_AND_TYPE, "left_anti", match_nulls=True)
+            self.replace(MONTHLY, kept.unionByName(gold.monthly_kpis(_claims_of(silver, groups))), current)
 
     def reconciliation(self) -> DataFrame:
         """Per table its rows and the claims and amount it stands for; the last two must be the same in all."""

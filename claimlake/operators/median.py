@@ -10,10 +10,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimlake.operators.skew import join_lookup, pin
+from claimlake.operators.sizing import pin
+from claimlake.operators.skew import join_lookup
 from claimlake.session import max_group_rows
 
-_BUCKETS = 1024
+_BUCKETS = 2048
+# Where a value lies in its bracket, from 0 to 1. Long-tailed amounts spread far more evenly on a logarithmic scale.
+_POSITION = """CASE
+    WHEN _low > 0 AND _high / 2 > _low THEN (ln(_value) - ln(_low)) / (ln(_high) - ln(_low))
+    ELSE (_value - _low) / (_high - _low)
+END"""
 _IS_OPEN = "_inside > 0 AND _low < _high"
 
 
@@ -56,7 +62,7 @@ def _values_inside(values: DataFrame, brackets: DataFrame, keys: Sequence[str])
 
 def _narrow(inside: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Shrink each bracket to the bucket with its middle values, or close it if they lie in two buckets."""
-    bucket = F.expr(f"floor((_value - _low) / (_high - _low) * {_BUCKETS})")
+    bucket = F.floor(F.expr(_POSITION) * _BUCKETS)
     histogram = inside.groupBy(*keys, "_lower_rank", "_upper_rank", bucket.alias("_bucket")).agg(
         F.count("*").alias("_rows"), F.min("_value").alias("_least"), F.max("_value").alias("_greatest")
     )

@@ -2,13 +2,11 @@
 
 Ordinary groups take one window. A hot group is range-partitioned into slices; each slice takes its own
 window and is then corrected by a single value carried over from the slices before it.
-
-``order`` should tell the rows of a group apart, since equal rows stay in one slice. ``probe`` may name a
-cheaper DataFrame with the same keys, such as the bare scan, in which to look for hot groups.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -40,12 +38,23 @@ _LATER_MIN = _Fold(F.min, F.least, F.desc)
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """``rows`` grouped by ``keys`` and ordered by ``order`` within each group."""
+    """``rows`` grouped by ``keys`` and ordered by ``order``, which should tell the different rows of a group apart.
+
+    Attributes:
+        probe: A cheaper DataFrame with the same keys, such as the bare scan, in which to look for hot groups.
+        has_copies: Whether rows can be repeated. Copies would crowd one slice, so a hot group keeps one of each.
+    """
 
     rows: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
     probe: DataFrame | None = None
+    has_copies: bool = False
+
+    @cached_property
+    def is_hot(self) -> Column | None:
+        """A predicate for the rows of hot groups; None if there are none."""
+        return hot_keys(self.rows if self.probe is None else self.probe, self.keys)
 
     def with_earlier_sum(self, name: str, value: Column) -> DataFrame:
         """Add the sum of ``value`` over the rows before each row; 0 for the first."""
@@ -60,13 +69,13 @@ class OrderedGroups:
         return self._with_fold(name, value, _LATER_MIN)
 
     def _with_fold(self, name: str, value: Column, fold: _Fold) -> DataFrame:
-        rows, keys, order = self.rows, self.keys, self.order
-        is_hot = hot_keys(rows if self.probe is None else self.probe, keys)
+        rows, keys, order, is_hot = self.rows, self.keys, self.order, self.is_hot
         if is_hot is None:
             return rows.withColumn(name, fold.aggregate(value).over(fold.passed_rows(keys, order)))
 
         # Range bounds differ from one execution to the next, so the slice numbers are fixed by writing them.
-        ranges = rows.where(is_hot).repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, *order)
+        crowded = rows.where(is_hot).distinct() if self.has_copies else rows.where(is_hot)
+        ranges = crowded.repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, *order)
         slices = materialize(ranges.withColumn(_SLICE, F.spark_partition_id()))
         slice_keys = [*keys, _SLICE]
         totals = slices.groupBy(*slice_keys).agg(fold.aggregate(value).alias(_CARRY))
@@ -95,12 +104,15 @@ def with_id_position(rows: DataFrame, among: DataFrame, key: str, id_column: str
     bit = F.expr(f"shiftleft(1L, int(`{id_column}` & 63))")
     lower_bits = F.expr(f"~shiftleft(-1L, int(`{id_column}` & 63))")
     words = among.groupBy(key, word.alias("_word")).agg(F.bit_or(bit).alias("_ids"))
-    counted = OrderedGroups(words, [key], ["_word"], probe=among).with_earlier_sum("_before", F.bit_count("_ids"))
-    return (
-        join_lookup(rows.withColumn("_word", word), counted, [key, "_word"], probe=among.withColumn("_word", word))
-        .withColumn(name, F.col("_before") + F.bit_count(F.col("_ids").bitwiseAND(lower_bits)))
-        .drop("_word", "_ids", "_before")
-    )
+    groups = OrderedGroups(words, [key], ["_word"], probe=among)
+    counted = groups.with_earlier_sum("_before", F.bit_count("_ids"))
+    rows, on = rows.withColumn("_word", word), [key, "_word"]
+    if groups.is_hot is None:
+        placed = rows.join(counted, on)
+    else:
+        placed = join_lookup(rows, counted, on, probe=among.withColumn("_word", word))
+    position = F.col("_before") + F.bit_count(F.col("_ids").bitwiseAND(lower_bits))
+    return placed.select(*rows.columns, position.alias(name)).drop("_word")
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

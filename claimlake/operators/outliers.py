@@ -7,7 +7,8 @@ as many tasks as there are groups.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimlake.operators.skew import join_lookup, pin
+from claimlake.operators.sizing import pin
+from claimlake.operators.skew import join_lookup
 from claimlake.sources.scratch import materialize
 
 # Fine enough to give every cent a cell of its own once a range spans less than 20,000.

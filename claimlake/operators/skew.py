@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimlake.session import max_group_rows, max_pinned_rows, shuffle_partitions
-from claimlake.sources.scratch import materialize
+from claimlake.operators.sizing import fits_broadcast
+from claimlake.session import max_group_rows, shuffle_partitions
 
 # A key outside the heaviest 4096 holds less than 1/4096 of the rows and needs no splitting.
 _HEAVIEST_KEYS = 4096
@@ -28,23 +28,6 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     return digest.isin([row["digest"] for row in heaviest]) if heaviest else None
 
 
-def pin(summary: DataFrame) -> DataFrame:
-    """Compute a summary once, so that its true size is known to the joins that use it.
-
-    A few rows are held in the plan itself; more are written to the shared folder.
-    """
-    spark = summary.sparkSession
-    limit = max_pinned_rows(spark)
-    head = summary.limit(limit + 1).toArrow()
-    return spark.createDataFrame(head, summary.schema) if head.num_rows <= limit else materialize(summary)
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the stored or pinned data behind ``rows`` is within the session's broadcast threshold."""
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(size) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-
-
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,

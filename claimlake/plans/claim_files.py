@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimlake.full_run import Platform
 from claimlake.models.warehouse import MONTHLY
+from claimlake.operators.sizing import spread_over_cores
 from claimlake.plans.inputs import CLOSING_DAY, output_folder
 from claimlake.reports import drift
 from claimlake.sources import claim_json, line_archive
@@ -17,22 +18,22 @@ from claimlake.validation.validator import Validator
 
 def read_typed_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The non-blank lines read against the declared claim schema; a broken line is flagged and never fatal."""
-    return claim_json.typed_lines(read_table(spark, data_dir, "claim_lines").drop("fichero_id"))
+    return claim_json.typed_lines(_lines(spark, data_dir).drop("fichero_id"))
 
 
 def read_json_array_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The elements of the legacy exports as typed claim rows; a broken file is flagged and never fatal."""
-    return claim_json.typed_exports(read_table(spark, data_dir, "claim_exports"))
+    return claim_json.typed_exports(_exports(spark, data_dir))
 
 
 def json_schema_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing, null and wrongly typed fields of the lines, told apart before any business rule."""
-    return json_claims.schema_errors(read_table(spark, data_dir, "claim_lines"))
+    return json_claims.schema_errors(_lines(spark, data_dir))
 
 
 def json_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Schema drift: which keys arrive with which JSON types, and which of them validation drops."""
-    return drift.field_profile(read_table(spark, data_dir, "claim_lines"))
+    return drift.field_profile(_lines(spark, data_dir))
 
 
 def validate_claim_files(
@@ -51,7 +52,7 @@ def validate_export_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = CLOSING_DAY
 ) -> DataFrame:
     """Run the validation job on the legacy exports, and give its verdict on each element or broken file."""
-    exports = read_table(spark, data_dir, "claim_exports").withColumnRenamed("exportacion_id", "fichero")
+    exports = _exports(spark, data_dir).withColumnRenamed("exportacion_id", "fichero")
     outputs = Platform(spark, output_folder(spark, output_dir)).outputs
     verdicts = jobs.validate_exports(exports, outputs, Validator.read(spark, data_dir, as_of))
     return verdicts.withColumnRenamed("fichero", "exportacion_id")
@@ -67,3 +68,11 @@ def raw_to_gold(
         platform.run(inbox, Validator.read(spark, data_dir, as_of), line_archive.LINE_END)
     figures = ("num_siniestros", "importe_total", "mediana_importe", "proveedores_distintos")
     return platform.warehouse.read(MONTHLY).select("anio_mes", "tipo_seguro", *figures)
+
+
+def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread_over_cores(read_table(spark, data_dir, "claim_lines"), "linea_id")
+
+
+def _exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread_over_cores(read_table(spark, data_dir, "claim_exports"), "exportacion_id")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from claimlake.functions import json_values
 from claimlake.operators.projection import with_columns_once
 from claimlake.schemas import CLAIM_FIELDS
-from claimlake.sources.claim_json import USUAL_LINE, USUAL_TYPES
+from claimlake.sources.claim_json import DECLARED_JSON_TYPES, WELL_TYPED_LINE
 
 
 def field_profile(lines: DataFrame) -> DataFrame:
@@ -25,22 +25,22 @@ def field_profile(lines: DataFrame) -> DataFrame:
 def _shapes(lines: DataFrame) -> DataFrame:
     """The lines of each file counted by their keys and types, which are listed in ``members`` by key and place.
 
-    Nearly all lines of a file have the same shape, so this leaves few rows to take apart. Usual lines are not parsed.
+    Nearly all lines of a file have the same shape, so this leaves few rows to take apart. Well-typed lines are not
+    even parsed.
     """
-    text, is_usual = F.col("texto"), F.col("is_usual")
-    entries = F.when(~is_usual, json_values.object_entries(json_values.mark(text)))
-    parsed = with_columns_once(with_columns_once(lines, {"is_usual": text.rlike(USUAL_LINE)}), {"entries": entries})
-    objects = parsed.where("is_usual OR entries IS NOT NULL").withColumns(
-        {"keys": F.col("entries.key"), "types": F.transform("entries.value", json_values.json_type)}
-    )
-    shapes = objects.groupBy("fichero_id", "is_usual", "keys", "types").agg(
-        F.count("*").alias("lineas"), F.min("linea_id").alias("primera_linea_id")
+    text, well_typed = F.col("texto"), F.col("well_typed")
+    matched = with_columns_once(lines, {"well_typed": text.rlike(WELL_TYPED_LINE)})
+    parsed = with_columns_once(matched, {"shape": F.when(~well_typed, json_values.object_members(text))})
+    shapes = (
+        parsed.where("well_typed OR shape IS NOT NULL")
+        .groupBy("fichero_id", "shape")
+        .agg(F.count("*").alias("lineas"), F.min("linea_id").alias("primera_linea_id"))
     )
 
     # Every claim field is first listed as missing, so that a real value comes later and wins.
-    keys = F.when(is_usual, F.lit(list(USUAL_TYPES))).otherwise(F.transform("keys", json_values.unmark))
-    types = F.when(is_usual, F.lit(list(USUAL_TYPES.values()))).otherwise(F.col("types"))
-    keys, types = F.concat(F.lit(list(CLAIM_FIELDS)), keys), F.concat(F.lit(["missing"] * len(CLAIM_FIELDS)), types)
+    fields, missing = F.lit(list(CLAIM_FIELDS)), F.lit(["missing"] * len(CLAIM_FIELDS))
+    keys = F.concat(fields, F.coalesce("shape.keys", fields))
+    types = F.concat(missing, F.coalesce("shape.types", F.lit(list(DECLARED_JSON_TYPES))))
     members = F.arrays_zip(keys.alias("clave"), F.sequence(F.lit(1), F.size(types)), types.alias("tipo_json"))
     return shapes.select("fichero_id", "lineas", "primera_linea_id", F.sort_array(members).alias("members"))
 

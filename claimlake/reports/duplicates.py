@@ -13,20 +13,24 @@ ACCIDENT_KEY = ("dni_asegurado", "fecha_accidente", "importe_reclamado")
 
 
 def repeated_keys(accepted: DataFrame) -> DataFrame:
-    """Claims stored more than once: their rows, their distinct variants (1 for plain copies), first and last row."""
+    """Claims stored more than once: their rows, their distinct variants (1 for plain copies), first and last row.
+
+    Few claims are repeated, so they are found by their keys alone and only their rows are compared in full.
+    """
+    numbered = accepted.where("siniestro_id IS NOT NULL")
+    repeated = materialize(numbered.groupBy(*CLAIM_KEY).count().where("count > 1").drop("count"))
     arrival = F.struct("aceptado_en", "fila_id")
     variants = (
-        accepted.where("siniestro_id IS NOT NULL")
+        join_lookup(numbered, repeated, CLAIM_KEY, "left_semi")
         .groupBy("oficina_id", *CLAIM_FIELDS)
         .agg(F.count("*").alias("rows"), F.min(arrival).alias("first"), F.max(arrival).alias("last"))
     )
-    claims = variants.groupBy(*CLAIM_KEY).agg(
+    return variants.groupBy(*CLAIM_KEY).agg(
         F.sum("rows").alias("filas"),
         F.count("*").alias("variantes"),
         F.min("first")["fila_id"].alias("primera_fila_id"),
         F.max("last")["fila_id"].alias("ultima_fila_id"),
     )
-    return claims.where("filas > 1")
 
 
 def accident_groups(valid: DataFrame) -> DataFrame:
@@ -35,12 +39,9 @@ def accident_groups(valid: DataFrame) -> DataFrame:
     Each record gets its group's least registro_id (grupo_id) and its numbers of records and of claims.
     The graph's nodes are claims, and the claims of an accident link to just one of them, never to each other.
     """
-    records = materialize(valid.select("registro_id", *CLAIM_KEY, *ACCIDENT_KEY).distinct())
-    claims = records.groupBy(*CLAIM_KEY).agg(F.min("registro_id").alias("node"), F.count("*").alias("size"))
-    records = materialize(join_lookup(records, claims, CLAIM_KEY).drop(*CLAIM_KEY))
-
+    records = _with_claim_nodes(valid.select("registro_id", *CLAIM_KEY, *ACCIDENT_KEY).distinct())
     accidents = records.groupBy(*ACCIDENT_KEY).agg(F.min("node").alias("source"), F.max("node").alias("last"))
-    refiled = join_lookup(records, accidents.where("source < last"), ACCIDENT_KEY)
+    refiled = join_lookup(records, materialize(accidents.where("source < last")), ACCIDENT_KEY)
     components = connected_components(refiled.selectExpr("source", "node AS target"))
 
     linked_claims = records.where("registro_id = node").join(components, "node")
@@ -53,3 +54,11 @@ def accident_groups(valid: DataFrame) -> DataFrame:
         F.coalesce("registros", "size").alias("registros"),
         F.coalesce("siniestros", F.lit(1)).alias("siniestros"),
     )
+
+
+def _with_claim_nodes(records: DataFrame) -> DataFrame:
+    """Replace each record's claim key by the claim's least registro_id (node) and its number of records (size)."""
+    records = materialize(records)
+    claims = records.groupBy(*CLAIM_KEY).agg(F.min("registro_id").alias("node"), F.count("*").alias("size"))
+    resent = join_lookup(records, materialize(claims.where("size > 1")), CLAIM_KEY, "left").drop(*CLAIM_KEY)
+    return materialize(resent.withColumn("node", F.coalesce("node", "registro_id")).fillna(1, "size"))

@@ -66,10 +66,11 @@ def national_ids(landed: DataFrame) -> DataFrame:
 def reject_resolution(landed: DataFrame, validator: Validator) -> DataFrame:
     """For each rejected record, the next valid record of the same claim (resuelto_por) and the seconds until it."""
     order = ("emitido_en", "registro_id")
-    records = validator.check(landed).select(*CLAIM_KEY, *order, "valido").distinct()
-    claims = OrderedGroups(records, CLAIM_KEY, order, probe=landed)
+    records = validator.check(landed).select(*CLAIM_KEY, *order, "valido")
+    claims = OrderedGroups(records, CLAIM_KEY, order, probe=landed, has_copies=True)
     followed = claims.with_later_min("resend", F.when(F.col("valido"), F.struct(*order)))
-    return checks.only_rejected(followed).selectExpr(
+    rejected = checks.only_rejected(followed).distinct()
+    return rejected.selectExpr(
         "registro_id",
         *CLAIM_KEY,
         "resend.registro_id AS resuelto_por",

@@ -20,13 +20,8 @@ def claim_states(accepted: DataFrame, corrections: DataFrame) -> DataFrame:
     claim = ("oficina_id", *CLAIM_FIELDS)
     entered = accepted.selectExpr(*claim, "aceptado_en AS valido_desde", "0 AS kind", "fila_id AS id", "false AS ends")
     changed = corrections.selectExpr(*claim, "cambiado_en", "1", "cambio_id", "anulado")
-    has_number = F.col("siniestro_id").isNotNull()
-    events = OrderedGroups(
-        entered.union(changed.distinct()).where(has_number),
-        CLAIM_KEY,
-        ["valido_desde", "kind", "id"],
-        probe=entered.union(changed).where(has_number),
-    )
+    numbered = entered.union(changed).where("siniestro_id IS NOT NULL")
+    events = OrderedGroups(numbered, CLAIM_KEY, ["valido_desde", "kind", "id"], has_copies=True)
     periods = events.with_later_min("valido_hasta", F.col("valido_desde"))
     states = periods.where("NOT ends AND NOT valido_hasta <=> valido_desde")
     return states.select(*claim, "valido_desde", "valido_hasta", F.col("valido_hasta").isNull().alias("vigente"))

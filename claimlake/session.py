@@ -1,5 +1,10 @@
-"""The Spark session of the command line, and the session settings that the library reads."""
+"""The Spark session of the command line, the settings that the library reads, and running actions side by side."""
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 MAX_GROUP_ROWS = "spark.claimlake.maxGroupRows"
@@ -7,12 +12,17 @@ MAX_PINNED_ROWS = "spark.claimlake.maxPinnedRows"
 
 
 def session_builder(app_name: str = "claimlake") -> SparkSession.Builder:
-    """A builder with the library's defaults; master, memory and parallelism are left to ``spark-submit``."""
+    """A builder with the library's defaults; master, memory and parallelism are left to ``spark-submit``.
+
+    Mistyped values give the lake many tiny partitions beside a few large ones. At Spark's default cost of opening a
+    file the tiny ones would take up most tasks of a scan and leave the large ones to share a few.
+    """
     return (
         SparkSession.builder.appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
+        .config("spark.sql.files.openCostInBytes", "512k")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )
 
@@ -30,3 +40,13 @@ def max_pinned_rows(spark: SparkSession) -> int:
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's shuffle width."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list:
+    """Run independent Spark actions at the same time, so that one's last tasks do not leave the cluster idle.
+
+    Returns their results in order. All of them end before the first failure is raised.
+    """
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]

@@ -19,20 +19,29 @@ from claimlake.sources.json_files import has_content, read_lines
 
 WORKING_COLUMNS = ("_is_object", "_json", "_input")
 
-# Most lines hold just the six keys, in order, each with a plain value of its declared type. One pattern reads those.
-_PLAIN_VALUES = {"bigint": r"([1-9]\d*)", "double": r"([1-9]\d*(?:\.\d+)?)", "string": r'"([\w-]*)"'}
-USUAL_LINE = r"\A\{" + ", ?".join(f'"{name}": ?{_PLAIN_VALUES[kind]}' for name, kind in CLAIM_TYPES.items()) + r"\}\z"
-USUAL_TYPES = {name: "string" if kind == "string" else "number" for name, kind in CLAIM_TYPES.items()}
+# Nine lines in ten hold just the six keys, in order and without escapes. A pattern reads those far faster than a
+# parser, and in most of them every value also has its declared type.
+_USUAL_LINE = json_values.object_pattern(dict.fromkeys(CLAIM_FIELDS, json_values.CAPTURED_TOKEN))
+_DECLARED_VALUES = {"bigint": json_values.INTEGER, "double": json_values.NUMBER, "string": json_values.PLAIN_STRING}
+WELL_TYPED_LINE = json_values.object_pattern({name: _DECLARED_VALUES[kind] for name, kind in CLAIM_TYPES.items()})
+DECLARED_JSON_TYPES = tuple("string" if kind == "string" else "number" for kind in CLAIM_TYPES.values())
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add the working columns for the JSON in ``texto``."""
     text = F.col("texto")
-    values = " ".join(f"${group + 1}" for group in range(len(CLAIM_FIELDS)))
-    matched = lines.withColumn("_values", F.regexp_replace(text, USUAL_LINE, values))
-    usual = F.struct(F.lit(list(USUAL_TYPES.values())).alias("types"), F.split("_values", " ").alias("texts"))
-    any_other = json_values.object_fields(json_values.mark(text), CLAIM_FIELDS)
-    return _with_fields(matched, F.when(F.col("_values") != text, usual).otherwise(any_other)).drop("_values")
+    one_per_line = "\n".join(f"${group + 1}" for group in range(len(CLAIM_FIELDS)))
+    matched = lines.withColumn("_matched", F.regexp_replace(text, _USUAL_LINE, one_per_line))
+    usual = F.when(F.col("_matched") != text, F.split("_matched", "\n"))
+    parsed = with_columns_once(matched, {"_tokens": usual.otherwise(json_values.object_tokens(text, CLAIM_FIELDS))})
+
+    tokens = {name: F.expr(f"_tokens[{place}]") for place, name in enumerate(CLAIM_FIELDS)}
+    working = {
+        "_is_object": F.col("_tokens").isNotNull(),
+        "_json": F.struct(*[json_values.json_type(token).alias(name) for name, token in tokens.items()]),
+        "_input": F.struct(*[json_values.token_text(token).alias(name) for name, token in tokens.items()]),
+    }
+    return parsed.withColumns(working).drop("_matched", "_tokens")
 
 
 def parse_exports(exports: DataFrame) -> DataFrame:
@@ -40,19 +49,17 @@ def parse_exports(exports: DataFrame) -> DataFrame:
 
     A file that is not exactly one JSON array gives a single row with indice -1 and the whole text.
     """
-    files = with_columns_once(exports, {"_elements": json_values.array_elements(json_values.mark(F.col("contenido")))})
     others = [name for name in exports.columns if name != "contenido"]
-    broken_text = F.when(F.col("_elements").isNull(), F.col("contenido")).alias("_broken")
-    items = files.select(*others, broken_text, "_elements").select(
-        *others, "_broken", F.posexplode(F.coalesce("_elements", F.array(F.lit("")))).alias("indice", "_element")
-    )
-    records = items.withColumns(
-        {
-            "indice": F.expr("if(_broken IS NULL, indice, -1L)"),
-            "texto": F.coalesce("_broken", json_values.json_text(F.col("_element"))),
-        }
+    files = with_columns_once(exports, {"_elements": json_values.marked_elements(F.col("contenido"))})
+    files = files.selectExpr(*others, "_elements", "if(_elements IS NULL, contenido, NULL) AS _broken")
+    items = files.selectExpr(*others, "_broken", "posexplode(coalesce(_elements, array(''))) AS (_place, _element)")
+    records = items.select(
+        *others,
+        "_broken",
+        F.expr("if(_broken IS NULL, _place, -1L) AS indice"),
+        json_values.element_text(F.col("_element")).alias("texto"),
     )
-    return _with_fields(records, json_values.object_fields(F.col("_element"), CLAIM_FIELDS)).drop("_broken", "_element")
+    return parse_lines(records).withColumn("texto", F.coalesce("_broken", "texto")).drop("_broken")
 
 
 def typed_lines(lines: DataFrame) -> DataFrame:
@@ -71,14 +78,6 @@ def read_claim_files(spark: SparkSession, path: str) -> DataFrame:
     return typed_lines(read_lines(spark, path).select("fichero", "texto"))
 
 
-def _with_fields(records: DataFrame, fields: Column) -> DataFrame:
-    def by_name(part: str) -> Column:
-        return F.expr(f"struct({', '.join(f'_fields.{part}[{n}] AS {name}' for n, name in enumerate(CLAIM_FIELDS))})")
-
-    working = {"_is_object": F.col("_fields").isNotNull(), "_json": by_name("types"), "_input": by_name("texts")}
-    return with_columns_once(records, {"_fields": fields}).withColumns(working).drop("_fields")
-
-
 def _with_declared_types(parsed: DataFrame, is_corrupt: Column) -> DataFrame:
     """Number fields take JSON numbers only and are null otherwise; text fields take any value as text."""
 

@@ -3,12 +3,9 @@
 import uuid
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from claimlake.functions import json_values
-from claimlake.operators.ordered import OrderedGroups
-from claimlake.operators.skew import join_lookup
 from claimlake.sources.location import Location
 
 # Nulls are written out and instants keep their microseconds.
@@ -46,12 +43,13 @@ def read_lines(spark: SparkSession, path: str, line_end: str | None = None) -> D
 def with_line_index(lines: DataFrame) -> DataFrame:
     """Give the stored ``lines`` of `read_lines` their number within the file (indice), from 0.
 
-    One task reads a block in order, so only a count per block is shuffled, however long a file is.
+    One task reads a block in order, so the window sees only a count per block, however long a file is.
     """
     blocks = lines.groupBy(*_BLOCK).agg(F.count("*").alias("_lines"), F.min("_line").alias("_first"))
-    counted = OrderedGroups(blocks, _BLOCK[:1], _BLOCK[1:]).with_earlier_sum("_before", F.col("_lines"))
-    numbered = join_lookup(lines, counted, _BLOCK).withColumn("indice", F.expr("_before + _line - _first"))
-    return numbered.drop(*LINE_ORDER, "_lines", "_first", "_before")
+    so_far = F.sum("_lines").over(Window.partitionBy("fichero").orderBy("_piece", "_block"))
+    offsets = blocks.select(*_BLOCK, (so_far - F.col("_lines") - F.col("_first")).alias("_offset"))
+    numbered = lines.join(offsets, list(_BLOCK)).withColumn("indice", F.col("_offset") + F.col("_line"))
+    return numbered.drop(*LINE_ORDER, "_offset")
 
 
 def read_exports(spark: SparkSession, path: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import copy
+
 from pyspark.sql import SparkSession
 
 
@@ -9,20 +11,19 @@ class Location:
     """A file or folder, reached through the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._new_path(str(path))
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def __str__(self) -> str:
         return self._path.toString()
 
     def __truediv__(self, child: str) -> Location:
-        return Location(self._spark, f"{self}/{child}")
+        return self._inside(self._path, child)
 
     def hidden_sibling(self, suffix: str) -> Location:
         """A path beside this one that Spark's readers skip."""
-        parent = self._files.makeQualified(self._path).getParent().toString()
-        return Location(self._spark, f"{parent}/.{self._path.getName()}.{suffix}")
+        return self._inside(self._files.makeQualified(self._path).getParent(), f".{self._path.getName()}.{suffix}")
 
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
@@ -52,3 +53,8 @@ class Location:
         """Give this file or folder another name on the same file system."""
         if not self._files.rename(self._path, target._path):
             raise OSError(f"could not rename {self} to {target}")
+
+    def _inside(self, folder, name: str) -> Location:
+        other = copy.copy(self)
+        other._path = self._new_path(f"{folder.toString()}/{name}")
+        return other

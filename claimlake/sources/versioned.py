@@ -15,13 +15,16 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from claimlake.operators.skew import join_lookup, pin
-from claimlake.session import shuffle_partitions
-from claimlake.sources.commits import APPEND, MERGE, OPTIMIZE, WRITE, Commit, CommitLog
+from claimlake.operators.sizing import pin
+from claimlake.operators.skew import join_lookup
+from claimlake.session import concurrently, shuffle_partitions
+from claimlake.sources import partitioned
+from claimlake.sources.commits import APPEND, MERGE, OPTIMIZE, RESTORE, WRITE, Commit, CommitLog
+from claimlake.sources.partitioned import FILE, PLACE, Written
 
 ROWS_PER_FILE = 4_000_000
 
@@ -30,9 +33,7 @@ Marks = Mapping[str, int] | None
 _DATA, _CHANGES = "data", "changes"
 _WRITE_ID = "write_id"
 _WRITE_VERSION = f"bigint(substring_index({_WRITE_ID}, '-', 1))"
-
-# With this many shuffle blocks two partitions rarely share one, so Spark can even out the writing tasks.
-_LEAST_WRITE_BLOCKS = 64
+_STORAGE_COLUMNS = (_WRITE_ID, FILE, PLACE)
 
 
 class SchemaMismatch(ValueError):
@@ -48,28 +49,42 @@ class StagedWrite:
     """Rows that are written for the version after ``base`` but belong to no version yet."""
 
     write_id: str
-    rows: int
+    written: Written
     schema: dict
     partition_by: list[str]
     base: Commit | None
 
     def alone(self, operation: str) -> Commit:
         """The next version if it holds only these rows."""
-        writes = {self.write_id: self.rows} if self.rows else {}
-        commit = Commit(_next_version(self.base), operation, self.rows, self.schema, self.partition_by, writes)
-        return replace(commit, marks=self.base.marks) if self.base else commit
+        rows = self.written.rows
+        return Commit(
+            _next_version(self.base),
+            operation,
+            rows,
+            self.schema,
+            self.partition_by,
+            writes={self.write_id: rows} if rows else {},
+            displaced=self.written.displaced,
+            marks=self.base.marks if self.base else {},
+        )
 
     def added(self, operation: str) -> Commit:
         """The next version if it holds the rows of the base and these."""
         base, own = self.base, self.alone(operation)
         if base is None:
             return own
-        rows = None if base.rows is None else base.rows + self.rows
-        return replace(base, version=own.version, operation=operation, rows=rows, writes=base.writes | own.writes)
+        return replace(
+            base,
+            version=own.version,
+            operation=operation,
+            rows=None if base.rows is None else base.rows + own.rows,
+            writes=base.writes | own.writes,
+            displaced=base.displaced or own.displaced,
+        )
 
 
 class VersionedTable:
-    """The table at ``path``. ``partition_by`` applies when it is created; afterwards its own layout does."""
+    """The table at ``path``. The text columns in ``partition_by`` apply when it is created, later its own do."""
 
     def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
         self.spark = spark
@@ -94,7 +109,7 @@ class VersionedTable:
     def read(self, version: int | None = None, *, at: datetime | None = None) -> DataFrame:
         """The rows of a version. Filters on partition columns skip whole folders."""
         commit = self.commit_of(version, at=at)
-        return self._live(self._stored(commit), commit).drop(_WRITE_ID)
+        return self._live(self._stored(commit), commit).drop(*_STORAGE_COLUMNS)
 
     def read_difference(self, version: int, other: int) -> DataFrame:
         """The stored rows that ``version`` shows and ``other`` does not.
@@ -107,13 +122,12 @@ class VersionedTable:
         if later := [merge for merge in others.merges if merge not in own.merges]:
             affected = rows.where(is_shared & _may_hold_replaced_rows(others, later))
             difference = difference.union(self._join_changes(affected, others, later, "left_semi"))
-        return difference.drop(_WRITE_ID)
+        return difference.drop(*_STORAGE_COLUMNS)
 
     def files(self, version: int | None = None) -> DataFrame:
         """One row per data file of a version: its write_id, partition values, file name and stored rows."""
         commit = self.commit_of(version)
-        name = F.col("_metadata.file_name") if commit.writes else F.lit("")
-        by_file = self._stored(commit).groupBy(_WRITE_ID, *commit.partition_by, name.alias("file"))
+        by_file = self._stored(commit).groupBy(_WRITE_ID, *commit.partition_by, F.col(FILE).alias("file"))
         return by_file.agg(F.count("*").alias("rows"))
 
     def overwrite(self, rows: DataFrame, *, new_schema: bool = False, marks: Marks = None) -> Commit:
@@ -160,17 +174,16 @@ class VersionedTable:
         folder = self._folder(_CHANGES, write_id)
         changes.write.parquet(folder)
         kept = self.spark.read.schema(changes.schema).parquet(folder)
-        commit = self._stage(additions(kept), base, write_id).added(MERGE)
         if base is None or not base.writes:
-            return self._commit(commit, marks)
+            return self._commit(self._stage(additions(kept), base, write_id).added(MERGE), marks)
 
-        commit, parts, rows = replace(commit, merge_key=key), None, None
-        if counted:
-            replaced = self._join_changes(self._live(self._stored(base), base), commit, [write_id], "left_semi")
-            found = _list_parts(replaced.groupBy(_WRITE_ID, *base.partition_by).agg(F.count("*").alias("rows")), base)
-            parts = [part.name for part in found]
-            rows = None if commit.rows is None else commit.rows - sum(part.rows for part in found)
-        return self._commit(replace(commit, rows=rows, merges=base.merges | {write_id: parts}), marks)
+        base = replace(base, merge_key=key)
+        staged, replaced = concurrently(
+            self.spark,
+            lambda: self._stage(additions(kept), base, write_id),
+            lambda: self._replaced_parts(base, write_id) if counted else None,
+        )
+        return self._commit(_with_merge(staged.added(MERGE), write_id, replaced), marks)
 
     def compact(self, rows_per_file: int = ROWS_PER_FILE) -> Commit:
         """In one version, rewrite small files as few and drop the rows that merges replaced. Other files stay."""
@@ -178,15 +191,24 @@ class VersionedTable:
         parts = pin(self._parts_to_rewrite(base, rows_per_file))
         rewritten = _list_parts(parts, base)
 
-        place = F.xxhash64("_metadata.file_name", "_metadata.row_index") if base.writes else F.lit(0)
         chosen = self._stored(base).where(_part_name(base).isin([part.name for part in rewritten]))
         keys = [_WRITE_ID, *base.partition_by]
-        rows = self._live(chosen.withColumn("_place", place), base)
-        sized = join_lookup(rows, parts.select(*keys, "_wanted"), keys, match_nulls=True)
-        gathered = sized.repartition(*base.partition_by, F.pmod("_place", "_wanted")).drop(_WRITE_ID, "_place", "_wanted")
-        staged = self._write(gathered, base, _new_write_id(base), base.partition_by)
+        rows = join_lookup(self._live(chosen, base), parts.select(*keys, "_wanted"), keys, match_nulls=True)
+        tasks = max(shuffle_partitions(self.spark), 4 * sum(part.rows for part in rewritten) // rows_per_file)
+        by_new_file = rows.repartition(tasks, *base.partition_by, F.pmod(F.xxhash64(FILE, PLACE), "_wanted"))
+        staged = self._write(by_new_file.drop("_wanted", *_STORAGE_COLUMNS), base, _new_write_id(base), base.partition_by)
         return self._commit(_without_parts(staged.added(OPTIMIZE), rewritten), None)
 
+    def restore(self, version: int) -> Commit:
+        """Undo later changes: commit a new version with the rows, and the marks, of an earlier one. Nothing is copied."""
+        earlier = self.commit_of(version)
+        return self._commit(replace(earlier, version=_next_version(self.latest()), operation=RESTORE), None)
+
+    def _replaced_parts(self, base: Commit, merge: str) -> list[Row]:
+        """The parts of ``base`` in which a merge replaces rows, each with the number of those rows."""
+        replaced = self._join_changes(self._live(self._stored(base), base), base, [merge], "left_semi")
+        return _list_parts(replaced.groupBy(_WRITE_ID, *base.partition_by).agg(F.count("*").alias("rows")), base)
+
     def _parts_to_rewrite(self, commit: Commit, rows_per_file: int) -> DataFrame:
         """The parts worth rewriting, each with the number of files (_wanted) that those of its partition need."""
         by_part = self.files(commit.version).groupBy(_WRITE_ID, *commit.partition_by)
@@ -222,25 +244,18 @@ class VersionedTable:
     def _scan(self, area: str, write_ids: Iterable[str], commit: Commit) -> DataFrame:
         schema = StructType.fromJson(commit.schema).add(_WRITE_ID, "string")
         folders = [self._folder(area, write_id) for write_id in write_ids]
-        if not folders:
-            return self.spark.createDataFrame([], schema).limit(0)
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/{area}")
-        return reader.parquet(*folders).select(*schema.names)
+        displaced = commit.partition_by if commit.displaced and area == _DATA else []
+        return partitioned.read(self.spark, f"{self.path}/{area}", folders, schema, displaced)
 
     def _stage(self, rows: DataFrame, base: Commit | None, write_id: str, *, new_schema: bool = False) -> StagedWrite:
         partition_by = self._partition_by
         if base and not new_schema:
             rows, partition_by = _conformed(rows, base), base.partition_by
-        if partition_by:
-            # Rebalancing gives a small partition one file and spreads a large one over as many tasks as it needs.
-            rows = rows.hint("rebalance", max(shuffle_partitions(self.spark), _LEAST_WRITE_BLOCKS), *partition_by)
-        return self._write(rows, base, write_id, partition_by)
+        return self._write(partitioned.clustered(rows, partition_by), base, write_id, partition_by)
 
     def _write(self, rows: DataFrame, base: Commit | None, write_id: str, partition_by: list[str]) -> StagedWrite:
-        written = Observation()
-        counted = rows.observe(written, F.count("*").alias("rows"))
-        counted.write.partitionBy(*partition_by).parquet(self._folder(_DATA, write_id))
-        return StagedWrite(write_id, written.get["rows"], rows.schema.toNullable().jsonValue(), partition_by, base)
+        written = partitioned.write(rows, self._folder(_DATA, write_id), partition_by)
+        return StagedWrite(write_id, written, rows.schema.toNullable().jsonValue(), partition_by, base)
 
     def _commit(self, commit: Commit, marks: Marks) -> Commit:
         return self._log.add(replace(commit, marks={**commit.marks, **(marks or {})}))
@@ -288,6 +303,14 @@ def _may_hold_replaced_rows(commit: Commit, merges: Iterable[str]) -> Column:
     return F.lit(True) if None in found else _part_name(commit).isin(sorted(set().union(*found)))
 
 
+def _with_merge(commit: Commit, merge: str, replaced: list[Row] | None) -> Commit:
+    """``commit`` with a merge in force that hides the ``replaced`` rows; None if they were not counted."""
+    if replaced is None:
+        return replace(commit, rows=None, merges=commit.merges | {merge: None})
+    rows = None if commit.rows is None else commit.rows - sum(part.rows for part in replaced)
+    return replace(commit, rows=rows, merges=commit.merges | {merge: [part.name for part in replaced]})
+
+
 def _without_parts(commit: Commit, parts: list[Row]) -> Commit:
     """``commit`` once ``parts``, among them all that hold replaced rows, are retired."""
     stored = Counter(commit.writes)

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from claimlake.lake import jobs
 from claimlake.lake.layout import lake_rows
 from claimlake.schemas import CLAIM_KEY
+from claimlake.session import concurrently
 from claimlake.sources.scratch import materialized
 from claimlake.sources.trace import RunTrace
 from claimlake.sources.versioned import VersionedTable
@@ -27,9 +28,12 @@ def validate_to_lake(
 
     def store(batch: MicroBatch) -> None:
         with materialized(lake.spark, batch.rows) as checked:
-            batch.with_rows(lake_rows(only_valid(checked))).append_to(lake)
-            batch.with_rows(rejects(validator, checked)).append_to(quarantine)
-            trace.append(metrics.trace_entries(metrics.validation_figures(checked)), batch.name)
+            concurrently(
+                lake.spark,
+                lambda: batch.with_rows(lake_rows(only_valid(checked))).append_to(lake),
+                lambda: batch.with_rows(rejects(validator, checked)).append_to(quarantine),
+                lambda: trace.append(metrics.trace_entries(metrics.validation_figures(checked)), batch.name),
+            )
 
     return start(validator.check(first_deliveries(landed, ["registro_id"], options)), "append", store, options)
 

@@ -7,7 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 from claimlake.functions import bands, dates
 from claimlake.models.gold import MONTH_AND_TYPE
 from claimlake.models.silver import by_clean_type, silver_claims
-from claimlake.operators.skew import join_lookup, pin
+from claimlake.operators.sizing import pin
+from claimlake.operators.skew import join_lookup
 from claimlake.reports.outliers import amount_statistics
 from claimlake.sources.versioned import VersionedTable
 from claimlake.streaming.runtime import MicroBatch, StreamOptions, first_deliveries, start

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlake.operators.ordered import last_per_key, with_id_position
+from claimlake.operators.sizing import pin
 from claimlake.schemas import CLAIM, CLAIM_FIELDS
+from claimlake.session import concurrently
 from claimlake.sources import claim_json, json_files
 from claimlake.sources.json_files import write_json_lines
 from claimlake.sources.scratch import materialize, materialized
@@ -57,12 +59,15 @@ def _check_once(records: DataFrame, validator: Validator) -> DataFrame:
 
 def _write_outputs(checked: DataFrame, numbered: DataFrame, outputs: Outputs, validator: Validator) -> DataFrame:
     """Write the valid claims, the quarantine and the trace; ``numbered`` is ``checked`` with each record's indice."""
-    write_json_lines(checks.only_valid(checked).select(*CLAIM_FIELDS), outputs.valid)
-    write_json_lines(json_claims.rejects(validator, numbered), outputs.quarantine)
-
+    spark = checked.sparkSession
     failing = {name: F.array_contains("campos", name) for name in (json_claims.WHOLE_RECORD, *CLAIM_FIELDS)}
-    figures = metrics.validation_figures(checked, failing=failing)
-    RunTrace(checked.sparkSession, outputs.trace).append(metrics.trace_entries(figures))
+    *_, figures = concurrently(
+        spark,
+        lambda: write_json_lines(checks.only_valid(checked).select(*CLAIM_FIELDS), outputs.valid),
+        lambda: write_json_lines(json_claims.rejects(validator, numbered), outputs.quarantine),
+        lambda: pin(metrics.validation_figures(checked, failing=failing)),
+    )
+    RunTrace(spark, outputs.trace).append(metrics.trace_entries(figures))
     return numbered.drop(*CLAIM_FIELDS, json_claims.EVIDENCE)
 
 
@@ -100,5 +105,8 @@ def replay_quarantine(quarantined: DataFrame, recovered_path: str, remaining_pat
     checked = validator.check(quarantine.mended(records))
     kept = dict.fromkeys([*quarantined.columns, *VALID_CLAIM, "valido"])
     with materialized(quarantined.sparkSession, checked.select(*kept)) as replayed:
-        write_json_lines(checks.only_valid(replayed).select(*VALID_CLAIM), recovered_path)
-        write_json_lines(checks.only_rejected(replayed).select(*quarantined.columns), remaining_path)
+        concurrently(
+            quarantined.sparkSession,
+            lambda: write_json_lines(checks.only_valid(replayed).select(*VALID_CLAIM), recovered_path),
+            lambda: write_json_lines(checks.only_rejected(replayed).select(*quarantined.columns), remaining_path),
+        )

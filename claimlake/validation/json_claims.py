@@ -54,7 +54,7 @@ def rejects(validator: Validator, checked: DataFrame) -> DataFrame:
 
 def schema_errors(lines: DataFrame) -> DataFrame:
     """Missing, null and wrongly typed fields (linea_id, campo, tipo_error) of the lines that are a JSON object."""
-    unusual = lines.where(~F.col("texto").rlike(claim_json.USUAL_LINE))
+    unusual = lines.where(~F.col("texto").rlike(claim_json.WELL_TYPED_LINE))
     objects = claim_json.parse_lines(unusual).where("_is_object")
     return checks.error_kinds(checks.with_broken_rules(_with_values(objects), JSON_RULES), JSON_RULES, "linea_id")
 

@@ -83,5 +83,5 @@ def test_national_id_states(spark):
 
 
 def test_codes_lose_plain_spaces_only_and_mending_upper_cases_ascii_only(spark):
-    assert apply(spark, text.normalised_code, "string", [" vehículo ", "\tcoche\xa0"]) == ["VEHÍCULO", "\tCOCHE\xa0"]
+    assert apply(spark, text.normalised_type, "string", [" vehículo ", "\tcoche\xa0"]) == ["VEHÍCULO", "\tCOCHE\xa0"]
     assert apply(spark, text.ascii_upper, "string", ["ſalud", "vehículo"]) == ["ſALUD", "VEHíCULO"]

@@ -14,7 +14,8 @@ from claimlake.operators.expectations import AcceptedValues, NotNull, Unique
 from claimlake.operators.median import with_exact_median
 from claimlake.operators.ordered import OrderedGroups, last_per_key, with_id_position
 from claimlake.operators.outliers import HISTOGRAM_CELLS, clip_until_stable
-from claimlake.operators.skew import hot_keys, join_lookup, pin
+from claimlake.operators.sizing import pin, spread_over_cores
+from claimlake.operators.skew import hot_keys, join_lookup
 from claimlake.plans import analysis, gold
 from claimlake.plans.validation import VALIDATE_CLAIMS_SQL
 from tests import brute_force
@@ -117,6 +118,15 @@ def test_pinning_keeps_every_row_whatever_the_size(spark, either_size):
     assert sorted(row["id"] for row in rows_of(pin(spark.range(50)))) == list(range(50))
 
 
+def test_only_a_table_of_few_files_is_dealt_out_over_the_cores(spark, tmp_path):
+    cores, rows = spark.sparkContext.defaultParallelism, spark.range(50_000).withColumn("noise", F.xxhash64("id"))
+    for files, is_dealt_out in {1: cores > 2, cores: False}.items():
+        rows.repartition(files).write.parquet(str(tmp_path / str(files)))
+        table = spark.read.parquet(str(tmp_path / str(files)))
+        spread = spread_over_cores(table, "id")
+        assert (spread is not table, spread.count()) == (is_dealt_out, 50_000)
+
+
 def test_exact_median(spark, either_size):
     rng = random.Random(2)
     groups = {
