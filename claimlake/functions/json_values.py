@@ -112,5 +112,5 @@ def _read_before_end(text: Column, data_type: str, end: str, pick: Callable[[Col
     def if_whole(result: Column) -> Column:
         return F.when(result["broken"].isNull(), pick(F.get(result["values"], 0), F.get(result["values"], 1)))
 
-    closes = F.btrim(text, F.lit(" \t\r\n")).endswith(end[-1])
+    closes = text.rlike(rf"\{end[-1]}\s*+\z")
     return F.when(closes, F.get(F.transform(F.array(parsed), if_whole), 0))

@@ -1,5 +1,8 @@
 """Questions put to the lake: its history, its partitions and what changed between versions."""
 
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,6 +42,12 @@ def partition_totals(rows: DataFrame) -> DataFrame:
     )
 
 
+def totals_by_version(lake: VersionedTable, versions: Iterable[int]) -> DataFrame:
+    """The `partition_totals` of several versions, to check what a change or its undoing did."""
+    totals = (partition_totals(lake.read(version)).selectExpr(f"{version}L AS version", "*") for version in versions)
+    return reduce(DataFrame.unionByName, totals)
+
+
 def partition_files(lake: VersionedTable, version: int | None = None) -> DataFrame:
     """Stored rows and live data files per partition, to see when the lake needs compacting."""
     return lake.files(version).groupBy(*PARTITION_BY).agg(F.sum("rows").alias("filas"), F.count("*").alias("ficheros"))

@@ -121,8 +121,14 @@ class Warehouse:
 
     def run_tests(self) -> DataFrame:
         """Run the data tests on the stored tables, keep their report as a table and return it."""
-        tables = {name: self.read(name) for name in MODEL_TESTS}
-        return self.replace(TEST_REPORT, expectations.report(tables, MODEL_TESTS))
+        return self.replace(TEST_REPORT, expectations.report(self._tested_tables(), MODEL_TESTS))
+
+    def test_failures(self) -> DataFrame:
+        """The values in the stored tables that make a data test fail."""
+        return expectations.offending_values(self._tested_tables(), MODEL_TESTS)
+
+    def _tested_tables(self) -> dict[str, DataFrame]:
+        return {name: self.read(name) for name in MODEL_TESTS}
 
 
 def unwritten_models(claims: DataFrame) -> dict[str, DataFrame]:

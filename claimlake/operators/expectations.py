@@ -1,14 +1,12 @@
 """Data tests declared per table and column. They report what is wrong and repair nothing."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_TEST_KEY = ("modelo", "columna", "prueba")
-
 
 @dataclass(frozen=True)
 class Unique:
@@ -47,36 +45,23 @@ class AcceptedValues:
         return ~value.isin(*self.values)
 
 
-Suite = Mapping[str, Sequence[Unique | NotNull | AcceptedValues]]
+DataTest = Unique | NotNull | AcceptedValues
+Suite = Mapping[str, Sequence[DataTest]]
 
 
 def offending_values(tables: Mapping[str, DataFrame], suite: Suite) -> DataFrame:
-    """Per failing test, each offending value as text (valor) and the rows that hold it. One scan per table."""
-
-    def candidates(model: str) -> DataFrame:
-        probes = [
-            F.struct(
-                *_labels(model, test.column, test.name),
-                F.lit(test.rows_allowed).alias("allowed"),
-                test.concerns(F.col(test.column)).alias("concerned"),
-                F.when(test.concerns(F.col(test.column)), F.col(test.column).cast("string")).alias("valor"),
-            )
-            for test in suite[model]
-        ]
-        return tables[model].select(F.inline(F.array(*probes))).where("concerned")
-
-    values = reduce(DataFrame.unionByName, map(candidates, suite)).groupBy(*_TEST_KEY, "valor", "allowed")
-    return values.agg(F.count("*").alias("filas")).where("filas > allowed").drop("allowed")
+    """Per failing test, each offending value as text (valor) and the rows that hold it."""
+    return _offenders(tables, suite).select(*_labels(suite), "valor", "filas")
 
 
 def report(tables: Mapping[str, DataFrame], suite: Suite) -> DataFrame:
     """One row per declared test with its number of failures (fallos) and whether it passed (superada)."""
-    offending = offending_values(tables, suite)
-    failures = offending.selectExpr(*_TEST_KEY, f"if(prueba = '{NotNull.name}', filas, 1) AS fallos")
-    labels = [F.struct(*_labels(model, test.column, test.name)) for model, tests in suite.items() for test in tests]
-    declared = offending.sparkSession.tvf.inline(F.array(*labels)).withColumn("fallos", F.lit(0))
-    totals = failures.unionByName(declared).groupBy(*_TEST_KEY).agg(F.sum("fallos").alias("fallos"))
-    return totals.withColumn("superada", F.col("fallos") == 0)
+    offenders = _offenders(tables, suite)
+    counts_rows = _per_test(suite, lambda _, test: isinstance(test, NotNull))
+    failures = offenders.select("test", F.when(counts_rows, F.col("filas")).otherwise(1).alias("fallos"))
+    every_test = offenders.sparkSession.range(len(_declared(suite)), numPartitions=1).selectExpr("int(id)", "0")
+    totals = failures.union(every_test).groupBy("test").agg(F.sum("fallos").alias("fallos"))
+    return totals.select(*_labels(suite), "fallos", (F.col("fallos") == 0).alias("superada"))
 
 
 def all_passed(test_report: DataFrame) -> bool:
@@ -84,5 +69,36 @@ def all_passed(test_report: DataFrame) -> bool:
     return test_report.where("NOT superada").isEmpty()
 
 
-def _labels(*values: str) -> list[Column]:
-    return [F.lit(value).alias(name) for name, value in zip(_TEST_KEY, values)]
+def _offenders(tables: Mapping[str, DataFrame], suite: Suite) -> DataFrame:
+    """The offending values by the number of their test. Each table is scanned once, however many tests it has."""
+    declared = _declared(suite)
+
+    def concerned_values(model: str) -> DataFrame:
+        probes = []
+        for test in suite[model]:
+            value = F.col(test.column)
+            concerned = test.concerns(value)
+            probes += [F.lit(declared.index((model, test))), concerned, F.when(concerned, value.cast("string"))]
+        one_per_test = F.stack(F.lit(len(suite[model])), *probes).alias("test", "concerned", "valor")
+        return tables[model].select(one_per_test).where("concerned")
+
+    values = reduce(DataFrame.union, map(concerned_values, suite)).groupBy("test", "valor")
+    allowed = _per_test(suite, lambda _, test: test.rows_allowed)
+    return values.agg(F.count("*").alias("filas")).where(F.col("filas") > allowed)
+
+
+def _declared(suite: Suite) -> list[tuple[str, DataTest]]:
+    return [(model, test) for model, tests in suite.items() for test in tests]
+
+
+def _per_test(suite: Suite, describe: Callable[[str, DataTest], object]) -> Column:
+    """What ``describe`` says of the model and test whose number is in the column ``test``."""
+    return F.get(F.lit([describe(model, test) for model, test in _declared(suite)]), "test")
+
+
+def _labels(suite: Suite) -> list[Column]:
+    return [
+        _per_test(suite, lambda model, _: model).alias("modelo"),
+        _per_test(suite, lambda _, test: test.column).alias("columna"),
+        _per_test(suite, lambda _, test: test.name).alias("prueba"),
+    ]

@@ -6,6 +6,7 @@ from claimlake.plans.inputs import hundredths_sql, landed
 from claimlake.reports import bronze
 from claimlake.schemas import LINES_OF_BUSINESS
 
+_RECORD = ("registro_id", "siniestro_id", "tipo_seguro")
 _KNOWN_TYPE = f"tipo_seguro IN {LINES_OF_BUSINESS}"
 
 
@@ -28,7 +29,8 @@ SELECT if({_KNOWN_TYPE}, 'VALIDO', 'INVALIDO') AS estado, count(*) AS total FROM
 
 def bronze_bad_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingested records with a missing or invalid type."""
-    return bronze.bad_type(landed(spark, data_dir))
+    listed = bronze.bad_type(landed(spark, data_dir))
+    return listed.select(*_RECORD, "codigo_proveedor", "importe_reclamado", "dni_asegurado")
 
 
 BRONZE_BAD_TYPE_SQL = f"""
@@ -38,7 +40,7 @@ FROM claims_raw WHERE ({_KNOWN_TYPE}) IS NOT TRUE"""
 
 def bronze_suspect_provider(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingested records with a known bogus provider code or none."""
-    return bronze.suspect_provider(landed(spark, data_dir))
+    return bronze.suspect_provider(landed(spark, data_dir)).select(*_RECORD, "codigo_proveedor")
 
 
 BRONZE_SUSPECT_PROVIDER_SQL = f"""
@@ -48,7 +50,7 @@ FROM claims_raw WHERE (codigo_proveedor IN {bronze.BOGUS_PROVIDERS}) IS NOT FALS
 
 def bronze_bad_amount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingested records whose amount is missing, zero or negative."""
-    return bronze.bad_amount(landed(spark, data_dir))
+    return bronze.bad_amount(landed(spark, data_dir)).select(*_RECORD, "importe_reclamado")
 
 
 BRONZE_BAD_AMOUNT_SQL = """

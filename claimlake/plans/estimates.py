@@ -5,10 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlake.learning import anomalies, forecast, segments
+from claimlake.learning import anomalies, forecast, late_claims, segments
 from claimlake.learning.expected_amount import ExpectedAmountModel
+from claimlake.models.silver import silver_claims
 from claimlake.models.warehouse import Warehouse
-from claimlake.plans.inputs import accepted, output_folder, silver
+from claimlake.plans.inputs import SILVER, accepted, output_folder, silver
 from claimlake.reports import approximate
 from claimlake.sources.tables import read_table
 
@@ -48,6 +49,38 @@ def monthly_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.monthly_volume(silver(spark, data_dir), types, HELD_OUT_YEAR)
 
 
+def filing_delay_triangle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Claims and cost per type and accident month, by how many months later they were accepted."""
+    return late_claims.delay_triangle(silver_claims(accepted(spark, data_dir)))
+
+
+FILING_DELAY_TRIANGLE_SQL = f"""WITH {SILVER}
+SELECT tipo AS tipo_seguro, date_trunc('month', dia)::DATE AS mes,
+    greatest(date_diff('month', dia, make_timestamp(epoch_us(aceptado_en))), 0)::INT AS meses_demora,
+    count(*) AS siniestros, sum(importe) AS importe
+FROM silver WHERE tipo IS NOT NULL AND dia IS NOT NULL GROUP BY 1, 2, 3"""
+
+
+def late_claims_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each accident month's claims and cost as known at the end of the last year, and with those still to come."""
+    return late_claims.completed_months(filing_delay_triangle(spark, data_dir), date(HELD_OUT_YEAR, 12, 31))
+
+
+LATE_CLAIMS_ESTIMATE_SQL = f"""WITH known AS (
+    SELECT *, date_diff('month', mes, DATE '{HELD_OUT_YEAR}-12-01') AS age FROM ({FILING_DELAY_TRIANGLE_SQL})
+    WHERE meses_demora <= age AND age < 60
+),
+factors AS (
+    SELECT tipo_seguro, step, sum(siniestros) / sum(siniestros) FILTER (meses_demora < step) AS of_claims,
+        sum(importe) / sum(importe) FILTER (meses_demora < step) AS of_cost
+    FROM known JOIN range(60) steps (step) ON step BETWEEN meses_demora AND age GROUP BY ALL
+),
+months AS (SELECT tipo_seguro, mes, age, sum(siniestros)::BIGINT AS n, sum(importe) AS cost FROM known GROUP BY ALL)
+SELECT m.tipo_seguro, mes, n AS siniestros, cost AS importe,
+    n * coalesce(product(of_claims), 1) AS siniestros_finales, cost * coalesce(product(of_cost), 1) AS importe_final
+FROM months m LEFT JOIN factors f ON m.tipo_seguro = f.tipo_seguro AND step > age GROUP BY 1, 2, 3, 4"""
+
+
 def provider_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The approved providers in four segments by their mix of low, medium and high claims."""
     return segments.provider_segments(silver(spark, data_dir), read_table(spark, data_dir, "providers"))

@@ -90,6 +90,19 @@ SELECT oficina_id, siniestro_id,
 FROM a FULL JOIN b USING (oficina_id, siniestro_id) WHERE a.content IS DISTINCT FROM b.content"""
 
 
+def lake_rollback(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Merge the corrections, undo that by restoring the version before, and give each version's partition totals."""
+    lake = filled_lake(spark, data_dir, output_folder(spark, output_dir))
+    merged = jobs.merge_corrections(read_table(spark, data_dir, "claim_corrections"), lake).version
+    return audit.totals_by_version(lake, [merged - 1, merged, lake.restore(merged - 1).version])
+
+
+LAKE_ROLLBACK_SQL = f"""WITH {MERGED}
+SELECT version::BIGINT AS version, tipo_seguro, anio_accidente, count(*) AS filas,
+    sum(importe_reclamado) FILTER (isfinite(importe_reclamado)) AS importe_total
+FROM (SELECT unnest([0, 2]) AS version, * FROM lake UNION ALL SELECT 1, * FROM merged) GROUP BY ALL"""
+
+
 def lake_append_new_claims(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = CLOSING_DAY
 ) -> DataFrame:

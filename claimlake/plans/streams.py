@@ -7,24 +7,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimlake.lake.layout import open_lake
-from claimlake.plans.inputs import (
-    CHECKED,
-    CLOSING_DAY,
-    LAKE_RANGE,
-    MERGED,
-    SILVER,
-    filled_lake,
-    output_folder,
-    silver,
-)
+from claimlake.plans.inputs import CHECKED, CLOSING_DAY, LAKE_RANGE, MERGED, SILVER, filled_lake, output_folder, silver
 from claimlake.schemas import TABLES
 from claimlake.sources.tables import table_path
-from claimlake.sources.trace import RunTrace
-from claimlake.sources.versioned import VersionedTable
-from claimlake.streaming import lake as lake_streams
-from claimlake.streaming import monitors
-from claimlake.streaming.runtime import StreamOptions, read_arrivals
+from claimlake.streaming.jobs import ALERTS, DOUBLE_FILINGS, MONTHLY_KPIS, QUARANTINE, REJECT_RATE, StreamJobs
+from claimlake.streaming.runtime import read_arrivals
 from claimlake.validation.validator import Validator
 
 
@@ -32,20 +19,13 @@ def stream_validate_to_lake(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = CLOSING_DAY
 ) -> DataFrame:
     """Validate claims as they land, and read back where each went: to the lake or to the quarantine."""
-    folder = output_folder(spark, output_dir)
-    lake, quarantine = open_lake(spark, f"{folder}/lago"), VersionedTable(spark, f"{folder}/cuarentena_continua")
-    lake_streams.validate_to_lake(
-        _arrivals(spark, data_dir, "claims_raw"),
-        Validator.read(spark, data_dir, as_of),
-        lake,
-        quarantine,
-        RunTrace(spark, f"{folder}/traza"),
-        _options(folder, "validacion"),
-    ).awaitTermination()
-    stored = lake.read().selectExpr(
+    jobs = _jobs(spark, output_dir)
+    jobs.validate(_arrivals(spark, data_dir, "claims_raw"), Validator.read(spark, data_dir, as_of)).awaitTermination()
+    stored = jobs.lake.read().selectExpr(
         "origen_id AS registro_id", "'lago' AS destino", "tipo_seguro", "anio_accidente", "rango_importe"
     )
-    rejected = quarantine.read().selectExpr("registro_id", "'cuarentena' AS destino", "datos_originales.tipo_seguro")
+    quarantined = jobs.table(QUARANTINE).read()
+    rejected = quarantined.selectExpr("registro_id", "'cuarentena' AS destino", "datos_originales.tipo_seguro")
     return stored.unionByName(rejected, allowMissingColumns=True)
 
 
@@ -57,13 +37,11 @@ FROM records"""
 
 def stream_apply_corrections(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply corrections, as they arrive, to a lake that starts with the accepted claims, and read it back."""
-    folder = output_folder(spark, output_dir)
-    lake = open_lake(spark, f"{folder}/lago")
-    if lake.latest() is None:
-        filled_lake(spark, data_dir, folder)
-    corrections = _arrivals(spark, data_dir, "claim_corrections")
-    lake_streams.apply_corrections(corrections, lake, _options(folder, "correcciones")).awaitTermination()
-    return lake.read()
+    jobs = _jobs(spark, output_dir)
+    if jobs.lake.latest() is None:
+        filled_lake(spark, data_dir, jobs.root)
+    jobs.apply_corrections(_arrivals(spark, data_dir, "claim_corrections")).awaitTermination()
+    return jobs.lake.read()
 
 
 STREAM_APPLY_CORRECTIONS_SQL = f"WITH {MERGED} SELECT * FROM merged"
@@ -73,10 +51,9 @@ def stream_reject_rate(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = CLOSING_DAY
 ) -> DataFrame:
     """The daily reject rate of the incoming feed, with an alert on days above twice the expected five percent."""
-    table, options = _sink(spark, output_dir, "tasa_rechazo_diaria")
-    validator = Validator.read(spark, data_dir, as_of)
-    monitors.reject_rate(_arrivals(spark, data_dir, "claims_raw"), validator, table, options).awaitTermination()
-    return table.read()
+    jobs, validator = _jobs(spark, output_dir), Validator.read(spark, data_dir, as_of)
+    jobs.reject_rate(_arrivals(spark, data_dir, "claims_raw"), validator).awaitTermination()
+    return jobs.table(REJECT_RATE).read()
 
 
 STREAM_REJECT_RATE_SQL = f"""WITH {CHECKED}
@@ -88,9 +65,9 @@ FROM records GROUP BY 1"""
 
 def stream_monthly_kpis(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The monthly KPIs, kept current as accepted claims arrive, often months after the accident."""
-    table, options = _sink(spark, output_dir, "gold_kpi_mensual_continuo")
-    monitors.monthly_kpis(_arrivals(spark, data_dir, "claims_accepted"), table, options).awaitTermination()
-    return table.read()
+    jobs = _jobs(spark, output_dir)
+    jobs.monthly_kpis(_arrivals(spark, data_dir, "claims_accepted")).awaitTermination()
+    return jobs.table(MONTHLY_KPIS).read()
 
 
 STREAM_MONTHLY_KPIS_SQL = f"""WITH {SILVER}
@@ -104,10 +81,10 @@ def stream_high_amount_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = CLOSING_DAY
 ) -> DataFrame:
     """An alert for each valid incoming claim above 10000, and whether it is an outlier among the accepted ones."""
-    table, options = _sink(spark, output_dir, "alertas_importe")
-    arrivals, validator = _arrivals(spark, data_dir, "claims_raw"), Validator.read(spark, data_dir, as_of)
-    monitors.high_amount_alerts(arrivals, validator, silver(spark, data_dir), table, options).awaitTermination()
-    return table.read()
+    jobs, validator = _jobs(spark, output_dir), Validator.read(spark, data_dir, as_of)
+    arrivals = _arrivals(spark, data_dir, "claims_raw")
+    jobs.high_amount_alerts(arrivals, validator, silver(spark, data_dir)).awaitTermination()
+    return jobs.table(ALERTS).read()
 
 
 STREAM_HIGH_AMOUNT_ALERTS_SQL = f"""WITH {CHECKED}, {SILVER},
@@ -121,10 +98,9 @@ def stream_duplicate_claims(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = CLOSING_DAY
 ) -> DataFrame:
     """Accidents filed under several claim numbers or at several offices, caught as the feed arrives."""
-    table, options = _sink(spark, output_dir, "partes_duplicados")
-    validator = Validator.read(spark, data_dir, as_of)
-    monitors.double_filings(_arrivals(spark, data_dir, "claims_raw"), validator, table, options).awaitTermination()
-    return table.read()
+    jobs, validator = _jobs(spark, output_dir), Validator.read(spark, data_dir, as_of)
+    jobs.double_filings(_arrivals(spark, data_dir, "claims_raw"), validator).awaitTermination()
+    return jobs.table(DOUBLE_FILINGS).read()
 
 
 STREAM_DUPLICATE_CLAIMS_SQL = f"""WITH {CHECKED}
@@ -137,10 +113,5 @@ def _arrivals(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_arrivals(spark, table_path(data_dir, name), TABLES[name])
 
 
-def _options(folder: str, name: str) -> StreamOptions:
-    return StreamOptions(f"{folder}/checkpoints/{name}")
-
-
-def _sink(spark: SparkSession, output_dir: str | None, name: str) -> tuple[VersionedTable, StreamOptions]:
-    folder = output_folder(spark, output_dir)
-    return VersionedTable(spark, f"{folder}/{name}"), _options(folder, name)
+def _jobs(spark: SparkSession, output_dir: str | None) -> StreamJobs:
+    return StreamJobs(spark, output_folder(spark, output_dir))

@@ -134,6 +134,28 @@ SELECT campo, tipo_error, count(*) AS total, count(DISTINCT lote_id) AS lotes
 FROM (SELECT lote_id, unnest(errores, recursive := true) FROM checked) GROUP BY ALL"""
 
 
+def reject_message_counts(spark: SparkSession, data_dir: str, as_of: date = CLOSING_DAY) -> DataFrame:
+    """How often each error message occurs, to find the wrong values that the source keeps sending."""
+    return quality.message_counts(landed(spark, data_dir), Validator.read(spark, data_dir, as_of))
+
+
+REJECT_MESSAGE_COUNTS_SQL = f"""WITH {CHECKED}
+SELECT campo, CASE tipo_error
+    WHEN 'int_type' THEN 'Input should be a valid integer'
+    WHEN 'greater_than_equal' THEN 'Input should be greater than or equal to 10000'
+    WHEN 'less_than_equal' THEN 'Input should be less than or equal to 99999'
+    WHEN 'datetime_type' THEN 'Input should be a valid datetime'
+    WHEN 'datetime_from_date_parsing' THEN 'Input should be a valid datetime or date'
+    WHEN 'string_type' THEN 'Input should be a valid string'
+    WHEN 'float_type' THEN 'Input should be a valid number'
+    WHEN 'greater_than' THEN 'Input should be greater than 0'
+    WHEN 'string_too_short' THEN 'String should have at least 9 characters'
+    WHEN 'string_too_long' THEN 'String should have at most 9 characters'
+    ELSE worded.mensaje END AS mensaje, count(*) AS total
+FROM (SELECT registro_id, unnest(errores, recursive := true) FROM checked)
+LEFT JOIN ({BUSINESS_RULE_MESSAGES_SQL}) worded USING (registro_id, campo) GROUP BY 1, 2"""
+
+
 def reject_preview(spark: SparkSession, data_dir: str, as_of: date = CLOSING_DAY) -> DataFrame:
     """The first three rejected claims of every batch, with what failed."""
     return quality.reject_preview(landed(spark, data_dir), Validator.read(spark, data_dir, as_of))

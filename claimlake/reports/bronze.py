@@ -23,27 +23,23 @@ def state_counts(landed: DataFrame) -> DataFrame:
 
 def bad_type(landed: DataFrame) -> DataFrame:
     """The records whose type is missing or not an accepted one."""
-    listed = landed.where(F.col("tipo_seguro").isNull() | ~_has_accepted_type())
-    return listed.select(
-        "registro_id", "siniestro_id", "tipo_seguro", "codigo_proveedor", "importe_reclamado", "dni_asegurado"
-    )
+    return landed.where(F.col("tipo_seguro").isNull() | ~_has_accepted_type())
 
 
 def suspect_provider(landed: DataFrame) -> DataFrame:
     """The records with a placeholder for a provider, or with none."""
     provider = F.col("codigo_proveedor")
-    listed = landed.where(provider.isNull() | provider.isin(*BOGUS_PROVIDERS))
-    return listed.select("registro_id", "siniestro_id", "tipo_seguro", "codigo_proveedor")
+    return landed.where(provider.isNull() | provider.isin(*BOGUS_PROVIDERS))
 
 
 def bad_amount(landed: DataFrame) -> DataFrame:
     """The records whose amount is missing, zero or negative."""
     amount = F.col("importe_reclamado")
-    return landed.where(amount.isNull() | (amount <= 0)).select("registro_id", "siniestro_id", "tipo_seguro", amount)
+    return landed.where(amount.isNull() | (amount <= 0))
 
 
-def error_rate(landed: DataFrame) -> DataFrame:
-    """The share of records with a wrong type per batch, and overall under a null lote_id.
+def error_rate(landed: DataFrame, batch: str = "lote_id") -> DataFrame:
+    """The share of records with a wrong type per ``batch``, and overall under a null one.
 
     Records without a type are counted apart and do not raise the rate.
     """
@@ -52,7 +48,7 @@ def error_rate(landed: DataFrame) -> DataFrame:
         "registros_invalidos": F.count_if(~_has_accepted_type()),
         "registros_tipo_nulo": F.count_if(F.col("tipo_seguro").isNull()),
     }
-    batches = landed.groupBy("lote_id").agg(*[count.alias(name) for name, count in counts.items()])
+    batches = landed.groupBy(batch).agg(*[count.alias(name) for name, count in counts.items()])
     overall = batches.agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts])
     rate = percentage(F.col("registros_invalidos"), F.col("total_registros"))
     return batches.unionByName(overall, allowMissingColumns=True).withColumn("tasa_error_pct", rate)

@@ -39,6 +39,12 @@ def reject_reasons(landed: DataFrame, validator: Validator) -> DataFrame:
     )
 
 
+def message_counts(landed: DataFrame, validator: Validator) -> DataFrame:
+    """Errors per field and full message, which shows the wrong values that recur; copies count each time."""
+    errors = validator.with_errors(checks.only_rejected(validator.check(landed))).select(F.inline_outer("errores"))
+    return errors.groupBy(F.expr("loc[0] AS campo"), F.expr("msg AS mensaje")).agg(F.count("*").alias("total"))
+
+
 def reject_preview(landed: DataFrame, validator: Validator, count: int = 3) -> DataFrame:
     """The first ``count`` rejected records of every batch. Spark cuts each task's share before the shuffle."""
     rejected = checks.only_rejected(validator.check(landed))

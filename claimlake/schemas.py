@@ -17,6 +17,9 @@ CLAIM_KEY = ("oficina_id", "siniestro_id")
 # The lines of business on sale: home, car and health.
 LINES_OF_BUSINESS = ("HOGAR", "COCHE", "SALUD")
 
+# What is wrong with a rejected claim: per field the kind of error, the field, a message, the value and any limit.
+ERRORS = "array<struct<type: string, loc: array<string>, msg: string, input: string, ctx: map<string, string>>>"
+
 TABLES = {
     "claims_raw": f"registro_id bigint, lote_id bigint, oficina_id bigint, emitido_en timestamp, {CLAIM}",
     "claims_accepted": f"fila_id bigint, oficina_id bigint, aceptado_en timestamp, {CLAIM}",

@@ -33,7 +33,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     one_per_line = "\n".join(f"${group + 1}" for group in range(len(CLAIM_FIELDS)))
     matched = lines.withColumn("_matched", F.regexp_replace(text, _USUAL_LINE, one_per_line))
     usual = F.when(F.col("_matched") != text, F.split("_matched", "\n"))
-    parsed = with_columns_once(matched, {"_tokens": usual.otherwise(json_values.object_tokens(text, CLAIM_FIELDS))})
+    parsed = matched.withColumn("_tokens", usual.otherwise(json_values.object_tokens(text, CLAIM_FIELDS)))
 
     tokens = {name: F.expr(f"_tokens[{place}]") for place, name in enumerate(CLAIM_FIELDS)}
     working = {
@@ -41,7 +41,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         "_json": F.struct(*[json_values.json_type(token).alias(name) for name, token in tokens.items()]),
         "_input": F.struct(*[json_values.token_text(token).alias(name) for name, token in tokens.items()]),
     }
-    return parsed.withColumns(working).drop("_matched", "_tokens")
+    return with_columns_once(parsed, working).drop("_matched", "_tokens")
 
 
 def parse_exports(exports: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ _BLOCK = ("fichero", "_piece", "_block")
 
 def has_content(text: Column) -> Column:
     """Whether a line holds more than spaces and tabs."""
-    return F.btrim(text, F.lit(" \t")) != ""
+    return F.ltrim(text, F.lit(" \t")) != ""
 
 
 def read_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from claimlake.sources.commits import Commit
+from claimlake.sources.commits import Commit, ConcurrentCommit
 from claimlake.sources.versioned import VersionedTable
 
 # State can outgrow the heap, so it is kept in RocksDB unless the session has chosen otherwise.
@@ -24,6 +24,7 @@ _STATE_STORE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_COMMIT_ATTEMPTS = 5
 
 
 @dataclass(frozen=True)
@@ -80,9 +81,19 @@ class MicroBatch:
             # The stream's state moves on only as its rows are read.
             self.rows.write.format("noop").mode("append").save()
             return
-        change(marks={self.stream_id: self.number})
+        _retrying(partial(change, marks={self.stream_id: self.number}))
         if (self.number + 1) % self.options.compact_every == 0:
-            table.compact()
+            # A compaction that loses to another writer can wait for its next turn.
+            with suppress(ConcurrentCommit):
+                table.compact()
+
+
+def _retrying(change: Callable[[], Commit]) -> Commit:
+    """Streams can share a table, so a change that another writer overtook is made again on top of that writer's."""
+    for _ in range(_COMMIT_ATTEMPTS - 1):
+        with suppress(ConcurrentCommit):
+            return change()
+    return change()
 
 
 def read_arrivals(

@@ -4,11 +4,19 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from claimlake.operators.skew import join_lookup
 from claimlake.sources.tables import read_table
 
+# The standard catalog: each line of business with its highest amount in euros and its approved providers.
+STANDARD_CATALOG = {
+    "HOGAR": (50000, ("HOGAR_REPAR_001", "HOGAR_REPAR_002")),
+    "COCHE": (30000, ("TALLER_001", "TALLER_002")),
+    "SALUD": (100000, ("HOSP_001", "HOSP_002", "CLINICA_001")),
+}
+
 
 @dataclass(frozen=True)
 class Catalog:
@@ -22,6 +30,17 @@ class Catalog:
         """The catalog in the tables ``insurance_types`` and ``providers`` of a data folder."""
         return cls(read_table(spark, data_dir, "insurance_types"), read_table(spark, data_dir, "providers"))
 
+    @classmethod
+    def standard(cls, spark: SparkSession) -> Catalog:
+        """The built-in catalog, for installations that keep no tables of their own."""
+        types = [{"tipo_seguro": line, "importe_maximo": float(cap)} for line, (cap, _) in STANDARD_CATALOG.items()]
+        providers = [
+            {"codigo_proveedor": code, "tipo_seguro": line}
+            for line, (_, codes) in STANDARD_CATALOG.items()
+            for code in codes
+        ]
+        return cls(*(spark.createDataFrame(pa.Table.from_pylist(rows)) for rows in (types, providers)))
+
     def look_up(self, claims: DataFrame) -> DataFrame:
         """Add ``_cap``, null for an unknown type, and ``_approved``, null unless the provider serves that type."""
         caps = self.types.selectExpr("tipo_seguro", "importe_maximo AS _cap")

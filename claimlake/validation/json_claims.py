@@ -2,12 +2,13 @@
 
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlake.operators.projection import with_columns_once
-from claimlake.schemas import CLAIM_FIELDS, CLAIM_TYPES
+from claimlake.schemas import CLAIM_FIELDS, CLAIM_TYPES, ERRORS
 from claimlake.sources import claim_json
+from claimlake.sources.json_files import read_json_lines
 from claimlake.validation import validator as checks
 from claimlake.validation.rules import JSON_RULES
 from claimlake.validation.validator import Validator
@@ -52,6 +53,12 @@ def rejects(validator: Validator, checked: DataFrame) -> DataFrame:
     )
 
 
+def read_rejects(spark: SparkSession, path: str) -> DataFrame:
+    """A written quarantine of `rejects`."""
+    schema = f"fichero string, indice bigint, siniestro_id string, errores {ERRORS}, datos_originales string"
+    return read_json_lines(spark, path, schema)
+
+
 def schema_errors(lines: DataFrame) -> DataFrame:
     """Missing, null and wrongly typed fields (linea_id, campo, tipo_error) of the lines that are a JSON object."""
     unusual = lines.where(~F.col("texto").rlike(claim_json.WELL_TYPED_LINE))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlake.functions import dates, text
-from claimlake.schemas import CLAIM, CLAIM_FIELDS
+from claimlake.schemas import CLAIM, CLAIM_FIELDS, ERRORS
 from claimlake.sources.json_files import read_json_lines
 from claimlake.validation import validator as checks
 from claimlake.validation.validator import Validator
@@ -12,9 +12,7 @@ from claimlake.validation.validator import Validator
 DELIVERY = ("registro_id", "lote_id", "oficina_id", "emitido_en")
 REJECT = (
     "registro_id bigint, lote_id bigint, oficina_id bigint, emitido_en timestamp, siniestro_id bigint, "
-    "campos array<string>, "
-    "errores array<struct<type: string, loc: array<string>, msg: string, input: string, ctx: map<string, string>>>, "
-    f"datos_originales struct<{CLAIM}>, indice bigint"
+    f"campos array<string>, errores {ERRORS}, datos_originales struct<{CLAIM}>, indice bigint"
 )
 
 

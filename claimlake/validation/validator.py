@@ -20,15 +20,16 @@ from claimlake.validation.rules import CLAIM_RULES, Rule
 class Validator:
     """Checks claims against ``rules`` and a catalog. Accidents after ``as_of`` lie in the future.
 
-    The day is fixed per run rather than read from a clock, so that a retried task decides as the first did.
+    A batch job fixes the day once, so that all its outputs agree. A stream that runs for days leaves it None and
+    gets the UTC day of each batch, which Spark keeps the same when it repeats the batch.
     """
 
     catalog: Catalog
-    as_of: date
+    as_of: date | None
     rules: Sequence[Rule] = CLAIM_RULES
 
     @classmethod
-    def read(cls, spark: SparkSession, data_dir: str, as_of: date) -> Validator:
+    def read(cls, spark: SparkSession, data_dir: str, as_of: date | None) -> Validator:
         """A validator with the standard rules and the catalog of a data folder."""
         return cls(Catalog.read(spark, data_dir), as_of)
 
@@ -39,7 +40,8 @@ class Validator:
             "_letter": national_id.expected_letter(F.col("dni_asegurado")),
         }
         prepared = with_columns_once(self.catalog.look_up(claims), derived)
-        return with_broken_rules(prepared.withColumn("_as_of", F.expr(f"DATE '{self.as_of}'")), self.rules)
+        as_of = F.expr(f"DATE '{self.as_of}'") if self.as_of else dates.utc_day(F.current_timestamp())
+        return with_broken_rules(prepared.withColumn("_as_of", as_of), self.rules)
 
     def valid(self, claims: DataFrame) -> DataFrame:
         """The claims that pass every rule, with the accident date cut to its day."""

@@ -1,13 +1,16 @@
 """The command line, used the way an operator would."""
 
 import json
+from datetime import date, timedelta
 
 import pyarrow.parquet as pq
 import pytest
 
 from claimlake import cli
+from claimlake.cli.commands import TESTS_FAILED
+from claimlake.reports import directory as reports
 from tests import odd_tables
-from tests.odd_tables import claim, correction, landed
+from tests.odd_tables import accepted, claim, correction, landed
 from tests.support import json_lines
 
 
@@ -29,7 +32,8 @@ def claim_file(tmp_path):
 
 def test_step_by_step_from_files_to_tested_tables(command, claim_file, odd_dir, tmp_path):
     valid, rejects, trace, lake, models = (tmp_path / name for name in ("valid", "rejects", "trace", "lake", "models"))
-    command("validate", claim_file, valid, rejects, trace, "--catalog", odd_dir, "--as-of", "2025-05-31")
+    _, output = command("validate", claim_file, valid, rejects, trace, "--catalog", odd_dir, "--as-of", "2025-05-31")
+    assert output.startswith("1 valid, 2 rejected\n") and "Fecha 2025-06-01 no puede ser futura" in output
     assert (len(json_lines(valid)), len(json_lines(rejects))) == (1, 2)
     assert command("load", valid, lake, trace) == (0, "version 0: WRITE, 1 rows\n")
 
@@ -47,7 +51,59 @@ def test_step_by_step_from_files_to_tested_tables(command, claim_file, odd_dir,
 
 def test_a_failing_data_test_sets_the_exit_code(command, claim_file, odd_dir, tmp_path):
     code, output = command("run", claim_file, tmp_path / "root", "--catalog", odd_dir, "--as-of", "2025-12-31")
-    assert (code, output.splitlines()[-1]) == (cli.TESTS_FAILED, "some data tests failed")
+    assert (code, output.splitlines()[-1]) == (TESTS_FAILED, "some data tests failed")
+    assert "|unique|10001|2 " in command("failures", tmp_path / "root" / "modelos")[1]
+
+
+def test_the_standard_catalog_applies_without_one_of_ones_own(command, tmp_path):
+    source = tmp_path / "export.json"
+    source.write_text(json.dumps([claim(), claim(codigo_proveedor="TALLER_003"), claim(importe_reclamado=30000.5)]))
+    _, output = command("validate", source, *(tmp_path / name for name in ("valid", "rejects", "trace")), "--arrays")
+    assert output.startswith("1 valid, 2 rejected\n")
+
+
+def test_every_report_runs_on_raw_files_or_on_the_lake(command, claim_file, tmp_path):
+    lake = tmp_path / "lake"
+    command("load", claim_file, lake, tmp_path / "trace")
+    sizes = {}
+    for name in reports.NAMES:
+        command("report", name, claim_file if name in reports.ON_RAW_FILES else lake, "--save", tmp_path / name)
+        sizes[name] = pq.read_table(tmp_path / name).num_rows
+    findings = {"suspect-provider", "bad-amount", "provider-integrity", "high-impact-claims"}
+    assert {name for name, size in sizes.items() if not size} == findings | {"amount-outliers", "iterated-outliers"}
+    assert (sizes["bad-type"], sizes["error-rate"], sizes["kpi-by-type"], sizes["daily-cost"]) == (1, 2, 2, 365)
+
+
+def test_streams_share_a_root_and_take_today_as_the_last_valid_day(command, tmp_path):
+    def day(ahead: int) -> str:
+        return str(date.today() + timedelta(ahead))
+
+    tables = {
+        "claims_raw": [landed(1, fecha_accidente=day(-2), importe_reclamado=2e4), landed(2, fecha_accidente=day(2))],
+        "claims_accepted": [accepted(1)],
+        "claim_corrections": [correction(7, siniestro_id=20002)],
+    }
+    data, root = odd_tables.write_folder(tmp_path / "data", tables), tmp_path / "root"
+    for job, feed in cli.commands.STREAM_FEEDS.items():
+        assert command("stream", job, f"{data}/{feed}.parquet", root)[0] == 0
+
+    def column(table: str, name: str) -> list:
+        command("show", root / table, "--save", tmp_path / table)
+        return sorted(pq.read_table(tmp_path / table)[name].to_pylist())
+
+    assert (column("lago", "origen_id"), column("cuarentena_continua", "registro_id")) == ([1, 7], [2])
+    assert (column("alertas_importe", "registro_id"), column("tasa_rechazo_diaria", "tasa_rechazo")) == ([1], [0.5])
+
+
+@pytest.mark.parametrize(
+    "arguments",
+    [["load", "absent", "lake", "trace"], ["models", "absent", "models"], ["test", "absent"], ["history", "absent"]],
+    ids=lambda arguments: arguments[0],
+)
+def test_a_mistyped_path_is_refused_and_changes_nothing(command, tmp_path, arguments):
+    with pytest.raises(SystemExit) as refusal:
+        command(arguments[0], *(tmp_path / name for name in arguments[1:]))
+    assert (refusal.value.code, list(tmp_path.iterdir())) == (cli.REFUSED, [])
 
 
 def test_upkeep_of_the_lake(command, claim_file, tmp_path):
@@ -65,6 +121,8 @@ def test_upkeep_of_the_lake(command, claim_file, tmp_path):
     with pytest.raises(SystemExit) as refusal:
         command("sql", lake, "SELECT 1", "--version", 9)
     assert refusal.value.code == cli.REFUSED
+    assert "|12345       |BAJA " in command("diff", lake, 1, 3)[1]
+    assert command("restore", lake, 1) == (0, "version 4: RESTORE, 5 rows\n")
 
 
 def test_a_plan_runs_by_name(command, sample_dir, tmp_path):

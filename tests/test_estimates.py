@@ -148,6 +148,17 @@ def test_later_claims_change_neither_model(spark, sample_dir):
     assert_same_rows(*(ExpectedAmountModel.fit(rows, CUTOFF).terms for rows in (claims, inflated)))
 
 
+def test_late_claims_are_estimated_close_to_those_that_came(spark, test_data):
+    data_dir = str(test_data / "sf0.1")
+    came = Counter(row["dia"].replace(day=1) for row in silver_rows(data_dir) if row["dia"] and row["tipo_seguro"])
+    months = grouped(rows_of(estimates.late_claims_estimate(spark, data_dir)), lambda row: row["mes"])
+
+    def error(figure: str) -> float:
+        return sum(abs(sum(row[figure] for row in rows) - came[month]) for month, rows in months.items())
+
+    assert error("siniestros_finales") < error("siniestros") / 5
+
+
 def mix(claims: list[dict]) -> list[float]:
     amounts = np.array([row["importe_reclamado"] for row in claims])
     return [(amounts < 1000).mean(), ((amounts >= 1000) & (amounts <= 5000)).mean(), (amounts > 5000).mean()]

@@ -57,6 +57,7 @@ def test_cents_round_the_decimal_value_half_away_from_zero(spark):
     amounts += [rng.randrange(-(10**digits), 10**digits) / 1000 for digits in range(1, 16) for _ in range(300)]
     expected = [(Decimal(repr(amount)) * 100).quantize(Decimal(1), ROUND_HALF_UP) for amount in amounts]
     assert apply(spark, money.cents, "double", [*amounts, None, NAN, INF, -INF]) == [*expected, None, None, None, None]
+    assert apply(spark, money.total_cents, "double", [*amounts, None, NAN, INF]) == [sum(expected)]
 
 
 @pytest.mark.parametrize(("half_even", "mode"), [(False, ROUND_HALF_UP), (True, ROUND_HALF_EVEN)])
@@ -82,6 +83,11 @@ def test_national_id_states(spark):
     assert apply(spark, national_id.state, "string", states) == list(states.values())
 
 
+def test_types_are_upper_cased_as_unicode_prescribes(spark):
+    texts = [f"a{chr(code)}b" for code in range(0x180)]
+    assert apply(spark, text.normalised_type, "string", texts) == [value.upper() for value in texts]
+
+
 def test_codes_lose_plain_spaces_only_and_mending_upper_cases_ascii_only(spark):
     assert apply(spark, text.normalised_type, "string", [" vehículo ", "\tcoche\xa0"]) == ["VEHÍCULO", "\tCOCHE\xa0"]
     assert apply(spark, text.ascii_upper, "string", ["ſalud", "vehículo"]) == ["ſALUD", "VEHíCULO"]

@@ -108,6 +108,20 @@ def test_a_refresh_reads_and_rebuilds_only_what_changed(spark, lake, warehouse,
     assert warehouse.table(MONTHLY).latest().version == 1
 
 
+def test_a_refresh_follows_a_rollback(spark, lake, warehouse, four_claims):
+    lake.overwrite(lake_rows(four_claims))
+    warehouse.refresh_monthly(lake)
+    changes = [correction(1, siniestro_id=10001, anulado=True), correction(2, siniestro_id=10009)]
+    jobs.merge_corrections(frame(spark, "claim_corrections", changes), lake)
+    warehouse.refresh_monthly(lake)
+    lake.restore(0)
+    warehouse.refresh_monthly(lake)
+
+    monthly = warehouse.table(MONTHLY)
+    assert "2025-03" in {row["anio_mes"] for row in rows_of(monthly.read(1))}
+    assert_same_rows(monthly.read(2), monthly.read(0))
+
+
 def test_a_compaction_changes_no_group(lake, warehouse, four_claims):
     for _ in range(2):
         lake.append(lake_rows(four_claims))

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from claimlake.plans.directory import all_plans
+from claimlake.session import concurrently
 from claimlake.sources import scratch
 from tests.support import physical_plan
 
@@ -58,6 +59,22 @@ def test_the_preview_cuts_each_batch_before_its_shuffle(plan_of):
     assert re.search("WindowGroupLimit .* Partial", plan_of("reject_preview"))
 
 
+def test_concurrent_actions_inherit_the_job_properties_and_all_end_before_a_failure_is_raised(spark):
+    context, seen = spark.sparkContext, []
+
+    def slow() -> None:
+        spark.range(10).count()
+        seen.append(context.getLocalProperty("spark.job.description"))
+
+    context.setJobDescription("nightly run")
+    try:
+        with pytest.raises(ZeroDivisionError):
+            concurrently(spark, lambda: 1 / 0, slow)
+    finally:
+        context.setJobDescription(None)
+    assert seen == ["nightly run"]
+
+
 def test_scratch_tables_lie_in_the_shared_folder_and_go_when_done(spark):
     with scratch.materialized(spark, spark.range(3)) as rows:
         assert rows.count() == 3

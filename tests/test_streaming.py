@@ -1,6 +1,7 @@
 """Streams give the batch result whatever the arrival order, across stops, restarts and replayed batches."""
 
 import random
+from collections import Counter
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -13,7 +14,7 @@ from claimlake.schemas import TABLES
 from claimlake.sources.trace import RunTrace
 from claimlake.sources.versioned import VersionedTable
 from claimlake.streaming import monitors
-from claimlake.streaming.runtime import StreamOptions, read_arrivals
+from claimlake.streaming.runtime import MicroBatch, StreamOptions, read_arrivals, without_nearby_repeats
 from tests import odd_tables
 from tests.odd_tables import arrow_table, instant, landed
 from tests.support import assert_same_rows, rows_of, sql_rows, table_rows
@@ -86,6 +87,34 @@ def test_a_running_stream_with_bounded_memory_still_takes_late_records(spark, od
     assert days == [(1, 1, True), (1, 0, False)]
 
 
+def test_a_batch_that_another_writer_overtakes_is_stored_after_it_and_only_once(spark, tmp_path, monkeypatch):
+    table, other_writer = (VersionedTable(spark, tmp_path / "table") for _ in range(2))
+    publish = table.publish
+
+    def overtaken_once(staged, **options):
+        if other_writer.latest() is None:
+            other_writer.append(spark.range(1))
+        return publish(staged, **options)
+
+    monkeypatch.setattr(table, "publish", overtaken_once)
+    for _ in range(2):
+        MicroBatch(spark.range(5, 7), "stream", 0, StreamOptions(str(tmp_path))).append_to(table)
+    assert (sorted(row["id"] for row in rows_of(table.read())), table.latest().version) == ([0, 5, 6], 1)
+
+
+def test_a_stream_compacts_its_table_at_intervals(spark, tmp_path):
+    table, options = VersionedTable(spark, tmp_path / "table"), StreamOptions(str(tmp_path), compact_every=3)
+    for number in range(3):
+        MicroBatch(spark.range(number, number + 2), "stream", number, options).merge_into(table, ["id"])
+    assert (table.latest().operation, table.latest().rows, table.files().count()) == ("OPTIMIZE", 4, 1)
+
+
+def test_a_flood_of_one_record_is_thinned_before_the_shuffle(spark):
+    flood = spark.range(30_000, numPartitions=3).selectExpr("if(id % 3 = 0, -1, id) AS key")
+    keys = Counter(row["key"] for row in rows_of(without_nearby_repeats(flood, ["key"])))
+    assert (keys.pop(-1), keys.total(), len(keys)) == (3, 20_000, 20_000)
+
+
 def test_exactly_one_tenth_of_rejects_raises_no_alert(spark, tmp_path):
     rows = [landed(number, siniestro_id=None if number < 3 else 12345) for number in range(30)]
     (day,) = rows_of(streams.stream_reject_rate(spark, odd_tables.write_folder(tmp_path, {"claims_raw": rows})))
