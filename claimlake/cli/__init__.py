@@ -8,8 +8,7 @@ from pyspark.sql import SparkSession
 from claimlake.cli.arguments import parser
 from claimlake.cli.commands import UsageError
 from claimlake.session import session_builder
-from claimlake.sources.commits import ConcurrentCommit, UnknownVersion
-from claimlake.sources.versioned import SchemaMismatch
+from claimlake.sources.versioned import ConcurrentCommit, SchemaMismatch, UnknownVersion
 
 REFUSED = 2
 

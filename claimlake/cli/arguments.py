@@ -51,12 +51,14 @@ def parser() -> ArgumentParser:
     command(commands.test, "warehouse")
     command(commands.failures, "warehouse", _display)
     command(commands.run, "input root", _catalog, _as_of)
+    command(commands.trace, "trace", _display)
 
     command(commands.append, "input lake quarantine", _catalog, _as_of)
     command(commands.merge, "input lake")
     command(commands.refresh, "lake warehouse")
     command(commands.compact, "table")
     command(commands.restore, "table version")
+    command(commands.unused, "table").add_argument("--keep", type=int, default=30, help="versions to keep readable")
     command(commands.history, "table", _display)
     command(commands.show, "table", _version, _display)
     command(commands.diff, "lake old new", _display)
@@ -77,7 +79,7 @@ def parser() -> ArgumentParser:
 
 
 def _catalog(command: ArgumentParser) -> None:
-    command.add_argument("--catalog", help="folder with the insurance_types and providers tables; else the standard ones")
+    command.add_argument("--catalog", help="folder with your own insurance_types and providers tables")
 
 
 def _as_of(command: ArgumentParser) -> None:

@@ -19,9 +19,8 @@ from claimlake.reports import directory as reports
 from claimlake.reports import layers
 from claimlake.schemas import TABLES
 from claimlake.sources import claim_json, json_files
-from claimlake.sources.commits import Commit
-from claimlake.sources.trace import RunTrace
-from claimlake.sources.versioned import VersionedTable
+from claimlake.sources.trace import VALIDATION, RunTrace
+from claimlake.sources.versioned import Commit, VersionedTable
 from claimlake.streaming.jobs import StreamJobs
 from claimlake.streaming.runtime import read_arrivals
 from claimlake.validation import jobs as validation_jobs
@@ -91,7 +90,16 @@ def failures(spark: SparkSession, args: Namespace) -> None:
 
 def run(spark: SparkSession, args: Namespace) -> int:
     """Validate, load, build and test in one go; the exit code is 1 if a data test fails."""
-    return _verdict(Platform(spark, args.root).run(args.input, _validator(spark, args)))
+    platform = Platform(spark, args.root)
+    test_report = platform.run(args.input, _validator(spark, args))
+    validation = platform.trace.last(VALIDATION)
+    print(f"{validation.registros_validos} valid, {validation.registros_invalidos} rejected")
+    return _verdict(test_report)
+
+
+def trace(spark: SparkSession, args: Namespace) -> None:
+    """List the entries of a run trace, newest first."""
+    _show(RunTrace(spark, args.trace).read().orderBy(F.desc("anotado_en"), F.desc("fase")), args)
 
 
 def append(spark: SparkSession, args: Namespace) -> None:
@@ -122,6 +130,12 @@ def restore(spark: SparkSession, args: Namespace) -> None:
     _announce(VersionedTable(spark, args.table).restore(args.version))
 
 
+def unused(spark: SparkSession, args: Namespace) -> None:
+    """List the folders of a table that its recent versions do not need. Nothing is removed."""
+    for folder in VersionedTable(spark, args.table).unused_folders(args.keep):
+        print(folder)
+
+
 def history(spark: SparkSession, args: Namespace) -> None:
     """List a table's versions, newest first."""
     _show(audit.history(VersionedTable(spark, args.table)).orderBy(F.desc("version")), args)
@@ -153,6 +167,7 @@ def sql(spark: SparkSession, args: Namespace) -> None:
     """Run a SQL statement on the layer views of any lake version, and on the model tables."""
     stored = open_lake(spark, args.lake).read(args.version, at=args.at)
     layers.register_views(claim_json.read_claim_files(spark, args.raw) if args.raw else stored, stored)
+    layers.register_functions(spark)
     if args.warehouse:
         Warehouse(spark, args.warehouse).register_views()
     _show(spark.sql(args.statement), args)
@@ -197,8 +212,10 @@ def _validator(spark: SparkSession, args: Namespace) -> Validator:
 def _announce(commit: Commit | None) -> None:
     if commit is None:
         print("nothing to load")
+    elif commit.rows is None:
+        print(f"version {commit.version}: {commit.operation}")
     else:
-        print(f"version {commit.version}: {commit.operation}" + ("" if commit.rows is None else f", {commit.rows} rows"))
+        print(f"version {commit.version}: {commit.operation}, {commit.rows} rows")
 
 
 def _show(result: DataFrame, args: Namespace) -> None:

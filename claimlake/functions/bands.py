@@ -32,6 +32,13 @@ class Banding:
             label = label.when(amount <= band.limit if band.closed else amount < band.limit, band.label)
         return label.otherwise(self.top)
 
+    def sql(self, amount: str) -> str:
+        """The same rule as a SQL expression."""
+        cases = [f"WHEN {amount} IS NULL OR isnan({amount}) THEN '{self.missing or self.top}'"]
+        for band in self.bands:
+            cases.append(f"WHEN {amount} {'<=' if band.closed else '<'} {band.limit} THEN '{band.label}'")
+        return f"CASE {' '.join(cases)} ELSE '{self.top}' END"
+
 
 # Labels and edges, in euros, of the lake column, ad-hoc reports, the silver table and the segment report.
 lake_range = Banding((Band("bajo", 1000), Band("medio", 5000)), top="alto")

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 from claimlake.functions.money import INFINITY, finite
 from claimlake.lake.layout import LAKE_ROW, PARTITION_BY
 from claimlake.schemas import CLAIM_FIELDS, CLAIM_KEY
-from claimlake.sources.commits import MERGE
-from claimlake.sources.versioned import VersionedTable
+from claimlake.sources.versioned import MERGE, VersionedTable
 
 
 def current_rows(lake: VersionedTable) -> DataFrame:

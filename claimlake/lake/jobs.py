@@ -1,7 +1,5 @@
 """The jobs that change the lake. Each commits at most one version, all or nothing."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -9,10 +7,9 @@ from claimlake.lake.layout import ADDED_COLUMNS, lake_rows
 from claimlake.operators.ordered import last_per_key
 from claimlake.schemas import CLAIM, CLAIM_KEY
 from claimlake.session import concurrently
-from claimlake.sources.commits import Commit
 from claimlake.sources.json_files import read_json_lines, write_json_lines
 from claimlake.sources.trace import LAKE_LOAD, RunTrace
-from claimlake.sources.versioned import VersionedTable
+from claimlake.sources.versioned import Commit, VersionedTable
 from claimlake.validation import quarantine
 from claimlake.validation.validator import Validator, only_valid
 
@@ -77,9 +74,8 @@ def append_new_claims(landed: DataFrame, lake: VersionedTable, quarantine_path:
     known = lake.read(before.version).select(*CLAIM_KEY).distinct()
     staged, _ = concurrently(
         lake.spark,
-        lambda: lake.stage(lake_rows(latest.join(known, list(CLAIM_KEY), "left_anti"))),
+        lambda: lake.stage(lake_rows(latest.join(known, list(CLAIM_KEY), "left_anti")), after=before),
         lambda: write_json_lines(quarantine.rejects(validator, checked), quarantine_path),
     )
-    # The rows are new only to the version that was read, so a commit made in between must make this one fail.
-    after = lake.publish(replace(staged, base=before), append=True) if staged.written.rows else before
+    after = lake.publish(staged, append=True) if staged.written.rows else before
     return lake.read_difference(after.version, before.version)

@@ -7,6 +7,8 @@ from claimlake.models.silver import by_clean_type
 
 # Claims of imaginary evidence for "no growth" and for "all months alike"; they matter only when data is thin.
 _GROWTH_PRIOR, _SEASON_PRIOR = 20, 20
+# A month with this many times its usual claims saw a catastrophe, which says nothing about the season.
+_CATASTROPHE = 3
 
 
 def monthly_volume(silver: DataFrame, types: DataFrame, year: int, history_years: int = 5) -> DataFrame:
@@ -21,7 +23,7 @@ def monthly_volume(silver: DataFrame, types: DataFrame, year: int, history_years
     years = types.selectExpr("tipo_seguro", f"explode(sequence({year - history_years}, {year})) AS year")
     calendar = years.selectExpr("*", "explode(sequence(1, 12)) AS month")
     months = calendar.join(counts, keys, "left").fillna(0, "claims")
-    months = months.withColumn("known", F.when(F.col("year") < year, F.col("claims")).otherwise(0))
+    months = _without_catastrophes(months.withColumn("known", F.expr(f"if(year < {year}, claims, 0)")))
 
     of_type = Window.partitionBy("tipo_seguro")
     by_year = of_type.orderBy("year")
@@ -43,3 +45,12 @@ def monthly_volume(silver: DataFrame, types: DataFrame, year: int, history_years
         "claims AS reales",
         "if(on_sale, level * share, 0) AS previstos",
     )
+
+
+def _without_catastrophes(months: DataFrame) -> DataFrame:
+    """Replace a ``known`` count that is far above those of its calendar month by the mean of the others."""
+    same_month, count = Window.partitionBy("tipo_seguro", "month"), F.nullifzero("known")
+    limit = F.median(count).over(same_month) * _CATASTROPHE + _SEASON_PRIOR
+    flagged = months.withColumn("catastrophe", F.col("known") > limit)
+    ordinary = F.avg(F.when(~F.col("catastrophe"), count)).over(same_month)
+    return flagged.withColumn("known", F.when(F.col("catastrophe"), ordinary).otherwise(F.col("known")))

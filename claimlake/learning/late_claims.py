@@ -28,7 +28,7 @@ def delay_triangle(silver: DataFrame) -> DataFrame:
 
 
 def completed_months(triangle: DataFrame, closed: date, months: int = 60) -> DataFrame:
-    """The last ``months`` accident months as known when the month of ``closed`` ended, and their expected final figures.
+    """The last ``months`` accident months as known when the month of ``closed`` ended, and as expected in the end.
 
     Claims accepted later play no part. A month without any known claim gets no row.
     """

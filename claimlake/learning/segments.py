@@ -17,7 +17,7 @@ _UNEXPLAINED_SHARE = 0.5
 def amount_mix(silver: DataFrame, providers: DataFrame) -> DataFrame:
     """Claims, and their shares per amount category, of each approved provider that has any of its own type."""
     handled = join_lookup(by_clean_type(silver), providers, ["codigo_proveedor", "tipo_seguro"], "left_semi")
-    shares = [F.expr(f"count_if(categoria_importe = '{label}') / count(*) AS {name}") for name, label in _SHARES.items()]
+    shares = [F.expr(f"count_if(categoria_importe = '{band}') / count(*) AS {name}") for name, band in _SHARES.items()]
     return handled.groupBy("codigo_proveedor").agg(F.count("*").alias("siniestros"), *shares)
 
 
@@ -43,7 +43,7 @@ def _fit(points: DataFrame, segments: int, total_spread: float) -> KMeansModel:
     """Start k-means anew while it leaves a segment empty or explains too little, and keep the best attempt."""
     attempts = []
     for seed in range(_STARTS):
-        model = KMeans(k=segments, seed=seed, maxIter=200, tol=0.002).fit(points)
+        model = KMeans(k=segments, seed=seed, maxIter=200, tol=1e-9).fit(points)
         empty = segments - sum(size > 0 for size in model.summary.clusterSizes)
         attempts.append((empty, model.summary.trainingCost, seed, model))
         if not empty and model.summary.trainingCost <= _UNEXPLAINED_SHARE * total_spread:

@@ -4,6 +4,8 @@ Groups are few and large, so their statistics are aggregated and joined back: a
 as many tasks as there are groups.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +21,9 @@ def group_statistics(rows: DataFrame, key: str, value: Column, *extra: Column) -
     """Mean (media) and sample standard deviation (desviacion) of ``value`` per key, with ``extra`` aggregates."""
     # A sum of equal doubles can drift, which would put every one of them beyond a deviation of zero.
     mean = F.greatest(F.min(value), F.least(F.avg(value), F.max(value)))
-    return rows.groupBy(key).agg(mean.alias("media"), F.stddev_samp(value).alias("desviacion"), *extra)
+    # Squares that overflow give NaN, which Spark orders above every number: all values would lie below the range.
+    deviation = F.nanvl(F.stddev_samp(value), F.lit(math.inf))
+    return rows.groupBy(key).agg(mean.alias("media"), deviation.alias("desviacion"), *extra)
 
 
 def outlier_class(value: Column, deviations: float) -> Column:

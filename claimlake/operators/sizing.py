@@ -1,13 +1,14 @@
 """Choices that depend on how large a DataFrame is. They change where rows are processed, never the result."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from claimlake.session import max_pinned_rows
 from claimlake.sources.scratch import materialize
 
 # Parquet's usual row group, which a single task must read.
 _ROW_GROUP_BYTES = 128 * 2**20
-_TRIVIAL_BYTES = 256 * 2**10
+_TRIVIAL_BYTES = 2 * 2**20
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -34,8 +35,11 @@ def pin(summary: DataFrame) -> DataFrame:
 def spread_over_cores(table: DataFrame, unique_key: str) -> DataFrame:
     """Prepare a scanned ``table`` for costly work on each row.
 
-    If it may have too few row groups to keep the cores busy, its rows are dealt out. A large table is not shuffled.
+    If its row groups would keep at most a quarter of the cores busy, its rows are dealt out. Otherwise, and so for
+    any large table, nothing is shuffled.
     """
-    cores, size = table.sparkSession.sparkContext.defaultParallelism, estimated_bytes(table)
-    is_narrow = _TRIVIAL_BYTES < size < _ROW_GROUP_BYTES * cores / 2 and len(table.inputFiles()) < cores / 2
-    return table.repartition(cores, unique_key) if is_narrow else table
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    if not _TRIVIAL_BYTES < estimated_bytes(table) < _ROW_GROUP_BYTES * cores:
+        return table
+    busy_tasks = table.select(F.spark_partition_id()).distinct().count()
+    return table.repartition(cores, unique_key) if busy_tasks <= cores / 4 else table

@@ -1,7 +1,8 @@
-"""The bronze, silver and gold layers as named views for SQL users."""
+"""The bronze, silver and gold layers as named views for SQL users, and the functions that go with them."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimlake.functions import bands
 from claimlake.reports.silver import with_calendar
 
 VIEWS = {"bronze": "siniestros_bronze", "silver": "siniestros_silver", "gold": "siniestros_gold"}
@@ -17,6 +18,16 @@ def register_views(landed: DataFrame, valid: DataFrame) -> None:
         rows.createOrReplaceTempView(VIEWS[layer])
 
 
+def register_functions(spark: SparkSession) -> None:
+    """Offer SQL functions for an amount's report category and for a measure's percentage of a total."""
+    bodies = {
+        "categorizar_importe(importe DOUBLE)": bands.report_category.sql("importe"),
+        "indice_estacional(medida DOUBLE, total DOUBLE)": "round(try_divide(medida * 100, total), 2)",
+    }
+    for signature, body in bodies.items():
+        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {signature} RETURN {body}")
+
+
 def counts_by_type(spark: SparkSession) -> DataFrame:
     """Rows per layer and type, read through the views, to check that each holds data."""
     counts = (

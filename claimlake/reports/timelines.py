@@ -1,14 +1,16 @@
 """Claims over time: the states of a claim, the recent claims of a person and the daily cost of a type."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimlake.models.silver import by_clean_type
 from claimlake.operators.ordered import OrderedGroups
-from claimlake.operators.skew import join_lookup
+from claimlake.operators.skew import hot_keys, join_lookup
 from claimlake.schemas import CLAIM_FIELDS, CLAIM_KEY
+from claimlake.sources.scratch import materialize
 
 _PERSON_AND_DAY = ("dni_asegurado", "dia")
+_HAS_PERSON_AND_DAY = "dni_asegurado IS NOT NULL AND dia IS NOT NULL"
 
 
 def claim_states(accepted: DataFrame, corrections: DataFrame) -> DataFrame:
@@ -30,29 +32,38 @@ def claim_states(accepted: DataFrame, corrections: DataFrame) -> DataFrame:
 def with_claimant_history(claims: DataFrame) -> DataFrame:
     """Add to claims (dni_asegurado, dia, importe_reclamado) the figures of the same person's earlier days.
 
-    The window sees one row per person and day, so the calendar bounds it even for a group policy holder.
-    Claims without a person or a day get nulls.
+    An ordinary person's claims take one window. Those of a group policy holder are first added up per day, so that
+    the calendar bounds their window, and then look their day up. Claims without a person or a day get nulls.
     """
-    days = (
-        claims.where("dni_asegurado IS NOT NULL AND dia IS NOT NULL")
-        .groupBy(*_PERSON_AND_DAY)
-        .agg(F.count("*").alias("claims"), F.sum("importe_reclamado").alias("amount"))
-    )
-    by_day = Window.partitionBy("dni_asegurado").orderBy("number")
+    amount, is_hot = F.col("importe_reclamado"), hot_keys(claims, ["dni_asegurado"])
+    if is_hot is None:
+        return _with_earlier_figures(claims, F.lit(1), amount)
+
+    hot = claims.where(is_hot)
+    days = hot.groupBy(*_PERSON_AND_DAY).agg(F.count("*").alias("claims"), F.sum(amount).alias("amount"))
+    history = _with_earlier_figures(days, F.col("claims"), F.col("amount")).drop("claims", "amount")
+    ordinary = _with_earlier_figures(claims.where(~is_hot), F.lit(1), amount)
+    return ordinary.unionByName(join_lookup(hot, materialize(history), _PERSON_AND_DAY, "left"))
+
+
+def _with_earlier_figures(rows: DataFrame, claims: Column, amount: Column) -> DataFrame:
+    """Add the person's history to rows that each stand for a number of ``claims`` and their ``amount``."""
+    by_day = Window.partitionBy("dni_asegurado").orderBy("_day_number")
     month_before, year_before = by_day.rangeBetween(-30, -1), by_day.rangeBetween(-365, -1)
-    history = days.withColumn("number", F.unix_date("dia")).select(
-        *_PERSON_AND_DAY,
-        F.coalesce(F.sum("claims").over(month_before), F.lit(0)).alias("previos_30d"),
-        F.coalesce(F.sum("claims").over(year_before), F.lit(0)).alias("previos_365d"),
-        F.coalesce(F.sum("amount").over(year_before), F.lit(0.0)).alias("importe_365d"),
-        (F.col("number") - F.lag("number").over(by_day)).alias("dias_desde_anterior"),
-    )
-    return join_lookup(claims, history, _PERSON_AND_DAY, "left")
+    previous_day = F.max("dia").over(by_day.rangeBetween(Window.unboundedPreceding, -1))
+    figures = {
+        "previos_30d": F.coalesce(F.sum(claims).over(month_before), F.lit(0)),
+        "previos_365d": F.coalesce(F.sum(claims).over(year_before), F.lit(0)),
+        "importe_365d": F.coalesce(F.sum(amount).over(year_before), F.lit(0.0)),
+        "dias_desde_anterior": F.datediff("dia", previous_day),
+    }
+    if_known = {name: F.when(F.expr(_HAS_PERSON_AND_DAY), figure) for name, figure in figures.items()}
+    return rows.withColumn("_day_number", F.unix_date("dia")).withColumns(if_known).drop("_day_number")
 
 
 def repeat_claims(silver: DataFrame) -> DataFrame:
     """The silver claims that have a person and a day, each with that person's recent history."""
-    return with_claimant_history(by_clean_type(silver).where("dni_asegurado IS NOT NULL AND dia IS NOT NULL"))
+    return with_claimant_history(by_clean_type(silver)).where(_HAS_PERSON_AND_DAY)
 
 
 def daily_cost(silver: DataFrame) -> DataFrame:

@@ -34,8 +34,10 @@ def run_audit(entries: DataFrame) -> DataFrame:
         F.max_by("delta_version", entry_of(LAKE_LOAD)).alias("version"),
         F.least(*[F.count(entry_of(phase)) for phase in (INTAKE, VALIDATION, LAKE_LOAD)]).alias("rarest_phase"),
     )
-    agrees = "generados = checked AND generados = try_add(validos, rejected) AND validos = offered AND validos = cargados"
-    outcome = F.when(F.col("rarest_phase") == 0, "INCOMPLETA").when(F.expr(agrees), "OK").otherwise("DESCUADRE")
+    all_checked = F.expr("generados = checked AND generados = try_add(validos, rejected)")
+    all_loaded = F.expr("validos = offered AND validos = cargados")
+    lacks_phase = F.col("rarest_phase") == 0
+    outcome = F.when(lacks_phase, "INCOMPLETA").when(all_checked & all_loaded, "OK").otherwise("DESCUADRE")
     figures = ("entradas", "inicio", "fin", "generados", "validos", "cargados", "version")
     return runs.select("primera_traza_id", "oficina_id", *figures, outcome.alias("resultado"))
 

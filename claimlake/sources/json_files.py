@@ -18,7 +18,7 @@ _BLOCK = ("fichero", "_piece", "_block")
 
 def has_content(text: Column) -> Column:
     """Whether a line holds more than spaces and tabs."""
-    return F.ltrim(text, F.lit(" \t")) != ""
+    return text.rlike(r"[^ \t]")
 
 
 def read_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
@@ -63,19 +63,25 @@ def read_json_lines(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).json(str(path))
 
 
+def check_replaceable(spark: SparkSession, *paths: str) -> None:
+    """Refuse output paths that hold anything but an earlier output, before a job spends time or writes."""
+    for path in paths:
+        folder = Location(spark, path)
+        if folder.exists() and not (folder / "_SUCCESS").exists() and not folder.is_empty_folder():
+            raise FileExistsError(f"{path} holds something other than an earlier output")
+
+
 def write_json_lines(rows: DataFrame, path: str) -> None:
     """Make ``path`` a folder of UTF-8 JSON lines holding exactly ``rows``.
 
     The rows are written beside it and take its place when complete. An earlier output is kept, under the hidden
     name ``.<folder>.replaced-<time>``; a path with any other content is refused.
     """
+    check_replaceable(rows.sparkSession, path)
     folder = Location(rows.sparkSession, path)
-    is_taken = folder.exists()
-    if is_taken and not (folder / "_SUCCESS").exists() and not folder.is_empty_folder():
-        raise FileExistsError(f"{path} holds something other than an earlier output")
     pending = folder.hidden_sibling(f"pending-{uuid.uuid4().hex}")
     writer = rows.write.options(**JSON_OPTIONS).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
     writer.json(str(pending))
-    if is_taken:
+    if folder.exists():
         folder.rename(folder.hidden_sibling(f"replaced-{datetime.now(UTC):%Y%m%dT%H%M%S%f}"))
     pending.rename(folder)

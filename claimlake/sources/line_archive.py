@@ -40,8 +40,12 @@ def read_bundles(archive: DataFrame, path: str) -> DataFrame:
 
 
 def _as_one_line() -> Column:
-    """A line feed would split a line in a file. A carriage return means the same to JSON and does not."""
-    return F.replace("texto", F.lit(LINE_END), F.lit("\r"))
+    """The line in a form that means the same to JSON and survives a file.
+
+    A line feed would split it, and a byte order mark at the very start of a file would be lost.
+    """
+    line = F.replace("texto", F.lit(LINE_END), F.lit("\r"))
+    return F.when(F.col("texto").startswith("\ufeff"), F.concat(F.lit(" "), line)).otherwise(line)
 
 
 def _bundled(archive: DataFrame) -> DataFrame:

@@ -33,6 +33,11 @@ class Location:
         """Whether this existing path is a folder with nothing in it."""
         return not self._files.listStatusIterator(self._path).hasNext()
 
+    def names(self) -> list[str]:
+        """The names of what lies directly in this folder; none if it does not exist."""
+        entries = self._files.listStatus(self._path) if self.exists() else []
+        return sorted(entry.getPath().getName() for entry in entries)
+
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._path)

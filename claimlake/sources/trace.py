@@ -2,7 +2,7 @@
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from claimlake.sources.json_files import JSON_OPTIONS
@@ -44,3 +44,7 @@ class RunTrace:
             return self.spark.createDataFrame([], ENTRY)
         folder = self.path if name is None else f"{self.path}/anotacion={name}"
         return self.spark.read.schema(ENTRY).json(folder, recursiveFileLookup=True)
+
+    def last(self, phase: str) -> Row | None:
+        """The newest entry of a phase."""
+        return self.read().where(F.col("fase") == phase).orderBy(F.desc("anotado_en")).first()

@@ -60,7 +60,7 @@ class StreamJobs:
         return monitors.monthly_kpis(accepted, self.table(MONTHLY_KPIS), self._options(MONTHLY_KPIS))
 
     def high_amount_alerts(self, landed: DataFrame, validator: Validator, history: DataFrame) -> StreamingQuery:
-        """Append high claims to ALERTS, each judged against the silver ``history``."""
+        """Append high claims to ALERTS, each compared with the silver ``history``."""
         return monitors.high_amount_alerts(landed, validator, history, self.table(ALERTS), self._options(ALERTS))
 
     def double_filings(self, landed: DataFrame, validator: Validator) -> StreamingQuery:

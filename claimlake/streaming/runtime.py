@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from claimlake.sources.commits import Commit, ConcurrentCommit
-from claimlake.sources.versioned import VersionedTable
+from claimlake.sources.versioned import Commit, ConcurrentCommit, VersionedTable
 
 # State can outgrow the heap, so it is kept in RocksDB unless the session has chosen otherwise.
 # Keeping count of the state's rows would cost a look-up for every write.

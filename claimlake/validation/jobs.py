@@ -36,24 +36,25 @@ def validate_line_files(
 
     Returns the verdict on every non-blank line: fichero, indice, valido and campos.
     """
-    checked = _check_once(claim_json.parse_lines(json_files.read_lines(spark, path, line_end)), validator)
+    checked = _check_once(claim_json.parse_lines(json_files.read_lines(spark, path, line_end)), outputs, validator)
     return _write_outputs(checked, json_files.with_line_index(checked), outputs, validator)
 
 
 def validate_numbered_lines(lines: DataFrame, outputs: Outputs, validator: Validator) -> DataFrame:
     """Like `validate_line_files` for lines that know their place (fichero, indice, texto); other columns are kept."""
-    checked = _check_once(claim_json.parse_lines(lines), validator)
+    checked = _check_once(claim_json.parse_lines(lines), outputs, validator)
     return _write_outputs(checked, checked, outputs, validator)
 
 
 def validate_exports(exports: DataFrame, outputs: Outputs, validator: Validator) -> DataFrame:
     """Like `validate_line_files` for legacy exports (fichero, contenido); a broken file is one reject."""
-    checked = _check_once(claim_json.parse_exports(exports), validator)
+    checked = _check_once(claim_json.parse_exports(exports), outputs, validator)
     return _write_outputs(checked, checked, outputs, validator)
 
 
-def _check_once(records: DataFrame, validator: Validator) -> DataFrame:
+def _check_once(records: DataFrame, outputs: Outputs, validator: Validator) -> DataFrame:
     """Parsing is the costly step, so its outcome is stored for all outputs to share."""
+    json_files.check_replaceable(records.sparkSession, outputs.valid, outputs.quarantine)
     return materialize(json_claims.check_records(validator, records))
 
 

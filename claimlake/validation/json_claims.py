@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlake.operators.projection import with_columns_once
-from claimlake.schemas import CLAIM_FIELDS, CLAIM_TYPES, ERRORS
+from claimlake.schemas import CLAIM_TYPES, ERRORS
 from claimlake.sources import claim_json
 from claimlake.sources.json_files import read_json_lines
 from claimlake.validation import validator as checks

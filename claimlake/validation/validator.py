@@ -53,9 +53,9 @@ class Validator:
         The value is taken from the struct ``_input`` where a reader kept the original there.
         """
         source = "_input." if "_input" in checked.columns else ""
-        errors = {field: _error(field, own, source) for field, own in _by_field(self.rules)}
+        errors = F.array(*[F.when(fails(field), _error(field, own, source)) for field, own in _by_field(self.rules)])
         worded = checked.withColumn("_amount", money.shortest_text(F.col("importe_reclamado")))
-        return worded.withColumn("errores", _of_failing_fields(errors)).drop("_amount")
+        return worded.withColumn("errores", F.array_compact(errors)).drop("_amount")
 
 
 def with_broken_rules(claims: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -85,7 +85,8 @@ def fails(field: str) -> Column:
 
 def failing_fields() -> Column:
     """The names of a checked claim's failing fields, in the order of the claim."""
-    return _of_failing_fields({field: _quoted(field) for field in CLAIM_FIELDS})
+    names = (f"if(_broken_{field} IS NULL, array(), array('{field}'))" for field in CLAIM_FIELDS)
+    return F.expr(f"concat({', '.join(names)})")
 
 
 def error_kinds(checked: DataFrame, rules: Sequence[Rule], *keep: str) -> DataFrame:
@@ -101,20 +102,16 @@ def _by_field(rules: Sequence[Rule]) -> list[tuple[str, list[Rule]]]:
     return [(field, [rule for rule in rules if rule.field == field]) for field in CLAIM_FIELDS]
 
 
-def _of_failing_fields(values: dict[str, str]) -> Column:
-    """An array of the SQL ``values`` of those fields that fail. Filtering an array would leave generated code."""
-    lists = (f"if(_broken_{field} IS NULL, array(), array({value}))" for field, value in values.items())
-    return F.expr(f"concat({', '.join(lists)})")
-
-
 def _by_broken_rule(field: str, rules: Sequence[Rule], outcome: Callable[[Rule], str]) -> str:
     return f"CASE _broken_{field} {' '.join(f'WHEN {n} THEN {outcome(rule)}' for n, rule in enumerate(rules))} END"
 
 
-def _error(field: str, rules: Sequence[Rule], source: str) -> str:
+def _error(field: str, rules: Sequence[Rule], source: str) -> Column:
     kind, message, limit = (_by_broken_rule(field, rules, outcome) for outcome in (_kind, _message, _limit))
     value = f"string({source}{field})"
-    return f"struct({kind} AS type, array('{field}') AS loc, {message} AS msg, {value} AS input, {limit} AS ctx)"
+    return F.expr(
+        f"struct({kind} AS type, array('{field}') AS loc, {message} AS msg, {value} AS input, {limit} AS ctx)"
+    )
 
 
 def _kind(rule: Rule) -> str:

@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 
 NAN, INF = float("nan"), float("inf")
 
-_ID, _TEXT, _INSTANT = pa.int64(), pa.string(), pa.timestamp("us", "UTC")
+_ID, _TEXT, _FLAG, _INSTANT = pa.int64(), pa.string(), pa.bool_(), pa.timestamp("us", "UTC")
 _CLAIM = {
     "siniestro_id": _ID,
     "fecha_accidente": _TEXT,
@@ -26,7 +26,7 @@ _COUNTS = ("registros_generados", "registros_entrada", "registros_validos", "reg
 COLUMNS = {
     "claims_raw": {"registro_id": _ID, "lote_id": _ID, "oficina_id": _ID, "emitido_en": _INSTANT, **_CLAIM},
     "claims_accepted": {"fila_id": _ID, "oficina_id": _ID, "aceptado_en": _INSTANT, **_CLAIM},
-    "claim_corrections": {"cambio_id": _ID, "oficina_id": _ID, "cambiado_en": _INSTANT, "anulado": pa.bool_(), **_CLAIM},
+    "claim_corrections": {"cambio_id": _ID, "oficina_id": _ID, "cambiado_en": _INSTANT, "anulado": _FLAG, **_CLAIM},
     "claim_lines": {"linea_id": _ID, "fichero_id": _ID, "texto": _TEXT},
     "claim_exports": {"exportacion_id": _ID, "contenido": _TEXT},
     "run_trace": {
@@ -59,7 +59,10 @@ ODD_VALUES = {
         *("2026-12-04T23:59:59.999999999", "2025-03-01 08:30", "2025-03-01T24:00", "2025-03-01T10:00:60"),
         *("2025-03-01T10:00:00Z", "2025-03-01T10", "2025-03-01\n", "２０２５-03-01", "2025/03/01", "2025-12-31"),
     ],
-    "tipo_seguro": [None, "", " ", "coche", " Hogar", "SALUD ", "COCHE\xa0", "ſalud", "DECESOS", "a/b=c%*", "null", "007"],
+    "tipo_seguro": [
+        *(None, "", " ", "coche", " Hogar", "SALUD ", "COCHE\xa0", "ſalud", "DECESOS", "a/b=c%*", "null", "007"),
+        "texto pegado " * 40,
+    ],
     "importe_reclamado": [
         *(None, NAN, INF, -INF, 0.0, -0.0, -12.5, 0.004, 0.005, 1.005, 2.675, -2.675, 999.99, 1000.0, 5000.0, 5000.01),
         *(10000.0, 10000.01, 20000.0, 30000.0, 30000.01, 50000.0, 100000.0, 100000.25, 25000000.0, 123456789.125),
@@ -68,7 +71,10 @@ ODD_VALUES = {
         *(None, "", "12345678", "12345678A", "12345678z", "12345678-Z", " 12345678Z", "12345678Z\n", "1234567Z\n"),
         *("１２３４５６７８Z", "𝟏𝟐𝟑𝟒𝟓𝟔𝟕𝟖Z", "X2345678Z", "00000000T", "12345678Ñ"),
     ],
-    "codigo_proveedor": [None, "", "INVALIDO", "CODIGO_FALSO", "taller_001", "HOSP_001 ", "HOSP_001", "100%s 'x' " * 300],
+    "codigo_proveedor": [
+        *(None, "", "INVALIDO", "CODIGO_FALSO", "taller_001", "HOSP_001 ", "HOSP_001"),
+        "100%s 'x' " * 300,
+    ],
 }
 
 # Spellings that JSON text can have and typed tables cannot.
@@ -235,7 +241,8 @@ def _json_objects(rng: random.Random, count: int) -> list[str]:
     objects = [text(pairs(fields)) for fields in _claims(rng, count)]
     objects += [text((dict(good) | {key: value}).items()) for key, _ in good for value in ODD_JSON_VALUES]
     objects += [text(pair for pair in good if pair != left_out) for left_out in good]
-    extras = [("end", '""'), ("a\\u00f1o", "1"), ("Tipo_Seguro", "2"), ("", "[]"), ("nota", '"' + "a\\\"b " * 9000 + '"')]
+    extras = [("end", '""'), ("a\\u00f1o", "1"), ("Tipo_Seguro", "2"), ("", "[]")]
+    extras += [("nota", '"' + "a\\\"b " * 9000 + '"')]
     extras += [("perito", '{"tipo_seguro": "MIXTO"}'), ("importe_reclamado", "-1"), ("tipo_\\u0073eguro", "null")]
     objects += [text(order) for extra in extras for order in ([*good, extra], [extra, *good])]
     return [*objects, text(reversed(good)), f" \t{text(good)}\t ", "{}"]
@@ -271,7 +278,7 @@ def _trace_rows(rng: random.Random) -> list[dict]:
             for _ in range(rng.choice([0, 1, 1, 1, 1, 1, 2])):
                 entry = {key: rng.choice([None, 7]) if rng.random() < 0.05 else value for key, value in phase.items()}
                 entry["motivos_rechazo"] = rng.choice([None, rng.sample(reasons, rng.randrange(4))])
-                shared = {"fase": phase["fase"], "oficina_id": office, "anotado_en": _moment(rng, 0, 400), "estado": "ok"}
-                rows.append(entry | shared | {"traza_id": 3 * len(rows) - 100})
+                shared = {"fase": phase["fase"], "oficina_id": office, "anotado_en": _moment(rng, 0, 400)}
+                rows.append(entry | shared | {"estado": "ok", "traza_id": 3 * len(rows) - 100})
     rng.shuffle(rows)
     return rows

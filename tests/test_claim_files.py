@@ -24,14 +24,16 @@ def outputs(tmp_path) -> Outputs:
 
 def typed_lines(data_dir) -> list[dict]:
     return [
-        {"linea_id": line["linea_id"], **declared_fields(line["record"]), "corrupto": type(line["record"]) is not Members}
+        {"linea_id": line["linea_id"], **declared_fields(line["record"])}
+        | {"corrupto": type(line["record"]) is not Members}
         for line in content_lines(data_dir)
     ]
 
 
 def export_elements(data_dir) -> list[tuple]:
     """(file id, index, parsed element), with index -1 for a file that is no array."""
-    files = {row["exportacion_id"]: brute_force.parse(row["contenido"]) for row in table_rows(data_dir, "claim_exports")}
+    exports = table_rows(data_dir, "claim_exports")
+    files = {row["exportacion_id"]: brute_force.parse(row["contenido"]) for row in exports}
     return [
         (number, index, element)
         for number, content in files.items()
@@ -109,6 +111,14 @@ def test_verdicts_on_archived_lines(spark, data_dir):
     assert_same_rows(claim_files.validate_claim_files(spark, data_dir), expected)
 
 
+def test_archived_lines_keep_their_meaning_as_files(spark, tmp_path):
+    # Made-up lines with characters that a text file would swallow or split at.
+    texts = ["\ufeff", "\ufeff" + json.dumps(claim()), json.dumps(claim(), indent=1), "\r", json.dumps(claim()) + "\r"]
+    lines = [{"linea_id": number, "fichero_id": 1, "texto": text} for number, text in enumerate(texts)]
+    verdicts = claim_files.validate_claim_files(spark, odd_tables.write_folder(tmp_path, {"claim_lines": lines}))
+    assert [row["valido"] for row in rows_of(verdicts.orderBy("indice"))] == [False, False, True, False, True]
+
+
 def test_verdicts_on_exports(spark, data_dir):
     failing = brute_force.Rules(data_dir)
     expected = [
@@ -215,3 +225,12 @@ def test_a_path_with_other_content_is_not_replaced(spark, tmp_path, target):
     with pytest.raises(FileExistsError):
         json_files.write_json_lines(spark.range(1), str(tmp_path / target))
     assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
+def test_a_job_with_one_refused_output_writes_none(spark, validator, tmp_path):
+    source = tmp_path / "claims.jsonl"
+    source.write_text("{}")
+    outputs = Outputs(str(source), str(tmp_path / "quarantine"), str(tmp_path / "trace"))
+    with pytest.raises(FileExistsError):
+        validate_line_files(spark, str(source), outputs, validator)
+    assert list(tmp_path.iterdir()) == [source]

@@ -1,6 +1,7 @@
 """The command line, used the way an operator would."""
 
 import json
+import re
 from datetime import date, timedelta
 
 import pyarrow.parquet as pq
@@ -36,6 +37,8 @@ def test_step_by_step_from_files_to_tested_tables(command, claim_file, odd_dir,
     assert output.startswith("1 valid, 2 rejected\n") and "Fecha 2025-06-01 no puede ser futura" in output
     assert (len(json_lines(valid)), len(json_lines(rejects))) == (1, 2)
     assert command("load", valid, lake, trace) == (0, "version 0: WRITE, 1 rows\n")
+    phases = [line.split("|")[1].strip() for line in command("trace", trace)[1].splitlines() if "|ok" in line]
+    assert phases == ["transformacion_delta", "validacion", "ingesta"]
 
     command("models", lake, models, "--select", "silver")
     assert [folder.name for folder in models.iterdir()] == ["silver_siniestros"]
@@ -52,6 +55,7 @@ def test_step_by_step_from_files_to_tested_tables(command, claim_file, odd_dir,
 def test_a_failing_data_test_sets_the_exit_code(command, claim_file, odd_dir, tmp_path):
     code, output = command("run", claim_file, tmp_path / "root", "--catalog", odd_dir, "--as-of", "2025-12-31")
     assert (code, output.splitlines()[-1]) == (TESTS_FAILED, "some data tests failed")
+    assert output.startswith("2 valid, 1 rejected\n")
     assert "|unique|10001|2 " in command("failures", tmp_path / "root" / "modelos")[1]
 
 
@@ -107,7 +111,10 @@ def test_a_mistyped_path_is_refused_and_changes_nothing(command, tmp_path, argum
 
 
 def test_upkeep_of_the_lake(command, claim_file, tmp_path):
-    tables = {"claims_raw": [landed(1), landed(2, siniestro_id=20002)], "claim_corrections": [correction(1, anulado=True)]}
+    tables = {
+        "claims_raw": [landed(1), landed(2, siniestro_id=20002)],
+        "claim_corrections": [correction(1, anulado=True)],
+    }
     data, lake = odd_tables.write_folder(tmp_path / "data", tables), tmp_path / "lake"
     command("load", claim_file, lake, tmp_path / "trace")
 
@@ -124,6 +131,13 @@ def test_upkeep_of_the_lake(command, claim_file, tmp_path):
     assert "|12345       |BAJA " in command("diff", lake, 1, 3)[1]
     assert command("restore", lake, 1) == (0, "version 4: RESTORE, 5 rows\n")
 
+    def unused(*options) -> list[str]:
+        return re.findall(r"(\w+/write_id=\d+)-", command("unused", lake, *options)[1])
+
+    # The merge only annulled, so no version ever needed its empty data folder.
+    assert unused() == ["data/write_id=2"]
+    assert unused("--keep", 1) == ["data/write_id=2", "data/write_id=3", "changes/write_id=2"]
+
 
 def test_a_plan_runs_by_name(command, sample_dir, tmp_path):
     assert "TOTAL VALIDADOS |0 " in command("plan", "gold_quality_summary", sample_dir, "--as-of", "1800-01-01")[1]

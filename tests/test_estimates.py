@@ -52,7 +52,8 @@ def test_monthly_kpis(spark, any_dir):
     def month_and_type(row):
         return row["fecha_accidente"] and row["fecha_accidente"][:7], row["tipo_seguro"]
 
-    groups, found = grouped(silver_rows(any_dir), month_and_type), rows_of(estimates.approx_monthly_kpis(spark, any_dir))
+    groups = grouped(silver_rows(any_dir), month_and_type)
+    found = rows_of(estimates.approx_monthly_kpis(spark, any_dir))
     assert len(found) == len(groups)
     for row in found:
         claims = groups[row["anio_mes"], row["tipo_seguro"]]
@@ -97,7 +98,8 @@ def test_expected_amounts_beat_the_provider_mean_on_later_claims(spark, realisti
     overall = fmean(row["log"] for row in training)
     plain_error = fmean(abs(means.get(provider_and_type(row), overall) - row["log"]) for row in later)
 
-    found = {row["fila_id"]: row["importe_esperado"] for row in rows_of(estimates.expected_amount_model(spark, realistic_dir))}
+    scored = rows_of(estimates.expected_amount_model(spark, realistic_dir))
+    found = {row["fila_id"]: row["importe_esperado"] for row in scored}
 
     assert found.keys() == {row["fila_id"] for row in later}
     assert fmean(abs(math.log(found[row["fila_id"]]) - row["log"]) for row in later) < plain_error
@@ -122,8 +124,12 @@ def test_a_stored_model_scores_unseen_values_and_an_untrained_one_scores_none(sp
     assert expected(ExpectedAmountModel.fit(claims, CUTOFF)) == [None] * 3
 
 
+def monthly_counts(data_dir: str) -> Counter:
+    return Counter((row["tipo_seguro"], row["fecha_accidente"][:7]) for row in silver_rows(data_dir) if row["dia"])
+
+
 def test_the_forecast_beats_repeating_last_year(spark, realistic_dir):
-    counts = Counter((row["tipo_seguro"], row["fecha_accidente"][:7]) for row in silver_rows(realistic_dir) if row["dia"])
+    counts = monthly_counts(realistic_dir)
     found = rows_of(estimates.monthly_volume_forecast(spark, realistic_dir))
     last_year = [counts[row["tipo_seguro"], row["anio_mes"].replace("2025", "2024")] for row in found]
     error = sum(abs(row["previstos"] - row["reales"]) for row in found)
@@ -131,7 +137,7 @@ def test_the_forecast_beats_repeating_last_year(spark, realistic_dir):
 
 
 def test_the_forecast_covers_every_type_and_month(spark, any_dir):
-    counts = Counter((row["tipo_seguro"], row["fecha_accidente"][:7]) for row in silver_rows(any_dir) if row["dia"])
+    counts = monthly_counts(any_dir)
     found = rows_of(estimates.monthly_volume_forecast(spark, any_dir))
     months = [(line, f"2025-{month:02d}") for line in odd_tables.CAPS for month in range(1, 13)]
     assert sorted((row["tipo_seguro"], row["anio_mes"], row["reales"]) for row in found) == sorted(
@@ -140,6 +146,17 @@ def test_the_forecast_covers_every_type_and_month(spark, any_dir):
     assert all(0 <= row["previstos"] < math.inf for row in found)
 
 
+def test_a_past_catastrophe_hardly_moves_the_forecast(spark, test_data):
+    data_dir = str(test_data / "sf0.01")
+    claims, types = inputs.accepted(spark, data_dir), read_table(spark, data_dir, "insurance_types")
+    flooded = claims.union(claims.withColumn("fecha_accidente", F.lit("2022-10-29")))
+    usual, after = (
+        np.array([row["previstos"] for row in rows_of(months.orderBy("tipo_seguro", "anio_mes"))])
+        for months in (forecast.monthly_volume(silver_claims(rows), types, CUTOFF.year) for rows in (claims, flooded))
+    )
+    assert np.abs(after - usual).sum() < 0.03 * usual.sum()
+
+
 def test_later_claims_change_neither_model(spark, sample_dir):
     claims, types = inputs.silver(spark, sample_dir), read_table(spark, sample_dir, "insurance_types")
     later = claims.where(F.col("fecha_accidente") >= str(CUTOFF))
@@ -166,7 +183,8 @@ def mix(claims: list[dict]) -> list[float]:
 
 def assert_sound_segments(spark, data_dir) -> None:
     approved = set(map(provider_and_type, table_rows(data_dir, "providers")))
-    groups = {key[0]: rows for key, rows in grouped(silver_rows(data_dir), provider_and_type).items() if key in approved}
+    pairs = grouped(silver_rows(data_dir), provider_and_type)
+    groups = {key[0]: rows for key, rows in pairs.items() if key in approved}
     found = rows_of(estimates.provider_segments(spark, data_dir))
     assert {row["codigo_proveedor"]: row["siniestros"] for row in found} == {key: len(groups[key]) for key in groups}
     if not found:
@@ -208,7 +226,7 @@ def test_planted_anomalies_rank_high_for_the_right_reason(spark):
 
     def made_up(number: int, day: int, delay: int = 15, **changes) -> dict:
         timing = {"fecha_accidente": str(instant().date() + timedelta(day)), "aceptado_en": instant(day + delay)}
-        return accepted(number, **{"importe_reclamado": 1100.0, "dni_asegurado": national_id(number), **timing, **changes})
+        return accepted(number, importe_reclamado=1100.0, dni_asegurado=national_id(number), **timing) | changes
 
     rows = [
         made_up(n, -rng.randrange(700), rng.randrange(3, 30), importe_reclamado=rng.lognormvariate(7, 0.5))

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimlake.functions import bands, dates, money, national_id, text
+from claimlake.reports.layers import register_functions
 from tests.brute_force import real_day
 from tests.odd_tables import INF, NAN, ODD_VALUES
 from tests.support import settings
@@ -30,6 +31,15 @@ def apply(spark, function, data_type, values) -> list:
 def test_band_edges(spark, banding, labels):
     amounts = [-1.0, 999.99, 1000.0, 5000.0, 5000.01, 20000.0, 20000.01, None, NAN]
     assert [label.split()[0] for label in apply(spark, banding, "double", amounts)] == labels.split()
+    as_sql = apply(spark, lambda _: F.expr(banding.sql("value")), "double", amounts)
+    assert as_sql == apply(spark, banding, "double", amounts)
+
+
+def test_sql_users_get_the_category_and_the_percentage_as_functions(spark):
+    for _ in range(2):
+        register_functions(spark)
+    calls = "categorizar_importe(5000), indice_estacional(1, 3), indice_estacional(1, 0)"
+    assert tuple(spark.sql(f"SELECT {calls}").first()) == ("ALTO", 33.33, None)
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
@@ -79,7 +89,8 @@ def test_amounts_are_spelled_in_their_shortest_form(spark):
 def test_national_id_states(spark):
     # Made-up ids.
     states = {"12345678Z": "VALIDO", "00000000T": "VALIDO", "12345678A": "LETRA", "12345678z": "FORMATO"}
-    states |= {"1234567Z\n": "FORMATO", "𝟏𝟐𝟑𝟒𝟓𝟔𝟕𝟖Z": "FORMATO", "12345678": "CORTO", "": "CORTO", "12345678Z\n": "LARGO"}
+    states |= {"1234567Z\n": "FORMATO", "𝟏𝟐𝟑𝟒𝟓𝟔𝟕𝟖Z": "FORMATO"}
+    states |= {"12345678": "CORTO", "": "CORTO", "12345678Z\n": "LARGO"}
     assert apply(spark, national_id.state, "string", states) == list(states.values())
 
 

@@ -77,7 +77,8 @@ def test_merging_again_changes_nothing(spark, odd_dir, lake):
 
     assert_same_rows(lake.read(2), lake.read(1))
     assert audit.version_diff(lake, 1, 2).isEmpty()
-    history = [(row["operacion"], row["filas"], row["actual"]) for row in rows_of(audit.history(lake).orderBy("version"))]
+    versions = rows_of(audit.history(lake).orderBy("version"))
+    history = [(row["operacion"], row["filas"], row["actual"]) for row in versions]
     sizes = [lake.read(version).count() for version in range(3)]
     assert history == list(zip(["WRITE", "MERGE", "MERGE"], sizes, [False, False, True]))
 

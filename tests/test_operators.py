@@ -13,7 +13,7 @@ from claimlake.operators.components import connected_components
 from claimlake.operators.expectations import AcceptedValues, NotNull, Unique
 from claimlake.operators.median import with_exact_median
 from claimlake.operators.ordered import OrderedGroups, last_per_key, with_id_position
-from claimlake.operators.outliers import HISTOGRAM_CELLS, clip_until_stable
+from claimlake.operators.outliers import HISTOGRAM_CELLS, clip_until_stable, with_outlier_class
 from claimlake.operators.sizing import pin, spread_over_cores
 from claimlake.operators.skew import hot_keys, join_lookup
 from claimlake.plans import analysis, gold
@@ -41,7 +41,8 @@ def events_frame(spark, events):
 
 def largest_task_share(frame) -> float:
     """The share of the hot key's rows that the busiest task holds."""
-    tasks = Counter(row["task"] for row in rows_of(frame.withColumn("task", F.spark_partition_id())) if row["key"] == "hot")
+    placed = rows_of(frame.withColumn("task", F.spark_partition_id()))
+    tasks = Counter(row["task"] for row in placed if row["key"] == "hot")
     return max(tasks.values()) / tasks.total()
 
 
@@ -79,7 +80,10 @@ def test_id_positions_count_distinct_smaller_ids(spark, either_size):
     among = spark.createDataFrame([(key, n) for key in (1, 2) for n in ids[key:] * 2], "key bigint, id bigint")
     found = with_id_position(among.where("id % 2 != 0"), among, "key", "id", "position")
     expected = [
-        {"key": key, "id": n, "position": sorted(set(ids[key:])).index(n)} for key in (1, 2) for n in ids[key:] * 2 if n % 2
+        {"key": key, "id": n, "position": sorted(set(ids[key:])).index(n)}
+        for key in (1, 2)
+        for n in ids[key:] * 2
+        if n % 2
     ]
     assert_same_rows(found, expected)
 
@@ -118,13 +122,13 @@ def test_pinning_keeps_every_row_whatever_the_size(spark, either_size):
     assert sorted(row["id"] for row in rows_of(pin(spark.range(50)))) == list(range(50))
 
 
-def test_only_a_table_of_few_files_is_dealt_out_over_the_cores(spark, tmp_path):
-    cores, rows = spark.sparkContext.defaultParallelism, spark.range(50_000).withColumn("noise", F.xxhash64("id"))
-    for files, is_dealt_out in {1: cores > 2, cores: False}.items():
+def test_only_a_table_of_few_row_groups_is_dealt_out_over_the_cores(spark, tmp_path):
+    cores, rows = spark.sparkContext.defaultParallelism, spark.range(400_000).withColumn("noise", F.xxhash64("id"))
+    for files, is_dealt_out in {1: cores >= 4, cores: False}.items():
         rows.repartition(files).write.parquet(str(tmp_path / str(files)))
         table = spark.read.parquet(str(tmp_path / str(files)))
         spread = spread_over_cores(table, "id")
-        assert (spread is not table, spread.count()) == (is_dealt_out, 50_000)
+        assert (spread is not table, spread.count()) == (is_dealt_out, 400_000)
 
 
 def test_exact_median(spark, either_size):
@@ -142,7 +146,8 @@ def test_exact_median(spark, either_size):
     summary = rows.groupBy("key").agg(F.count("*").alias("n"), F.min("v").alias("low"), F.max("v").alias("high"))
     found = with_exact_median(summary, rows, ["key"], "v", "median", extent=("n", "low", "high"))
     medians = {row["key"]: row["median"] for row in rows_of(found)}
-    assert medians == pytest.approx({key: statistics.median(values) for key, values in groups.items()}, rel=3e-16, abs=0)
+    expected = {key: statistics.median(values) for key, values in groups.items()}
+    assert medians == pytest.approx(expected, rel=3e-16, abs=0)
 
 
 def test_components_of_chains_stars_and_rings(spark, either_size):
@@ -166,13 +171,21 @@ def test_duplicate_groups_follow_chains_of_claims_and_accidents(spark, data_dir)
     accident_of = fields("dni_asegurado", "fecha_accidente", "importe_reclamado")
     links = [*grouped(records, claim_of).values(), *grouped(records, accident_of).values()]
     expected = [
-        {"registro_id": n, "grupo_id": min(group), "registros": len(group), "siniestros": len(set(map(claim_of, group)))}
+        {"registro_id": n, "grupo_id": min(group), "registros": len(group)}
+        | {"siniestros": len(set(map(claim_of, group)))}
         for group in brute_force.components(records, links)
         for n in group
     ]
     assert_same_rows(analysis.duplicate_claim_groups(spark, data_dir), expected)
 
 
+def test_equal_values_and_an_overflowing_deviation_give_no_outliers(spark):
+    groups = {"equal": [0.1] * 30, "overflowing": [*range(1, 40), 1e300, 1.7e308, 1.7e308]}
+    rows = [(key, float(value)) for key, values in groups.items() for value in values]
+    classed = with_outlier_class(spark.createDataFrame(rows, "key string, v double"), "key", F.col("v"), 3)
+    assert {row["tipo_outlier"] for row in rows_of(classed)} == {"NORMAL"}
+
+
 def clipped_one_pass_at_a_time(rows: list[dict], value: str) -> list[dict]:
     removed = []
     while len({row[value] for row in rows}) > 1:

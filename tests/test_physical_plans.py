@@ -83,7 +83,9 @@ def test_scratch_tables_lie_in_the_shared_folder_and_go_when_done(spark):
         rows.collect()
 
 
-@pytest.mark.parametrize(("master", "allowed"), [("local[2]", True), ("yarn", False), ("local-cluster[2,1,1024]", False)])
+@pytest.mark.parametrize(
+    ("master", "allowed"), [("local[2]", True), ("yarn", False), ("local-cluster[2,1,1024]", False)]
+)
 def test_only_a_local_session_may_lack_a_shared_folder(master, allowed, tmp_path, monkeypatch):
     class Session:
         conf, folder = {}, None

@@ -46,7 +46,8 @@ class Inbox:
 
 @pytest.mark.parametrize("plan", FEEDS, ids=lambda plan: plan.__name__)
 def test_shuffled_arrivals_and_a_crash_after_a_commit(spark, odd_dir, tmp_path, monkeypatch, plan):
-    rows, inbox, output = table_rows(odd_dir, FEEDS[plan]), Inbox(odd_dir, FEEDS[plan], tmp_path / "in"), tmp_path / "out"
+    inbox, output = Inbox(odd_dir, FEEDS[plan], tmp_path / "in"), tmp_path / "out"
+    rows = table_rows(odd_dir, FEEDS[plan])
     random.Random(11).shuffle(rows)
     commit = VersionedTable._commit
 

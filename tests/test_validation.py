@@ -16,11 +16,15 @@ from tests.support import assert_same_rows, json_lines, rows_of, table_rows
 
 # Made-up faults, each with the kind of error it gives in the field that it changes.
 FAULTS = [
-    ("siniestro_id", {None: "int_type", 9999: "greater_than_equal", 100000: "less_than_equal", 10000: None, 99999: None}),
+    (
+        "siniestro_id",
+        {None: "int_type", 9999: "greater_than_equal", 100000: "less_than_equal", 10000: None, 99999: None},
+    ),
     (
         "fecha_accidente",
         {None: "datetime_type", "2026-12-05": "value_error", "2026-12-04T23:59:59.9": None, "2024-02-29 08:30": None}
-        | dict.fromkeys(["", "2025-02-29", "2025-1-2", "1/2/2025", "2025-03-01T10:00+02:00"], "datetime_from_date_parsing"),
+        | dict.fromkeys(["", "2025-02-29", "2025-1-2", "1/2/2025"], "datetime_from_date_parsing")
+        | {"2025-03-01T10:00+02:00": "datetime_from_date_parsing"},
     ),
     ("tipo_seguro", {None: "string_type", "": "value_error", "coche": "value_error", "COCHE ": "value_error"}),
     (
