@@ -1,6 +1,7 @@
 """The arguments of every command."""
 
-from argparse import ArgumentParser
+import inspect
+from argparse import ArgumentParser, RawDescriptionHelpFormatter
 from collections.abc import Callable
 from datetime import date, datetime
 
@@ -32,11 +33,13 @@ def parser() -> ArgumentParser:
     root = ArgumentParser(prog="claimlake", description="Validate, store and analyse insurance claims on Spark.")
     subcommands = root.add_subparsers(required=True, metavar="command")
 
-    def command(action: Callable, positionals: str, *option_sets: Callable, names: list[str] | None = None):
+    def command(action: Callable, positionals: str, *option_sets: Callable, names: dict[str, str] | None = None):
         own = subcommands.add_parser(action.__name__, help=action.__doc__, description=action.__doc__)
         own.set_defaults(action=action)
         if names:
-            own.add_argument("name", choices=names, metavar="name", help="one of: %(choices)s")
+            own.add_argument("name", choices=names, metavar="name", help="one of those listed below")
+            own.formatter_class = RawDescriptionHelpFormatter
+            own.epilog = "\n".join(f"{name:28}{purpose}" for name, purpose in names.items())
         for name in positionals.split():
             own.add_argument(name, **_POSITIONALS[name])
         for add_options in option_sets:
@@ -63,7 +66,7 @@ def parser() -> ArgumentParser:
     command(commands.show, "table", _version, _display)
     command(commands.diff, "lake old new", _display)
 
-    command(commands.report, "path", _catalog, _version, _display, names=list(reports.NAMES))
+    command(commands.report, "path", _catalog, _version, _display, names=reports.purposes())
     sql = command(commands.sql, "lake statement", _version, _display)
     sql.add_argument("--raw", help="JSON-lines claim files to offer as the bronze view")
     sql.add_argument("--warehouse", help="also offer the model tables of this folder")
@@ -73,7 +76,8 @@ def parser() -> ArgumentParser:
     stream.add_argument("--every", help="keep running and look for files at this interval, such as '1 minute'")
     stream.add_argument("--remember-for", help="recognise redeliveries for this long only, such as '90 days'")
 
-    plan = command(commands.plan, "data_dir", _as_of, _display, names=sorted(all_plans()))
+    plans = {name: inspect.getdoc(function) for name, function in all_plans().items()}
+    plan = command(commands.plan, "data_dir", _as_of, _display, names=plans)
     plan.add_argument("--output-dir", help="where a plan that writes puts its outputs")
     return root
 

@@ -85,4 +85,7 @@ def _rounded_quotient(numerator: Column, denominator: Column, half_even: bool) -
     if half_even:
         is_odd_after_a_half = shifted % (size * 4) == size * 2
         nearest = nearest - is_odd_after_a_half.cast("int")
-    return F.when((numerator < 0) == (denominator < 0), nearest).otherwise(-nearest)
+    signed = F.when((numerator < 0) == (denominator < 0), nearest).otherwise(-nearest)
+    # A quotient that would overflow a long has no fraction left to round as a double.
+    rough = F.try_divide(numerator.cast("double"), denominator)
+    return F.when(F.abs(rough) > 2**62, rough).otherwise(signed)

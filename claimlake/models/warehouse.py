@@ -3,17 +3,15 @@
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from claimlake.lake.layout import LAKE_ROW, accident_year
+from claimlake.lake.layout import LAKE_ROW
 from claimlake.models import gold
-from claimlake.models.silver import by_clean_type, silver_claims
+from claimlake.models.refresh import refreshed_kpis
+from claimlake.models.silver import silver_claims
 from claimlake.operators import expectations
 from claimlake.operators.expectations import AcceptedValues, NotNull, Unique
-from claimlake.operators.sizing import pin
-from claimlake.operators.skew import join_lookup
 from claimlake.schemas import LINES_OF_BUSINESS
-from claimlake.session import concurrently
+from claimlake.session import BALANCED_SCANS, concurrently, default_settings
 from claimlake.sources.versioned import VersionedTable
 
 SILVER, MONTHLY, PROVIDERS = "silver_siniestros", "gold_kpi_mensual", "gold_top_proveedores"
@@ -70,7 +68,8 @@ class Warehouse:
     def build_silver(self, lake: VersionedTable) -> None:
         """Build the silver table. A lake that was never loaded gives an empty one."""
         if commit := lake.latest():
-            self.replace(SILVER, silver_claims(lake.read(commit.version)), commit.version)
+            with default_settings(self.spark, BALANCED_SCANS):
+                self.replace(SILVER, silver_claims(lake.read(commit.version)), commit.version)
         else:
             self.replace(SILVER, silver_claims(self.spark.createDataFrame([], LAKE_ROW)))
 
@@ -92,13 +91,11 @@ class Warehouse:
         monthly, current = self.table(MONTHLY), lake.commit_of().version
         built = monthly.latest()
         reflected = built.marks.get(_LAKE_VERSION) if built else None
-        silver = silver_claims(lake.read(current))
-        if reflected is None:
-            self.replace(MONTHLY, gold.monthly_kpis(silver), current)
-        elif reflected != current:
-            groups = pin(changed_groups(lake, reflected, current))
-            kept = join_lookup(monthly.read(built.version), groups, gold.MONTH_AND_TYPE, "left_anti", match_nulls=True)
-            self.replace(MONTHLY, kept.unionByName(gold.monthly_kpis(_claims_of(silver, groups))), current)
+        with default_settings(self.spark, BALANCED_SCANS):
+            if reflected is None:
+                self.replace(MONTHLY, gold.monthly_kpis(silver_claims(lake.read(current))), current)
+            elif reflected != current:
+                self.replace(MONTHLY, refreshed_kpis(monthly.read(built.version), lake, reflected, current), current)
 
     def reconciliation(self) -> DataFrame:
         """Per table its rows and the claims and amount it stands for; the last two must be the same in all."""
@@ -135,27 +132,3 @@ def unwritten_models(claims: DataFrame) -> dict[str, DataFrame]:
     """The models as plans, to test them before anything is stored. No test needs the costly median."""
     silver = silver_claims(claims)
     return {SILVER: silver, MONTHLY: gold.monthly_totals(silver), PROVIDERS: gold.provider_kpis(silver)}
-
-
-def changed_groups(lake: VersionedTable, old: int, new: int) -> DataFrame:
-    """The months and types that a silver claim left or entered between two lake versions.
-
-    Only rows that the versions do not share count. Those that a compaction merely copied cancel out in a signed
-    sum of row hashes per group, so the two sides need no join.
-    """
-
-    def signed(version: int, other: int, sign: int) -> DataFrame:
-        rows = lake.read_difference(version, other)
-        digest = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)).cast("decimal(20,0)") * sign
-        return by_clean_type(silver_claims(rows.withColumn("digest", digest)))
-
-    balances = signed(old, new, -1).unionByName(signed(new, old, 1)).groupBy(*gold.MONTH_AND_TYPE)
-    return balances.agg(F.sum("digest").alias("balance")).where("balance != 0").drop("balance")
-
-
-def _claims_of(silver: DataFrame, groups: DataFrame) -> DataFrame:
-    """The silver claims in ``groups``. The filter names partition columns only, so other folders stay unread."""
-    wanted = groups.select(F.xxhash64("tipo_seguro", accident_year(F.col("anio_mes")))).distinct()
-    in_partitions = F.xxhash64("tipo_seguro", "anio_accidente").isin([partition for (partition,) in wanted.collect()])
-    candidates = by_clean_type(silver).where(in_partitions)
-    return join_lookup(candidates, groups, gold.MONTH_AND_TYPE, "left_semi", match_nulls=True)

@@ -16,6 +16,8 @@ from claimlake.session import shuffle_partitions
 from claimlake.sources.scratch import materialize
 
 _SLICE, _CARRY = "_slice", "_carry"
+# Slices are hashed to tasks, so several small ones per task spread more evenly than one large one.
+_SLICES_PER_TASK = 4
 
 
 @dataclass(frozen=True)
@@ -73,9 +75,9 @@ class OrderedGroups:
         if is_hot is None:
             return rows.withColumn(name, fold.aggregate(value).over(fold.passed_rows(keys, order)))
 
-        # Range bounds differ from one execution to the next, so the slice numbers are fixed by writing them.
         crowded = rows.where(is_hot).distinct() if self.has_copies else rows.where(is_hot)
-        ranges = crowded.repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, *order)
+        ranges = crowded.repartitionByRange(_SLICES_PER_TASK * shuffle_partitions(rows.sparkSession), *keys, *order)
+        # Range bounds differ from one execution to the next, so the slice numbers are fixed by writing them.
         slices = materialize(ranges.withColumn(_SLICE, F.spark_partition_id()))
         slice_keys = [*keys, _SLICE]
         totals = slices.groupBy(*slice_keys).agg(fold.aggregate(value).alias(_CARRY))
@@ -83,7 +85,7 @@ class OrderedGroups:
             F.struct(*slice_keys).alias("_carried_to"),
             fold.aggregate(F.col(_CARRY)).over(fold.passed_rows(keys, [_SLICE])).alias(_CARRY),
         )
-        # There is at most one carry per shuffle partition plus one per hot key, whatever the number of rows.
+        # There is at most one carry per slice plus one per hot key, whatever the number of rows.
         hot = slices.join(F.broadcast(carries), F.struct(*slice_keys) == F.col("_carried_to")).drop("_carried_to")
         within_slice = fold.aggregate(value).over(fold.passed_rows(slice_keys, order))
         return (

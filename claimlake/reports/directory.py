@@ -43,4 +43,8 @@ ON_SILVER = {
     "approximate-monthly-kpis": approximate.monthly_kpis,
 }
 
-NAMES = (*ON_RAW_FILES, *ON_LAKE, *ON_LAKE_AND_CATALOG, *ON_SILVER)
+
+def purposes() -> dict[str, str]:
+    """Every report's name with the first line of its description."""
+    everything = ON_RAW_FILES | ON_LAKE | ON_LAKE_AND_CATALOG | ON_SILVER
+    return {name: getattr(report, "func", report).__doc__.splitlines()[0] for name, report in everything.items()}

@@ -1,7 +1,8 @@
 """The Spark session of the command line, the settings that the library reads, and running actions side by side."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -10,21 +11,38 @@ from pyspark.sql import SparkSession
 MAX_GROUP_ROWS = "spark.claimlake.maxGroupRows"
 MAX_PINNED_ROWS = "spark.claimlake.maxPinnedRows"
 
+# Mistyped values give the lake many tiny partitions beside a few large ones. At Spark's default cost of opening a
+# file, the tiny ones would take up most tasks of a scan and leave the large ones to share a few.
+BALANCED_SCANS = {"spark.sql.files.openCostInBytes": "512k"}
+
+_SESSION_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    # Room for a sketch per provider or month in each task; beyond it Spark sorts the task's rows instead.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
+    # Noting the Python call site of every column expression makes large plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    **BALANCED_SCANS,
+}
+
 
 def session_builder(app_name: str = "claimlake") -> SparkSession.Builder:
-    """A builder with the library's defaults; master, memory and parallelism are left to ``spark-submit``.
+    """A builder with the library's defaults; master, memory and parallelism are left to ``spark-submit``."""
+    return SparkSession.builder.appName(app_name).config(map=_SESSION_DEFAULTS)
 
-    Mistyped values give the lake many tiny partitions beside a few large ones. At Spark's default cost of opening a
-    file the tiny ones would take up most tasks of a scan and leave the large ones to share a few.
-    """
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.files.openCostInBytes", "512k")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-    )
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Fill in, for the length of the block, those of the ``settings`` that the session has left unset."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
 
 
 def max_group_rows(spark: SparkSession) -> int:

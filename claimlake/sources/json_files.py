@@ -53,7 +53,7 @@ def with_line_index(lines: DataFrame) -> DataFrame:
 
 
 def read_exports(spark: SparkSession, path: str) -> DataFrame:
-    """One row per file under ``path``, with its name (fichero) and whole text (contenido)."""
+    """One row per non-empty file under ``path``, with its name (fichero) and whole text (contenido)."""
     files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
     return files.select(F.col("_metadata.file_path").alias("fichero"), F.col("value").alias("contenido"))
 

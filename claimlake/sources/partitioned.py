@@ -1,8 +1,8 @@
 """Parquet folders partitioned by text columns whose values come from the data.
 
-Not every text can name a folder: a pasted paragraph is too long for a file system, and Spark reads an empty name
-back as null. One such row must neither stop a load nor change, so it is *displaced*: it goes to a shared folder and
-carries its partition values inside the file.
+Not every text can name a folder: a pasted paragraph is too long, a letter beyond ASCII fails on a machine without
+a UTF-8 locale, and Spark reads an empty name back as null. One such row must neither stop a load nor change, so it
+is *displaced*: it goes to a shared folder and carries its partition values inside the file.
 """
 
 from collections.abc import Sequence
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from claimlake.operators.sizing import estimated_bytes
-from claimlake.session import shuffle_partitions
+from claimlake.session import default_settings, shuffle_partitions
 
 # The columns that `read` adds: the name of a row's file and its place in it.
 FILE, PLACE = "_file", "_place"
@@ -25,9 +25,10 @@ _RESERVED_NAMES = ("", "__HIVE_DEFAULT_PARTITION__", _SHARED_FOLDER)
 # Escaping can triple a value, and a folder name has 255 bytes.
 _LONGEST_NAME_BYTES = 64
 
-_SMALL_WRITE_BYTES = 16 * 2**20
-# With this many shuffle blocks two partitions rarely share one, so Spark can even out the writing tasks.
-_LEAST_WRITE_BLOCKS = 64
+_SMALL_WRITE_BYTES, _SMALL_WRITE_TASKS = 16 * 2**20, 64
+_LEAST_TASK_BYTES, _MOST_TASK_BYTES = 8 * 2**20, 64 * 2**20
+# A small partition that shares a shuffle block with a large one is split along with it. Many blocks make that rare.
+_LEAST_WRITE_BLOCKS = 1024
 
 
 @dataclass(frozen=True)
@@ -38,18 +39,23 @@ class Written:
     displaced: bool
 
 
-def clustered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Bring the rows of each partition together, so that a write leaves few files.
+def write_clustered(rows: DataFrame, folder: str, partition_by: Sequence[str]) -> Written:
+    """`write` the rows after bringing those of each partition together, so that few files result.
 
     Rebalancing gives a small partition one file and spreads a large one over as many tasks as it needs. It would
     leave a small write to a single task, though, and there the time goes into creating the files one by one.
     """
     if not partition_by:
-        return rows
-    width = shuffle_partitions(rows.sparkSession)
-    if estimated_bytes(rows) < _SMALL_WRITE_BYTES:
-        return rows.repartition(min(width, _LEAST_WRITE_BLOCKS), *partition_by)
-    return rows.hint("rebalance", max(width, _LEAST_WRITE_BLOCKS), *partition_by)
+        return write(rows, folder, partition_by)
+    spark, size = rows.sparkSession, estimated_bytes(rows)
+    width = shuffle_partitions(spark)
+    if size < _SMALL_WRITE_BYTES:
+        return write(rows.repartition(min(width, _SMALL_WRITE_TASKS), *partition_by), folder, partition_by)
+
+    two_tasks_per_core = size // (2 * spark.sparkContext.defaultParallelism)
+    task_bytes = min(max(two_tasks_per_core, _LEAST_TASK_BYTES), _MOST_TASK_BYTES)
+    with default_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": str(task_bytes)}):
+        return write(rows.hint("rebalance", max(width, _LEAST_WRITE_BLOCKS), *partition_by), folder, partition_by)
 
 
 def write(rows: DataFrame, folder: str, partition_by: Sequence[str]) -> Written:
@@ -88,7 +94,8 @@ def _is_displaced(partition_by: Sequence[str]) -> Column:
     """Built from comparisons alone, since only those does Spark decide from a filter such as ``column = 'a'``."""
     reasons = [F.lit(False)]
     for value in map(F.col, partition_by):
-        reasons += [F.octet_length(value) > _LONGEST_NAME_BYTES, F.instr(value, "\0") > 0]
+        size = F.octet_length(value)
+        reasons += [size > _LONGEST_NAME_BYTES, size > F.length(value), F.instr(value, "\0") > 0]
         reasons += [value == name for name in _RESERVED_NAMES]
     return reduce(or_, reasons)
 

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from claimlake.session import concurrently
+from claimlake.session import BALANCED_SCANS, concurrently, default_settings
 from claimlake.sources import partitioned
 from claimlake.sources.location import Location
 from claimlake.sources.versioned import compaction
@@ -177,8 +177,11 @@ class VersionedTable:
     def compact(self, rows_per_file: int = ROWS_PER_FILE) -> Commit:
         """In one version, rewrite small files as few and drop the rows that merges replaced. Other files stay."""
         base = self.commit_of()
-        parts, rows = compaction.rewrite(self._snapshot(base), rows_per_file)
-        staged = self._write(rows, base, new_write_id(_next_version(base)), base.partition_by)
+        write_id = new_write_id(_next_version(base))
+        with default_settings(self.spark, BALANCED_SCANS):
+            parts, rows = compaction.rewrite(self._snapshot(base), rows_per_file)
+            written = partitioned.write(rows, write_folder(self.path, DATA, write_id), base.partition_by)
+        staged = StagedWrite(write_id, written, base.schema, base.partition_by, base)
         return self._commit(compaction.retire(staged.added(OPTIMIZE), parts), None)
 
     def restore(self, version: int) -> Commit:
@@ -194,10 +197,7 @@ class VersionedTable:
         if base and not new_schema:
             _check_schema(rows, base)
             rows, partition_by = rows.select(*StructType.fromJson(base.schema).names), base.partition_by
-        return self._write(partitioned.clustered(rows, partition_by), base, write_id, partition_by)
-
-    def _write(self, rows: DataFrame, base: Commit | None, write_id: str, partition_by: list[str]) -> StagedWrite:
-        written = partitioned.write(rows, write_folder(self.path, DATA, write_id), partition_by)
+        written = partitioned.write_clustered(rows, write_folder(self.path, DATA, write_id), partition_by)
         return StagedWrite(write_id, written, rows.schema.toNullable().jsonValue(), partition_by, base)
 
     def _commit(self, commit: Commit, marks: Marks) -> Commit:

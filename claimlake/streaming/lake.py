@@ -35,7 +35,7 @@ def validate_to_lake(
                 lambda: trace.append(metrics.trace_entries(metrics.validation_figures(checked)), batch.name),
             )
 
-    return start(validator.check(first_deliveries(landed, ["registro_id"], options)), "append", store, options)
+    return start(validator.check(first_deliveries(landed, options)), "append", store, options)
 
 
 def apply_corrections(corrections: DataFrame, lake: VersionedTable, options: StreamOptions) -> StreamingQuery:

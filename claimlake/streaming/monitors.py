@@ -10,8 +10,9 @@ from claimlake.models.silver import by_clean_type, silver_claims
 from claimlake.operators.sizing import pin
 from claimlake.operators.skew import join_lookup
 from claimlake.reports.outliers import amount_statistics
+from claimlake.schemas import CLAIM_KEY
 from claimlake.sources.versioned import VersionedTable
-from claimlake.streaming.runtime import MicroBatch, StreamOptions, first_deliveries, start
+from claimlake.streaming.runtime import MicroBatch, StreamOptions, first_deliveries, first_seen, record_identity, start
 from claimlake.validation.metrics import EXPECTED_REJECT_RATE
 from claimlake.validation.validator import Validator
 
@@ -28,7 +29,7 @@ def reject_rate(
     """Keep the records, rejects and reject rate per UTC day of sending, and flag days above ``alert_above``."""
     verdicts = validator.check(landed).select("registro_id", dates.utc_day(F.col("emitido_en")).alias("dia"), "valido")
     days = (
-        first_deliveries(verdicts, ["registro_id"], options)
+        first_deliveries(verdicts, options)
         .groupBy("dia")
         .agg(F.count("*").alias("registros"), F.expr("count_if(NOT valido)").alias("invalidos"))
     )
@@ -86,7 +87,7 @@ def high_amount_alerts(
     thresholds = pin(amount_statistics(history).select("tipo_seguro", threshold.alias("umbral")))
     high = validator.valid(landed.where(F.col(_AMOUNT) > bands.HIGH_AMOUNT))
     high = high.select("registro_id", "oficina_id", "siniestro_id", "tipo_seguro", _AMOUNT)
-    alerts = join_lookup(first_deliveries(high, ["registro_id"], options), thresholds, ["tipo_seguro"], "left")
+    alerts = join_lookup(first_deliveries(high, options), thresholds, ["tipo_seguro"], "left")
     is_outlier = F.coalesce(F.col(_AMOUNT) > F.col("umbral"), F.lit(False))
     return start(alerts.withColumn("es_outlier", is_outlier), "append", lambda batch: batch.append_to(table), options)
 
@@ -98,13 +99,15 @@ def double_filings(
 
     A stream cannot count distinct values, and a list per accident could grow without bound. So each record
     becomes two sightings, of itself and of its claim; first sightings are kept and then simply counted.
+    With ``remember_for``, a claim that is resent after that time counts as another filing.
     """
     accident = ("dni_asegurado", "dia", _AMOUNT)
     valid = validator.valid(landed).withColumn("dia", F.col("fecha_accidente").try_cast("date"))
-    sighting = "stack(2, false, 0L, registro_id, true, oficina_id, siniestro_id) AS (of_claim, office, id)"
-    sightings = valid.selectExpr(*accident, "emitido_en", sighting)
+    sightings = valid.withColumn("of_claim", F.explode(F.lit([False, True])))
+    filing = F.concat_ws(" ", "fecha_accidente", "dni_asegurado", _AMOUNT, *CLAIM_KEY).cast("binary")
+    seen = F.when(F.col("of_claim"), filing).otherwise(record_identity()).alias("seen")
     accidents = (
-        first_deliveries(sightings, [*accident, "of_claim", "office", "id"], options)
+        first_seen(sightings.select(*accident, "emitido_en", "of_claim", seen), "seen", options)
         .groupBy(*accident)
         .agg(
             F.count_if("of_claim").alias("siniestros"),

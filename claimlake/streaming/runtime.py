@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager, suppress
+import threading
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import suppress
 from dataclasses import dataclass, replace
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from claimlake.session import default_settings
 from claimlake.sources.versioned import Commit, ConcurrentCommit, VersionedTable
 
 # State can outgrow the heap, so it is kept in RocksDB unless the session has chosen otherwise.
@@ -23,6 +25,7 @@ _STATE_STORE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_STARTING = threading.Lock()
 _COMMIT_ATTEMPTS = 5
 
 
@@ -108,13 +111,23 @@ def read_arrivals(
     return reader.load(f"{parent}{separator}{{{name}}}")
 
 
-def first_deliveries(rows: DataFrame, keys: Sequence[str], options: StreamOptions) -> DataFrame:
-    """The stream without the rows whose ``keys`` it has seen before."""
-    rows = without_nearby_repeats(rows, keys)
+def record_identity() -> Column:
+    """A record's registro_id as bytes, highest first. Ids rise with arrival, so the state is then written in order."""
+    return F.unhex(F.lpad(F.hex("registro_id"), 16, "0"))
+
+
+def first_deliveries(records: DataFrame, options: StreamOptions) -> DataFrame:
+    """The stream without the records that it has seen before."""
+    return first_seen(records.withColumn("_record", record_identity()), "_record", options)
+
+
+def first_seen(rows: DataFrame, identity: str, options: StreamOptions) -> DataFrame:
+    """The first row of a stream for each value of the column ``identity``, which is dropped."""
+    rows = without_nearby_repeats(rows, [identity])
     if options.remember_for is None:
-        return rows.dropDuplicates(list(keys))
+        return rows.dropDuplicates([identity]).drop(identity)
     arrived = rows.withColumn("_arrived", F.current_timestamp()).withWatermark("_arrived", options.remember_for)
-    return arrived.dropDuplicatesWithinWatermark(list(keys)).drop("_arrived")
+    return arrived.dropDuplicatesWithinWatermark([identity]).drop(identity, "_arrived")
 
 
 def without_nearby_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -142,18 +155,6 @@ def start(stream: DataFrame, mode: str, store: Callable[[MicroBatch], None], opt
 
     trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).foreachBatch(hand_over).trigger(**trigger)
-    with _defaults(spark, _STATE_STORE):
+    # A stream keeps the settings that are in force when it starts.
+    with _STARTING, default_settings(spark, _STATE_STORE):
         return writer.option("checkpointLocation", str(options.checkpoint)).start()
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Fill in unset session settings for a moment; a stream keeps those in force when it starts."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

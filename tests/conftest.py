@@ -6,13 +6,10 @@ from pathlib import Path
 import pytest
 
 from claimlake.plans.inputs import CLOSING_DAY
-from claimlake.session import MAX_GROUP_ROWS, MAX_PINNED_ROWS, session_builder
+from claimlake.session import session_builder
 from claimlake.validation.validator import Validator
 from tests import odd_tables
-from tests.support import settings
-
-# Makes a few hundred rows take the ways meant for huge ones: no broadcast, salted joins, sliced windows.
-AS_IF_HUGE = {MAX_GROUP_ROWS: "20", MAX_PINNED_ROWS: "2", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+from tests.support import AS_IF_HUGE, settings
 
 
 @pytest.fixture(scope="session")

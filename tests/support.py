@@ -10,6 +10,10 @@ import duckdb
 import pyarrow.parquet as pq
 
 from claimlake.schemas import TABLES
+from claimlake.session import MAX_GROUP_ROWS, MAX_PINNED_ROWS
+
+# Makes a few hundred rows take the ways meant for huge ones: no broadcast, salted joins, sliced windows.
+AS_IF_HUGE = {MAX_GROUP_ROWS: "20", MAX_PINNED_ROWS: "2", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 def table_rows(data_dir, name) -> list[dict]:

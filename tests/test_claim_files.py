@@ -16,6 +16,8 @@ from tests.brute_force import Members, content_lines, declared_fields, grouped
 from tests.odd_tables import claim
 from tests.support import assert_same_rows, json_lines, rows_of, settings, table_rows
 
+NESTED_CLAIM = claim(tipo_seguro=[1.5, {"a": None}], codigo_proveedor=True)
+
 
 @pytest.fixture
 def outputs(tmp_path) -> Outputs:
@@ -45,28 +47,45 @@ def test_typed_lines(spark, data_dir):
     assert_same_rows(claim_files.read_typed_json_lines(spark, data_dir), typed_lines(data_dir))
 
 
-def test_randomly_damaged_lines_are_read_as_a_strict_parser_reads_them(spark, tmp_path):
-    # Made-up lines, corrupted on purpose by inserting and deleting characters.
-    rng = random.Random(1)
-    originals = json.dumps(claim()), json.dumps(claim(tipo_seguro=[1.5, {"a": None}], codigo_proveedor=True))
-    lines = []
-    for number in range(6000):
+def damaged(originals: list[str], count: int) -> list[str]:
+    """Made-up texts, corrupted on purpose by inserting and deleting characters."""
+    rng, texts = random.Random(1), []
+    for _ in range(count):
         text = list(rng.choice(originals))
         for _ in range(rng.randint(1, 3)):
             place = rng.randrange(len(text))
             text[place : place + rng.randint(0, 2)] = rng.choice(['"', "\\", ",", ":", " ", "", *"{}[]~01.-e\tñ"])
-        lines.append({"linea_id": number, "fichero_id": 1, "texto": "".join(text)})
+        texts.append("".join(text))
+    return texts
+
+
+def test_randomly_damaged_lines_are_read_as_a_strict_parser_reads_them(spark, tmp_path):
+    texts = damaged([json.dumps(claim()), json.dumps(NESTED_CLAIM)], 6000)
+    lines = [{"linea_id": number, "fichero_id": 1, "texto": text} for number, text in enumerate(texts)]
     data_dir = odd_tables.write_folder(tmp_path, {"claim_lines": lines})
     expected = typed_lines(data_dir)
     assert 1000 < sum(row["corrupto"] for row in expected) < 5000
     assert_same_rows(claim_files.read_typed_json_lines(spark, data_dir), expected)
 
 
-def test_typed_exports(spark, data_dir):
-    expected = [
+def typed_exports(data_dir) -> list[dict]:
+    return [
         {"exportacion_id": number, "indice": index, **declared_fields(element), "corrupto": index < 0}
         for number, index, element in export_elements(data_dir)
     ]
+
+
+def test_typed_exports(spark, data_dir):
+    assert_same_rows(claim_files.read_json_array_files(spark, data_dir), typed_exports(data_dir))
+
+
+def test_randomly_damaged_exports_are_read_as_a_strict_parser_reads_them(spark, tmp_path):
+    arrays = [claim(), NESTED_CLAIM], ['{"siniestro_id": 1}', None, 1.5, [{}], {"tipo_seguro": "~"}]
+    texts = damaged([json.dumps(array) for array in arrays], 6000)
+    files = [{"exportacion_id": number, "contenido": text} for number, text in enumerate(texts)]
+    data_dir = odd_tables.write_folder(tmp_path, {"claim_exports": files})
+    expected = typed_exports(data_dir)
+    assert 1000 < sum(row["corrupto"] for row in expected) < 5000
     assert_same_rows(claim_files.read_json_array_files(spark, data_dir), expected)
 
 

@@ -70,7 +70,7 @@ def test_every_report_runs_on_raw_files_or_on_the_lake(command, claim_file, tmp_
     lake = tmp_path / "lake"
     command("load", claim_file, lake, tmp_path / "trace")
     sizes = {}
-    for name in reports.NAMES:
+    for name in reports.purposes():
         command("report", name, claim_file if name in reports.ON_RAW_FILES else lake, "--save", tmp_path / name)
         sizes[name] = pq.read_table(tmp_path / name).num_rows
     findings = {"suspect-provider", "bad-amount", "provider-integrity", "high-impact-claims"}

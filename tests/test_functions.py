@@ -73,7 +73,7 @@ def test_cents_round_the_decimal_value_half_away_from_zero(spark):
 @pytest.mark.parametrize(("half_even", "mode"), [(False, ROUND_HALF_UP), (True, ROUND_HALF_EVEN)])
 def test_ratios_are_rounded_exactly(spark, half_even, mode):
     pairs = [(n, d) for n in range(-12, 13) for d in (-8, -3, 1, 7, 8, 40, 200)]
-    pairs += [(5 * 10**15 - 1, 10**18), (5 * 10**15, 10**18), (5 * 10**15 + 1, 10**18)]
+    pairs += [(5 * 10**15 - 1, 10**18), (5 * 10**15, 10**18), (5 * 10**15 + 1, 10**18), (-(2**62), 1)]
     ratio = money.rounded_ratio(F.col("n"), F.col("d"), 2, half_even=half_even)
     found = spark.createDataFrame([*pairs, (1, 0), (None, 1)], "n bigint, d bigint").select(ratio).collect()
     with localcontext(prec=60):

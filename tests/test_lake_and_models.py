@@ -11,8 +11,9 @@ from claimlake.full_run import Platform
 from claimlake.lake import audit, jobs
 from claimlake.lake.layout import lake_rows, open_lake
 from claimlake.models import gold
+from claimlake.models.refresh import changed_groups
 from claimlake.models.silver import silver_claims
-from claimlake.models.warehouse import MONTHLY, PROVIDERS, SILVER, TEST_REPORT, Warehouse, changed_groups
+from claimlake.models.warehouse import MONTHLY, PROVIDERS, SILVER, TEST_REPORT, Warehouse
 from claimlake.plans import inputs
 from claimlake.sources.tables import read_table
 from claimlake.sources.trace import RunTrace
@@ -131,6 +132,8 @@ def test_a_compaction_changes_no_group(lake, warehouse, four_claims):
     assert changed_groups(lake, 1, lake.compact().version).isEmpty()
     warehouse.refresh_monthly(lake)
     assert_same_rows(warehouse.read(MONTHLY), before)
+    files = audit.compaction_report(lake, 2).select("filas", "ficheros_antes", "ficheros_despues")
+    assert sorted(map(tuple, files.collect())) == [(2, 2, 1), (2, 2, 1), (4, 2, 1)]
 
 
 def test_gold_is_built_from_written_silver_and_a_failed_build_leaves_the_tables(lake, warehouse, four_claims):

@@ -1,16 +1,40 @@
 """Every plan that SQL can state returns what its SQL returns: on sample, odd and empty tables, and as if huge."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from claimlake.plans.directory import all_plans, sql_of
-from tests.support import assert_same_rows, rows_of, sql_rows
+from tests.support import AS_IF_HUGE, assert_same_rows, rows_of, settings, sql_rows
 
 PLANS = all_plans()
+TABLES = {
+    "sample": ("sample_dir", {}),
+    "odd": ("odd_dir", {}),
+    "huge": ("odd_dir", AS_IF_HUGE),
+    "empty": ("empty_dir", {}),
+}
+
+
+@pytest.fixture(scope="module", params=TABLES)
+def outcomes(request, spark):
+    """A data folder and the outcome of each selected plan on it. Tiny plans mostly wait, so they run side by side."""
+    folder, session_settings = TABLES[request.param]
+    data_dir = request.getfixturevalue(folder)
+    cases = (item.callspec.params for item in request.session.items if "outcomes" in item.fixturenames)
+    selected = [case["name"] for case in cases if case["outcomes"] == request.param]
+
+    def run(name: str) -> list[dict]:
+        return rows_of(PLANS[name](spark, data_dir))
+
+    with settings(spark, session_settings), ThreadPoolExecutor(6) as pool:
+        return data_dir, {name: pool.submit(run, name) for name in selected}
 
 
 @pytest.mark.parametrize("name", [name for name, plan in PLANS.items() if sql_of(plan)])
-def test_plan_matches_its_sql(spark, data_dir, name):
-    assert_same_rows(PLANS[name](spark, data_dir), sql_rows(data_dir, sql_of(PLANS[name])))
+def test_plan_matches_its_sql(outcomes, name):
+    data_dir, by_plan = outcomes
+    assert_same_rows(by_plan[name].result(), sql_rows(data_dir, sql_of(PLANS[name])))
 
 
 @pytest.mark.parametrize(

@@ -122,7 +122,8 @@ def test_exactly_one_tenth_of_rejects_raises_no_alert(spark, tmp_path):
     assert (day["tasa_rechazo"], day["alerta"]) == (0.1, False)
 
 
-def test_starting_a_stream_leaves_the_session_settings_as_they_were(spark, odd_dir):
+def test_a_stream_keeps_its_state_in_rocksdb_and_leaves_the_session_settings_as_they_were(spark, odd_dir, tmp_path):
     before = dict(spark.conf.getAll)
-    streams.stream_monthly_kpis(spark, odd_dir)
+    streams.stream_monthly_kpis(spark, odd_dir, tmp_path)
+    assert list(tmp_path.rglob("*.changelog"))
     assert dict(spark.conf.getAll) == before
