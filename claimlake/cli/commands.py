@@ -18,6 +18,7 @@ from claimlake.plans.directory import all_plans
 from claimlake.reports import directory as reports
 from claimlake.reports import layers
 from claimlake.schemas import TABLES
+from claimlake.session import BALANCED_SCANS, default_settings
 from claimlake.sources import claim_json, json_files
 from claimlake.sources.trace import VALIDATION, RunTrace
 from claimlake.sources.versioned import Commit, VersionedTable
@@ -219,10 +220,11 @@ def _announce(commit: Commit | None) -> None:
 
 
 def _show(result: DataFrame, args: Namespace) -> None:
-    if args.save:
-        result.write.parquet(args.save)
-    else:
-        result.show(args.rows, truncate=False)
+    with default_settings(result.sparkSession, BALANCED_SCANS):
+        if args.save:
+            result.write.parquet(args.save)
+        else:
+            result.show(args.rows, truncate=False)
 
 
 def _verdict(test_report: DataFrame) -> int:

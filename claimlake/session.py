@@ -23,7 +23,6 @@ _SESSION_DEFAULTS = {
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     # Noting the Python call site of every column expression makes large plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    **BALANCED_SCANS,
 }
 
 
