@@ -4,74 +4,57 @@ After Bögeholz, Brand and Todor, "In-database connected component analysis" (IC
 neighbour with the least hash, which shrinks the graph by a constant factor per step however long its chains are.
 """
 
-import itertools
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimlake.operators.skew import join_lookup
-from claimlake.session import max_group_rows
-from claimlake.sources.scratch import materialize
+from claimlake.sources.scratch import ScratchTables
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Label the ends of undirected bigint ``edges`` (source, target) as (node, component).
+def connected_components(edges: DataFrame, scratch: ScratchTables) -> DataFrame:
+    """Label the ends of undirected bigint ``edges`` (source, target) as (node, component), in a table of ``scratch``.
 
     A component is named after an arbitrary one of its nodes. Nodes linked only to themselves get no row.
     """
-    limit = max_group_rows(edges.sparkSession)
-    edges = _simplified(edges)
+    edges = scratch.add(_simplified(edges))
     merges = []
-    for step in itertools.count():
-        if edges.count() <= limit:
-            break
-        merges.append(_merge_into_neighbours(edges, step))
-        edges = _simplified(_renamed(_renamed(edges, "source", merges[-1]), "target", merges[-1]))
-
-    labels = materialize(_label_small_graph(edges))
+    while not merges or not edges.isEmpty():
+        merge = scratch.add(_merge_into_neighbours(edges, step=len(merges)))
+        contracted = scratch.add(_simplified(_renamed(_renamed(edges, "source", merge), "target", merge)))
+        scratch.release(edges)
+        edges = contracted
+        merges.append(merge)
+    scratch.release(edges)
+
+    labels = merges.pop()
     for merge in reversed(merges):
-        labels = materialize(_renamed(merge, "component", labels))
+        relabelled = scratch.add(_renamed(merge, "component", labels))
+        scratch.release(labels, merge)
+        labels = relabelled
     return labels
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
     ordered = edges.selectExpr("least(source, target) AS source", "greatest(source, target) AS target")
-    return materialize(ordered.where("source != target").distinct())
+    return ordered.where("source != target").distinct()
 
 
 def _merge_into_neighbours(edges: DataFrame, step: int) -> DataFrame:
-    """Map each node to the one with the least hash among itself and its neighbours."""
+    """Map each node to the one of least priority among itself and its neighbours.
+
+    The first step goes by the nodes' own numbers, which settles at once every group that links to its least member.
+    """
+
+    def priority(column: str) -> Column:
+        return F.xxhash64(column, F.lit(step)) if step else F.col(column)
+
     neighbours = edges.selectExpr("stack(2, source, target, target, source) AS (node, other)")
-    best = neighbours.groupBy("node").agg(F.min_by("other", F.xxhash64("other", F.lit(step))).alias("other"))
-    stays = F.xxhash64("node", F.lit(step)) < F.xxhash64("other", F.lit(step))
-    return materialize(best.select("node", F.when(stays, F.col("node")).otherwise(F.col("other")).alias("component")))
+    best = neighbours.groupBy("node").agg(F.min_by("other", priority("other")).alias("other"))
+    stays = priority("node") < priority("other")
+    return best.select("node", F.when(stays, F.col("node")).otherwise(F.col("other")).alias("component"))
 
 
 def _renamed(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by their labels, where they have one."""
     lookup = labels.select(F.col("node").alias(column), F.col("component").alias("_label"))
     return join_lookup(rows, lookup, [column], "left").withColumn(column, F.coalesce("_label", column)).drop("_label")
-
-
-def _label_small_graph(edges: DataFrame) -> DataFrame:
-    """Finish what is left, counted to fit one task, with union-find rather than with many tiny jobs."""
-
-    def label(batches):
-        import pyarrow as pa
-
-        parents = {}
-
-        def root(node):
-            while parents.setdefault(node, node) != node:
-                parents[node] = parents[parents[node]]
-                node = parents[node]
-            return node
-
-        for batch in batches:
-            for source, target in zip(batch["source"].to_pylist(), batch["target"].to_pylist()):
-                parents[root(target)] = root(source)
-        nodes = list(parents)
-        columns = [pa.array(nodes, pa.int64()), pa.array([root(node) for node in nodes], pa.int64())]
-        yield pa.record_batch(columns, names=["node", "component"])
-
-    return edges.coalesce(1).mapInArrow(label, "node bigint, component bigint")

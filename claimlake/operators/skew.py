@@ -50,10 +50,16 @@ def join_lookup(
         width = F.when(is_hot, shuffle_partitions(rows.sparkSession)).otherwise(1)
         lookup = lookup.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
         lookup = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), width - 1)))
-        rows = rows.withColumn(_SALT, F.spark_partition_id() % width)
+        rows = rows.withColumn(_SALT, F.when(is_hot, F.pmod(_row_hash(rows), width)).otherwise(0))
         on.append(_SALT)
 
     aliases = {key: f"_lookup_{key}" for key in on}
     equals = "<=>" if match_nulls else "="
     condition = F.expr(" AND ".join(f"`{key}` {equals} `{alias}`" for key, alias in aliases.items()))
     return rows.join(lookup.withColumnsRenamed(aliases), condition, how).drop(_SALT, *aliases.values())
+
+
+def _row_hash(rows: DataFrame) -> Column:
+    """Tells apart the different rows of a partition and equal rows of different partitions, alike in every retry."""
+    hashable = [rows[at] for at, (_, kind) in enumerate(rows.dtypes) if "map<" not in kind and "variant" not in kind]
+    return F.hash(F.spark_partition_id(), *hashable)

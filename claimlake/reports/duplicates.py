@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from claimlake.operators.components import connected_components
 from claimlake.operators.skew import join_lookup
 from claimlake.schemas import CLAIM_FIELDS, CLAIM_KEY
-from claimlake.sources.scratch import materialize
+from claimlake.sources.scratch import ScratchTables, materialize
 
 # Valid records that agree on person, day and amount describe one accident.
 ACCIDENT_KEY = ("dni_asegurado", "fecha_accidente", "importe_reclamado")
@@ -39,16 +39,18 @@ def accident_groups(valid: DataFrame) -> DataFrame:
     Each record gets its group's least registro_id (grupo_id) and its numbers of records and of claims.
     The graph's nodes are claims, and the claims of an accident link to just one of them, never to each other.
     """
-    records = _with_claim_nodes(valid.select("registro_id", *CLAIM_KEY, *ACCIDENT_KEY).distinct())
-    accidents = records.groupBy(*ACCIDENT_KEY).agg(F.min("node").alias("source"), F.max("node").alias("last"))
-    refiled = join_lookup(records, materialize(accidents.where("source < last")), ACCIDENT_KEY)
-    components = connected_components(refiled.selectExpr("source", "node AS target"))
+    with ScratchTables() as scratch:
+        records = _with_claim_nodes(valid.select("registro_id", *CLAIM_KEY, *ACCIDENT_KEY).distinct())
+        accidents = records.groupBy(*ACCIDENT_KEY).agg(F.min("node").alias("source"), F.max("node").alias("last"))
+        refiled = join_lookup(records, scratch.add(accidents.where("source < last")), ACCIDENT_KEY)
+        components = connected_components(refiled.selectExpr("source", "node AS target"), scratch)
 
-    linked_claims = records.where("registro_id = node").join(components, "node")
-    groups = linked_claims.groupBy("component").agg(
-        F.min("node").alias("grupo_id"), F.sum("size").alias("registros"), F.count("*").alias("siniestros")
-    )
-    return join_lookup(records, materialize(join_lookup(components, groups, ["component"])), ["node"], "left").select(
+        linked_claims = records.where("registro_id = node").join(components, "node")
+        groups = linked_claims.groupBy("component").agg(
+            F.min("node").alias("grupo_id"), F.sum("size").alias("registros"), F.count("*").alias("siniestros")
+        )
+        group_of_claim = materialize(join_lookup(components, groups, ["component"]))
+    return join_lookup(records, group_of_claim, ["node"], "left").select(
         "registro_id",
         F.coalesce("grupo_id", "node").alias("grupo_id"),
         F.coalesce("registros", "size").alias("registros"),
@@ -58,7 +60,8 @@ def accident_groups(valid: DataFrame) -> DataFrame:
 
 def _with_claim_nodes(records: DataFrame) -> DataFrame:
     """Replace each record's claim key by the claim's least registro_id (node) and its number of records (size)."""
-    records = materialize(records)
-    claims = records.groupBy(*CLAIM_KEY).agg(F.min("registro_id").alias("node"), F.count("*").alias("size"))
-    resent = join_lookup(records, materialize(claims.where("size > 1")), CLAIM_KEY, "left").drop(*CLAIM_KEY)
-    return materialize(resent.withColumn("node", F.coalesce("node", "registro_id")).fillna(1, "size"))
+    with ScratchTables() as scratch:
+        records = scratch.add(records)
+        claims = records.groupBy(*CLAIM_KEY).agg(F.min("registro_id").alias("node"), F.count("*").alias("size"))
+        resent = join_lookup(records, scratch.add(claims.where("size > 1")), CLAIM_KEY, "left").drop(*CLAIM_KEY)
+        return materialize(resent.withColumn("node", F.coalesce("node", "registro_id")).fillna(1, "size"))

@@ -1,5 +1,7 @@
 """The Spark session of the command line, the settings that the library reads, and running actions side by side."""
 
+import threading
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -25,6 +27,10 @@ _SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# How many running blocks rely on each setting that `default_settings` has filled in, by session.
+_SETTING_USERS = Counter()
+_SETTING_LOCK = threading.Lock()
+
 
 def session_builder(app_name: str = "claimlake") -> SparkSession.Builder:
     """A builder with the library's defaults; master, memory and parallelism are left to ``spark-submit``."""
@@ -33,15 +39,25 @@ def session_builder(app_name: str = "claimlake") -> SparkSession.Builder:
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Fill in, for the length of the block, those of the ``settings`` that the session has left unset."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+    """Fill in, for the length of the block, those of the ``settings`` that the session has left unset.
+
+    Other threads of the session see them too, so they must be settings that change no result. A setting stays until
+    the last block that asked for it has ended.
+    """
+    with _SETTING_LOCK:
+        held = [key for key in settings if _SETTING_USERS[id(spark), key] or spark.conf.get(key, None) is None]
+        for key in held:
+            _SETTING_USERS[id(spark), key] += 1
+            spark.conf.set(key, settings[key])
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        with _SETTING_LOCK:
+            for key in held:
+                _SETTING_USERS[id(spark), key] -= 1
+                if not _SETTING_USERS[id(spark), key]:
+                    del _SETTING_USERS[id(spark), key]
+                    spark.conf.unset(key)
 
 
 def max_group_rows(spark: SparkSession) -> int:

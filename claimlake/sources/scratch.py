@@ -7,10 +7,14 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimlake.session import default_settings
 from claimlake.sources.location import Location
 
 SHARED_FOLDER = "spark.checkpoint.dir"
 
+# Once a table is written, nothing reads the shuffles behind it. Spark would keep them until a garbage collection.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -70,6 +74,41 @@ def materialized(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
         yield _through_parquet(spark, rows, folder)
 
 
-def _through_parquet(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(folder)
+class ScratchTables:
+    """The intermediate tables of a job with several steps. Each lasts until it is released or the block ends."""
+
+    def __init__(self):
+        self._folders: dict[DataFrame, _ScratchFolder] = {}
+
+    def __enter__(self) -> "ScratchTables":
+        return self
+
+    def __exit__(self, *failure) -> None:
+        self.release(*self._folders)
+
+    def add(self, rows: DataFrame, compression: str = "snappy") -> DataFrame:
+        """Compute ``rows`` once into a new table and return its scan."""
+        folder = _ScratchFolder(rows.sparkSession)
+        try:
+            table = _through_parquet(rows.sparkSession, rows, str(folder), compression)
+        except BaseException:
+            folder.remove()
+            raise
+        self._folders[table] = folder
+        return table
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove ``tables``, whose last reader has ended."""
+        for table in tables:
+            self._folders.pop(table).remove()
+
+    def keep(self, table: DataFrame) -> DataFrame:
+        """Let ``table`` last until the application ends, because the job's result reads it."""
+        self._folders.pop(table).remove_at_exit()
+        return table
+
+
+def _through_parquet(spark: SparkSession, rows: DataFrame, folder: str, compression: str = "snappy") -> DataFrame:
+    with default_settings(rows.sparkSession, _FREE_SHUFFLES):
+        rows.write.parquet(folder, compression=compression)
     return spark.read.schema(rows.schema).parquet(folder)

@@ -18,6 +18,7 @@ from claimlake.operators.sizing import pin, spread_over_cores
 from claimlake.operators.skew import hot_keys, join_lookup
 from claimlake.plans import analysis, gold
 from claimlake.plans.validation import VALIDATE_CLAIMS_SQL
+from claimlake.sources.scratch import ScratchTables
 from tests import brute_force
 from tests.brute_force import grouped
 from tests.support import assert_same_rows, physical_plan, rows_of, settings, sql_rows
@@ -155,7 +156,9 @@ def test_components_of_chains_stars_and_rings(spark, either_size):
     chain = rng.sample(range(1000, 9000), 500)
     edges = [*zip(chain, chain[1:]), *((0, leaf) for leaf in range(1, 300)), (-1, -2), (-2, -3), (-3, -1), (-2, -1)]
     edges += [(rng.randrange(400, 600), rng.randrange(600, 800)) for _ in range(150)]
-    labels = rows_of(connected_components(spark.createDataFrame([*edges, (-9, -9)], "source bigint, target bigint")))
+    graph = spark.createDataFrame([*edges, (-9, -9)], "source bigint, target bigint")
+    with ScratchTables() as scratch:
+        labels = rows_of(connected_components(graph, scratch))
     found = [sorted(row["node"] for row in rows) for rows in grouped(labels, lambda row: row["component"]).values()]
     expected = brute_force.components({node for edge in edges for node in edge}, edges)
     assert sorted(found) == sorted(map(sorted, expected))
