@@ -1,17 +1,31 @@
 """Each corpus operator bound, with its production parameters, to the tables of a data folder."""
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlake.llm.decontamination import decontaminate
+from claimlake.llm.jaccard_join import near_duplicate_groups
 from claimlake.llm.line_dedup import remove_repeated_line_chunks
 from claimlake.llm.mixing import mix_sources
+from claimlake.llm.quality import fit_quality, score_quality
 from claimlake.llm.substring_dedup import remove_repeated_substrings
+from claimlake.llm.token_counts import count_tokens, read_sentencepiece
+from claimlake.llm.toxicity import fit_toxicity, score_toxicity
+from claimlake.llm.training import is_held_out, training_labels
+from claimlake.llm.url_filter import ALLOW, BLOCK, filter_urls
+from claimlake.llm.vector_search import quantised, top_k_inner_products
 from claimlake.sources.tables import table_path
 
 # The training mixture: each source's weight, against 1 for every source that is not listed.
 SOURCE_WEIGHTS = {"src0": 2.0, "src1": 3.0, "src2": 2.0, "src3": 0.5}
 
+# The crawl policy, as host, path and verdict.
+URL_RULES = (("net", "/", BLOCK), ("example.net", "/en/", ALLOW), ("example.com", "/de/", BLOCK), ("org", "/fr/", ALLOW))
+
+TOKENIZER_FILE = "piece_bpe_32k.model"
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan documents, labels, benchmark, pages or embeddings."""
@@ -51,3 +65,51 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_line_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its text without the chunks of lines that occur earlier in the corpus, and what was removed."""
     return remove_repeated_line_chunks(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Per document: its bytes, pre-tokens and tokens. The tokenizer's folder defaults to ``TOKENIZER_DIR``."""
+    pieces = read_sentencepiece(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "source", "lang", "text")
+    return count_tokens(docs, pieces).drop("text")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its number of five-word shingles and its group of texts linked by 80 % Jaccard similarity."""
+    return near_duplicate_groups(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")).drop("text")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page: its host and path, the rule of the crawl policy that fits it best, and whether it is allowed."""
+    rows = F.array(*[F.struct(*map(F.lit, rule)) for rule in URL_RULES])
+    rules = spark.range(1, numPartitions=1).select(F.inline(rows)).toDF("host", "path", "verdict")
+    return filter_urls(read_corpus_table(spark, data_dir, "pages").select("page_id", "url"), rules).drop("url")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth embedding, the ten others with the greatest inner product, in steps of 1/1024."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    vectors = embeddings.select("vec_id", quantised(F.col("embedding")).alias("vector"))
+    return top_k_inner_products(vectors, vectors.where("vec_id % 100 = 0"), k=10)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how likely it is toxic, learned from the labels that are not held out."""
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    model = fit_toxicity(docs, training_labels(read_corpus_table(spark, data_dir, "labels"), "toxic"))
+    return _with_folds(score_toxicity(docs, model))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how likely it is good, learned from the trusted documents and the unlabelled corpus."""
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    return _with_folds(score_quality(docs, fit_quality(docs, trusted_documents(spark, data_dir))))
+
+
+def trusted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The doc_ids that are labelled as good and not held out."""
+    return training_labels(read_corpus_table(spark, data_dir, "labels"), "quality").where("label = 1").select("doc_id")
+
+
+def _with_folds(scored: DataFrame) -> DataFrame:
+    return scored.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "score", "predicted")

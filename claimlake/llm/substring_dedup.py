@@ -10,7 +10,6 @@ An index can only match what it holds, so shards are formed by content and not b
    which windows are first occurrences. Every other window of step 2 repeats an earlier one.
 """
 
-from collections.abc import Iterable, Iterator
 from functools import partial, reduce
 
 import numpy as np
@@ -18,11 +17,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimlake.llm.arrays import changes, flatten, merge_spans, offsets_of, owners, ranges, span_lists, true_runs
+from claimlake.llm.arrays import flatten, merge_spans, offsets_of, owners, ranges, span_lists, true_runs
 from claimlake.llm.documents import DOCUMENT_KEY, SPANS, keyed, map_blocks, restored
 from claimlake.llm.run_length_index import RunLengthIndex
 from claimlake.llm.segments import Segments, anchor_length
-from claimlake.llm.texts import Texts
+from claimlake.llm.texts import Texts, in_whole_groups
 from claimlake.operators.skew import join_lookup
 from claimlake.session import shuffle_partitions
 from claimlake.sources.scratch import ScratchTables, materialize
@@ -138,7 +137,7 @@ def _first_occurrences(segments: DataFrame, window: int, shard_bytes: int) -> Da
     """The runs of windows (doc, variant, start, windows) of ``segments`` that have no earlier occurrence."""
 
     def search(batches):
-        for shard in _shards(batches, shard_bytes):
+        for shard in in_whole_groups(batches, ["key"], "content", shard_bytes):
             shard = shard.sort_by(_CORPUS_ORDER)
             texts = Texts.of(shard["content"])
             offsets = offsets_of(texts.lengths + 1)
@@ -154,21 +153,6 @@ def _first_occurrences(segments: DataFrame, window: int, shard_bytes: int) -> Da
     return dealt.sortWithinPartitions("key").mapInArrow(search, "doc bigint, variant bigint, start int, windows int")
 
 
-def _shards(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """Cut rows that are sorted by key into shards of about ``size`` symbols, never between rows of one key."""
-    rest = None
-    for batch in filter(len, batches):
-        batch = batch if rest is None else pa.concat_batches([rest, batch])
-        groups = np.flatnonzero(changes(batch["key"].to_numpy()))
-        symbols_before = offsets_of(Texts.of(batch["content"]).lengths + 1)[groups]
-        cuts = groups[changes(symbols_before // size)].tolist()
-        for first, end in zip(cuts, cuts[1:]):
-            yield batch.slice(first, end - first)
-        rest = batch.slice(cuts[-1])
-    if rest is not None:
-        yield rest
-
-
 def _marks_by_document(segments: DataFrame, firsts: DataFrame) -> DataFrame:
     """Per document, the ascending offsets at which a run of repeated windows starts or ends.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,6 +25,28 @@ def in_blocks(batches: Iterable[pa.RecordBatch], column: str, size: int = BLOCK_
             yield batch.slice(first, end - first)
 
 
+def in_whole_groups(
+    batches: Iterable[pa.RecordBatch], keys: Sequence[str], column: str, size: int = BLOCK_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """Like `in_blocks` for rows that are sorted by ``keys``; the rows of one key stay in one block."""
+    rest = None
+    for batch in filter(len, batches):
+        batch = batch if rest is None else pa.concat_batches([rest, batch])
+        groups = group_starts(batch, keys)
+        starts = offsets_of(pc.binary_length(batch[column]).to_numpy() + 1)[groups]
+        cuts = groups[changes(starts // size)].tolist()
+        for first, end in zip(cuts, cuts[1:]):
+            yield batch.slice(first, end - first)
+        rest = batch.slice(cuts[-1])
+    if rest is not None:
+        yield rest
+
+
+def group_starts(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
+    """The rows whose numeric ``keys`` differ from those of the row before."""
+    return np.flatnonzero(np.logical_or.reduce([changes(batch[key].to_numpy()) for key in keys]))
+
+
 @dataclass(frozen=True)
 class Texts:
     """UTF-8 texts back to back: text ``i`` is ``data[offsets[i]:offsets[i + 1]]``."""
