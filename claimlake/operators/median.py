@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from claimlake.operators.sizing import pin
 from claimlake.operators.skew import join_lookup
 from claimlake.session import max_group_rows
+from claimlake.sources.scratch import releases_scratch
 
 _BUCKETS = 2048
 # Where a value lies in its bracket, from 0 to 1. Long-tailed amounts spread far more evenly on a logarithmic scale.
@@ -23,6 +24,7 @@ END"""
 _IS_OPEN = "_inside > 0 AND _low < _high"
 
 
+@releases_scratch
 def with_exact_median(
     summary: DataFrame, rows: DataFrame, keys: Sequence[str], value: str, name: str, *, extent: tuple[str, str, str]
 ) -> DataFrame:

@@ -5,7 +5,7 @@ window and is then corrected by a single value carried over from the slices befo
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -34,6 +34,7 @@ class _Fold:
 
 
 _EARLIER_SUM = _Fold(F.sum, lambda left, right: F.coalesce(left + right, left, right), F.asc)
+_LATER_SUM = replace(_EARLIER_SUM, direction=F.desc)
 _EARLIER_MAX = _Fold(F.max, F.greatest, F.asc)
 _LATER_MIN = _Fold(F.min, F.least, F.desc)
 
@@ -62,6 +63,10 @@ class OrderedGroups:
         """Add the sum of ``value`` over the rows before each row; 0 for the first."""
         return self._with_fold(name, value, _EARLIER_SUM).withColumn(name, F.coalesce(name, F.lit(0)))
 
+    def with_later_sum(self, name: str, value: Column) -> DataFrame:
+        """Add the sum of ``value`` over the rows after each row; 0 for the last."""
+        return self._with_fold(name, value, _LATER_SUM).withColumn(name, F.coalesce(name, F.lit(0)))
+
     def with_earlier_max(self, name: str, value: Column) -> DataFrame:
         """Add the greatest non-null ``value`` among the rows before each row."""
         return self._with_fold(name, value, _EARLIER_MAX)
@@ -122,3 +127,16 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     others = [name for name in rows.columns if name not in keys]
     last = F.max_by(F.struct(*others), F.struct(*order))
     return rows.groupBy(*keys).agg(last.alias("_last")).select(*keys, "_last.*").select(*rows.columns)
+
+
+def with_descending_rank(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
+    """Rank stored ``rows`` within their group from the greatest ``value``, nulls last. Ties share a rank.
+
+    In a hot group only the different values are put in order, each with its number of rows.
+    """
+    if hot_keys(rows, keys) is None:
+        return rows.withColumn(name, F.rank().over(Window.partitionBy(*keys).orderBy(F.desc(value))))
+    ties = rows.groupBy(*keys, value).agg(F.count("*").alias("_tied"))
+    counted = OrderedGroups(ties, keys, [value], probe=rows).with_later_sum("_greater", F.col("_tied"))
+    ranks = counted.select(*keys, value, (F.col("_greater") + 1).cast("int").alias(name))
+    return join_lookup(rows, ranks, [*keys, value], match_nulls=True)

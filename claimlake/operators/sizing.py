@@ -21,6 +21,12 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def has_at_most(rows: DataFrame, count: int) -> bool:
+    """Whether the plan alone shows that there are at most ``count`` rows, as it does for pinned ones."""
+    most = rows._jdf.queryExecution().analyzed().maxRows()
+    return most.isDefined() and most.get() <= count
+
+
 def pin(summary: DataFrame) -> DataFrame:
     """Compute a summary once, so that its true size is known to the joins that use it.
 
@@ -28,8 +34,12 @@ def pin(summary: DataFrame) -> DataFrame:
     """
     spark = summary.sparkSession
     limit = max_pinned_rows(spark)
-    head = summary.limit(limit + 1).toArrow()
-    return spark.createDataFrame(head, summary.schema) if head.num_rows <= limit else materialize(summary)
+    summary = summary.select("*").persist()
+    try:
+        head = summary.limit(limit + 1).toArrow()
+        return spark.createDataFrame(head, summary.schema) if head.num_rows <= limit else materialize(summary)
+    finally:
+        summary.unpersist()
 
 
 def spread_over_cores(table: DataFrame, unique_key: str) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimlake.operators.sizing import fits_broadcast
+from claimlake.operators.sizing import fits_broadcast, has_at_most
 from claimlake.session import max_group_rows, shuffle_partitions
 
 # A key outside the heaviest 4096 holds less than 1/4096 of the rows and needs no splitting.
@@ -21,6 +21,8 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     spread: every row is processed either way, with the same result.
     """
     limit = max_group_rows(rows.sparkSession)
+    if has_at_most(rows, limit):
+        return None
     rate = min(1.0, _PROBE_HITS / limit)
     digest = F.xxhash64(*keys)
     sizes = rows.select(*keys).sample(rate, seed=0).groupBy(digest.alias("digest")).count()

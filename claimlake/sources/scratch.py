@@ -2,8 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +17,9 @@ SHARED_FOLDER = "spark.checkpoint.dir"
 # Once a table is written, nothing reads the shuffles behind it. Spark would keep them until a garbage collection.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+# The folders of the tables that are kept for the innermost running function marked with `releases_scratch`.
+_KEPT: ContextVar[list | None] = ContextVar("kept", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -39,11 +44,19 @@ class _ScratchFolder(Location):
     def __init__(self, spark: SparkSession):
         super().__init__(spark, new_folder(spark, "scratch"))
 
+    @property
+    def name(self) -> str:
+        return self._path.getName()
+
     def remove(self) -> None:
         self._files.delete(self._path, True)
 
-    def remove_at_exit(self) -> None:
-        self._files.deleteOnExit(self._path)
+    def keep(self) -> None:
+        """Leave the removal to the calling job, or else to the end of the application."""
+        if (kept := _KEPT.get()) is None:
+            self._files.deleteOnExit(self._path)
+        else:
+            kept.append(self)
 
 
 @contextmanager
@@ -57,14 +70,35 @@ def scratch_folder(spark: SparkSession) -> Iterator[str]:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a table that lasts until the application ends, and cut their lineage.
+    """Compute ``rows`` once into a table, and cut their lineage.
 
-    Unlike a checkpoint, the table can be read column by column and has a known size.
+    Unlike a checkpoint, the table can be read column by column and has a known size. It lasts until a calling function
+    that `releases_scratch` has no more use for it, or else until the application ends.
     """
-    folder = _ScratchFolder(rows.sparkSession)
-    stored = _through_parquet(rows.sparkSession, rows, str(folder))
-    folder.remove_at_exit()
-    return stored
+    with ScratchTables() as scratch:
+        return scratch.keep(scratch.add(rows))
+
+
+def releases_scratch(job: Callable) -> Callable:
+    """When ``job`` ends, remove the tables that were materialized for it, except those that its result reads."""
+
+    @wraps(job)
+    def run(*arguments, **options):
+        made, result = [], None
+        outer = _KEPT.set(made)
+        try:
+            result = job(*arguments, **options)
+            return result
+        finally:
+            _KEPT.reset(outer)
+            plan = result._jdf.queryExecution().analyzed().toString() if made and isinstance(result, DataFrame) else ""
+            for folder in made:
+                if folder.name in plan:
+                    folder.keep()
+                else:
+                    folder.remove()
+
+    return run
 
 
 @contextmanager
@@ -90,7 +124,8 @@ class ScratchTables:
         """Compute ``rows`` once into a new table and return its scan."""
         folder = _ScratchFolder(rows.sparkSession)
         try:
-            table = _through_parquet(rows.sparkSession, rows, str(folder), compression)
+            # The alias shows in the plan of every DataFrame that reads the table.
+            table = _through_parquet(rows.sparkSession, rows, str(folder), compression).alias(folder.name)
         except BaseException:
             folder.remove()
             raise
@@ -103,8 +138,8 @@ class ScratchTables:
             self._folders.pop(table).remove()
 
     def keep(self, table: DataFrame) -> DataFrame:
-        """Let ``table`` last until the application ends, because the job's result reads it."""
-        self._folders.pop(table).remove_at_exit()
+        """Let ``table`` outlast the block, as one from `materialize` would, because the job's result reads it."""
+        self._folders.pop(table).keep()
         return table
 
 

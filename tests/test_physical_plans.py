@@ -1,11 +1,13 @@
 """The plans keep the shape that lets them scale."""
 
 import re
+from pathlib import Path
 
 import pytest
 
+from claimlake.operators.sizing import pin
 from claimlake.plans.directory import all_plans
-from claimlake.session import concurrently
+from claimlake.session import BALANCED_SCANS, concurrently, default_settings
 from claimlake.sources import scratch
 from tests.support import physical_plan
 
@@ -83,6 +85,40 @@ def test_scratch_tables_lie_in_the_shared_folder_and_go_when_done(spark):
         rows.collect()
 
 
+@pytest.mark.parametrize(
+    "name", ["duplicate_claim_groups", "raw_to_gold", "gold_incremental_refresh", "outliers_iterated", "quarantine_claims"]
+)
+def test_only_the_scratch_tables_behind_a_result_outlive_its_query(spark, huge_dir, name):
+    def tables() -> set[str]:
+        return {folder.name for folder in Path(scratch.shared_folder(spark)).glob("claimlake-scratch-*")}
+
+    before = tables()
+    result = PLANS[name](spark, huge_dir)
+    assert tables() - before <= {Path(file).parent.name for file in result.inputFiles()}
+    assert result.count() > 0
+
+
+def test_a_large_summary_is_computed_once(spark, as_if_huge):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    assert pin(spark.range(100).mapInArrow(counting, "id bigint")).count() == seen.value == 100
+
+
+def test_a_filled_in_setting_stays_until_its_last_user_ends(spark):
+    first, second = (default_settings(spark, BALANCED_SCANS) for _ in range(2))
+    (key,) = BALANCED_SCANS
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get(key) == BALANCED_SCANS[key]
+    assert spark.conf.get(key, None) is None
+
+
 @pytest.mark.parametrize(
     ("master", "allowed"), [("local[2]", True), ("yarn", False), ("local-cluster[2,1,1024]", False)]
 )
