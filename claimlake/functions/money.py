@@ -4,13 +4,22 @@ Sums of doubles depend on the order of the rows, and Spark rounds decimal quotie
 Reports that rank or round therefore work in whole cents and round by integer division.
 """
 
+from __future__ import annotations
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 INFINITY = float("inf")
 _CENTS = "decimal(28,0)"
 _WHOLE = "decimal(38,0)"
-_LARGE_CENTS = 10**10
+_LARGE_CENTS, _VAST_CENTS = 10**10, 10**18
+# From this amount on, cents do not fit their decimal type.
+_EXCESS_EUROS = 1e26
+# Below these cents, a total can be scaled for rounding without overflow.
+_SCALABLE_CENTS = 1e32
 
 
 def finite(amount: Column) -> Column:
@@ -19,16 +28,79 @@ def finite(amount: Column) -> Column:
 
 
 def cents(amount: Column) -> Column:
-    """A finite amount in whole cents, halves of its decimal value away from zero; null for other amounts."""
+    """An amount below 1e26 in whole cents, halves of its decimal value away from zero; null for other amounts."""
     return F.coalesce(_clear_cents(amount).cast(_CENTS), _cents_by_decimal_value(amount))
 
 
 def total_cents(amount: Column) -> Column:
-    """The exact sum of `cents`, as an aggregate. It adds two longs per row, which is much faster than one decimal."""
+    """The exact sum of `cents`, as an aggregate. It adds three longs per row, which is much faster than one decimal."""
     clear, unclear = _clear_cents(amount), _cents_by_decimal_value(amount)
-    low = F.coalesce(clear, (unclear % _LARGE_CENTS).cast("bigint"))
-    high = F.when(clear.isNotNull(), 0).otherwise(F.call_function("div", unclear, F.lit(_LARGE_CENTS)))
-    return F.sum(high).cast("decimal(20,0)") * _LARGE_CENTS + F.sum(low)
+    is_large = F.abs(amount) >= _LARGE_CENTS / 200
+    low = F.sum(F.coalesce(clear % _LARGE_CENTS, (unclear % _LARGE_CENTS).cast("bigint")))
+    middle, high = (
+        F.sum(F.when(is_large, F.call_function("div", digits, F.lit(unit))).otherwise(0)).cast("decimal(19,0)") * unit
+        for digits, unit in ((unclear % _VAST_CENTS, _LARGE_CENTS), (unclear, _VAST_CENTS))
+    )
+    return high + middle + low
+
+
+@dataclass(frozen=True)
+class Total:
+    """A sum of finite amounts of any size: exact ``cents``, plus the ``excess`` euros of amounts of 1e26 and more.
+
+    Either part is null if it has no amount. Figures are exact unless there is an excess; then they are doubles.
+    """
+
+    cents: Column
+    excess: Column
+
+    @classmethod
+    def of(cls, amount: Column) -> Total:
+        """The sum of ``amount`` over a group."""
+        return cls(total_cents(amount), F.sum(F.when(F.abs(amount) >= _EXCESS_EUROS, finite(amount))))
+
+    @classmethod
+    def named(cls, name: str) -> Total:
+        """The total that `alias` put into a column."""
+        return cls(F.col(f"{name}.cents"), F.col(f"{name}.excess"))
+
+    def alias(self, name: str) -> Column:
+        """Both parts as one column."""
+        return F.struct(self.cents.alias("cents"), self.excess.alias("excess")).alias(name)
+
+    def map(self, function: Callable[[Column], Column]) -> Total:
+        """The same aggregate or window ``function`` of both parts."""
+        return Total(function(self.cents), function(self.excess))
+
+    @property
+    def euros(self) -> Column:
+        """The total as a double; null without any amount."""
+        return F.coalesce(euros(self.cents) + self.excess, euros(self.cents), self.excess)
+
+    @property
+    def order(self) -> Column:
+        """A value that sorts as the exact total does, and lowest without any amount."""
+        return F.struct(self.euros, F.zeroifnull(self.excess), F.zeroifnull(self.cents))
+
+    def mean(self, count: Column) -> Column:
+        """The mean of the ``count`` amounts, rounded to the cent."""
+        rough = F.round(F.try_divide(self.euros, count), 2)
+        return F.when(self._is_exact, mean_amount(self.cents, count)).otherwise(rough)
+
+    def percentage_of(self, whole: Total) -> Column:
+        """100 times this total over ``whole``, rounded to 2 decimals; null for a whole of 0."""
+        rough = F.round(F.try_divide(self.euros, whole.euros) * 100, 2)
+        return F.when(self._is_exact & whole._is_exact, percentage(self.cents, whole.cents)).otherwise(rough)
+
+    def change_from(self, earlier: Total) -> Column:
+        """The difference to an ``earlier`` total in percent of that, rounded to 2 decimals; null if it is 0."""
+        exact = percentage(self.cents - earlier.cents, earlier.cents)
+        rough = F.round((F.try_divide(self.euros, earlier.euros) - 1) * 100, 2)
+        return F.when(self._is_exact & earlier._is_exact, exact).otherwise(rough)
+
+    @property
+    def _is_exact(self) -> Column:
+        return (F.zeroifnull(self.excess) == 0) & (F.abs(self.cents) < _SCALABLE_CENTS)
 
 
 def euros(whole_cents: Column) -> Column:

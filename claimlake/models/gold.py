@@ -1,11 +1,13 @@
 """The gold models: KPIs of the silver claims per month and per provider. Nulls form groups of their own."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimlake.functions.money import percentage
 from claimlake.models.silver import by_clean_type
 from claimlake.operators.median import with_exact_median
+from claimlake.operators.sizing import pin
+from claimlake.operators.skew import join_lookup
 
 MONTH_AND_TYPE = ("anio_mes", "tipo_seguro")
 _PROVIDER_AND_TYPE = ("codigo_proveedor", "tipo_seguro")
@@ -55,7 +57,9 @@ def provider_kpis(silver: DataFrame) -> DataFrame:
         F.min("first").alias("primer_siniestro"),
         F.max("last").alias("ultimo_siniestro"),
     )
-    of_type = providers.withColumn("_of_type", F.sum("total_siniestros").over(Window.partitionBy("tipo_seguro")))
+    providers = pin(providers)
+    types = providers.groupBy("tipo_seguro").agg(F.sum("total_siniestros").alias("_of_type"))
+    of_type = join_lookup(providers, types, ["tipo_seguro"], match_nulls=True)
     share = percentage(F.col("total_siniestros"), F.col("_of_type"))
     return of_type.withColumn("porcentaje_tipo_seguro", share).drop("_of_type")
 

@@ -5,24 +5,33 @@ as many tasks as there are groups.
 """
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimlake.operators.sizing import pin
 from claimlake.operators.skew import join_lookup
-from claimlake.sources.scratch import materialize
+from claimlake.sources.scratch import materialize, releases_scratch
 
 # Fine enough to give every cent a cell of its own once a range spans less than 20,000.
 HISTOGRAM_CELLS = 2**21
 
+# Sums and squares of vast values overflow a double, so they are taken on a smaller scale.
+_VAST, _VAST_SCALE = 1e100, 2.0**-600
+
 
 def group_statistics(rows: DataFrame, key: str, value: Column, *extra: Column) -> DataFrame:
     """Mean (media) and sample standard deviation (desviacion) of ``value`` per key, with ``extra`` aggregates."""
+    # Where a figure overflows, the values that are not vast lie far below its last digit.
+    scaled = F.when(F.abs(value) > _VAST, value * _VAST_SCALE).when(value.isNotNull(), 0.0)
+
+    def without_overflow(statistic: Callable[[Column], Column]) -> Column:
+        return F.when(F.abs(statistic(value)) < math.inf, statistic(value)).otherwise(statistic(scaled) / _VAST_SCALE)
+
     # A sum of equal doubles can drift, which would put every one of them beyond a deviation of zero.
-    mean = F.greatest(F.min(value), F.least(F.avg(value), F.max(value)))
-    # Squares that overflow give NaN, which Spark orders above every number: all values would lie below the range.
-    deviation = F.nanvl(F.stddev_samp(value), F.lit(math.inf))
+    mean = F.greatest(F.min(value), F.least(without_overflow(F.avg), F.max(value)))
+    deviation = without_overflow(F.stddev_samp)
     return rows.groupBy(key).agg(mean.alias("media"), deviation.alias("desviacion"), *extra)
 
 
@@ -43,6 +52,7 @@ def with_outlier_class(rows: DataFrame, key: str, value: Column, deviations: flo
     return with_statistics.withColumn("tipo_outlier", outlier_class(value, deviations))
 
 
+@releases_scratch
 def clip_until_stable(
     rows: DataFrame, key: str, value: str, deviations: float, cells: int = HISTOGRAM_CELLS
 ) -> DataFrame:
@@ -73,16 +83,18 @@ def clip_until_stable(
 
 
 def _histogram(counts: DataFrame, ranges: DataFrame, key: str, cells: int) -> DataFrame:
-    """Count, extent and moments of each cell; moments are about the cell's edge to keep their precision."""
+    """Count, extent and moments of each cell. Moments are about the cell's edge, for precision, and on its scale."""
     width = f"((_high - _low) / {cells})"
     kept = join_lookup(counts, ranges.where(f"{width} > 0"), [key]).where("_value BETWEEN _low AND _high")
-    placed = kept.withColumn("edge", F.expr(f"_low + floor((_value - _low) / {width}) * {width}"))
-    return placed.groupBy(key, "ronda", "edge").agg(
+    edge = F.expr(f"least(_low + floor((_value - _low) / {width}) * {width}, _high)")
+    scale = F.when(F.abs("_value") > _VAST, _VAST_SCALE).otherwise(1.0)
+    placed = kept.withColumns({"edge": edge, "scale": scale})
+    return placed.groupBy(key, "ronda", "edge", "scale").agg(
         F.sum("_rows").alias("rows"),
         F.min("_value").alias("least"),
         F.max("_value").alias("greatest"),
-        F.expr("sum(_rows * (_value - edge))").alias("offsets"),
-        F.expr("sum(_rows * pow(_value - edge, 2))").alias("squares"),
+        F.expr("sum(_rows * ((_value - edge) * scale))").alias("offsets"),
+        F.expr("sum(_rows * pow((_value - edge) * scale, 2))").alias("squares"),
     )
 
 
@@ -94,13 +106,15 @@ def _exact_passes(histogram: DataFrame, key: str, deviations: float) -> DataFram
 
         name, number = group
         shift = cells.offsets / cells.rows
-        cells["centre"] = (cells.edge + shift).clip(cells.least, cells.greatest)
+        cells["centre"] = (cells.edge + shift / cells.scale).clip(cells.least, cells.greatest)
         cells["spread"] = (cells.squares - cells.offsets * shift).clip(lower=0).where(cells.least < cells.greatest, 0)
         passes, splits_cell = [], False
         while not splits_cell and cells.least.min() < cells.greatest.max():
-            size = cells.rows.sum()
-            mean = (cells.rows * cells.centre).sum() / size
-            deviation = ((cells.spread + cells.rows * (cells.centre - mean) ** 2).sum() / (size - 1)) ** 0.5
+            size, scale = cells.rows.sum(), cells.scale.min()
+            centre, spread = cells.centre * scale, cells.spread * (scale / cells.scale) ** 2
+            mean = (cells.rows * centre).sum() / size
+            deviation = ((spread + cells.rows * (centre - mean) ** 2).sum() / (size - 1)) ** 0.5
+            mean, deviation = float(mean / scale), float(deviation / scale)
             low = max(cells.least.min(), mean - deviations * deviation)
             high = min(cells.greatest.max(), mean + deviations * deviation)
             stays = (cells.least >= low) & (cells.greatest <= high)

@@ -7,24 +7,26 @@ Every window here runs over aggregated rows, never over claims.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimlake.functions.money import euros, finite, mean_amount, percentage, total_cents
+from claimlake.functions.money import Total, finite, percentage
 from claimlake.models.silver import by_clean_type
+from claimlake.operators.ordered import with_descending_rank
+from claimlake.operators.sizing import pin
 from claimlake.reports.silver import with_calendar
 
 
 def kpi_by_type(claims: DataFrame) -> DataFrame:
     """Volume, total cost, mean cost and share of all cost per type as stored, costliest first."""
-    types = _costs(claims, "tipo_seguro")
-    # The total keeps all three figures so that Spark computes it from the same shuffle instead of a second scan.
-    overall = types.agg(F.struct(*[F.sum(name).alias(name) for name in ("rows", "amounts", "cents")])).scalar()
+    types, cost = _costs(claims, "tipo_seguro"), Total.named("cost")
+    # The total keeps all figures so that Spark computes it from the same shuffle instead of a second scan.
+    overall = types.agg(F.struct(F.sum("rows"), F.sum("amounts"), cost.map(F.sum).alias("cost"))).scalar()
     return (
         types.withColumn("overall", overall)
         .select(
             "tipo_seguro",
             F.col("rows").alias("total_siniestros"),
-            euros(F.col("cents")).alias("total_coste"),
-            mean_amount(F.col("cents"), F.col("amounts")).alias("coste_medio"),
-            percentage(F.col("cents"), F.col("overall.cents")).alias("pct_sobre_total"),
+            cost.euros.alias("total_coste"),
+            cost.mean(F.col("amounts")).alias("coste_medio"),
+            cost.percentage_of(Total.named("overall.cost")).alias("pct_sobre_total"),
         )
         .orderBy(F.desc("total_coste"), "tipo_seguro")
     )
@@ -32,16 +34,16 @@ def kpi_by_type(claims: DataFrame) -> DataFrame:
 
 def yearly_change(claims: DataFrame) -> DataFrame:
     """Cost per type as stored and accident year, and its change in percent against the previous year on record."""
-    years = _costs(with_calendar(claims), "tipo_seguro", "anio_accidente")
-    previous = F.lag("cents").over(Window.partitionBy("tipo_seguro").orderBy("anio_accidente"))
+    years, cost = _costs(with_calendar(claims), "tipo_seguro", "anio_accidente"), Total.named("cost")
+    previous = F.lag("cost").over(Window.partitionBy("tipo_seguro").orderBy("anio_accidente"))
     return (
         years.withColumn("previous", previous)
         .select(
             "tipo_seguro",
             "anio_accidente",
             F.col("rows").alias("total_siniestros"),
-            euros(F.col("cents")).alias("coste_total"),
-            percentage(F.col("cents") - F.col("previous"), F.col("previous")).alias("variacion_pct_anual"),
+            cost.euros.alias("coste_total"),
+            cost.change_from(Total.named("previous")).alias("variacion_pct_anual"),
         )
         .orderBy("tipo_seguro", "anio_accidente")
     )
@@ -49,44 +51,40 @@ def yearly_change(claims: DataFrame) -> DataFrame:
 
 def provider_rank(claims: DataFrame) -> DataFrame:
     """Providers ranked by cost within each type as stored. Ties share a rank and leave a gap."""
-    return (
-        _costs(claims, "tipo_seguro", "codigo_proveedor")
-        .select(
-            "tipo_seguro",
-            "codigo_proveedor",
-            F.col("rows").alias("siniestros"),
-            euros(F.col("cents")).alias("coste_total"),
-            F.rank().over(Window.partitionBy("tipo_seguro").orderBy(F.desc("cents"))).alias("ranking_por_tipo"),
-        )
-        .orderBy("tipo_seguro", "ranking_por_tipo", "codigo_proveedor")
-    )
+    keys, cost = ("tipo_seguro", "codigo_proveedor"), Total.named("cost")
+    figures = F.col("rows").alias("siniestros"), cost.euros.alias("coste_total"), cost.order.alias("order")
+    providers = pin(_costs(claims, *keys).select(*keys, *figures))
+    ranked = with_descending_rank(providers, ["tipo_seguro"], "order", "ranking_por_tipo").drop("order")
+    return ranked.orderBy("tipo_seguro", "ranking_por_tipo", "codigo_proveedor")
 
 
 def top_providers(silver: DataFrame, count: int = 10) -> DataFrame:
     """The ``count`` pairs of provider and type with the highest cost, numbered from 1 (puesto)."""
-    order = F.desc("cents"), F.asc_nulls_last("codigo_proveedor"), F.asc_nulls_last("tipo_seguro")
-    top = _costs(by_clean_type(silver), "codigo_proveedor", "tipo_seguro").orderBy(*order).limit(count)
+    cost = Total.named("cost")
+    order = F.desc("order"), F.asc_nulls_last("codigo_proveedor"), F.asc_nulls_last("tipo_seguro")
+    providers = _costs(by_clean_type(silver), "codigo_proveedor", "tipo_seguro").withColumn("order", cost.order)
+    top = providers.orderBy(*order).limit(count)
     return top.select(
         F.row_number().over(Window.orderBy(*order)).alias("puesto"),
         "codigo_proveedor",
         "tipo_seguro",
         F.col("rows").alias("total_siniestros"),
-        euros(F.col("cents")).alias("importe_total"),
+        cost.euros.alias("importe_total"),
     )
 
 
 def seasonal_index(silver: DataFrame) -> DataFrame:
     """Each calendar month's share, in percent, of its type's claims and cost."""
-    of_type = Window.partitionBy("tipo_seguro")
+    of_type, cost = Window.partitionBy("tipo_seguro"), Total.named("cost")
+    all_cost = cost.map(lambda part: F.sum(part).over(of_type)).alias("all_cost")
     months = _costs(by_clean_type(silver), "tipo_seguro", "mes_accidente")
-    months = months.withColumns({"all_rows": F.sum("rows").over(of_type), "all_cents": F.sum("cents").over(of_type)})
-    return months.select(
+    return months.select("*", F.sum("rows").over(of_type).alias("all_rows"), all_cost).select(
         "tipo_seguro",
         "mes_accidente",
         F.col("rows").alias("siniestros"),
-        euros(F.col("cents")).alias("importe_total"),
+        cost.euros.alias("importe_total"),
         percentage(F.col("rows"), F.col("all_rows")).alias("indice_siniestros"),
-        percentage(F.col("cents"), F.col("all_cents")).alias("indice_importe"),
+        cost.percentage_of(Total.named("all_cost")).alias("indice_importe"),
     )
 
 
@@ -107,8 +105,8 @@ def rollup(silver: DataFrame) -> DataFrame:
 
 
 def _costs(claims: DataFrame, *keys: str) -> DataFrame:
-    """Per group its rows, its finite amounts and their sum in cents."""
+    """Per group its rows, its finite amounts and their `Total` (cost)."""
     amount = F.col("importe_reclamado")
     return claims.groupBy(*keys).agg(
-        F.count("*").alias("rows"), F.count(finite(amount)).alias("amounts"), total_cents(amount).alias("cents")
+        F.count("*").alias("rows"), F.count(finite(amount)).alias("amounts"), Total.of(amount).alias("cost")
     )

@@ -3,11 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimlake.functions.money import cents, euros, finite, mean_amount, total_cents
+from claimlake.functions.money import Total, cents, euros, finite
 from claimlake.models.silver import by_clean_type
 from claimlake.operators.outliers import clip_until_stable, group_statistics, with_outlier_class
 
 _AMOUNT, _CLEAN_TYPE = "importe_reclamado", "tipo_seguro_normalizado"
+# Counted in units of so many cents, whole cents stay exact as doubles and no finite amount overflows.
+_UNIT_CENTS = 128
 
 
 def amount_statistics(silver: DataFrame) -> DataFrame:
@@ -19,11 +21,13 @@ def amount_statistics(silver: DataFrame) -> DataFrame:
 def high_impact_claims(claims: DataFrame, deviations: float = 2) -> DataFrame:
     """Claims more than ``deviations`` above the mean of their type as stored, with its statistics to the cent."""
     amount = F.col(_AMOUNT)
-    priced = claims.where(finite(amount).isNotNull()).withColumn("_cents", cents(amount).cast("double"))
-    exact_mean = mean_amount(total_cents(amount), F.count("*")).alias("media_tipo")
-    classed = with_outlier_class(priced, "tipo_seguro", F.col("_cents"), deviations, exact_mean)
-    high = classed.where("tipo_outlier = 'OUTLIER_SUPERIOR'")
-    shown = high.select(*claims.columns, "media_tipo", euros(F.round("desviacion")).alias("stddev_tipo"))
+    units = F.coalesce(cents(amount).cast("double") / _UNIT_CENTS, amount * (100 / _UNIT_CENTS))
+    priced = claims.where(finite(amount).isNotNull()).withColumn("_units", units)
+    exact_mean = Total.of(amount).mean(F.count("*")).alias("media_tipo")
+    classed = with_outlier_class(priced, "tipo_seguro", F.col("_units"), deviations, exact_mean)
+    high, deviation = classed.where("tipo_outlier = 'OUTLIER_SUPERIOR'"), F.col("desviacion")
+    in_euros = F.coalesce(finite(euros(F.round(deviation * _UNIT_CENTS))), deviation * (_UNIT_CENTS / 100))
+    shown = high.select(*claims.columns, "media_tipo", in_euros.alias("stddev_tipo"))
     return _sorted(shown, "tipo_seguro", amount.desc())
 
 

@@ -12,13 +12,13 @@ from claimlake.operators import expectations
 from claimlake.operators.components import connected_components
 from claimlake.operators.expectations import AcceptedValues, NotNull, Unique
 from claimlake.operators.median import with_exact_median
-from claimlake.operators.ordered import OrderedGroups, last_per_key, with_id_position
+from claimlake.operators.ordered import OrderedGroups, last_per_key, with_descending_rank, with_id_position
 from claimlake.operators.outliers import HISTOGRAM_CELLS, clip_until_stable, with_outlier_class
 from claimlake.operators.sizing import pin, spread_over_cores
 from claimlake.operators.skew import hot_keys, join_lookup
 from claimlake.plans import analysis, gold
 from claimlake.plans.validation import VALIDATE_CLAIMS_SQL
-from claimlake.sources.scratch import ScratchTables
+from claimlake.sources.scratch import ScratchTables, materialize
 from tests import brute_force
 from tests.brute_force import grouped
 from tests.support import assert_same_rows, physical_plan, rows_of, settings, sql_rows
@@ -182,18 +182,37 @@ def test_duplicate_groups_follow_chains_of_claims_and_accidents(spark, data_dir)
     assert_same_rows(analysis.duplicate_claim_groups(spark, data_dir), expected)
 
 
-def test_equal_values_and_an_overflowing_deviation_give_no_outliers(spark):
-    groups = {"equal": [0.1] * 30, "overflowing": [*range(1, 40), 1e300, 1.7e308, 1.7e308]}
+def test_outliers_are_found_among_vast_values_and_none_among_equal_ones(spark):
+    groups = {"equal": [0.1] * 30, "square": [*range(1, 40), 1e200], "sum": [*range(1, 40), 1e300, 1.7e308, 1.7e308]}
     rows = [(key, float(value)) for key, values in groups.items() for value in values]
-    classed = with_outlier_class(spark.createDataFrame(rows, "key string, v double"), "key", F.col("v"), 3)
-    assert {row["tipo_outlier"] for row in rows_of(classed)} == {"NORMAL"}
+    classed = rows_of(with_outlier_class(spark.createDataFrame(rows, "key string, v double"), "key", F.col("v"), 3))
+    assert sorted(row["v"] for row in classed if row["tipo_outlier"] != "NORMAL") == [1e200, 1.7e308, 1.7e308]
+    for row in classed:
+        expected = statistics.mean(groups[row["key"]]), statistics.stdev(groups[row["key"]])
+        assert (row["media"], row["desviacion"]) == pytest.approx(expected)
+
+
+def test_ranks_share_ties_and_put_nulls_last(spark, either_size):
+    rows = [("hot" if number % 5 else None, number % 17 or None) for number in range(90)]
+    ranked = with_descending_rank(spark.createDataFrame(rows, "key string, v int"), ["key"], "v", "rank")
+    expected = [
+        {"key": key, "v": value, "rank": 1 + sum(k == key and (v or 0) > (value or 0) for k, v in rows)}
+        for key, value in rows
+    ]
+    assert_same_rows(ranked, expected)
+
+
+def test_a_hot_key_is_spread_even_if_its_rows_share_a_partition(spark, events_frame, as_if_huge):
+    lookup = spark.createDataFrame([("hot", "a")], "key string, label string")
+    with settings(spark, UNMERGED_TASKS):
+        assert largest_task_share(join_lookup(materialize(events_frame.coalesce(1)), lookup, ["key"])) < 0.3
 
 
 def clipped_one_pass_at_a_time(rows: list[dict], value: str) -> list[dict]:
     removed = []
     while len({row[value] for row in rows}) > 1:
         amounts = np.array([row[value] for row in rows])
-        mean, deviation = float(amounts.mean()), float(amounts.std(ddof=1))
+        mean, deviation = statistics.mean(amounts.tolist()), statistics.stdev(amounts.tolist())
         is_out = np.abs(amounts - mean) > 3 * deviation
         if not is_out.any():
             break
@@ -211,6 +230,7 @@ def test_clipping_is_exact_however_coarse_the_histogram(spark, cells):
         "both sides": [rng.gauss(3000, 1) for _ in range(200)] + [5.0, 2900.0, 3030.0, 1e12],
         "equal after one": [0.1] * 50 + [9.0],
         "alone": [1.0],
+        "vast": [rng.uniform(1, 9) for _ in range(60)] + [500.0, 1e200, 1.7e308],
     }
     rows = {key: [{"key": key, "v": value} for value in values] for key, values in groups.items()}
     frame = spark.createDataFrame([row for group in rows.values() for row in group], "key string, v double")
