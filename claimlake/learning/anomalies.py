@@ -15,7 +15,7 @@ from claimlake.functions.text import normalised_type
 from claimlake.operators.sizing import pin
 from claimlake.operators.skew import join_lookup
 from claimlake.reports.timelines import with_claimant_history
-from claimlake.sources.scratch import materialize
+from claimlake.sources.scratch import materialize, releases_scratch
 
 # The tail of each trait, from the claims in a level and in the levels below and above it, itself included.
 # Amount and delay are unusual at both ends, a history only when long, a provider only when little used.
@@ -29,6 +29,7 @@ _CLAIM = ("fila_id", "oficina_id", "siniestro_id", "tipo_seguro")
 _EVIDENCE = ("importe_reclamado", "codigo_proveedor", "demora_dias", "previos_365d")
 
 
+@releases_scratch
 def anomaly_scores(accepted: DataFrame) -> DataFrame:
     """Every accepted claim with its traits, their rarities, its score (puntuacion) and its rarest trait."""
     levels = {
@@ -68,20 +69,26 @@ def _log_level(value: Column, steps_per_doubling: int) -> Column:
 
 
 def _rarities(levelled: DataFrame) -> DataFrame:
-    """The rarity of every level of every trait within each type."""
+    """The rarity of every level of every trait within each type.
+
+    Providers are ordered by their number of claims, and all with the same number are one row of the windows.
+    """
     levels = levelled.unpivot("tipo_seguro", list(_TAILS), "trait", "level")
     histogram = levels.groupBy("tipo_seguro", "trait", "level").agg(F.count("*").alias("claims"))
+    position = F.expr("if(trait = 'proveedor' AND level IS NOT NULL, claims, level)")
+    histogram, keys = pin(histogram.withColumn("position", position)), ["tipo_seguro", "trait", "position"]
     of_trait = Window.partitionBy("tipo_seguro", "trait")
-    position = F.expr("if(trait = 'proveedor', claims, level)")
-    known = F.expr("if(level IS NULL, 0, claims)")
-    tails = histogram.withColumns(
+    known = F.expr("if(position IS NULL, 0, claims)")
+    positions = histogram.groupBy(*keys).agg(F.sum("claims").alias("claims"))
+    tails = positions.withColumns(
         {
-            "below": F.sum(known).over(of_trait.orderBy(position)),
-            "above": F.sum(known).over(of_trait.orderBy(position.desc())),
+            "below": F.sum(known).over(of_trait.orderBy("position")),
+            "above": F.sum(known).over(of_trait.orderBy(F.desc("position"))),
             "total": F.sum("claims").over(of_trait),
         }
     )
-    tail = F.when(F.col("level").isNull(), F.col("claims"))
+    tail = F.when(F.col("position").isNull(), F.col("claims"))
     for trait, expression in _TAILS.items():
         tail = tail.when(F.col("trait") == trait, F.least(F.expr(expression), "total"))
-    return tails.select("tipo_seguro", "trait", "level", F.log10(F.col("total") / tail).alias("rarity"))
+    rarities = tails.select(*keys, F.log10(F.col("total") / tail).alias("rarity"))
+    return join_lookup(histogram, rarities, keys, match_nulls=True).select("tipo_seguro", "trait", "level", "rarity")

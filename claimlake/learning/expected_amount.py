@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimlake.models.silver import by_clean_type
@@ -106,15 +106,15 @@ def _shrunk_means(cells: DataFrame, level: str) -> DataFrame:
         F.expr("sum(n * y) / sum(n)").alias("mean"),
         F.expr("greatest(sum(n * (variance + y * y)) - pow(sum(n * y), 2) / sum(n), 0)").alias("squares"),
     )
-
-    def total(expression: str) -> Column:
-        return F.sum(F.expr(expression)).over(Window.partitionBy("tipo_seguro"))
-
-    centred = levels.withColumns(
-        {"centre": total("n * mean") / total("n"), "within": F.try_divide(total("squares"), total("n - 1"))}
+    types = levels.groupBy("tipo_seguro").agg(
+        F.expr("sum(n * mean) / sum(n)").alias("centre"),
+        F.expr("try_divide(sum(squares), sum(n - 1))").alias("within"),
+        F.expr("sum(n * mean * mean) - pow(sum(n * mean), 2) / sum(n)").alias("explained"),
+        F.expr("sum(n) - sum(pow(n, 2)) / sum(n)").alias("evidence"),
+        F.count("*").alias("levels"),
     )
-    explained = total("n * pow(mean - centre, 2) - within") + F.col("within")
-    between = F.try_divide(explained, total("n") - total("pow(n, 2)") / total("n"))
+    centred = join_lookup(levels, pin(types), ["tipo_seguro"], match_nulls=True)
+    between = F.expr("try_divide(explained - (levels - 1) * within, evidence)")
     trust = "if(between > 0, between / (between + within / n), 0)"
     return centred.withColumn("between", between).selectExpr(
         "tipo_seguro", level, "n", "centre", f"{trust} * (mean - centre) AS effect"

@@ -1,6 +1,6 @@
 """A year of monthly claim counts per line of business, as a yearly level times a seasonal share."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimlake.models.silver import by_clean_type
@@ -9,21 +9,27 @@ from claimlake.models.silver import by_clean_type
 _GROWTH_PRIOR, _SEASON_PRIOR = 20, 20
 # A month with this many times its usual claims saw a catastrophe, which says nothing about the season.
 _CATASTROPHE = 3
+# Keeps a count that is carried over many centuries finite.
+_MOST_CLAIMS = 1e300
 
 
-def monthly_volume(silver: DataFrame, types: DataFrame, year: int, history_years: int = 5) -> DataFrame:
-    """Forecast (previstos) and actual (reales) claims per type and month of ``year``, learned from earlier years.
+def monthly_volume(silver: DataFrame, types: DataFrame, year: int) -> DataFrame:
+    """Forecast (previstos) and actual (reales) claims per type and month of ``year``, from all earlier years.
 
-    The level carries each past year forward by the median yearly growth and takes the median again, so that a
-    partial first year or a few stray dates do not bend it. Windows see twelve rows per type and year.
+    The level carries each past year forward by the median yearly growth and takes the median again. In these medians a
+    year weighs the square of its months with claims, so that a partial first year or stray dates do not bend them.
+    Windows see twelve rows per type and year.
     """
     keys = ["tipo_seguro", "year", "month"]
     dated = by_clean_type(silver).withColumns({"year": F.year("dia"), "month": F.month("dia")})
-    counts = dated.groupBy(*keys).agg(F.count("*").alias("claims"))
-    years = types.selectExpr("tipo_seguro", f"explode(sequence({year - history_years}, {year})) AS year")
-    calendar = years.selectExpr("*", "explode(sequence(1, 12)) AS month")
-    months = calendar.join(counts, keys, "left").fillna(0, "claims")
-    months = _without_catastrophes(months.withColumn("known", F.expr(f"if(year < {year}, claims, 0)")))
+    counts = dated.where(F.col("year") <= year).groupBy(*keys).agg(F.count("*").alias("claims"))
+    counts = counts.join(types, "tipo_seguro", "left_semi").union(types.selectExpr("tipo_seguro", f"{year}", "1", "0L"))
+    by_month = F.array(*[F.expr(f"sum(if(month = {month}, claims, 0))") for month in range(1, 13)])
+    years = counts.groupBy("tipo_seguro", "year").agg(by_month.alias("by_month"))
+    weight = f"if(year < {year}, int(pow(size(array_remove(by_month, 0L)), 2)), 0) AS weight"
+    months = years.selectExpr("tipo_seguro", "year", weight, "posexplode(by_month) AS (month, claims)")
+    months = months.withColumns({"month": F.col("month") + 1, "known": F.expr(f"if(year < {year}, claims, 0)")})
+    months = _without_catastrophes(months)
 
     of_type = Window.partitionBy("tipo_seguro")
     by_year = of_type.orderBy("year")
@@ -31,14 +37,16 @@ def monthly_volume(silver: DataFrame, types: DataFrame, year: int, history_years
         {
             "total": F.nullifzero(F.sum("known").over(by_year.rangeBetween(0, 0))),
             "previous": F.nullifzero(F.sum("known").over(by_year.rangeBetween(-1, -1))),
+            "pair_weight": F.min("weight").over(by_year.rangeBetween(-1, 0)),
             "share": (F.sum("known").over(Window.partitionBy("tipo_seguro", "month")) + _SEASON_PRIOR)
             / (F.sum("known").over(of_type) + 12 * _SEASON_PRIOR),
             "on_sale": F.max(F.expr(f"year = {year - 1} AND known > 0")).over(of_type),
         }
     )
-    growth = F.median((F.col("total") + _GROWTH_PRIOR) / (F.col("previous") + _GROWTH_PRIOR)).over(of_type)
+    growth = _median((F.col("total") + _GROWTH_PRIOR) / (F.col("previous") + _GROWTH_PRIOR), "pair_weight")
     carried = F.col("total") * F.pow(F.coalesce("growth", F.lit(1.0)), year - F.col("year"))
-    levelled = months.withColumn("growth", growth).withColumn("level", F.median(carried).over(of_type))
+    level = _median(F.least(carried, F.lit(_MOST_CLAIMS)), "weight")
+    levelled = months.withColumn("growth", growth.over(of_type)).withColumn("level", level.over(of_type))
     return levelled.where(F.col("year") == year).selectExpr(
         "tipo_seguro",
         "format_string('%04d-%02d', year, month) AS anio_mes",
@@ -50,7 +58,12 @@ def monthly_volume(silver: DataFrame, types: DataFrame, year: int, history_years
 def _without_catastrophes(months: DataFrame) -> DataFrame:
     """Replace a ``known`` count that is far above those of its calendar month by the mean of the others."""
     same_month, count = Window.partitionBy("tipo_seguro", "month"), F.nullifzero("known")
-    limit = F.median(count).over(same_month) * _CATASTROPHE + _SEASON_PRIOR
+    limit = _median(count, "weight").over(same_month) * _CATASTROPHE + _SEASON_PRIOR
     flagged = months.withColumn("catastrophe", F.col("known") > limit)
-    ordinary = F.avg(F.when(~F.col("catastrophe"), count)).over(same_month)
+    weight = F.expr("if(catastrophe OR known = 0, 0, weight)")
+    ordinary = F.try_divide(F.sum(weight * count).over(same_month), F.sum(weight).over(same_month))
     return flagged.withColumn("known", F.when(F.col("catastrophe"), ordinary).otherwise(F.col("known")))
+
+
+def _median(value: Column, weight: str) -> Column:
+    return F.percentile(value, 0.5, F.col(weight))

@@ -27,13 +27,13 @@ def delay_triangle(silver: DataFrame) -> DataFrame:
     return cells.where("tipo_seguro IS NOT NULL AND mes IS NOT NULL")
 
 
-def completed_months(triangle: DataFrame, closed: date, months: int = 60) -> DataFrame:
-    """The last ``months`` accident months as known when the month of ``closed`` ended, and as expected in the end.
+def completed_months(triangle: DataFrame, closed: date) -> DataFrame:
+    """Every accident month as known when the month of ``closed`` ended, and as expected in the end.
 
     Claims accepted later play no part. A month without any known claim gets no row.
     """
     aged = triangle.withColumn("age", _months_from(F.col("mes"), F.lit(closed)))
-    known = pin(aged.where(f"meses_demora <= age AND age < {months}"))
+    known = pin(aged.where("meses_demora <= age"))
     totals = known.groupBy("tipo_seguro", "mes", "age").agg(
         F.sum("siniestros").alias("siniestros"), F.sum("importe").alias("importe")
     )
@@ -48,18 +48,31 @@ def completed_months(triangle: DataFrame, closed: date, months: int = 60) -> Dat
 
 
 def _growth_to_come(known: DataFrame) -> DataFrame:
-    """Per type and age of a month, the factors by which its claims and its cost have yet to grow."""
-    steps = known.withColumn("age", F.explode(F.sequence("meses_demora", "age")))
-    older = Window.partitionBy("tipo_seguro").orderBy(F.desc("age")).rowsBetween(Window.unboundedPreceding, -1)
+    """Per type and age of a month, the factors by which its claims and its cost have yet to grow.
 
-    def step(measure: str) -> Column:
-        return F.expr(f"ln(sum({measure}) / sum({measure}) FILTER (WHERE meses_demora < age)) AS {measure}")
+    The factor of a delay is what it added over what the months that have reached it had before. That base is what all
+    months of at least this age hold, less what came with at least this delay: a running sum from the oldest month on.
+    So each cell of the triangle makes two rows, however old its month is.
+    """
+    measures = ("siniestros", "importe")
+    events = known.selectExpr("tipo_seguro", *measures, "stack(2, age, 1, meses_demora, -1) AS (age, sign)")
+    steps = events.groupBy("tipo_seguro", "age").agg(
+        *[F.expr(f"sum({measure} * sign) AS {measure}_net") for measure in measures],
+        *[F.expr(f"sum({measure}) FILTER (WHERE sign < 0) AS {measure}_added") for measure in measures],
+    )
+    from_oldest = Window.partitionBy("tipo_seguro").orderBy(F.desc("age"))
+    base = {measure: F.sum(f"{measure}_net").over(from_oldest) for measure in measures}
+
+    def log_factor(measure: str) -> Column:
+        has_base = (base["siniestros"] > 0) & (base[measure] > 0)
+        return F.when(has_base, F.log1p(F.col(f"{measure}_added") / base[measure])).alias(measure)
 
     def to_come(measure: str) -> Column:
-        return F.exp(F.zeroifnull(F.sum(measure).over(older))).alias(f"{measure}_growth")
+        later_steps = F.sum(measure).over(from_oldest.rowsBetween(Window.unboundedPreceding, -1))
+        return F.exp(F.zeroifnull(later_steps)).alias(f"{measure}_growth")
 
-    factors = steps.groupBy("tipo_seguro", "age").agg(step("siniestros"), step("importe"))
-    return factors.select("tipo_seguro", "age", to_come("siniestros"), to_come("importe"))
+    factors = steps.select("tipo_seguro", "age", *map(log_factor, measures))
+    return factors.select("tipo_seguro", "age", *map(to_come, measures))
 
 
 def _months_from(start: Column, end: Column) -> Column:

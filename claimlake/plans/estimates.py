@@ -11,6 +11,7 @@ from claimlake.models.silver import silver_claims
 from claimlake.models.warehouse import Warehouse
 from claimlake.plans.inputs import SILVER, accepted, output_folder, silver
 from claimlake.reports import approximate
+from claimlake.sources.scratch import releases_scratch
 from claimlake.sources.tables import read_table
 
 # The last accident year on record. Models learn from the years before it and are tried on it.
@@ -34,6 +35,7 @@ def approx_provider_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return approximate.provider_quantiles(silver(spark, data_dir), read_table(spark, data_dir, "providers"))
 
 
+@releases_scratch
 def expected_amount_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn and store the model of expected amounts, and score the later claims with the stored model."""
     claims, cutoff = silver(spark, data_dir), date(HELD_OUT_YEAR, 1, 1)
@@ -68,12 +70,12 @@ def late_claims_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 LATE_CLAIMS_ESTIMATE_SQL = f"""WITH known AS (
     SELECT *, date_diff('month', mes, DATE '{HELD_OUT_YEAR}-12-01') AS age FROM ({FILING_DELAY_TRIANGLE_SQL})
-    WHERE meses_demora <= age AND age < 60
+    WHERE meses_demora <= age
 ),
 factors AS (
     SELECT tipo_seguro, step, sum(siniestros) / sum(siniestros) FILTER (meses_demora < step) AS of_claims,
         sum(importe) / sum(importe) FILTER (meses_demora < step) AS of_cost
-    FROM known JOIN range(60) steps (step) ON step BETWEEN meses_demora AND age GROUP BY ALL
+    FROM known JOIN (SELECT DISTINCT meses_demora AS step FROM known) ON step BETWEEN meses_demora AND age GROUP BY ALL
 ),
 months AS (SELECT tipo_seguro, mes, age, sum(siniestros)::BIGINT AS n, sum(importe) AS cost FROM known GROUP BY ALL)
 SELECT m.tipo_seguro, mes, n AS siniestros, cost AS importe,

@@ -157,6 +157,32 @@ def test_a_past_catastrophe_hardly_moves_the_forecast(spark, test_data):
     assert np.abs(after - usual).sum() < 0.03 * usual.sum()
 
 
+def test_a_sixth_year_of_history_counts_and_stray_dates_hardly_do(spark, test_data):
+    data_dir = str(test_data / "sf0.01")
+    claims, types = inputs.accepted(spark, data_dir), read_table(spark, data_dir, "insurance_types")
+    sixth = claims.where("fecha_accidente LIKE '2021-%'").withColumn("year", F.lit(2019))
+    stray = claims.where("fecha_accidente LIKE '2021-01-%'").withColumn("year", 1000 + F.col("fila_id") % 900)
+
+    def forecast_with(extra) -> np.ndarray:
+        moved = extra.withColumn("fecha_accidente", F.expr("year || substr(fecha_accidente, 5)")).drop("year")
+        months = forecast.monthly_volume(silver_claims(claims.union(moved)), types, CUTOFF.year)
+        return np.array([row["previstos"] for row in rows_of(months.orderBy("tipo_seguro", "anio_mes"))])
+
+    usual = forecast_with(sixth.limit(0))
+    assert np.abs(forecast_with(sixth) - usual).sum() > 0.005 * usual.sum()
+    assert np.abs(forecast_with(stray) - usual).sum() < 0.03 * usual.sum()
+
+
+def test_every_month_with_a_known_claim_is_completed(spark, test_data):
+    data_dir, closed = str(test_data / "sf0.01"), date(CUTOFF.year, 12, 31)
+    dated = [row for row in silver_rows(data_dir) if row["dia"] and row["tipo_seguro"] is not None]
+    known = [row for row in dated if max(row["dia"], row["aceptado_en"].date()) <= closed]
+    expected = Counter((row["tipo_seguro"], row["dia"].replace(day=1)) for row in known)
+    found = rows_of(estimates.late_claims_estimate(spark, data_dir))
+    assert {(row["tipo_seguro"], row["mes"]): row["siniestros"] for row in found} == expected
+    assert {1900, 2020} <= {month.year for _, month in expected}
+
+
 def test_later_claims_change_neither_model(spark, sample_dir):
     claims, types = inputs.silver(spark, sample_dir), read_table(spark, sample_dir, "insurance_types")
     later = claims.where(F.col("fecha_accidente") >= str(CUTOFF))
