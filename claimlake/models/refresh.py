@@ -1,6 +1,6 @@
 """Bringing the monthly KPIs from one lake version to another without rebuilding them all."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimlake.lake.layout import accident_year
@@ -8,21 +8,26 @@ from claimlake.models import gold
 from claimlake.models.silver import by_clean_type, silver_claims
 from claimlake.operators.sizing import pin
 from claimlake.operators.skew import join_lookup
+from claimlake.sources.scratch import materialize
 from claimlake.sources.versioned import VersionedTable
 
+_PARTITION_HASHES = 4096
+
 
 def refreshed_kpis(kpis: DataFrame, lake: VersionedTable, old: int, new: int) -> DataFrame:
     """The monthly KPIs of lake version ``new``, given the ``kpis`` of version ``old``."""
     groups = pin(changed_groups(lake, old, new))
     kept = join_lookup(kpis, groups, gold.MONTH_AND_TYPE, "left_anti", match_nulls=True)
-    return kept.unionByName(gold.monthly_kpis(_claims_of(silver_claims(lake.read(new)), groups)))
+    claims = _claims_of(silver_claims(lake.read(new)), groups)
+    # The median reads the claims several times, which should not repeat the join with deferred changes.
+    return kept.unionByName(gold.monthly_kpis(materialize(claims) if lake.commit_of(new).merges else claims))
 
 
 def changed_groups(lake: VersionedTable, old: int, new: int) -> DataFrame:
     """The months and types that a silver claim left or entered between two lake versions.
 
-    Only rows that the versions do not share count. Those that a compaction merely copied cancel out in a signed
-    sum of row hashes per group, so the two sides need no join.
+    Only rows that the versions do not share count. Those that were merely copied to new files cancel out in a
+    signed sum of row hashes per group, so the two sides need no join.
     """
 
     def signed(version: int, other: int, sign: int) -> DataFrame:
@@ -37,9 +42,14 @@ def changed_groups(lake: VersionedTable, old: int, new: int) -> DataFrame:
 def _claims_of(silver: DataFrame, groups: DataFrame) -> DataFrame:
     """The silver claims in ``groups``.
 
-    One number per affected partition of the lake is fetched for a filter that leaves all other folders unread.
+    Partitions are hashed to a fixed number of values. Those of the affected ones make a filter that leaves nearly all
+    other folders unread.
     """
-    wanted = groups.select(F.xxhash64("tipo_seguro", accident_year(F.col("anio_mes")))).distinct()
-    in_partitions = F.xxhash64("tipo_seguro", "anio_accidente").isin([partition for (partition,) in wanted.collect()])
+
+    def partition(year: Column) -> Column:
+        return F.pmod(F.xxhash64("tipo_seguro", year), _PARTITION_HASHES)
+
+    wanted = groups.select(partition(accident_year(F.col("anio_mes")))).distinct()
+    in_partitions = partition(F.col("anio_accidente")).isin([value for (value,) in wanted.collect()])
     candidates = by_clean_type(silver).where(in_partitions)
     return join_lookup(candidates, groups, gold.MONTH_AND_TYPE, "left_semi", match_nulls=True)

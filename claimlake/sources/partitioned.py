@@ -17,8 +17,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 from claimlake.operators.sizing import estimated_bytes
 from claimlake.session import default_settings, shuffle_partitions
 
-# The columns that `read` adds: the name of a row's file and its place in it.
-FILE, PLACE = "_file", "_place"
+# The columns that `read` adds: the values that name a row's folder, the name of its file and its place in that.
+FOLDER, FILE, PLACE = "_folder", "_file", "_place"
 
 _SHARED_FOLDER = "__DISPLACED__"
 _RESERVED_NAMES = ("", "__HIVE_DEFAULT_PARTITION__", _SHARED_FOLDER)
@@ -39,15 +39,16 @@ class Written:
     displaced: bool
 
 
-def write_clustered(rows: DataFrame, folder: str, partition_by: Sequence[str]) -> Written:
+def write_clustered(rows: DataFrame, folder: str, partition_by: Sequence[str], size: int | None = None) -> Written:
     """`write` the rows after bringing those of each partition together, so that few files result.
 
     Rebalancing gives a small partition one file and spreads a large one over as many tasks as it needs. It would
     leave a small write to a single task, though, and there the time goes into creating the files one by one.
+    ``size`` gives the rows' bytes where Spark cannot estimate them, as after a join.
     """
     if not partition_by:
         return write(rows, folder, partition_by)
-    spark, size = rows.sparkSession, estimated_bytes(rows)
+    spark, size = rows.sparkSession, size or estimated_bytes(rows)
     width = shuffle_partitions(spark)
     if size < _SMALL_WRITE_BYTES:
         return write(rows.repartition(min(width, _SMALL_WRITE_TASKS), *partition_by), folder, partition_by)
@@ -69,25 +70,32 @@ def write(rows: DataFrame, folder: str, partition_by: Sequence[str]) -> Written:
 
 
 def read(
-    spark: SparkSession, base: str, folders: Sequence[str], schema: StructType, displaced: Sequence[str] = ()
+    spark: SparkSession,
+    base: str,
+    folders: Sequence[str],
+    schema: StructType,
+    partition_by: Sequence[str] = (),
+    any_displaced: bool = False,
 ) -> DataFrame:
-    """The rows of some ``folders`` under ``base``. A filter on the partition columns skips whole folders.
+    """The rows of some ``folders`` under ``base``. A filter on the partition columns or FOLDER skips whole folders.
 
-    If any of the writes displaced a row, ``displaced`` must name the partition columns.
+    ``any_displaced`` must be true if one of the writes displaced a row.
     """
+    folder = F.array(*partition_by).cast("array<string>")
     if not folders:
         nothing = spark.createDataFrame([], schema).limit(0)
-        return nothing.withColumns({FILE: F.lit(""), PLACE: F.lit(0).cast("bigint")})
+        return nothing.withColumns({FOLDER: folder, FILE: F.lit(""), PLACE: F.lit(0).cast("bigint")})
 
+    displaced = partition_by if any_displaced else []
     stored = StructType([*schema.fields, *(StructField(_inside_file(name), StringType()) for name in displaced)])
     files = spark.read.schema(stored).option("basePath", base).parquet(*folders)
-    rows = files.withColumns({FILE: F.col("_metadata.file_name"), PLACE: F.col("_metadata.row_index")})
+    rows = files.withColumns({FOLDER: folder, FILE: F.col("_metadata.file_name"), PLACE: F.col("_metadata.row_index")})
     if displaced:
         in_shared_folder = F.col(displaced[0]).eqNullSafe(_SHARED_FOLDER)
         restored = rows.where(in_shared_folder).withColumns({name: F.col(_inside_file(name)) for name in displaced})
         # The last filter drops no row. It lets Spark skip the shared folder when asked for an ordinary partition.
         rows = rows.where(~in_shared_folder).union(restored.where(_is_displaced(displaced)))
-    return rows.select(*schema.names, FILE, PLACE)
+    return rows.select(*schema.names, FOLDER, FILE, PLACE)
 
 
 def _is_displaced(partition_by: Sequence[str]) -> Column:

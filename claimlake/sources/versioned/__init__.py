@@ -5,8 +5,9 @@ change takes effect when one small record, ``commits/<version>``, names the fold
 So readers see all of a change or none of it, a stopped job leaves only an unnamed folder, and every earlier
 version stays readable.
 
-A merge rewrites nothing. It also keeps its input under ``changes/write_id=<id>``, and a read leaves out the older
-rows with those keys by an anti-join, until a compaction drops them for good.
+A merge keeps its input under ``changes/write_id=<id>`` and rewrites the parts in which it replaces rows, so reads are
+plain scans. Small merges, such as a stream's, may defer that up to a stated number of changes; meanwhile a read leaves
+out the replaced rows by a join with those changes.
 """
 
 from claimlake.sources.versioned.commits import MERGE, Commit, ConcurrentCommit, UnknownVersion

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from claimlake.operators.sizing import pin
 from claimlake.operators.skew import join_lookup
 from claimlake.session import shuffle_partitions
-from claimlake.sources.partitioned import FILE, PLACE
+from claimlake.sources.partitioned import FILE, FOLDER, PLACE
 from claimlake.sources.versioned.commits import Commit
-from claimlake.sources.versioned.snapshot import STORAGE_COLUMNS, Part, Snapshot
+from claimlake.sources.versioned.snapshot import PART_KEY, STORAGE_COLUMNS, Part, Snapshot
 
 # New files are hashed to tasks, and two that meet in a task become one. Spare tasks make that rare.
 _TASKS_PER_FILE = 4
@@ -20,13 +20,13 @@ _TASKS_PER_FILE = 4
 def rewrite(snapshot: Snapshot, rows_per_file: int) -> tuple[list[Part], DataFrame]:
     """The parts worth rewriting, and their live rows arranged so that a write gives files of the wanted size."""
     untidy = pin(_untidy_parts(snapshot, rows_per_file))
-    parts, key = snapshot.list_parts(untidy), snapshot.part_key
+    parts = snapshot.list_parts(untidy)
 
     rows = snapshot.live(snapshot.stored.where(snapshot.is_among(part.name for part in parts)))
-    rows = join_lookup(rows, untidy.select(*key, "_new_files"), key, match_nulls=True)
+    rows = join_lookup(rows, untidy.select(*PART_KEY, "_new_files"), PART_KEY)
     new_file = F.pmod(F.xxhash64(FILE, PLACE), "_new_files")
     tasks = max(shuffle_partitions(snapshot.spark), _TASKS_PER_FILE * sum(part.rows for part in parts) // rows_per_file)
-    return parts, rows.repartition(tasks, *snapshot.commit.partition_by, new_file).drop("_new_files", *STORAGE_COLUMNS)
+    return parts, rows.repartition(tasks, FOLDER, new_file).drop("_new_files", *STORAGE_COLUMNS)
 
 
 def retire(commit: Commit, parts: list[Part]) -> Commit:
@@ -38,16 +38,18 @@ def retire(commit: Commit, parts: list[Part]) -> Commit:
         retired.setdefault(part.write_id, []).append(part.name)
     writes = {write_id: rows for write_id, rows in stored.items() if rows}
     retired = {write_id: names for write_id, names in retired.items() if write_id in writes}
-    return replace(commit, rows=stored.total(), writes=writes, retired=retired, merges={}, merge_key=[])
+    settled = replace(commit, merges={}, merge_key=[], pending_changes=0)
+    return replace(settled, rows=stored.total(), writes=writes, retired=retired)
 
 
 def _untidy_parts(snapshot: Snapshot, rows_per_file: int) -> DataFrame:
     """The parts with replaced rows, and those with small files where their partition can do with fewer."""
-    sizes = snapshot.files().groupBy(*snapshot.part_key).agg(F.sum("rows").alias("rows"), F.count("*").alias("_files"))
+    files = snapshot.stored.groupBy(*PART_KEY, FILE).agg(F.count("*").alias("rows"))
+    sizes = files.groupBy(*PART_KEY).agg(F.sum("rows").alias("rows"), F.count("*").alias("_files"))
     parts = sizes.withColumn("_stale", snapshot.may_hold_replaced_rows(snapshot.commit.merges))
     candidates = parts.where(F.col("_stale") | (F.col("rows") / F.col("_files") < rows_per_file / 2))
 
-    partition = Window.partitionBy(*snapshot.commit.partition_by)
+    partition = Window.partitionBy(FOLDER)
     new_files = F.ceil(F.sum("rows").over(partition) / rows_per_file)
     gains = F.max("_stale").over(partition) | (F.sum("_files").over(partition) > new_files)
     return candidates.withColumns({"_new_files": new_files, "_gains": gains}).where("_gains")

@@ -13,19 +13,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from claimlake.operators.skew import join_lookup
 from claimlake.sources import partitioned
 from claimlake.sources.versioned.commits import Commit
 
 DATA, CHANGES = "data", "changes"
 WRITE_ID = "write_id"
 WRITE_FOLDER = re.compile(rf"{WRITE_ID}=(?P<id>(?P<version>[0-9]+)-[0-9a-f]+)")
-STORAGE_COLUMNS = (WRITE_ID, partitioned.FILE, partitioned.PLACE)
+PART_KEY = (WRITE_ID, partitioned.FOLDER)
+STORAGE_COLUMNS = (*PART_KEY, partitioned.FILE, partitioned.PLACE)
 
 _WRITE_VERSION = f"bigint(substring_index({WRITE_ID}, '-', 1))"
 
 
 class Part(NamedTuple):
-    """What one write put into one partition, with a count of its rows."""
+    """What one write put into one partition folder, with a count of its rows."""
 
     write_id: str
     name: str
@@ -54,21 +56,16 @@ class Snapshot:
     def stored(self) -> DataFrame:
         """The rows in this version's files with their STORAGE_COLUMNS, whether a merge has replaced them or not."""
         commit = self.commit
-        rows = self._scan(DATA, commit.writes, displaced=commit.partition_by if commit.displaced else [])
+        rows = self._scan(DATA, commit.writes, commit.partition_by)
         return rows.where(self._holds_part()) if commit.retired else rows
 
-    @property
-    def part_key(self) -> list[str]:
-        """The columns of `stored` that identify a part."""
-        return [WRITE_ID, *self.commit.partition_by]
-
     def rows(self) -> DataFrame:
         """The rows that a reader sees."""
         return self.live(self.stored).drop(*STORAGE_COLUMNS)
 
     def live(self, stored: DataFrame) -> DataFrame:
         """Those of some ``stored`` rows that no merge has replaced."""
-        return self._join_changes(stored, self.commit.merges, "left_anti") if self.commit.merges else stored
+        return self._by_changes(stored, self.commit.merges, replaced=False) if self.commit.merges else stored
 
     def rows_not_in(self, other: Snapshot) -> DataFrame:
         """The stored rows that this version shows and the ``other`` does not."""
@@ -76,21 +73,28 @@ class Snapshot:
         difference = rows.where(~is_shared)
         if merges := [merge for merge in other.commit.merges if merge not in self.commit.merges]:
             affected = rows.where(is_shared & other.may_hold_replaced_rows(merges))
-            difference = difference.union(other._join_changes(affected, merges, "left_semi"))
+            difference = difference.union(other._by_changes(affected, merges, replaced=True))
         return difference.drop(*STORAGE_COLUMNS)
 
     def files(self) -> DataFrame:
         """One row per data file: its write_id, partition values, name (file) and stored rows."""
-        by_file = self.stored.groupBy(*self.part_key, F.col(partitioned.FILE).alias("file"))
+        by_file = self.stored.groupBy(WRITE_ID, *self.commit.partition_by, F.col(partitioned.FILE).alias("file"))
         return by_file.agg(F.count("*").alias("rows"))
 
     def parts_replaced_by(self, merge: str) -> list[Part]:
         """The parts in which the changes written for the next version replace rows, with the number of those rows."""
-        replaced = self._join_changes(self.live(self.stored), [merge], "left_semi")
-        return self.list_parts(replaced.groupBy(*self.part_key).agg(F.count("*").alias("rows")))
+        return self.parts_of(self._by_changes(self.live(self.stored), [merge], replaced=True))
+
+    def stale(self) -> DataFrame:
+        """The `stored` rows of the parts in which a merge has replaced any."""
+        return self.stored.where(self.may_hold_replaced_rows(self.commit.merges))
+
+    def parts_of(self, stored: DataFrame) -> list[Part]:
+        """The parts in which some ``stored`` rows lie, with the number of those rows."""
+        return self.list_parts(stored.groupBy(*PART_KEY).agg(F.count("*").alias("rows")))
 
     def list_parts(self, parts: DataFrame) -> list[Part]:
-        """Fetch one row per part, which is less than the file listing that Spark holds for any scan."""
+        """Fetch one row per part. A part is a folder, so this is less than the listing that Spark holds for a scan."""
         return [Part(*row) for row in parts.select(WRITE_ID, self._part_name(), "rows").collect()]
 
     def is_among(self, part_names: Iterable[str]) -> Column:
@@ -98,31 +102,24 @@ class Snapshot:
         return self._part_name().isin(sorted(part_names))
 
     def may_hold_replaced_rows(self, merges: Iterable[str]) -> Column:
-        """Whether a stored row's part was touched by one of these merges, as far as they kept track."""
-        touched = [self.commit.merges[merge] for merge in merges]
-        return F.lit(True) if None in touched else self.is_among(set().union(*touched))
+        """Whether a stored row's part was touched by one of these merges."""
+        return self.is_among(set().union(*(self.commit.merges[merge] for merge in merges)))
 
     def _holds_part(self) -> Column:
         retired = set().union(*self.commit.retired.values())
         return F.col(WRITE_ID).isin(list(self.commit.writes)) & ~self.is_among(retired)
 
     def _part_name(self) -> Column:
-        return F.to_json(F.array(*self.part_key))
-
-    def _join_changes(self, stored: DataFrame, merges: Iterable[str], how: str) -> DataFrame:
-        """Match stored rows with the changes that later merges made to their key.
-
-        Both sides come straight from files. So Spark broadcasts the keys only if their size is within its
-        threshold, and otherwise adaptive execution can split a hot key of the stored rows over several tasks.
-        """
-        aliases = {name: f"_changed_{name}" for name in self.commit.merge_key}
-        keys = self._scan(CHANGES, merges, displaced=[]).selectExpr(
-            *[f"`{name}` AS `{alias}`" for name, alias in aliases.items()], f"{_WRITE_VERSION} AS _changed_in"
-        )
-        same_key = " AND ".join(f"`{name}` <=> `{alias}`" for name, alias in aliases.items())
-        return stored.join(keys, F.expr(f"{same_key} AND {_WRITE_VERSION} < _changed_in"), how)
-
-    def _scan(self, area: str, write_ids: Iterable[str], displaced: list[str]) -> DataFrame:
+        return F.to_json(F.concat(F.array(WRITE_ID), partitioned.FOLDER))
+
+    def _by_changes(self, stored: DataFrame, merges: Iterable[str], *, replaced: bool) -> DataFrame:
+        """The ``stored`` rows that one of these later merges has ``replaced``, or else those that none has."""
+        key = self.commit.merge_key
+        changed = self._scan(CHANGES, merges, []).groupBy(*key).agg(F.expr(f"max({_WRITE_VERSION}) AS _changed_in"))
+        joined = join_lookup(stored, changed, key, "left", match_nulls=True)
+        return joined.where(F.expr(f"{_WRITE_VERSION} < ifnull(_changed_in, 0)") == replaced).drop("_changed_in")
+
+    def _scan(self, area: str, write_ids: Iterable[str], partition_by: list[str]) -> DataFrame:
         schema = StructType.fromJson(self.commit.schema).add(WRITE_ID, "string")
         folders = [write_folder(self.path, area, write_id) for write_id in write_ids]
-        return partitioned.read(self.spark, f"{self.path}/{area}", folders, schema, displaced)
+        return partitioned.read(self.spark, f"{self.path}/{area}", folders, schema, partition_by, self.commit.displaced)

@@ -7,9 +7,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from claimlake.operators.sizing import estimated_bytes
 from claimlake.session import BALANCED_SCANS, concurrently, default_settings
 from claimlake.sources import partitioned
 from claimlake.sources.location import Location
+from claimlake.sources.scratch import releases_scratch
 from claimlake.sources.versioned import compaction
 from claimlake.sources.versioned.commits import APPEND, MERGE, OPTIMIZE, RESTORE, WRITE, Commit, CommitLog
 from claimlake.sources.versioned.snapshot import CHANGES, DATA, WRITE_FOLDER, Part, Snapshot, new_write_id, write_folder
@@ -17,7 +19,7 @@ from claimlake.sources.versioned.snapshot import CHANGES, DATA, WRITE_FOLDER, Pa
 # What a compaction aims for. The files of a large load are over half as big, and so are left alone.
 ROWS_PER_FILE = 2_000_000
 
-Marks = Mapping[str, int] | None
+Marks = Mapping[str, int | str] | None
 
 
 class SchemaMismatch(ValueError):
@@ -61,7 +63,7 @@ class StagedWrite:
             base,
             version=own.version,
             operation=operation,
-            rows=None if base.rows is None else base.rows + own.rows,
+            rows=base.rows + own.rows,
             writes=base.writes | own.writes,
             displaced=base.displaced or own.displaced,
         )
@@ -97,10 +99,14 @@ class VersionedTable:
     def read_difference(self, version: int, other: int) -> DataFrame:
         """The stored rows that ``version`` shows and ``other`` does not.
 
-        All rows that differ are among them, and so are rows that an overwrite or a compaction merely copied.
+        All rows that differ are among them, and so are rows that an overwrite, merge or compaction merely copied.
         """
         return self._snapshot(self.commit_of(version)).rows_not_in(self._snapshot(self.commit_of(other)))
 
+    def read_added(self, version: int) -> DataFrame:
+        """The stored rows that ``version`` shows and the one before it does not."""
+        return self.read_difference(version, version - 1) if version else self.read(version)
+
     def files(self, version: int | None = None) -> DataFrame:
         """One row per data file of a version: its write_id, partition values, name (file) and stored rows."""
         return self._snapshot(self.commit_of(version)).files()
@@ -145,13 +151,14 @@ class VersionedTable:
         key: Sequence[str],
         *,
         removal: str | None = None,
-        counted: bool = True,
+        defer_up_to: int = 0,
         marks: Marks = None,
     ) -> Commit:
         """In one version, put ``changes`` in place of all rows with the same ``key``; null keys match nulls.
 
         ``removal`` names an extra boolean column; a change in which it is true removes rows and adds none.
-        Counting the replaced rows reads the table's key columns. Without it a merge reads nothing of the table.
+        The table's key columns are read to find the parts that lose rows, and only those parts are rewritten. That
+        waits, and is then done for all waiting merges at once, while these hold at most ``defer_up_to`` changes.
         """
 
         def additions(rows: DataFrame) -> DataFrame:
@@ -166,14 +173,23 @@ class VersionedTable:
         _check_schema(additions(changes), base)
 
         base, folder = replace(base, merge_key=key), write_folder(self.path, CHANGES, write_id)
-        changes.write.parquet(folder)
-        staged, replaced = concurrently(
-            self.spark,
-            lambda: self._stage(additions(self.spark.read.schema(changes.schema).parquet(folder)), base, write_id),
-            lambda: self._snapshot(base).parts_replaced_by(write_id) if counted else None,
-        )
-        return self._commit(_with_merge(staged.added(MERGE), write_id, replaced), marks)
-
+        pending = base.pending_changes + partitioned.write(changes, folder, []).rows
+        added = additions(self.spark.read.schema(changes.schema).parquet(folder))
+        with default_settings(self.spark, BALANCED_SCANS):
+            merged = _with_merge(base, write_id, self._snapshot(base).parts_replaced_by(write_id), pending)
+            if merged.pending_changes <= defer_up_to:
+                return self._commit(self._stage(added, merged, write_id).added(MERGE), marks)
+            snapshot = self._snapshot(merged)
+            survivors = snapshot.live(snapshot.stale()).select(*added.columns)
+            size = estimated_bytes(snapshot.stale()) + estimated_bytes(added)
+            staged, stale_parts = concurrently(
+                self.spark,
+                lambda: self._stage(survivors.union(added), merged, write_id, size=size),
+                lambda: snapshot.parts_of(snapshot.stale()),
+            )
+        return self._commit(compaction.retire(staged.added(MERGE), stale_parts), marks)
+
+    @releases_scratch
     def compact(self, rows_per_file: int = ROWS_PER_FILE) -> Commit:
         """In one version, rewrite small files as few and drop the rows that merges replaced. Other files stay."""
         base = self.commit_of()
@@ -192,12 +208,14 @@ class VersionedTable:
     def _snapshot(self, commit: Commit) -> Snapshot:
         return Snapshot(self.spark, self.path, commit)
 
-    def _stage(self, rows: DataFrame, base: Commit | None, write_id: str, *, new_schema: bool = False) -> StagedWrite:
+    def _stage(
+        self, rows: DataFrame, base: Commit | None, write_id: str, *, new_schema: bool = False, size: int | None = None
+    ) -> StagedWrite:
         partition_by = self._partition_by
         if base and not new_schema:
             _check_schema(rows, base)
             rows, partition_by = rows.select(*StructType.fromJson(base.schema).names), base.partition_by
-        written = partitioned.write_clustered(rows, write_folder(self.path, DATA, write_id), partition_by)
+        written = partitioned.write_clustered(rows, write_folder(self.path, DATA, write_id), partition_by, size)
         return StagedWrite(write_id, written, rows.schema.toNullable().jsonValue(), partition_by, base)
 
     def _commit(self, commit: Commit, marks: Marks) -> Commit:
@@ -217,9 +235,9 @@ def _check_schema(rows: DataFrame, commit: Commit) -> None:
             raise SchemaMismatch(name, expected.get(name), found.get(name))
 
 
-def _with_merge(commit: Commit, merge: str, replaced: list[Part] | None) -> Commit:
-    """``commit`` with a merge in force that hides the ``replaced`` rows; None if they were not counted."""
-    if replaced is None:
-        return replace(commit, rows=None, merges=commit.merges | {merge: None})
-    rows = None if commit.rows is None else commit.rows - sum(part.rows for part in replaced)
-    return replace(commit, rows=rows, merges=commit.merges | {merge: [part.name for part in replaced]})
+def _with_merge(commit: Commit, merge: str, replaced: list[Part], pending_changes: int) -> Commit:
+    """``commit`` with a merge in force that hides the ``replaced`` rows, if there are any."""
+    if not replaced:
+        return commit
+    rows, merges = commit.rows - sum(part.rows for part in replaced), {merge: [part.name for part in replaced]}
+    return replace(commit, rows=rows, merges=commit.merges | merges, pending_changes=pending_changes)
