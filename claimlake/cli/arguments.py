@@ -18,7 +18,7 @@ _POSITIONALS = {
     "warehouse": {"help": "folder of the model tables"},
     "table": {"help": "folder of the lake or of any other versioned table"},
     "root": {"help": "folder for all outputs"},
-    "path": {"help": "raw claim files for a bronze report, else the lake"},
+    "path": {"help": "a bronze table or raw claim files for a bronze report, else the lake"},
     "data_dir": {"help": "folder with the input tables, each as <name>.parquet"},
     "statement": {"help": "one Spark SQL statement"},
     "version": {"type": int},
@@ -47,14 +47,19 @@ def parser() -> ArgumentParser:
         return own
 
     validate = command(commands.validate, "input valid quarantine trace", _catalog, _as_of)
-    validate.add_argument("--arrays", action="store_true", help="each file is one JSON array, not JSON lines")
+    validate.add_argument("--bronze", help="also keep every record in this table")
+    layout = validate.add_mutually_exclusive_group()
+    layout.add_argument("--arrays", action="store_true", help="each file is one JSON array, not JSON lines")
+    _archived(layout)
     command(commands.load, "input lake trace")
     models = command(commands.models, "lake warehouse")
     models.add_argument("--select", choices=("all", "silver", "gold"), default="all", help="the tables to build")
-    command(commands.test, "warehouse")
-    command(commands.failures, "warehouse", _display)
-    command(commands.run, "input root", _catalog, _as_of)
+    command(commands.test, "warehouse", _catalog)
+    command(commands.failures, "warehouse", _catalog, _display)
+    command(commands.docs, "warehouse", _display).set_defaults(rows=100)
+    command(commands.run, "input root", _catalog, _as_of, _archived)
     command(commands.trace, "trace", _display)
+    command(commands.runs, "trace", _display)
 
     command(commands.append, "input lake quarantine", _catalog, _as_of)
     command(commands.merge, "input lake")
@@ -68,7 +73,15 @@ def parser() -> ArgumentParser:
 
     command(commands.report, "path", _catalog, _version, _display, names=reports.purposes())
     sql = command(commands.sql, "lake statement", _version, _display)
-    sql.add_argument("--raw", help="JSON-lines claim files to offer as the bronze view")
+    sql.add_argument("--raw", help="claim files or a bronze table for the bronze view; by default that of the run")
+    sql.add_argument(
+        "--view",
+        type=_named_version,
+        action="append",
+        default=[],
+        metavar="NAME=VERSION",
+        help="also offer a version of the lake, by number or ISO moment, under this name; can be repeated",
+    )
     sql.add_argument("--warehouse", help="also offer the model tables of this folder")
 
     stream = command(commands.stream, "job input root", _catalog, _as_of)
@@ -86,6 +99,15 @@ def _catalog(command: ArgumentParser) -> None:
     command.add_argument("--catalog", help="folder with your own insurance_types and providers tables")
 
 
+def _archived(command: ArgumentParser) -> None:
+    command.add_argument("--archived", action="store_true", help="each line holds linea_id, fichero_id and texto")
+
+
+def _named_version(text: str) -> tuple[str, int | datetime]:
+    name, version = text.split("=", 1)
+    return name, int(version) if version.isdigit() else datetime.fromisoformat(version)
+
+
 def _as_of(command: ArgumentParser) -> None:
     command.add_argument("--as-of", type=date.fromisoformat, help="last valid accident day, as yyyy-MM-dd")
 

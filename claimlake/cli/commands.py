@@ -7,7 +7,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlake.full_run import Platform
+from claimlake.full_run import BRONZE, Platform
 from claimlake.lake import audit
 from claimlake.lake import jobs as lake_jobs
 from claimlake.lake.layout import open_lake
@@ -16,14 +16,15 @@ from claimlake.models.warehouse import Warehouse
 from claimlake.operators.expectations import all_passed
 from claimlake.plans.directory import all_plans
 from claimlake.reports import directory as reports
-from claimlake.reports import layers
+from claimlake.reports import layers, traces
 from claimlake.schemas import TABLES
 from claimlake.session import BALANCED_SCANS, default_settings
 from claimlake.sources import claim_json, json_files
+from claimlake.sources.location import Location
 from claimlake.sources.trace import VALIDATION, RunTrace
 from claimlake.sources.versioned import Commit, VersionedTable
 from claimlake.streaming.jobs import StreamJobs
-from claimlake.streaming.runtime import read_arrivals
+from claimlake.streaming.runtime import read_arrivals, read_landed_lines
 from claimlake.validation import jobs as validation_jobs
 from claimlake.validation import json_claims
 from claimlake.validation.catalog import Catalog
@@ -50,11 +51,12 @@ class UsageError(ValueError):
 
 def validate(spark: SparkSession, args: Namespace) -> None:
     """Split claim files into valid claims and a quarantine."""
-    outputs, validator = validation_jobs.Outputs(args.valid, args.quarantine, args.trace), _validator(spark, args)
+    outputs = validation_jobs.Outputs(args.valid, args.quarantine, args.trace, args.bronze)
+    validator = _validator(spark, args)
     if args.arrays:
         verdicts = validation_jobs.validate_exports(json_files.read_exports(spark, args.input), outputs, validator)
     else:
-        verdicts = validation_jobs.validate_line_files(spark, args.input, outputs, validator)
+        verdicts = validation_jobs.validate_line_files(spark, args.input, outputs, validator, archived=args.archived)
     valid, rejected = verdicts.selectExpr("count_if(valido)", "count_if(NOT valido)").first()
     print(f"{valid} valid, {rejected} rejected")
     if rejected:
@@ -81,20 +83,25 @@ def models(spark: SparkSession, args: Namespace) -> None:
 
 def test(spark: SparkSession, args: Namespace) -> int:
     """Run the data tests on the stored tables; the exit code is 1 if any fails."""
-    return _verdict(Warehouse(spark, args.warehouse).run_tests())
+    return _verdict(_warehouse(spark, args).run_tests())
 
 
 def failures(spark: SparkSession, args: Namespace) -> None:
     """List the values behind the failing data tests, most frequent first."""
-    _show(Warehouse(spark, args.warehouse).test_failures().orderBy(F.desc("filas")), args)
+    _show(_warehouse(spark, args).test_failures().orderBy(F.desc("filas")), args)
+
+
+def docs(spark: SparkSession, args: Namespace) -> None:
+    """Write and list the catalogue of the model tables: sources, columns, types, descriptions and data tests."""
+    _show(Warehouse(spark, args.warehouse).write_catalogue().orderBy("modelo", "columna"), args)
 
 
 def run(spark: SparkSession, args: Namespace) -> int:
     """Validate, load, build and test in one go; the exit code is 1 if a data test fails."""
     platform = Platform(spark, args.root)
-    test_report = platform.run(args.input, _validator(spark, args))
-    validation = platform.trace.last(VALIDATION)
-    print(f"{validation.registros_validos} valid, {validation.registros_invalidos} rejected")
+    test_report = platform.run(args.input, _validator(spark, args), archived=args.archived)
+    counts = platform.trace.last(VALIDATION)
+    print(f"{counts.registros_entrada} ingested, {counts.registros_validos} valid, {counts.registros_invalidos} rejected")
     return _verdict(test_report)
 
 
@@ -103,6 +110,11 @@ def trace(spark: SparkSession, args: Namespace) -> None:
     _show(RunTrace(spark, args.trace).read().orderBy(F.desc("anotado_en"), F.desc("fase")), args)
 
 
+def runs(spark: SparkSession, args: Namespace) -> None:
+    """Audit a run trace: which runs were whole, which stopped early and which lost rows, newest first."""
+    _show(traces.own_run_audit(RunTrace(spark, args.trace).read()).orderBy(F.desc("ejecucion")), args)
+
+
 def append(spark: SparkSession, args: Namespace) -> None:
     """Add the valid landed claims (Parquet) that the lake does not hold yet."""
     landed = spark.read.schema(TABLES["claims_raw"]).parquet(args.input)
@@ -153,9 +165,11 @@ def diff(spark: SparkSession, args: Namespace) -> None:
 
 
 def report(spark: SparkSession, args: Namespace) -> None:
-    """Run a bronze report on raw JSON-lines files, or a silver or gold report on any version of the lake."""
+    """Run a bronze report on a bronze table or raw JSON-lines files, or a silver or gold report on the lake."""
+    if args.name in reports.ON_BRONZE:
+        return _show(reports.ON_BRONZE[args.name](_bronze(spark, args.path, args.version, args.at)), args)
     if args.name in reports.ON_RAW_FILES:
-        return _show(reports.ON_RAW_FILES[args.name](claim_json.read_claim_files(spark, args.path)), args)
+        return _show(reports.ON_RAW_FILES[args.name](_raw_records(spark, args.path, args.version, args.at)), args)
     stored = open_lake(spark, args.path).read(args.version, at=args.at)
     if args.name in reports.ON_LAKE:
         return _show(reports.ON_LAKE[args.name](stored), args)
@@ -165,9 +179,11 @@ def report(spark: SparkSession, args: Namespace) -> None:
 
 
 def sql(spark: SparkSession, args: Namespace) -> None:
-    """Run a SQL statement on the layer views of any lake version, and on the model tables."""
-    stored = open_lake(spark, args.lake).read(args.version, at=args.at)
-    layers.register_views(claim_json.read_claim_files(spark, args.raw) if args.raw else stored, stored)
+    """Run a SQL statement on the layer views, on any versions of the lake and on the model tables."""
+    lake, of_run = open_lake(spark, args.lake), Location(spark, args.lake).sibling(BRONZE)
+    stored, raw = lake.read(args.version, at=args.at), args.raw or (of_run.exists() and str(of_run))
+    layers.register_views(_raw_records(spark, raw, at=args.at) if raw else None, stored)
+    layers.register_versions(lake, dict(args.view))
     layers.register_functions(spark)
     if args.warehouse:
         Warehouse(spark, args.warehouse).register_views()
@@ -177,7 +193,10 @@ def sql(spark: SparkSession, args: Namespace) -> None:
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Process the files arriving in a folder, until caught up or, with --every, for good."""
     jobs = StreamJobs(spark, args.root, args.every, args.remember_for)
-    arrivals = read_arrivals(spark, args.input, TABLES[STREAM_FEEDS[args.job]], args.format)
+    if args.format == "json" and STREAM_FEEDS[args.job] == "claims_raw":
+        arrivals = read_landed_lines(spark, args.input)
+    else:
+        arrivals = read_arrivals(spark, args.input, TABLES[STREAM_FEEDS[args.job]], args.format)
 
     def validator() -> Validator:
         return Validator(_catalog(spark, args), args.as_of)
@@ -206,6 +225,23 @@ def _catalog(spark: SparkSession, args: Namespace) -> Catalog:
     return Catalog.read(spark, args.catalog) if args.catalog else Catalog.standard(spark)
 
 
+def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
+    return Warehouse(spark, args.warehouse, _catalog(spark, args).lines_of_business)
+
+
+def _bronze(spark: SparkSession, path: str, version: int | None, at: datetime | None) -> DataFrame:
+    rows = VersionedTable(spark, path).read(version, at=at)
+    if not {"texto", "valido"} <= set(rows.columns):
+        raise UsageError(f"{path} is not a bronze table; a run keeps its raw records in the folder {BRONZE}")
+    return rows
+
+
+def _raw_records(spark: SparkSession, path: str, version: int | None = None, at: datetime | None = None) -> DataFrame:
+    if VersionedTable(spark, path).latest() is None:
+        return claim_json.read_claim_files(spark, path)
+    return claim_json.typed_lines(_bronze(spark, path, version, at))
+
+
 def _validator(spark: SparkSession, args: Namespace) -> Validator:
     return Validator(_catalog(spark, args), args.as_of or datetime.now(UTC).date())
 
@@ -213,8 +249,6 @@ def _validator(spark: SparkSession, args: Namespace) -> Validator:
 def _announce(commit: Commit | None) -> None:
     if commit is None:
         print("nothing to load")
-    elif commit.rows is None:
-        print(f"version {commit.version}: {commit.operation}")
     else:
         print(f"version {commit.version}: {commit.operation}, {commit.rows} rows")
 

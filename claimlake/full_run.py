@@ -1,31 +1,55 @@
-"""The whole batch run: claim files through validation, lake and models to the data tests."""
+"""The whole batch run: claim files through bronze, validation, lake and models to the data tests."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from claimlake.lake.jobs import load_files
 from claimlake.lake.layout import open_lake
 from claimlake.models.warehouse import Warehouse
+from claimlake.reports import quality, traces
+from claimlake.sources.scratch import releases_scratch
 from claimlake.sources.trace import RunTrace
+from claimlake.sources.versioned import VersionedTable
 from claimlake.validation.jobs import Outputs, validate_line_files
 from claimlake.validation.validator import Validator
 
+# The folder of a run's bronze table, beside that of its lake.
+BRONZE = "bronce"
+
 
 class Platform:
     """All outputs of the batch run, under one root folder."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.outputs = Outputs(f"{root}/validos", f"{root}/cuarentena", f"{root}/traza")
+        self.outputs = Outputs(f"{root}/validos", f"{root}/cuarentena", f"{root}/traza", f"{root}/{BRONZE}")
+        self.bronze = VersionedTable(spark, self.outputs.bronze)
         self.trace = RunTrace(spark, self.outputs.trace)
         self.lake = open_lake(spark, f"{root}/lago")
         self.warehouse = Warehouse(spark, f"{root}/modelos")
 
-    def run(self, input_path: str, validator: Validator, line_end: str | None = None) -> DataFrame:
+    def run(self, input_path: str, validator: Validator, *, archived: bool = False) -> DataFrame:
         """Process the JSON-lines claim files at ``input_path`` and return the report of the data tests.
 
         Every phase replaces its output whole, so running again after a stop anywhere ends with the same tables.
         """
-        validate_line_files(self.spark, input_path, self.outputs, validator, line_end)
-        load_files(self.outputs.valid, self.lake, self.trace)
+        self.validate(input_path, validator, archived=archived)
+        self.load()
         self.warehouse.build(self.lake)
-        return self.warehouse.run_tests()
+        return Warehouse(self.spark, self.warehouse.path, validator.catalog.lines_of_business).run_tests()
+
+    @releases_scratch
+    def validate(self, input_path: str, validator: Validator, *, archived: bool = False) -> None:
+        """The first phase: keep every line in bronze, and split them into valid claims and a quarantine."""
+        validate_line_files(self.spark, input_path, self.outputs, validator, archived=archived)
+
+    def load(self) -> None:
+        """The second phase: make the valid claims the lake's content."""
+        load_files(self.outputs.valid, self.lake, self.trace)
+
+    def quality_summary(self) -> DataFrame:
+        """What the last run ingested, validated and rejected, per file and overall, from its stored bronze."""
+        return quality.file_summary(self.bronze.read())
+
+    def audit(self) -> DataFrame:
+        """Every run in the trace, with whether it was whole and its counts agree."""
+        return traces.own_run_audit(self.trace.read())

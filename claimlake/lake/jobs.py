@@ -1,6 +1,6 @@
 """The jobs that change the lake. Each commits at most one version, all or nothing."""
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimlake.lake.layout import ADDED_COLUMNS, lake_rows
@@ -8,6 +8,7 @@ from claimlake.operators.ordered import last_per_key
 from claimlake.schemas import CLAIM, CLAIM_KEY
 from claimlake.session import concurrently
 from claimlake.sources.json_files import read_json_lines, write_json_lines
+from claimlake.sources.scratch import materialized
 from claimlake.sources.trace import LAKE_LOAD, RunTrace
 from claimlake.sources.versioned import Commit, VersionedTable
 from claimlake.validation import quarantine
@@ -26,22 +27,22 @@ def load_files(input_path: str, lake: VersionedTable, trace: RunTrace) -> Commit
 
 def load(claims: DataFrame, lake: VersionedTable, trace: RunTrace) -> Commit | None:
     """Replace the lake's content with ``claims`` and trace it. An empty input changes neither, and gives None."""
-    if claims.isEmpty():
+    rows_in = claims.count()
+    if not rows_in:
         return None
-    seen = Observation()
-    commit = lake.overwrite(lake_rows(claims).observe(seen, F.collect_set("tipo_seguro").alias("types")))
-    trace.append(_load_entry(lake, commit, sorted(seen.get["types"])))
+    commit = lake.overwrite(lake_rows(claims))
+    trace.append(load_entry(lake, commit, rows_in, lake.read(commit.version)))
     return commit
 
 
-def _load_entry(lake: VersionedTable, commit: Commit, partitions: list[str]) -> DataFrame:
-    """A load drops no row, so the count taken during the write serves for both rows in and rows out."""
-    return lake.spark.range(1, numPartitions=1).select(
+def load_entry(lake: VersionedTable, commit: Commit, rows_in: int, stored: DataFrame) -> DataFrame:
+    """The trace entry of a load that was given ``rows_in`` rows. What came out is read back from the ``stored`` ones."""
+    return stored.select(
         F.lit(LAKE_LOAD).alias("fase"),
-        F.lit(commit.rows).alias("registros_entrada"),
-        F.lit(commit.rows).alias("registros_salida"),
+        F.lit(rows_in).cast("bigint").alias("registros_entrada"),
+        F.count("*").alias("registros_salida"),
         F.lit(list(ADDED_COLUMNS)).alias("columnas_anadidas"),
-        F.lit(partitions).cast("array<string>").alias("particiones_generadas"),
+        F.sort_array(F.collect_set("tipo_seguro")).alias("particiones_generadas"),
         F.lit(lake.path).alias("output_path"),
         F.lit("parquet").alias("formato"),
         F.lit(commit.version).alias("delta_version"),
@@ -69,13 +70,14 @@ def append_new_claims(landed: DataFrame, lake: VersionedTable, quarantine_path:
 
     Returns the added rows, read from the lake. Without any there is no new version.
     """
-    checked, before = validator.check(landed), lake.commit_of()
-    latest = last_per_key(only_valid(checked).select(*landed.columns), CLAIM_KEY, ["emitido_en", "registro_id"])
+    before = lake.commit_of()
     known = lake.read(before.version).select(*CLAIM_KEY).distinct()
-    staged, _ = concurrently(
-        lake.spark,
-        lambda: lake.stage(lake_rows(latest.join(known, list(CLAIM_KEY), "left_anti")), after=before),
-        lambda: write_json_lines(quarantine.rejects(validator, checked), quarantine_path),
-    )
+    with materialized(lake.spark, validator.check(landed)) as checked:
+        latest = last_per_key(only_valid(checked).select(*landed.columns), CLAIM_KEY, ["emitido_en", "registro_id"])
+        staged, _ = concurrently(
+            lake.spark,
+            lambda: lake.stage(lake_rows(latest.join(known, list(CLAIM_KEY), "left_anti")), after=before),
+            lambda: write_json_lines(quarantine.rejects(validator, checked), quarantine_path),
+        )
     after = lake.publish(staged, append=True) if staged.written.rows else before
     return lake.read_difference(after.version, before.version)

@@ -1,36 +1,27 @@
-"""The model tables on disk: building, refreshing, reconciling and testing them."""
+"""The model tables on disk: building, refreshing, reconciling, documenting and testing them."""
 
+from collections.abc import Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from claimlake.lake.layout import LAKE_ROW
 from claimlake.models import gold
+from claimlake.models.definitions import DESCRIPTIONS, MONTHLY, PROVIDERS, SILVER, data_tests
 from claimlake.models.refresh import refreshed_kpis
 from claimlake.models.silver import silver_claims
 from claimlake.operators import expectations
-from claimlake.operators.expectations import AcceptedValues, NotNull, Unique
 from claimlake.schemas import LINES_OF_BUSINESS
 from claimlake.session import BALANCED_SCANS, concurrently, default_settings
+from claimlake.sources.scratch import releases_scratch
 from claimlake.sources.versioned import VersionedTable
 
-SILVER, MONTHLY, PROVIDERS = "silver_siniestros", "gold_kpi_mensual", "gold_top_proveedores"
-TEST_REPORT = "informe_pruebas"
-
-MODEL_TESTS = {
-    SILVER: (
-        Unique("siniestro_id"),
-        NotNull("siniestro_id"),
-        NotNull("importe_reclamado"),
-        AcceptedValues("tipo_seguro_normalizado", LINES_OF_BUSINESS),
-        AcceptedValues("categoria_importe", ("BAJO", "MEDIO", "ALTO")),
-    ),
-    MONTHLY: (NotNull("anio_mes"), NotNull("num_siniestros")),
-    PROVIDERS: (NotNull("codigo_proveedor"),),
-}
+TEST_REPORT, CATALOGUE = "informe_pruebas", "catalogo"
 
-# Each model table notes which lake version it reflects.
-_LAKE_VERSION = "lake_version"
+# Each model table notes which lake version it reflects, what it was built from and what it holds.
+_LAKE_VERSION, _SOURCE, _SUMMARY = "lake_version", "source", "summary"
 
 # How many claims a row of each table stands for, and their amount.
 _MEASURES = {
@@ -41,11 +32,15 @@ _MEASURES = {
 
 
 class Warehouse:
-    """The folder of model tables. Each is replaced whole, so a stopped run leaves the earlier one readable."""
+    """The folder of model tables. Each is replaced whole, so a stopped run leaves the earlier one readable.
+
+    The data tests accept the types in ``lines_of_business``.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, lines_of_business: Sequence[str] = LINES_OF_BUSINESS):
         self.spark = spark
         self.path = str(path)
+        self._tests = data_tests(lines_of_business)
 
     def table(self, name: str) -> VersionedTable:
         """The stored table of a model."""
@@ -56,9 +51,15 @@ class Warehouse:
         return self.table(name).read()
 
     def replace(self, name: str, rows: DataFrame, lake_version: int | None = None) -> DataFrame:
-        """Make ``rows`` the table ``name`` and read them back."""
-        table = self.table(name)
-        return table.read(table.overwrite(rows, new_schema=True, marks={_LAKE_VERSION: lake_version}).version)
+        """Make ``rows`` the table ``name``, with its descriptions if it has any, and read them back."""
+        table, marks = self.table(name), {_LAKE_VERSION: lake_version}
+        if described := DESCRIPTIONS.get(name):
+            comments = {column: {"comment": text} for column, text in described.columns.items()}
+            # A column would otherwise inherit the comment of the one that it was derived from.
+            unexplained = {"comment": ""}
+            rows = rows.select([rows[c].alias(c, metadata=comments.get(c, unexplained)) for c in rows.columns])
+            marks |= {_SOURCE: described.source, _SUMMARY: described.summary}
+        return table.read(table.overwrite(rows, new_schema=True, marks=marks).version)
 
     def build(self, lake: VersionedTable) -> None:
         """Build silver from the lake, then gold from silver."""
@@ -73,6 +74,7 @@ class Warehouse:
         else:
             self.replace(SILVER, silver_claims(self.spark.createDataFrame([], LAKE_ROW)))
 
+    @releases_scratch
     def build_gold(self) -> None:
         """Build both gold tables from the written silver table."""
         commit = self.table(SILVER).commit_of()
@@ -83,6 +85,7 @@ class Warehouse:
             lambda: self.replace(PROVIDERS, gold.provider_kpis(silver), lake_version),
         )
 
+    @releases_scratch
     def refresh_monthly(self, lake: VersionedTable) -> None:
         """Bring the monthly KPIs up to the lake's current version, rebuilding only the groups that changed.
 
@@ -110,6 +113,25 @@ class Warehouse:
         ]
         return reduce(DataFrame.unionByName, totals)
 
+    def write_catalogue(self) -> DataFrame:
+        """Keep, and return, a row per column of each stored model: source, rows, type, descriptions and data tests."""
+        commits = {name: self.table(name).commit_of() for name in DESCRIPTIONS}
+        columns = [
+            {
+                "modelo": name,
+                "origen": commit.marks.get(_SOURCE, ""),
+                "descripcion_modelo": commit.marks.get(_SUMMARY, ""),
+                "filas": commit.rows,
+                "columna": field.name,
+                "tipo_dato": field.dataType.simpleString(),
+                "descripcion": field.metadata.get("comment", ""),
+                "pruebas": [test.name for test in self._tests[name] if test.column == field.name],
+            }
+            for name, commit in commits.items()
+            for field in StructType.fromJson(commit.schema)
+        ]
+        return self.replace(CATALOGUE, self.spark.createDataFrame(pa.Table.from_pylist(columns)))
+
     def register_views(self) -> None:
         """Offer the models that have been built as views under their own names."""
         for name in (SILVER, MONTHLY, PROVIDERS):
@@ -118,14 +140,14 @@ class Warehouse:
 
     def run_tests(self) -> DataFrame:
         """Run the data tests on the stored tables, keep their report as a table and return it."""
-        return self.replace(TEST_REPORT, expectations.report(self._tested_tables(), MODEL_TESTS))
+        return self.replace(TEST_REPORT, expectations.report(self._tested_tables(), self._tests))
 
     def test_failures(self) -> DataFrame:
         """The values in the stored tables that make a data test fail."""
-        return expectations.offending_values(self._tested_tables(), MODEL_TESTS)
+        return expectations.offending_values(self._tested_tables(), self._tests)
 
     def _tested_tables(self) -> dict[str, DataFrame]:
-        return {name: self.read(name) for name in MODEL_TESTS}
+        return {name: self.read(name) for name in self._tests}
 
 
 def unwritten_models(claims: DataFrame) -> dict[str, DataFrame]:

@@ -1,5 +1,8 @@
 """Plans over the archived claim files: JSON lines (claim_lines) and legacy exports (claim_exports)."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,12 +42,10 @@ def json_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_claim_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = CLOSING_DAY
 ) -> DataFrame:
-    """Restore the archived lines as files, run the validation job on them, and give its verdict on each line."""
-    archive, validator = read_table(spark, data_dir, "claim_lines"), Validator.read(spark, data_dir, as_of)
-    outputs = Platform(spark, output_folder(spark, output_dir)).outputs
-    with scratch_folder(spark) as inbox:
-        line_archive.write_bundles(archive, inbox)
-        verdicts = jobs.validate_numbered_lines(line_archive.read_bundles(archive, inbox), outputs, validator)
+    """Hand the archived lines to the validation job as files, and give its verdict on each line."""
+    outputs, validator = Platform(spark, output_folder(spark, output_dir)).outputs, Validator.read(spark, data_dir, as_of)
+    with _archive_files(spark, data_dir) as inbox:
+        verdicts = jobs.validate_line_files(spark, inbox, replace(outputs, bronze=None), validator, archived=True)
     return verdicts.withColumnRenamed("fichero", "fichero_id")
 
 
@@ -54,22 +55,39 @@ def validate_export_files(
     """Run the validation job on the legacy exports, and give its verdict on each element or broken file."""
     exports = _exports(spark, data_dir).withColumnRenamed("exportacion_id", "fichero")
     outputs = Platform(spark, output_folder(spark, output_dir)).outputs
-    verdicts = jobs.validate_exports(exports, outputs, Validator.read(spark, data_dir, as_of))
+    verdicts = jobs.validate_exports(exports, replace(outputs, bronze=None), Validator.read(spark, data_dir, as_of))
     return verdicts.withColumnRenamed("fichero", "exportacion_id")
 
 
+def raw_to_bronze(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = CLOSING_DAY
+) -> DataFrame:
+    """Keep the archived lines as bronze, load the valid ones, and sum up their quality per file and overall."""
+    platform = Platform(spark, output_folder(spark, output_dir))
+    with _archive_files(spark, data_dir) as inbox:
+        platform.validate(inbox, Validator.read(spark, data_dir, as_of), archived=True)
+    platform.load()
+    return platform.quality_summary().withColumnRenamed("fichero", "fichero_id")
+
+
 def raw_to_gold(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = CLOSING_DAY
 ) -> DataFrame:
     """Put the archived lines, as files, through the whole run, and read the monthly KPIs back from gold."""
     platform = Platform(spark, output_folder(spark, output_dir))
-    with scratch_folder(spark) as inbox:
-        line_archive.write_lines(read_table(spark, data_dir, "claim_lines"), inbox)
-        platform.run(inbox, Validator.read(spark, data_dir, as_of), line_archive.LINE_END)
+    with _archive_files(spark, data_dir) as inbox:
+        platform.run(inbox, Validator.read(spark, data_dir, as_of), archived=True)
     figures = ("num_siniestros", "importe_total", "mediana_importe", "proveedores_distintos")
     return platform.warehouse.read(MONTHLY).select("anio_mes", "tipo_seguro", *figures)
 
 
+@contextmanager
+def _archive_files(spark: SparkSession, data_dir: str) -> Iterator[str]:
+    with scratch_folder(spark) as inbox:
+        line_archive.write_lines(read_table(spark, data_dir, "claim_lines"), inbox)
+        yield inbox
+
+
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread_over_cores(read_table(spark, data_dir, "claim_lines"), "linea_id")
 

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimlake.lake.jobs import merge_corrections
 from claimlake.models import gold, warehouse
-from claimlake.models.warehouse import MODEL_TESTS, Warehouse, unwritten_models
+from claimlake.models.definitions import data_tests
+from claimlake.models.warehouse import Warehouse, unwritten_models
 from claimlake.operators import expectations
 from claimlake.plans.inputs import (
     FIELDS,
@@ -18,6 +19,7 @@ from claimlake.plans.inputs import (
     output_folder,
     silver,
 )
+from claimlake.sources.scratch import releases_scratch
 from claimlake.sources.tables import read_table
 
 
@@ -33,6 +35,7 @@ SELECT fila_id, oficina_id, {FIELDS}, anio_accidente, {LAKE_RANGE} AS rango_impo
 FROM silver"""
 
 
+@releases_scratch
 def gold_monthly_kpis(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the gold table of monthly KPIs per type, with the exact median."""
     return _models(spark, output_dir).replace(warehouse.MONTHLY, gold.monthly_kpis(silver(spark, data_dir)))
@@ -48,6 +51,7 @@ SELECT anio_mes, tipo AS tipo_seguro, mes_accidente, count(*) AS num_siniestros,
 FROM silver GROUP BY ALL"""
 
 
+@releases_scratch
 def gold_provider_kpis(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the gold table of KPIs per provider and type."""
     return _models(spark, output_dir).replace(warehouse.PROVIDERS, gold.provider_kpis(silver(spark, data_dir)))
@@ -79,9 +83,18 @@ SELECT *, (SELECT count(*) FROM silver) AS siniestros, (SELECT coalesce(sum(impo
 FROM sizes"""
 
 
+def model_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Build the models, write their catalogue, and read back the data dictionary of the described columns."""
+    folder = output_folder(spark, output_dir)
+    models = _models(spark, folder)
+    models.build(filled_lake(spark, data_dir, folder))
+    described = models.write_catalogue().where("descripcion != ''")
+    return described.select("modelo", "columna", "descripcion_modelo", "descripcion", "tipo_dato", "filas")
+
+
 def model_test_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values behind every failing data test, so that they can be fixed at the source."""
-    return expectations.offending_values(unwritten_models(accepted(spark, data_dir)), MODEL_TESTS)
+    return expectations.offending_values(unwritten_models(accepted(spark, data_dir)), data_tests())
 
 
 MODEL_TEST_FAILURES_SQL = f"""WITH {SILVER}
@@ -101,7 +114,7 @@ FROM (SELECT DISTINCT tipo FROM silver WHERE codigo_proveedor IS NULL) HAVING co
 
 def model_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of the uniqueness, not-null and accepted-value tests on the silver and gold models."""
-    return expectations.report(unwritten_models(accepted(spark, data_dir)), MODEL_TESTS)
+    return expectations.report(unwritten_models(accepted(spark, data_dir)), data_tests())
 
 
 MODEL_TESTS_SQL = f"""WITH tests (modelo, columna, prueba) AS (

@@ -2,9 +2,12 @@
 
 from functools import partial
 
-from claimlake.reports import approximate, bronze, gold, outliers, silver, timelines
+from claimlake.reports import approximate, bronze, gold, outliers, quality, silver, timelines
 
-# Raw claim files, valid or not, as `claim_json.read_claim_files` gives them.
+# The bronze table of a run.
+ON_BRONZE = {"quality-summary": quality.file_summary}
+
+# Raw records, valid or not, from claim files or a bronze table, as `claim_json.typed_lines` gives them.
 ON_RAW_FILES = {
     "overview": bronze.overview,
     "state-counts": bronze.state_counts,
@@ -46,5 +49,5 @@ ON_SILVER = {
 
 def purposes() -> dict[str, str]:
     """Every report's name with the first line of its description."""
-    everything = ON_RAW_FILES | ON_LAKE | ON_LAKE_AND_CATALOG | ON_SILVER
+    everything = ON_BRONZE | ON_RAW_FILES | ON_LAKE | ON_LAKE_AND_CATALOG | ON_SILVER
     return {name: getattr(report, "func", report).__doc__.splitlines()[0] for name, report in everything.items()}

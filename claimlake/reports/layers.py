@@ -1,21 +1,48 @@
 """The bronze, silver and gold layers as named views for SQL users, and the functions that go with them."""
 
+from collections.abc import Mapping, Sequence
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from claimlake.functions import bands
 from claimlake.reports.silver import with_calendar
+from claimlake.sources.versioned import VersionedTable
 
 VIEWS = {"bronze": "siniestros_bronze", "silver": "siniestros_silver", "gold": "siniestros_gold"}
 
 
-def register_views(landed: DataFrame, valid: DataFrame) -> None:
+def register_views(landed: DataFrame | None, valid: DataFrame) -> None:
     """Offer all ``landed`` rows as bronze, and the ``valid`` ones, with numeric year and month, as silver and gold.
 
-    ``valid`` can be freshly validated claims or any version of the lake. Registering again replaces the views.
+    ``valid`` can be freshly validated claims or any version of the lake. Registering again replaces the views. Without
+    ``landed`` rows there is no bronze view: validated claims would hide the very errors that it is for.
     """
-    silver = with_calendar(valid)
-    for layer, rows in {"bronze": landed, "silver": silver, "gold": silver}.items():
-        rows.createOrReplaceTempView(VIEWS[layer])
+    for layer in ("silver", "gold"):
+        with_calendar(valid).createOrReplaceTempView(VIEWS[layer])
+    if landed is None:
+        valid.sparkSession.catalog.dropTempView(VIEWS["bronze"])
+    else:
+        landed.createOrReplaceTempView(VIEWS["bronze"])
+
+
+def register_versions(lake: VersionedTable, versions: Mapping[str, int | datetime]) -> None:
+    """Offer versions of the lake, by number or by moment, as views of the given names; none if one is unknown."""
+    rows = {name: lake.read(at=when) if isinstance(when, datetime) else lake.read(when) for name, when in versions.items()}
+    for name, version in rows.items():
+        version.createOrReplaceTempView(name)
+
+
+def restatement(spark: SparkSession, views: Sequence[str]) -> DataFrame:
+    """Per type and accident year, the rows and the sum of finite amounts in each of several registered versions."""
+    versions = " UNION ALL ".join(f"SELECT {number} AS version, * FROM {view}" for number, view in enumerate(views))
+    rows = [f"count_if(version = {number}) AS filas_{view}" for number, view in enumerate(views)]
+    amounts = [
+        f"sum(importe_reclamado) FILTER (WHERE version = {number} AND abs(importe_reclamado) < double('inf'))"
+        f" AS importe_{view}"
+        for number, view in enumerate(views)
+    ]
+    return spark.sql(f"SELECT tipo_seguro, anio_accidente, {', '.join(rows + amounts)} FROM ({versions}) GROUP BY 1, 2")
 
 
 def register_functions(spark: SparkSession) -> None:

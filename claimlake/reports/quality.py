@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from claimlake.functions import dates, national_id
 from claimlake.operators.ordered import OrderedGroups
+from claimlake.operators.skew import join_lookup
 from claimlake.schemas import CLAIM_FIELDS, CLAIM_KEY
+from claimlake.sources.scratch import materialize
 from claimlake.validation import validator as checks
 from claimlake.validation.validator import Validator
 
@@ -19,6 +21,20 @@ def summary(landed: DataFrame, validator: Validator) -> DataFrame:
     )
 
 
+def file_summary(bronze: DataFrame) -> DataFrame:
+    """Records ingested, validated, rejected, unreadable and of a wrong type, per file and overall under a null one."""
+    counts = {
+        "ingestados": F.count("*"),
+        "validados": F.count_if("valido"),
+        "rechazados": F.count_if(~F.col("valido")),
+        "ilegibles": F.count_if(F.array_contains("campos", checks.WHOLE_RECORD)),
+        "tipo_invalido": F.count_if(F.array_contains("campos", "tipo_seguro")),
+    }
+    files = bronze.groupBy("fichero").agg(*[count.alias(name) for name, count in counts.items()])
+    overall = files.agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in counts])
+    return files.unionByName(overall, allowMissingColumns=True)
+
+
 def error_details(landed: DataFrame, validator: Validator) -> DataFrame:
     """The kind of error of every record and failing field."""
     return checks.error_kinds(validator.check(landed), validator.rules, "registro_id").distinct()
@@ -70,10 +86,15 @@ def national_ids(landed: DataFrame) -> DataFrame:
 
 
 def reject_resolution(landed: DataFrame, validator: Validator) -> DataFrame:
-    """For each rejected record, the next valid record of the same claim (resuelto_por) and the seconds until it."""
+    """For each rejected record, the next valid record of the same claim (resuelto_por) and the seconds until it.
+
+    Few claims have a reject, and only their records are put in order.
+    """
     order = ("emitido_en", "registro_id")
-    records = validator.check(landed).select(*CLAIM_KEY, *order, "valido")
-    claims = OrderedGroups(records, CLAIM_KEY, order, probe=landed, has_copies=True)
+    verdicts = materialize(validator.check(landed).select(*CLAIM_KEY, *order, "valido"))
+    troubled = materialize(checks.only_rejected(verdicts).select(*CLAIM_KEY).distinct())
+    records = join_lookup(verdicts, troubled, CLAIM_KEY, "left_semi", match_nulls=True)
+    claims = OrderedGroups(records, CLAIM_KEY, order, probe=verdicts, has_copies=True)
     followed = claims.with_later_min("resend", F.when(F.col("valido"), F.struct(*order)))
     rejected = checks.only_rejected(followed).distinct()
     return rejected.selectExpr(

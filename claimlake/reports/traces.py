@@ -1,4 +1,4 @@
-"""Audits of the offices' run traces, whose entries are numbered (traza_id) in the order they were appended."""
+"""Audits of run traces: the offices', whose entries are numbered (traza_id) as appended, and the jobs' own."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,32 +14,38 @@ def run_audit(entries: DataFrame) -> DataFrame:
     A run is INCOMPLETA if it lacks a phase, OK if the counts of its phases agree, and else a DESCUADRE.
     Of a repeated phase the last entry counts.
     """
+    figures = ("entradas", "inicio", "fin", "generados", "validos", "cargados", "version")
+    return _runs(entries).select("primera_traza_id", "oficina_id", *figures, "resultado")
 
-    def entry_of(phase: str) -> Column:
-        return F.expr(f"if(fase = '{phase}', traza_id, NULL)")
 
-    offices = OrderedGroups(entries.drop("motivos_rechazo"), ["oficina_id"], ["traza_id"])
-    started = offices.with_earlier_max("earlier_intake", entry_of(INTAKE))
-    runs = started.groupBy("oficina_id", F.coalesce(entry_of(INTAKE), "earlier_intake")).agg(
-        F.min("traza_id").alias("primera_traza_id"),
-        F.count("*").alias("entradas"),
-        F.min("anotado_en").alias("inicio"),
-        F.max("anotado_en").alias("fin"),
-        F.max_by("registros_generados", entry_of(INTAKE)).alias("generados"),
-        F.max_by("registros_entrada", entry_of(VALIDATION)).alias("checked"),
-        F.max_by("registros_validos", entry_of(VALIDATION)).alias("validos"),
-        F.max_by("registros_invalidos", entry_of(VALIDATION)).alias("rejected"),
-        F.max_by("registros_entrada", entry_of(LAKE_LOAD)).alias("offered"),
-        F.max_by("registros_salida", entry_of(LAKE_LOAD)).alias("cargados"),
-        F.max_by("delta_version", entry_of(LAKE_LOAD)).alias("version"),
-        F.least(*[F.count(entry_of(phase)) for phase in (INTAKE, VALIDATION, LAKE_LOAD)]).alias("rarest_phase"),
+def as_office_trace(entries: DataFrame) -> DataFrame:
+    """The entries of a `RunTrace` in the layout of an office's, for `run_audit` and `reject_trend`.
+
+    They are numbered by time, batch and phase, and belong to the office 0.
+    """
+    phase = F.array_position(F.lit([INTAKE, VALIDATION, LAKE_LOAD]), F.col("fase"))
+    own = entries.withColumns({"oficina_id": F.lit(0).cast("bigint"), "_phase": phase})
+    numbered = OrderedGroups(own, ["oficina_id"], ["anotado_en", "lote_id", "_phase"]).with_earlier_sum("traza_id", F.lit(1))
+    return numbered.withColumn("motivos_rechazo", F.col("mensajes_rechazo")).drop("_phase")
+
+
+def own_run_audit(entries: DataFrame) -> DataFrame:
+    """The runs in a `RunTrace`, numbered from 1 (ejecucion): rows per phase, errors by message and the outcome.
+
+    Outcomes are those of `run_audit`. A load belongs to the last validation before it.
+    """
+    runs = _runs(as_office_trace(entries), F.max_by("mensajes_rechazo", _entry_of(VALIDATION)).alias("motivos"))
+    return OrderedGroups(runs, ["oficina_id"], ["primera_traza_id"]).with_earlier_sum("earlier", F.lit(1)).selectExpr(
+        "earlier + 1 AS ejecucion",
+        "generados",
+        "validos",
+        "rejected AS invalidos",
+        "aggregate(motivos.total, 0L, (errors, total) -> errors + total) AS errores",
+        "motivos",
+        "offered AS leidos",
+        "cargados",
+        "resultado",
     )
-    all_checked = F.expr("generados = checked AND generados = try_add(validos, rejected)")
-    all_loaded = F.expr("validos = offered AND validos = cargados")
-    lacks_phase = F.col("rarest_phase") == 0
-    outcome = F.when(lacks_phase, "INCOMPLETA").when(all_checked & all_loaded, "OK").otherwise("DESCUADRE")
-    figures = ("entradas", "inicio", "fin", "generados", "validos", "cargados", "version")
-    return runs.select("primera_traza_id", "oficina_id", *figures, outcome.alias("resultado"))
 
 
 def reject_trend(entries: DataFrame) -> DataFrame:
@@ -56,3 +62,32 @@ def reject_trend(entries: DataFrame) -> DataFrame:
         F.coalesce(F.sum("reason.total"), F.lit(0)).alias("total"), F.count_distinct("oficina_id").alias("oficinas")
     )
     return totals.withColumn("cuota", F.try_divide("total", F.sum("total").over(Window.partitionBy("mes"))))
+
+
+def _entry_of(phase: str) -> Column:
+    return F.expr(f"if(fase = '{phase}', traza_id, NULL)")
+
+
+def _runs(entries: DataFrame, *extra: Column) -> DataFrame:
+    offices = OrderedGroups(entries.drop("motivos_rechazo"), ["oficina_id"], ["traza_id"])
+    started = offices.with_earlier_max("earlier_intake", _entry_of(INTAKE))
+    runs = started.groupBy("oficina_id", F.coalesce(_entry_of(INTAKE), "earlier_intake")).agg(
+        F.min("traza_id").alias("primera_traza_id"),
+        F.count("*").alias("entradas"),
+        F.min("anotado_en").alias("inicio"),
+        F.max("anotado_en").alias("fin"),
+        F.max_by("registros_generados", _entry_of(INTAKE)).alias("generados"),
+        F.max_by("registros_entrada", _entry_of(VALIDATION)).alias("checked"),
+        F.max_by("registros_validos", _entry_of(VALIDATION)).alias("validos"),
+        F.max_by("registros_invalidos", _entry_of(VALIDATION)).alias("rejected"),
+        F.max_by("registros_entrada", _entry_of(LAKE_LOAD)).alias("offered"),
+        F.max_by("registros_salida", _entry_of(LAKE_LOAD)).alias("cargados"),
+        F.max_by("delta_version", _entry_of(LAKE_LOAD)).alias("version"),
+        F.least(*[F.count(_entry_of(phase)) for phase in (INTAKE, VALIDATION, LAKE_LOAD)]).alias("rarest_phase"),
+        *extra,
+    )
+    all_checked = F.expr("generados = checked AND generados = try_add(validos, rejected)")
+    all_loaded = F.expr("validos = offered AND validos = cargados")
+    lacks_phase = F.col("rarest_phase") == 0
+    outcome = F.when(lacks_phase, "INCOMPLETA").when(all_checked & all_loaded, "OK").otherwise("DESCUADRE")
+    return runs.withColumn("resultado", outcome)

@@ -11,6 +11,10 @@ CLAIM_TYPES = {
 CLAIM_FIELDS = tuple(CLAIM_TYPES)
 CLAIM = ", ".join(f"{name} {data_type}" for name, data_type in CLAIM_TYPES.items())
 
+# How a landed record was delivered: its number, batch, office and time of sending.
+DELIVERY_TYPES = {"registro_id": "bigint", "lote_id": "bigint", "oficina_id": "bigint", "emitido_en": "timestamp"}
+DELIVERY = ", ".join(f"{name} {data_type}" for name, data_type in DELIVERY_TYPES.items())
+
 # Every office numbers its own claims, so the number alone identifies nothing.
 CLAIM_KEY = ("oficina_id", "siniestro_id")
 
@@ -21,7 +25,7 @@ LINES_OF_BUSINESS = ("HOGAR", "COCHE", "SALUD")
 ERRORS = "array<struct<type: string, loc: array<string>, msg: string, input: string, ctx: map<string, string>>>"
 
 TABLES = {
-    "claims_raw": f"registro_id bigint, lote_id bigint, oficina_id bigint, emitido_en timestamp, {CLAIM}",
+    "claims_raw": f"{DELIVERY}, {CLAIM}",
     "claims_accepted": f"fila_id bigint, oficina_id bigint, aceptado_en timestamp, {CLAIM}",
     "claim_corrections": f"cambio_id bigint, oficina_id bigint, cambiado_en timestamp, anulado boolean, {CLAIM}",
     "claim_lines": "linea_id bigint, fichero_id bigint, texto string",

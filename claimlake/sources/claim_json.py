@@ -19,6 +19,9 @@ from claimlake.sources.json_files import has_content, read_lines
 
 WORKING_COLUMNS = ("_is_object", "_json", "_input")
 
+# One task reads an export. The elements of one above this size are spread over many for the costlier rest.
+_LARGE_EXPORT_BYTES = 2**22
+
 # Nine lines in ten hold just the six keys, in order and without escapes. A pattern reads those far faster than a
 # parser, and in most of them every value also has its declared type.
 _USUAL_LINE = json_values.object_pattern(dict.fromkeys(CLAIM_FIELDS, json_values.CAPTURED_TOKEN))
@@ -49,10 +52,16 @@ def parse_exports(exports: DataFrame) -> DataFrame:
 
     A file that is not exactly one JSON array gives a single row with indice -1 and the whole text.
     """
-    others = [name for name in exports.columns if name != "contenido"]
-    files = with_columns_once(exports, {"_elements": json_values.marked_elements(F.col("contenido"))})
-    files = files.selectExpr(*others, "_elements", "if(_elements IS NULL, contenido, NULL) AS _broken")
-    items = files.selectExpr(*others, "_broken", "posexplode(coalesce(_elements, array(''))) AS (_place, _element)")
+    others = [name for name in exports.columns if name not in ("contenido", "_bytes")]
+
+    def elements(files: DataFrame) -> DataFrame:
+        files = with_columns_once(files, {"_elements": json_values.marked_elements(F.col("contenido"))})
+        files = files.selectExpr(*others, "_elements", "if(_elements IS NULL, contenido, NULL) AS _broken")
+        return files.selectExpr(*others, "_broken", "posexplode(coalesce(_elements, array(''))) AS (_place, _element)")
+
+    size = F.col("_bytes") if "_bytes" in exports.columns else F.zeroifnull(F.octet_length("contenido"))
+    small, large = exports.where(size <= _LARGE_EXPORT_BYTES), exports.where(size > _LARGE_EXPORT_BYTES)
+    items = elements(small).union(elements(large).hint("rebalance"))
     records = items.select(
         *others,
         "_broken",

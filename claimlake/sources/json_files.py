@@ -6,6 +6,8 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from claimlake.operators.sizing import pin
+from claimlake.operators.skew import join_lookup
 from claimlake.sources.location import Location
 
 # Nulls are written out and instants keep their microseconds.
@@ -21,13 +23,13 @@ def has_content(text: Column) -> Column:
     return text.rlike(r"[^ \t]")
 
 
-def read_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The non-blank lines (texto) of all files under ``path``, each with its file (fichero) and its place in it.
 
     A folder of ``part-*`` pieces counts as one file. `with_line_index` turns the place into a number.
-    Without a ``line_end``, each of LF, CRLF and CR ends a line.
+    Each of LF, CRLF and CR ends a line.
     """
-    text = spark.read.text(path, lineSep=line_end, recursiveFileLookup=True).where(has_content(F.col("value")))
+    text = spark.read.text(path, recursiveFileLookup=True).where(has_content(F.col("value")))
     piece = F.col("_metadata.file_name")
     location = F.col("_metadata.file_path")
     folder = F.left(location, F.length(location) - F.length(piece) - 1)
@@ -47,15 +49,25 @@ def with_line_index(lines: DataFrame) -> DataFrame:
     """
     blocks = lines.groupBy(*_BLOCK).agg(F.count("*").alias("_lines"), F.min("_line").alias("_first"))
     so_far = F.sum("_lines").over(Window.partitionBy("fichero").orderBy("_piece", "_block"))
-    offsets = blocks.select(*_BLOCK, (so_far - F.col("_lines") - F.col("_first")).alias("_offset"))
-    numbered = lines.join(offsets, list(_BLOCK)).withColumn("indice", F.col("_offset") + F.col("_line"))
+    offsets = pin(blocks.select(*_BLOCK, (so_far - F.col("_lines") - F.col("_first")).alias("_offset")))
+    numbered = join_lookup(lines, offsets, _BLOCK).withColumn("indice", F.col("_offset") + F.col("_line"))
     return numbered.drop(*LINE_ORDER, "_offset")
 
 
 def read_exports(spark: SparkSession, path: str) -> DataFrame:
-    """One row per non-empty file under ``path``, with its name (fichero) and whole text (contenido)."""
+    """One row per file under ``path``, with its name (fichero), whole text (contenido) and size (_bytes)."""
     files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
-    return files.select(F.col("_metadata.file_path").alias("fichero"), F.col("value").alias("contenido"))
+    filled = files.selectExpr("_metadata.file_path AS fichero", "value AS contenido", "_metadata.file_size AS _bytes")
+    return filled.union(_empty_files(spark, path).selectExpr("fichero", "''", "0L"))
+
+
+def _empty_files(spark: SparkSession, path: str) -> DataFrame:
+    """The files that Spark lists but gives no row for. No file is opened, and the listing stays in the JVM."""
+    scan = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+    names = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    listed = DataFrame(spark._jsparkSession.createDataset(names, spark._jvm.Encoders.STRING()).toDF(), spark)
+    as_in_rows = F.regexp_replace("value", r"\A(\w+):///", "$1:/").alias("fichero")
+    return listed.select(as_in_rows).subtract(scan.select("_metadata.file_path"))
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -1,53 +1,28 @@
-"""Replaying claim files that are archived as a table of lines (linea_id, fichero_id, texto).
+"""Claim lines that are archived with their origin, as JSON-lines files of (linea_id, fichero_id, texto).
 
-Most files are tiny, and writing each back on its own would flood the file system. So the lines are restored in a
-few JSON-lines *bundles* of even size. A line's id fixes its bundle and its order there, and so leads back to it.
+Most claim files are tiny, and keeping each on its own would flood the file system. In an archive the lines of any
+number of files lie in any order. Each carries its ids, and its text as a JSON string, which no character can break.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlake.operators.ordered import OrderedGroups
-from claimlake.session import shuffle_partitions
-from claimlake.sources.json_files import LINE_ORDER, has_content, read_lines
-
-LINE_END = "\n"
-_BUNDLES_PER_TASK = 4
+from claimlake.operators.ordered import with_id_position
+from claimlake.schemas import TABLES
+from claimlake.sources.json_files import has_content
 
 
 def write_lines(archive: DataFrame, path: str) -> None:
-    """Write the lines as JSON-lines files under the new folder ``path``, for a job that needs no way back to them."""
-    archive.select(_as_one_line()).write.text(path, lineSep=LINE_END)
-
-
-def write_bundles(archive: DataFrame, path: str) -> None:
-    """Write the non-blank lines as bundles under the new folder ``path``."""
-    ordered = _bundled(archive).repartition("_bundle").sortWithinPartitions("_bundle", "linea_id")
-    ordered.select("_bundle", _as_one_line()).write.partitionBy("_bundle").text(path, lineSep=LINE_END)
-
-
-def read_bundles(archive: DataFrame, path: str) -> DataFrame:
-    """The lines (texto) written from ``archive``, each with its linea_id, file (fichero) and number in it (indice)."""
-    of_bundle = Window.partitionBy("_bundle")
-    lines = read_lines(archive.sparkSession, path, LINE_END)
-    lines = lines.withColumn("_bundle", F.substring_index("fichero", "=", -1).cast("bigint"))
-    lines = lines.select("_bundle", F.row_number().over(of_bundle.orderBy(*LINE_ORDER)).alias("_place"), "texto")
-
-    files = OrderedGroups(_bundled(archive).drop("texto"), ["fichero_id"], ["linea_id"], probe=archive)
-    origins = files.with_earlier_sum("indice", F.lit(1))
-    origins = origins.withColumn("_place", F.row_number().over(of_bundle.orderBy("linea_id")))
-    return lines.join(origins, ["_bundle", "_place"]).selectExpr("linea_id", "fichero_id AS fichero", "indice", "texto")
-
+    """Write a table of lines as an archive in the new folder ``path``."""
+    archive.write.json(path)
 
-def _as_one_line() -> Column:
-    """The line in a form that means the same to JSON and survives a file.
 
-    A line feed would split it, and a byte order mark at the very start of a file would be lost.
-    """
-    line = F.replace("texto", F.lit(LINE_END), F.lit("\r"))
-    return F.when(F.col("texto").startswith("\ufeff"), F.concat(F.lit(" "), line)).otherwise(line)
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The non-blank lines (texto) of an archive, with linea_id and file (fichero). A damaged archive is refused."""
+    lines = spark.read.schema(TABLES["claim_lines"]).json(str(path), mode="FAILFAST", recursiveFileLookup=True)
+    return lines.where(has_content(F.col("texto"))).withColumnRenamed("fichero_id", "fichero")
 
 
-def _bundled(archive: DataFrame) -> DataFrame:
-    bundles = _BUNDLES_PER_TASK * shuffle_partitions(archive.sparkSession)
-    return archive.where(has_content(F.col("texto"))).withColumn("_bundle", F.pmod(F.xxhash64("linea_id"), bundles))
+def with_line_index(lines: DataFrame) -> DataFrame:
+    """Give the stored ``lines`` of `read_lines` their number within the file (indice), from 0."""
+    return with_id_position(lines, lines, "fichero", "linea_id", "indice")

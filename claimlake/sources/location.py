@@ -21,9 +21,13 @@ class Location:
     def __truediv__(self, child: str) -> Location:
         return self._inside(self._path, child)
 
+    def sibling(self, name: str) -> Location:
+        """A path beside this one."""
+        return self._inside(self._files.makeQualified(self._path).getParent(), name)
+
     def hidden_sibling(self, suffix: str) -> Location:
         """A path beside this one that Spark's readers skip."""
-        return self._inside(self._files.makeQualified(self._path).getParent(), f".{self._path.getName()}.{suffix}")
+        return self.sibling(f".{self._path.getName()}.{suffix}")
 
     def exists(self) -> bool:
         """Whether there is a file or folder here."""

@@ -16,6 +16,7 @@ ENTRY = (
     "registros_generados bigint, tasa_error_configurada double, "
     "registros_entrada bigint, registros_validos bigint, registros_invalidos bigint, tasa_rechazo double, "
     "motivos_rechazo array<struct<campo: string, total: bigint>>, "
+    "mensajes_rechazo array<struct<campo: string, motivo: string, total: bigint>>, "
     "registros_salida bigint, columnas_anadidas array<string>, particiones_generadas array<string>, "
     "output_path string, formato string, delta_version bigint, delta_operacion string"
 )

@@ -1,10 +1,12 @@
 """Streams that keep the lake current."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from claimlake.lake import jobs
 from claimlake.lake.layout import lake_rows
+from claimlake.operators.sizing import pin
 from claimlake.schemas import CLAIM_KEY
 from claimlake.session import concurrently
 from claimlake.sources.scratch import materialized
@@ -24,16 +26,24 @@ def validate_to_lake(
     trace: RunTrace,
     options: StreamOptions,
 ) -> StreamingQuery:
-    """Append each landed record exactly once to the lake or the quarantine, and each batch's counts to the trace."""
+    """Append each landed record exactly once to the lake or the quarantine, and trace each batch as a run.
+
+    A reject that arrived as a line of JSON keeps that line (texto).
+    """
 
     def store(batch: MicroBatch) -> None:
         with materialized(lake.spark, batch.rows) as checked:
-            concurrently(
+            text = "texto" if "texto" in checked.columns else F.lit(None).cast("string").alias("texto")
+            valid = lake_rows(only_valid(checked))
+            commit, rows_in, figures, _ = concurrently(
                 lake.spark,
-                lambda: batch.with_rows(lake_rows(only_valid(checked))).append_to(lake),
-                lambda: batch.with_rows(rejects(validator, checked)).append_to(quarantine),
-                lambda: trace.append(metrics.trace_entries(metrics.validation_figures(checked)), batch.name),
+                lambda: batch.with_rows(valid).append_to(lake),
+                valid.count,
+                lambda: pin(metrics.validation_figures(validator, checked)),
+                lambda: batch.with_rows(rejects(validator, checked, text)).append_to(quarantine),
             )
+        loaded = jobs.load_entry(lake, commit, rows_in, lake.read_added(commit.version))
+        trace.append(metrics.trace_entries(figures).unionByName(loaded, allowMissingColumns=True), batch.name)
 
     return start(validator.check(first_deliveries(landed, options)), "append", store, options)
 

@@ -106,8 +106,11 @@ def double_filings(
     sightings = valid.withColumn("of_claim", F.explode(F.lit([False, True])))
     filing = F.concat_ws(" ", "fecha_accidente", "dni_asegurado", _AMOUNT, *CLAIM_KEY).cast("binary")
     seen = F.when(F.col("of_claim"), filing).otherwise(record_identity()).alias("seen")
+    identified = sightings.select(*accident, "emitido_en", "of_claim", seen).where("seen IS NOT NULL")
+    unnumbered = valid.where("registro_id IS NULL").select(*accident, "emitido_en", F.lit(False).alias("of_claim"))
     accidents = (
-        first_seen(sightings.select(*accident, "emitido_en", "of_claim", seen), "seen", options)
+        first_seen(identified, "seen", options)
+        .union(unnumbered)
         .groupBy(*accident)
         .agg(
             F.count_if("of_claim").alias("siniestros"),

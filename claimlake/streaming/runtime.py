@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from claimlake.session import default_settings
 from claimlake.sources.versioned import Commit, ConcurrentCommit, VersionedTable
+from claimlake.validation.json_claims import landed_records
 
 # State can outgrow the heap, so it is kept in RocksDB unless the session has chosen otherwise.
 # Keeping count of the state's rows would cost a look-up for every write.
@@ -39,12 +40,15 @@ class StreamOptions:
         remember_for: A time such as '90 days' bounds the state that recognises redeliveries. It counts from a
             record's arrival, so late records are still taken; without it records are remembered for good.
         compact_every: After this many batches the job compacts the tables that it adds to.
+        max_pending_changes: Merges put off rewriting the rows that they replace until they hold more changes than
+            this. Reads join with those changes meanwhile; the default is few enough to broadcast.
     """
 
     checkpoint: str
     every: str | None = None
     remember_for: str | None = None
     compact_every: int = 500
+    max_pending_changes: int = 250_000
 
 
 @dataclass(frozen=True)
@@ -69,25 +73,32 @@ class MicroBatch:
         """The same batch, holding rows derived from its own."""
         return replace(self, rows=rows)
 
-    def append_to(self, table: VersionedTable) -> None:
-        """Append the rows, unless the table has them already."""
-        self._once(table, partial(table.append, self.rows))
+    def append_to(self, table: VersionedTable) -> Commit:
+        """Append the rows, unless the table has them already, and return the commit that took them."""
+        return self._once(table, partial(table.append, self.rows))
 
-    def merge_into(self, table: VersionedTable, key: Sequence[str], removal: str | None = None) -> None:
-        """Merge the rows, unless the table has them already. The cost is that of the batch, not of the table."""
-        self._once(table, partial(table.merge, self.rows, key, removal=removal, counted=False))
+    def merge_into(self, table: VersionedTable, key: Sequence[str], removal: str | None = None) -> Commit:
+        """Merge the rows, unless the table has them already, and return the commit that took them."""
+        merge = partial(table.merge, self.rows, key, removal=removal, defer_up_to=self.options.max_pending_changes)
+        return self._once(table, merge)
 
-    def _once(self, table: VersionedTable, change: Callable[..., Commit]) -> None:
-        latest = table.latest()
-        if latest and latest.marks.get(self.stream_id, -1) >= self.number:
+    def _once(self, table: VersionedTable, change: Callable[..., Commit]) -> Commit:
+        def holds_batch(commit: Commit) -> bool:
+            return commit.marks.get(self.stream_id, -1) >= self.number
+
+        commit = table.latest()
+        if commit and holds_batch(commit):
             # The stream's state moves on only as its rows are read.
             self.rows.write.format("noop").mode("append").save()
-            return
-        _retrying(partial(change, marks={self.stream_id: self.number}))
+            while commit.version and holds_batch(earlier := table.commit_of(commit.version - 1)):
+                commit = earlier
+            return commit
+        commit = _retrying(partial(change, marks={self.stream_id: self.number}))
         if (self.number + 1) % self.options.compact_every == 0:
             # A compaction that loses to another writer can wait for its next turn.
             with suppress(ConcurrentCommit):
                 table.compact()
+        return commit
 
 
 def _retrying(change: Callable[[], Commit]) -> Commit:
@@ -103,12 +114,18 @@ def read_arrivals(
 ) -> DataFrame:
     """The files arriving at ``path`` (a folder, a file or a pattern) as a stream with a declared schema.
 
-    A backlog is worked off in batches of about ``max_batch_bytes``.
+    A backlog is worked off in batches of about ``max_batch_bytes``. JSON that does not fit the schema stops the
+    stream; `read_landed_lines` takes broken lines too.
     """
     parent, separator, name = str(path).rstrip("/").rpartition("/")
     reader = spark.readStream.format(file_format).schema(schema).option("maxBytesPerTrigger", max_batch_bytes)
     # Spark takes a single file only when it is given as a pattern.
-    return reader.load(f"{parent}{separator}{{{name}}}")
+    return reader.load(f"{parent}{separator}{{{name}}}", mode="FAILFAST")
+
+
+def read_landed_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The JSON-lines claim files arriving at ``path`` as a landed feed, with a record for every non-blank line."""
+    return landed_records(read_arrivals(spark, path, "value string", "text").toDF("texto"))
 
 
 def record_identity() -> Column:
@@ -117,8 +134,9 @@ def record_identity() -> Column:
 
 
 def first_deliveries(records: DataFrame, options: StreamOptions) -> DataFrame:
-    """The stream without the records that it has seen before."""
-    return first_seen(records.withColumn("_record", record_identity()), "_record", options)
+    """The stream without the records that it has seen before. One without a registro_id is nobody's copy."""
+    numbered = records.where("registro_id IS NOT NULL").withColumn("_record", record_identity())
+    return first_seen(numbered, "_record", options).union(records.where("registro_id IS NULL"))
 
 
 def first_seen(rows: DataFrame, identity: str, options: StreamOptions) -> DataFrame:

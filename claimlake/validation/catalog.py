@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from claimlake.operators.skew import join_lookup
+from claimlake.schemas import LINES_OF_BUSINESS
 from claimlake.sources.tables import read_table
 
 # The standard catalog: each line of business with its highest amount in euros and its approved providers.
@@ -41,6 +43,12 @@ class Catalog:
         ]
         return cls(*(spark.createDataFrame(pa.Table.from_pylist(rows)) for rows in (types, providers)))
 
+    @cached_property
+    def lines_of_business(self) -> tuple[str, ...]:
+        """The handful of types on sale: the standard ones in their usual order, then any others."""
+        names = {name for (name,) in self.types.select("tipo_seguro").collect()} - {None}
+        return (*(name for name in LINES_OF_BUSINESS if name in names), *sorted(names - set(LINES_OF_BUSINESS)))
+
     def look_up(self, claims: DataFrame) -> DataFrame:
         """Add ``_cap``, null for an unknown type, and ``_approved``, null unless the provider serves that type."""
         caps = self.types.selectExpr("tipo_seguro", "importe_maximo AS _cap")

@@ -1,5 +1,6 @@
 """The validation jobs: each reads a feed and writes valid claims, a quarantine or trace entries."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,74 +10,93 @@ from claimlake.operators.ordered import last_per_key, with_id_position
 from claimlake.operators.sizing import pin
 from claimlake.schemas import CLAIM, CLAIM_FIELDS
 from claimlake.session import concurrently
-from claimlake.sources import claim_json, json_files
+from claimlake.sources import claim_json, json_files, line_archive
 from claimlake.sources.json_files import write_json_lines
-from claimlake.sources.scratch import materialize, materialized
+from claimlake.sources.scratch import materialize, materialized, releases_scratch
 from claimlake.sources.trace import RunTrace
+from claimlake.sources.versioned import VersionedTable
 from claimlake.validation import json_claims, metrics, quarantine
 from claimlake.validation import validator as checks
 from claimlake.validation.validator import Validator
 
 VALID_CLAIM = ("registro_id", "oficina_id", *CLAIM_FIELDS)
+_VERDICT = ("indice", "valido", "campos")
 
 
 @dataclass(frozen=True)
 class Outputs:
-    """The folders that a file validation writes: two that it replaces and the trace that it adds to."""
+    """The folders that a validation writes. It adds to the trace and replaces the others.
+
+    With a ``bronze`` folder, a validation of files also keeps every record there, as a versioned table.
+    """
 
     valid: str
     quarantine: str
     trace: str
+    bronze: str | None = None
 
 
 def validate_line_files(
-    spark: SparkSession, path: str, outputs: Outputs, validator: Validator, line_end: str | None = None
+    spark: SparkSession, path: str, outputs: Outputs, validator: Validator, *, archived: bool = False
 ) -> DataFrame:
     """Split the JSON-lines files under ``path`` into valid claims and a quarantine; a broken line is a reject.
 
-    Returns the verdict on every non-blank line: fichero, indice, valido and campos.
+    ``archived`` says that the files are a `line_archive`. Returns the verdict on every non-blank line: fichero, indice,
+    valido and campos.
     """
-    checked = _check_once(claim_json.parse_lines(json_files.read_lines(spark, path, line_end)), outputs, validator)
-    return _write_outputs(checked, json_files.with_line_index(checked), outputs, validator)
-
-
-def validate_numbered_lines(lines: DataFrame, outputs: Outputs, validator: Validator) -> DataFrame:
-    """Like `validate_line_files` for lines that know their place (fichero, indice, texto); other columns are kept."""
-    checked = _check_once(claim_json.parse_lines(lines), outputs, validator)
-    return _write_outputs(checked, checked, outputs, validator)
+    source = line_archive if archived else json_files
+    return _split(claim_json.parse_lines(source.read_lines(spark, path)), outputs, validator, source.with_line_index)
 
 
 def validate_exports(exports: DataFrame, outputs: Outputs, validator: Validator) -> DataFrame:
-    """Like `validate_line_files` for legacy exports (fichero, contenido); a broken file is one reject."""
-    checked = _check_once(claim_json.parse_exports(exports), outputs, validator)
-    return _write_outputs(checked, checked, outputs, validator)
+    """Like `validate_line_files` for legacy exports (fichero, contenido); a broken or empty file is one reject."""
+    return _split(claim_json.parse_exports(exports), outputs, validator, with_index=lambda records: records)
 
 
-def _check_once(records: DataFrame, outputs: Outputs, validator: Validator) -> DataFrame:
-    """Parsing is the costly step, so its outcome is stored for all outputs to share."""
-    json_files.check_replaceable(records.sparkSession, outputs.valid, outputs.quarantine)
-    return materialize(json_claims.check_records(validator, records))
+@releases_scratch
+def _split(records: DataFrame, outputs: Outputs, validator: Validator, with_index: Callable) -> DataFrame:
+    """Check parsed records where they are read and write all outputs; ``with_index`` gives stored ones their indice.
 
-
-def _write_outputs(checked: DataFrame, numbered: DataFrame, outputs: Outputs, validator: Validator) -> DataFrame:
-    """Write the valid claims, the quarantine and the trace; ``numbered`` is ``checked`` with each record's indice."""
-    spark = checked.sparkSession
-    failing = {name: F.array_contains("campos", name) for name in (json_claims.WHOLE_RECORD, *CLAIM_FIELDS)}
-    *_, figures = concurrently(
-        spark,
+    Parsing is the costly step, so its outcome is stored for all outputs to share.
+    """
+    spark = records.sparkSession
+    json_files.check_replaceable(spark, outputs.valid, outputs.quarantine)
+    if outputs.bronze:
+        records = records.withColumn("original", F.col("texto"))
+    checked = materialize(json_claims.check_records(validator, records))
+    numbered = with_index(checked)
+    entries = metrics.trace_entries(metrics.validation_figures(validator, checked))
+    writes = [
         lambda: write_json_lines(checks.only_valid(checked).select(*CLAIM_FIELDS), outputs.valid),
         lambda: write_json_lines(json_claims.rejects(validator, numbered), outputs.quarantine),
-        lambda: pin(metrics.validation_figures(checked, failing=failing)),
-    )
-    RunTrace(spark, outputs.trace).append(metrics.trace_entries(figures))
-    return numbered.drop(*CLAIM_FIELDS, json_claims.EVIDENCE)
+    ]
+    if outputs.bronze:
+        raw = numbered.selectExpr("fichero", "indice", "original AS texto", "valido", "campos")
+        writes.append(lambda: VersionedTable(spark, outputs.bronze).overwrite(raw, new_schema=True))
+    RunTrace(spark, outputs.trace).append(concurrently(spark, lambda: pin(entries), *writes)[0])
+
+    origin = numbered.drop(*CLAIM_FIELDS, json_claims.EVIDENCE, metrics.REASONS, "original", *_VERDICT).columns
+    return numbered.select(*origin, *_VERDICT)
+
+
+def validate_landed(landed: DataFrame, outputs: Outputs, validator: Validator) -> None:
+    """Split landed claims into valid ones and a quarantine, checking each once, and trace that as one run."""
+    spark = landed.sparkSession
+    json_files.check_replaceable(spark, outputs.valid, outputs.quarantine)
+    with materialized(spark, validator.check(landed)) as checked:
+        entries, *_ = concurrently(
+            spark,
+            lambda: pin(metrics.trace_entries(metrics.validation_figures(validator, checked))),
+            lambda: write_json_lines(checks.only_valid(checked).select(*VALID_CLAIM), outputs.valid),
+            lambda: write_json_lines(quarantine.rejects(validator, checked), outputs.quarantine),
+        )
+    RunTrace(spark, outputs.trace).append(entries)
 
 
 def write_valid_claims(landed: DataFrame, path: str, validator: Validator) -> DataFrame:
-    """Write the landed claims that pass every rule as JSON lines for the lake load, and return them."""
-    valid = validator.valid(landed).select(*VALID_CLAIM)
-    write_json_lines(valid, path)
-    return valid
+    """Write the landed claims that pass every rule as JSON lines for the lake load, and read them back."""
+    write_json_lines(validator.valid(landed).select(*VALID_CLAIM), path)
+    return read_valid_claims(landed.sparkSession, path)
 
 
 def read_valid_claims(spark: SparkSession, path: str) -> DataFrame:
@@ -84,6 +104,7 @@ def read_valid_claims(spark: SparkSession, path: str) -> DataFrame:
     return json_files.read_json_lines(spark, path, f"registro_id bigint, oficina_id bigint, {CLAIM}")
 
 
+@releases_scratch
 def write_quarantine(landed: DataFrame, path: str, validator: Validator) -> DataFrame:
     """Write the other landed claims as JSON lines, each with its position in its batch, and read them back."""
     rejected = checks.only_rejected(validator.check(landed))
@@ -94,7 +115,8 @@ def write_quarantine(landed: DataFrame, path: str, validator: Validator) -> Data
 
 def trace_batches(landed: DataFrame, trace: RunTrace, validator: Validator, name: str | None = None) -> None:
     """Append an intake and a validation entry for every batch of landed claims."""
-    trace.append(metrics.trace_entries(metrics.validation_figures(validator.check(landed), "lote_id")), name)
+    figures = metrics.validation_figures(validator, validator.check(landed), "lote_id")
+    trace.append(metrics.trace_entries(figures), name)
 
 
 def replay_quarantine(quarantined: DataFrame, recovered_path: str, remaining_path: str, validator: Validator) -> None:

@@ -1,56 +1,55 @@
 """Checking claims that arrive as JSON text, where a field can also be missing or of the wrong type."""
 
-from dataclasses import replace
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlake.operators.projection import with_columns_once
-from claimlake.schemas import CLAIM_TYPES, ERRORS
+from claimlake.schemas import CLAIM_TYPES, DELIVERY_TYPES, ERRORS
 from claimlake.sources import claim_json
-from claimlake.sources.json_files import read_json_lines
+from claimlake.sources.json_files import has_content, read_json_lines
 from claimlake.validation import validator as checks
+from claimlake.validation.metrics import REASONS
 from claimlake.validation.rules import JSON_RULES
 from claimlake.validation.validator import Validator
 
-# The name under which a record fails when it is not one JSON object.
-WHOLE_RECORD = "json"
 EVIDENCE = "evidencia"
 
-_UNREADABLE = (
-    f"array(named_struct('type', 'json_invalid', 'loc', array('{WHOLE_RECORD}'), "
-    "'msg', 'Input should be one JSON object', 'input', texto, 'ctx', NULL::map<string, string>))"
-)
 _PLAIN_DECIMAL = r"\A[+-]?[0-9]+(\.[0-9]+)?\z"
 _FRACTION = r"\.0*+[1-9][0-9]*+\z"
 _LARGEST_ID = 1e18
 
 
 def check_records(validator: Validator, records: DataFrame) -> DataFrame:
-    """Check parsed JSON records, giving their six typed fields, ``valido`` and the failing fields (campos).
+    """Check parsed JSON records, giving their six typed fields, ``valido``, the failing fields (campos) and REASONS.
 
     Only a rejected record keeps its text and working columns, in the struct ``evidencia``, for `rejects` to word.
     """
-    checked = _with_json_rules(validator).check(_with_values(records))
+    checked = validator.check(_with_values(records))
     evidence = ["texto", *(name for name in checked.columns if name.startswith("_") and name not in records.columns)]
     evidence += claim_json.WORKING_COLUMNS
     return checked.select(
         *[name for name in checked.columns if name not in evidence],
-        F.when(F.col("_is_object"), checks.failing_fields()).otherwise(F.lit([WHOLE_RECORD])).alias("campos"),
+        checks.failing_parts(checked).alias("campos"),
+        validator.reason_numbers(checked).alias(REASONS),
         F.expr(f"if(valido, NULL, struct({', '.join(evidence)}))").alias(EVIDENCE),
     )
 
 
 def rejects(validator: Validator, checked: DataFrame) -> DataFrame:
     """The quarantine record of each checked record that is not valid: its place, id as sent, errors and text."""
-    rejected = checks.only_rejected(checked).select("*", f"{EVIDENCE}.*")
-    return _with_json_rules(validator).with_errors(rejected).selectExpr(
-        "fichero",
-        "indice",
-        "_input.siniestro_id",
-        f"if(_is_object, errores, {_UNREADABLE}) AS errores",
-        "texto AS datos_originales",
-    )
+    worded = validator.with_errors(checks.only_rejected(checked).select("*", f"{EVIDENCE}.*"))
+    return worded.selectExpr("fichero", "indice", "_input.siniestro_id", "errores", "texto AS datos_originales")
+
+
+def landed_records(lines: DataFrame) -> DataFrame:
+    """Non-blank lines (texto) as a landed feed, in a batch or a stream, for a `Validator` to judge as it does files.
+
+    A broken line is a record too. The delivery fields are optional, and null where they are missing or unreadable.
+    """
+    records = _with_values(claim_json.parse_lines(lines.where(has_content(F.col("texto")))))
+    delivered = records.select("*", F.json_tuple("texto", *DELIVERY_TYPES).alias(*DELIVERY_TYPES))
+    typed = {name: F.when(F.col("_is_object"), F.col(name).try_cast(kind)) for name, kind in DELIVERY_TYPES.items()}
+    return delivered.withColumns(typed)
 
 
 def read_rejects(spark: SparkSession, path: str) -> DataFrame:

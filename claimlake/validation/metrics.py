@@ -1,34 +1,45 @@
 """Volumes, reject rates and reasons of a validation, in the form that the run trace keeps."""
 
-from collections.abc import Mapping
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimlake.functions.money import rounded_ratio
-from claimlake.schemas import CLAIM_FIELDS
 from claimlake.sources import trace
-from claimlake.validation.validator import fails
+from claimlake.validation.validator import Validator
 
 # The share of a feed that is expected to be rejected.
 EXPECTED_REJECT_RATE = 0.05
 
+# The column in which stored JSON records keep their `Validator.reason_numbers`.
+REASONS = "_reasons"
+
 
-def validation_figures(checked: DataFrame, *keys: str, failing: Mapping[str, Column] | None = None) -> DataFrame:
-    """Rows in, valid and invalid, the reject rate and the failures per field, overall or per ``keys``.
+def validation_figures(validator: Validator, checked: DataFrame, *keys: str) -> DataFrame:
+    """Rows in, valid and invalid, the reject rate and the errors per field and per message, overall or per ``keys``.
 
-    ``failing`` tells per reason whether a row fails for it; by default the reasons are the claim fields.
+    Messages are counted without their offending values, so there are never more of them than rules.
     """
-    failing = failing or {field: fails(field) for field in CLAIM_FIELDS}
-    counts = checked.groupBy(*keys).agg(
-        F.count("*").alias("registros_entrada"),
-        F.expr("count_if(valido)").alias("registros_validos"),
-        F.expr("count_if(NOT valido)").alias("registros_invalidos"),
-        F.array(*map(F.count_if, failing.values())).alias("total"),
+    reasons = validator.reasons(from_json=REASONS in checked.columns or "_json" in checked.columns)
+    numbers = F.col(REASONS) if REASONS in checked.columns else validator.reason_numbers(checked)
+    # Rejects are few and alike, so counting their patterns first leaves little work for the count of each reason.
+    patterns = checked.groupBy(*keys, numbers.alias("reasons")).agg(F.count("*").alias("rows"))
+    totals = ", ".join(f"sum(if(array_contains(reasons, {number}), rows, 0))" for number in range(len(reasons)))
+    counts = patterns.groupBy(*keys).agg(
+        F.expr("zeroifnull(sum(rows))").alias("registros_entrada"),
+        F.expr("zeroifnull(sum(if(reasons IS NULL, rows, 0)))").alias("registros_validos"),
+        F.expr("zeroifnull(sum(if(reasons IS NULL, 0, rows)))").alias("registros_invalidos"),
+        F.expr(f"array({totals})").alias("total"),
     )
-    reasons = F.arrays_zip(F.lit(list(failing)).alias("campo"), "total")
-    rate = rounded_ratio(F.col("registros_invalidos"), F.col("registros_entrada"), 4, half_even=True)
-    figures = {"tasa_rechazo": rate, "motivos_rechazo": F.filter(reasons, lambda reason: reason["total"] > 0)}
+
+    fields, messages = map(list, zip(*reasons))
+    of_field = {name: " + ".join(f"total[{n}]" for n, field in enumerate(fields) if field == name) for name in fields}
+    by_field = F.lit(list(of_field)).alias("campo"), F.expr(f"array({', '.join(of_field.values())})").alias("total")
+    by_message = F.lit(fields).alias("campo"), F.lit(messages).alias("motivo"), "total"
+    figures = {
+        "tasa_rechazo": rounded_ratio(F.col("registros_invalidos"), F.col("registros_entrada"), 4, half_even=True),
+        "motivos_rechazo": F.filter(F.arrays_zip(*by_field), lambda reason: reason["total"] > 0),
+        "mensajes_rechazo": F.filter(F.arrays_zip(*by_message), lambda reason: reason["total"] > 0),
+    }
     return counts.withColumns(figures).drop("total")
 
 
@@ -36,7 +47,8 @@ def trace_entries(figures: DataFrame, expected_reject_rate: float = EXPECTED_REJ
     """An intake entry and a validation entry for each row of `validation_figures`."""
     entries = figures.withColumn("fase", F.explode(F.lit([trace.INTAKE, trace.VALIDATION])))
     is_intake, is_validation = F.col("fase") == trace.INTAKE, F.col("fase") == trace.VALIDATION
-    measures = ("registros_entrada", "registros_validos", "registros_invalidos", "tasa_rechazo", "motivos_rechazo")
+    measures = ("registros_entrada", "registros_validos", "registros_invalidos", "tasa_rechazo")
+    measures += ("motivos_rechazo", "mensajes_rechazo")
     return entries.select(
         "fase",
         *[name for name in figures.columns if name not in measures],

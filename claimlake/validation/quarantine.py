@@ -1,27 +1,26 @@
 """The quarantine of rejected claims, and the recovery of those whose only faults are of format."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlake.functions import dates, text
-from claimlake.schemas import CLAIM, CLAIM_FIELDS, ERRORS
+from claimlake.schemas import CLAIM, CLAIM_FIELDS, DELIVERY, DELIVERY_TYPES, ERRORS
 from claimlake.sources.json_files import read_json_lines
 from claimlake.validation import validator as checks
 from claimlake.validation.validator import Validator
 
-DELIVERY = ("registro_id", "lote_id", "oficina_id", "emitido_en")
 REJECT = (
-    "registro_id bigint, lote_id bigint, oficina_id bigint, emitido_en timestamp, siniestro_id bigint, "
+    f"{DELIVERY}, siniestro_id bigint, "
     f"campos array<string>, errores {ERRORS}, datos_originales struct<{CLAIM}>, indice bigint"
 )
 
 
-def rejects(validator: Validator, checked: DataFrame, *keep: str) -> DataFrame:
+def rejects(validator: Validator, checked: DataFrame, *keep: str | Column) -> DataFrame:
     """The quarantine record of each checked landed claim that is not valid: delivery, errors and original values."""
     return validator.with_errors(checks.only_rejected(checked)).select(
-        *DELIVERY,
+        *DELIVERY_TYPES,
         "siniestro_id",
-        checks.failing_fields().alias("campos"),
+        checks.failing_parts(checked).alias("campos"),
         "errores",
         F.struct(*CLAIM_FIELDS).alias("datos_originales"),
         *keep,

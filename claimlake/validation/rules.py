@@ -10,6 +10,7 @@ and message arguments are Spark SQL over the six claim fields and these derived
 ``_approved``  true if the provider serves the claim's type, else null
 ``_letter``    the right check letter; null if the national id is malformed
 ``_amount``    the amount as text (message arguments only)
+``_types``     the list of the catalog's types as text (message arguments only)
 ``_json``      a struct with the JSON type of each field (claims read from JSON only)
 =============  ===========================================================================
 """
@@ -17,7 +18,7 @@ and message arguments are Spark SQL over the six claim fields and these derived
 from dataclasses import dataclass
 
 from claimlake.functions import national_id
-from claimlake.schemas import CLAIM_FIELDS, LINES_OF_BUSINESS
+from claimlake.schemas import CLAIM_FIELDS
 
 LEAST_ID, GREATEST_ID = 10000, 99999
 
@@ -36,6 +37,11 @@ class Rule:
     arguments: tuple[str, ...] = ()
     limit: tuple[str, str] | None = None
 
+    @property
+    def wording(self) -> str:
+        """The message without its arguments, under which the trace counts the rule's errors."""
+        return self.message.replace("%s", "…")
+
 
 # Wording of the errors that mean the same for every field.
 _WORDING = {
@@ -79,9 +85,7 @@ CLAIM_RULES = (
     _shape("fecha_accidente", "datetime_from_date_parsing", "_day IS NULL"),
     business_rule("fecha_accidente", "_day > _as_of", "Fecha %s no puede ser futura", "_day", at_most="_as_of"),
     _shape("tipo_seguro", "string_type", "tipo_seguro IS NULL"),
-    business_rule(
-        "tipo_seguro", "_cap IS NULL", f"Tipo de seguro '%s' no válido. Debe ser {[*LINES_OF_BUSINESS]}", "tipo_seguro"
-    ),
+    business_rule("tipo_seguro", "_cap IS NULL", "Tipo de seguro '%s' no válido. Debe ser %s", "tipo_seguro", "_types"),
     _shape("importe_reclamado", "float_type", "importe_reclamado IS NULL"),
     _bound("importe_reclamado", "greater_than", "importe_reclamado <= {} OR isnan(importe_reclamado)", "gt", 0),
     business_rule(

@@ -13,7 +13,10 @@ from claimlake.functions import dates, money, national_id
 from claimlake.operators.projection import with_columns_once
 from claimlake.schemas import CLAIM_FIELDS
 from claimlake.validation.catalog import Catalog
-from claimlake.validation.rules import CLAIM_RULES, Rule
+from claimlake.validation.rules import CLAIM_RULES, JSON_RULES, Rule
+
+# The name under which a record fails when it is not one JSON object, and the message.
+WHOLE_RECORD, UNREADABLE = "json", "Input should be one JSON object"
 
 
 @dataclass(frozen=True)
@@ -34,14 +37,17 @@ class Validator:
         return cls(Catalog.read(spark, data_dir), as_of)
 
     def check(self, claims: DataFrame) -> DataFrame:
-        """The *checked* claims: with ``valido``, and with working columns for the other functions here."""
+        """The *checked* claims: with ``valido``, and with working columns for the other functions here.
+
+        Claims that were parsed from JSON text must also have every field, and with the right JSON type.
+        """
         derived = {
             "_day": dates.day_with_optional_time(F.col("fecha_accidente")),
             "_letter": national_id.expected_letter(F.col("dni_asegurado")),
         }
         prepared = with_columns_once(self.catalog.look_up(claims), derived)
         as_of = F.expr(f"DATE '{self.as_of}'") if self.as_of else dates.utc_day(F.current_timestamp())
-        return with_broken_rules(prepared.withColumn("_as_of", as_of), self.rules)
+        return with_broken_rules(prepared.withColumn("_as_of", as_of), self._rules_for(claims))
 
     def valid(self, claims: DataFrame) -> DataFrame:
         """The claims that pass every rule, with the accident date cut to its day."""
@@ -52,10 +58,36 @@ class Validator:
 
         The value is taken from the struct ``_input`` where a reader kept the original there.
         """
-        source = "_input." if "_input" in checked.columns else ""
-        errors = F.array(*[F.when(fails(field), _error(field, own, source)) for field, own in _by_field(self.rules)])
-        worded = checked.withColumn("_amount", money.shortest_text(F.col("importe_reclamado")))
-        return worded.withColumn("errores", F.array_compact(errors)).drop("_amount")
+        source, rules = "_input." if _is_from_json(checked) else "", _by_field(self._rules_for(checked))
+        errors = F.array_compact(F.array(*[F.when(fails(field), _error(field, own, source)) for field, own in rules]))
+        if _is_from_json(checked):
+            unreadable = f"'json_invalid' AS type, array('{WHOLE_RECORD}') AS loc, '{UNREADABLE}' AS msg, texto AS input"
+            whole = F.expr(f"array(struct({unreadable}, NULL::map<string, string> AS ctx))")
+            errors = F.when(F.col("_is_object"), errors).otherwise(whole)
+        wordings = {
+            "_amount": money.shortest_text(F.col("importe_reclamado")),
+            "_types": F.lit(str(list(self.catalog.lines_of_business))),
+        }
+        return checked.withColumns(wordings).withColumn("errores", errors).drop(*wordings)
+
+    def reasons(self, from_json: bool = False) -> list[tuple[str, str]]:
+        """Every field and message, without the offending values, for which a claim can be rejected."""
+        rules = (*JSON_RULES, *self.rules) if from_json else self.rules
+        of_fields = [(field, rule.wording) for field, own in _by_field(rules) for rule in own]
+        return [(WHOLE_RECORD, UNREADABLE)] * from_json + list(dict.fromkeys(of_fields))
+
+    def reason_numbers(self, checked: DataFrame) -> Column:
+        """The places in `reasons` of all that a rejected claim fails for; null for a valid claim."""
+        reasons = self.reasons(_is_from_json(checked))
+        numbers = [
+            _by_broken_rule(field, own, lambda rule: str(reasons.index((rule.field, rule.wording))))
+            for field, own in _by_field(self._rules_for(checked))
+        ]
+        unreadable = "WHEN NOT _is_object THEN array(0)" if _is_from_json(checked) else ""
+        return F.expr(f"CASE {unreadable} WHEN NOT valido THEN array({', '.join(numbers)}) END")
+
+    def _rules_for(self, claims: DataFrame) -> Sequence[Rule]:
+        return (*JSON_RULES, *self.rules) if _is_from_json(claims) else self.rules
 
 
 def with_broken_rules(claims: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -89,6 +121,13 @@ def failing_fields() -> Column:
     return F.expr(f"concat({', '.join(names)})")
 
 
+def failing_parts(checked: DataFrame) -> Column:
+    """The `failing_fields`, or WHOLE_RECORD alone for JSON text that is not one object."""
+    if not _is_from_json(checked):
+        return failing_fields()
+    return F.when(F.col("_is_object"), failing_fields()).otherwise(F.lit([WHOLE_RECORD]))
+
+
 def error_kinds(checked: DataFrame, rules: Sequence[Rule], *keep: str) -> DataFrame:
     """One row per checked claim and failing field: the columns to ``keep``, ``campo`` and ``tipo_error``."""
     kinds = [f"'{field}', {_by_broken_rule(field, own, _kind)}" for field, own in _by_field(rules)]
@@ -96,6 +135,10 @@ def error_kinds(checked: DataFrame, rules: Sequence[Rule], *keep: str) -> DataFr
     return only_rejected(checked).selectExpr(*keep, stacked).where("tipo_error IS NOT NULL")
 
 
+def _is_from_json(claims: DataFrame) -> bool:
+    return "_json" in claims.columns
+
+
 def _by_field(rules: Sequence[Rule]) -> list[tuple[str, list[Rule]]]:
     if {rule.field for rule in rules} != set(CLAIM_FIELDS):
         raise ValueError(f"rules must cover exactly the fields {', '.join(CLAIM_FIELDS)}")

@@ -7,14 +7,16 @@ from collections import Counter
 
 import pytest
 
+from claimlake.full_run import Platform
 from claimlake.plans import claim_files
 from claimlake.schemas import CLAIM_FIELDS
-from claimlake.sources import json_files
+from claimlake.sources import claim_json, json_files
+from claimlake.validation import jobs
 from claimlake.validation.jobs import Outputs, validate_exports, validate_line_files
 from tests import brute_force, odd_tables
 from tests.brute_force import Members, content_lines, declared_fields, grouped
 from tests.odd_tables import claim
-from tests.support import assert_same_rows, json_lines, rows_of, settings, table_rows
+from tests.support import assert_same_rows, json_lines, physical_plan, rows_of, settings, table_rows
 
 NESTED_CLAIM = claim(tipo_seguro=[1.5, {"a": None}], codigo_proveedor=True)
 
@@ -130,12 +132,48 @@ def test_verdicts_on_archived_lines(spark, data_dir):
     assert_same_rows(claim_files.validate_claim_files(spark, data_dir), expected)
 
 
-def test_archived_lines_keep_their_meaning_as_files(spark, tmp_path):
+def test_archived_lines_are_judged_and_kept_exactly_as_they_are(spark, tmp_path):
     # Made-up lines with characters that a text file would swallow or split at.
     texts = ["\ufeff", "\ufeff" + json.dumps(claim()), json.dumps(claim(), indent=1), "\r", json.dumps(claim()) + "\r"]
+    texts.append(json.dumps(claim(siniestro_id=1), indent=1))
     lines = [{"linea_id": number, "fichero_id": 1, "texto": text} for number, text in enumerate(texts)]
-    verdicts = claim_files.validate_claim_files(spark, odd_tables.write_folder(tmp_path, {"claim_lines": lines}))
-    assert [row["valido"] for row in rows_of(verdicts.orderBy("indice"))] == [False, False, True, False, True]
+    data_dir, platform = odd_tables.write_folder(tmp_path, {"claim_lines": lines}), Platform(spark, tmp_path / "out")
+    verdicts = claim_files.validate_claim_files(spark, data_dir, tmp_path / "out")
+    assert [row["valido"] for row in rows_of(verdicts.orderBy("indice"))] == [False, False, True, False, True, False]
+    originals = {reject["indice"]: reject["datos_originales"] for reject in json_lines(platform.outputs.quarantine)}
+    assert originals == {index: texts[index] for index in (0, 1, 3, 5)}
+    claim_files.raw_to_bronze(spark, data_dir, tmp_path / "out")
+    assert [row["texto"] for row in rows_of(platform.bronze.read().orderBy("indice"))] == texts
+
+
+def test_lines_are_validated_where_they_are_read(spark, sample_dir, monkeypatch):
+    plans, store = [], jobs.materialize
+    monkeypatch.setattr(jobs, "materialize", lambda rows: plans.append(physical_plan(rows)) or store(rows))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "5k"}):
+        verdicts = physical_plan(claim_files.validate_claim_files(spark, sample_dir))
+    assert len(plans) == 1 and "FileScan json" in plans[0] and " Exchange " not in plans[0]
+    assert "texto" not in verdicts and "evidencia" not in verdicts
+
+
+def test_the_quality_summary_of_bronze(spark, data_dir):
+    failing, lines = brute_force.Rules(data_dir), content_lines(data_dir)
+    files = grouped(lines, lambda line: line["fichero_id"]) | {None: lines}
+    verdicts = {number: [failing(line["record"]) for line in own] for number, own in files.items()}
+    expected = [
+        {"fichero_id": number, "ingestados": len(found), "validados": found.count([])}
+        | {"rechazados": sum(map(bool, found)), "ilegibles": found.count(["json"])}
+        | {"tipo_invalido": sum("tipo_seguro" in fields for fields in found)}
+        for number, found in verdicts.items()
+    ]
+    assert_same_rows(claim_files.raw_to_bronze(spark, data_dir), expected)
+
+
+def test_json_beyond_the_limits_of_the_parser_is_quarantined_whole(spark, validator, outputs, tmp_path):
+    # Made-up claims with a key that is too long, and a value that is nested too deeply.
+    texts = [json.dumps(claim() | {"k" * 60_000: 1}), json.dumps(claim())[:-1] + ', "k": ' + "[" * 1100 + "]" * 1100 + "}"]
+    (tmp_path / "claims.jsonl").write_text("\n".join(texts))
+    validate_line_files(spark, str(tmp_path / "claims.jsonl"), outputs, validator)
+    assert {reject["datos_originales"] for reject in json_lines(outputs.quarantine)} == set(texts)
 
 
 def test_verdicts_on_exports(spark, data_dir):
@@ -223,6 +261,25 @@ def test_export_files_are_read_whole_and_a_broken_one_is_one_reject(spark, valid
     assert json.loads(originals[2]) == claim(importe_reclamado=-1.5)
 
 
+def test_an_empty_export_is_one_reject(spark, validator, outputs, tmp_path):
+    inbox = tmp_path / "in box" / "a%20b"
+    inbox.mkdir(parents=True)
+    for name, text in {"good one.json": json.dumps([claim()]), "empty one.json": "", "_SUCCESS": ""}.items():
+        (inbox / name).write_text(text)
+    verdicts = validate_exports(json_files.read_exports(spark, str(inbox.parent)), outputs, validator)
+    found = sorted((row["fichero"].rpartition("/")[2], row["indice"], row["campos"]) for row in rows_of(verdicts))
+    assert found == [("empty%20one.json", -1, ["json"]), ("good%20one.json", 0, [])]
+
+
+def test_the_elements_of_a_large_export_are_spread_over_tasks(spark, tmp_path):
+    (tmp_path / "large.json").write_text(json.dumps([claim(siniestro_id=number) for number in range(30_000)]))
+    claims = claim_json.typed_exports(json_files.read_exports(spark, str(tmp_path)))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        rows = rows_of(claims.selectExpr("indice", "siniestro_id", "spark_partition_id() AS task"))
+    assert sorted((row["indice"], row["siniestro_id"]) for row in rows) == [(n, n) for n in range(30_000)]
+    assert max(Counter(row["task"] for row in rows).values()) < 5000
+
+
 def test_replacing_an_output_keeps_the_earlier_one(spark, tmp_path):
     for count in (1, 2):
         json_files.write_json_lines(spark.range(count), str(tmp_path / "out"))

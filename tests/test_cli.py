@@ -10,6 +10,7 @@ import pytest
 from claimlake import cli
 from claimlake.cli.commands import TESTS_FAILED
 from claimlake.reports import directory as reports
+from claimlake.sources.versioned import VersionedTable
 from tests import odd_tables
 from tests.odd_tables import accepted, claim, correction, landed
 from tests.support import json_lines
@@ -55,7 +56,7 @@ def test_step_by_step_from_files_to_tested_tables(command, claim_file, odd_dir,
 def test_a_failing_data_test_sets_the_exit_code(command, claim_file, odd_dir, tmp_path):
     code, output = command("run", claim_file, tmp_path / "root", "--catalog", odd_dir, "--as-of", "2025-12-31")
     assert (code, output.splitlines()[-1]) == (TESTS_FAILED, "some data tests failed")
-    assert output.startswith("2 valid, 1 rejected\n")
+    assert output.startswith("3 ingested, 2 valid, 1 rejected\n")
     assert "|unique|10001|2 " in command("failures", tmp_path / "root" / "modelos")[1]
 
 
@@ -70,7 +71,7 @@ def test_every_report_runs_on_raw_files_or_on_the_lake(command, claim_file, tmp_
     lake = tmp_path / "lake"
     command("load", claim_file, lake, tmp_path / "trace")
     sizes = {}
-    for name in reports.purposes():
+    for name in reports.purposes().keys() - reports.ON_BRONZE.keys():
         command("report", name, claim_file if name in reports.ON_RAW_FILES else lake, "--save", tmp_path / name)
         sizes[name] = pq.read_table(tmp_path / name).num_rows
     findings = {"suspect-provider", "bad-amount", "provider-integrity", "high-impact-claims"}
@@ -110,7 +111,7 @@ def test_a_mistyped_path_is_refused_and_changes_nothing(command, tmp_path, argum
     assert (refusal.value.code, list(tmp_path.iterdir())) == (cli.REFUSED, [])
 
 
-def test_upkeep_of_the_lake(command, claim_file, tmp_path):
+def test_upkeep_of_the_lake(spark, command, claim_file, tmp_path):
     tables = {
         "claims_raw": [landed(1), landed(2, siniestro_id=20002)],
         "claim_corrections": [correction(1, anulado=True)],
@@ -134,10 +135,49 @@ def test_upkeep_of_the_lake(command, claim_file, tmp_path):
     def unused(*options) -> list[str]:
         return re.findall(r"(\w+/write_id=\d+)-", command("unused", lake, *options)[1])
 
-    # The merge only annulled, so no version ever needed its empty data folder.
-    assert unused() == ["data/write_id=2"]
+    # The merge rewrote what it touched, so no version ever needed its changes.
+    assert unused() == ["changes/write_id=2"]
     assert unused("--keep", 1) == ["data/write_id=2", "data/write_id=3", "changes/write_id=2"]
 
+    moment = VersionedTable(spark, lake).commit_of(2).committed_at
+    both = "SELECT (SELECT count(*) FROM antes) || '>' || (SELECT count(*) FROM despues)"
+    assert "|5>4 " in command("sql", lake, both, "--view", "antes=1", "--view", f"despues={moment}")[1]
+    for refused in (["SELECT 1", "--view", "antes=9"], ["SELECT * FROM siniestros_bronze"]):
+        with pytest.raises(SystemExit):
+            command("sql", lake, *refused)
+
+
+def test_a_run_keeps_its_raw_records_and_is_documented(command, claim_file, tmp_path):
+    root = tmp_path / "root"
+    command("run", claim_file, root)
+    claim_file.write_text("")
+
+    def answer(*arguments) -> list[dict]:
+        folder = tmp_path / str(len(list(tmp_path.iterdir())))
+        command(*arguments, "--save", folder)
+        return pq.read_table(folder).to_pylist()
+
+    counts = {"ingestados": 3, "validados": 2, "rechazados": 1, "ilegibles": 0, "tipo_invalido": 1}
+    assert {"fichero": None} | counts in answer("report", "quality-summary", root / "bronce")
+    assert [row["indice"] for row in answer("report", "bad-type", root / "bronce")] == [2]
+    assert answer("sql", root / "lago", "SELECT count(*) AS n FROM siniestros_bronze") == [{"n": 3}]
+    with pytest.raises(SystemExit):
+        command("report", "bad-type", root / "lago")
+    assert [(run["cargados"], run["resultado"]) for run in answer("runs", root / "traza")] == [(2, "OK")]
+    assert "Identificador único del siniestro" in command("docs", root / "modelos")[1]
+
+
+def test_a_catalog_with_a_fourth_type_drives_messages_and_data_tests(command, tmp_path):
+    types = [{"tipo_seguro": line, "importe_maximo": 9000.0} for line in ("VIDA", "COCHE")]
+    pq.write_table(odd_tables.arrow_table("insurance_types", types), tmp_path / "insurance_types.parquet")
+    provider = {"codigo_proveedor": "NOTARIA_1", "tipo_seguro": "VIDA"}
+    pq.write_table(odd_tables.arrow_table("providers", [provider]), tmp_path / "providers.parquet")
+    (tmp_path / "claims.jsonl").write_text("\n".join(map(json.dumps, [claim(**provider), claim(tipo_seguro="SALUD")])))
+
+    assert command("run", tmp_path / "claims.jsonl", tmp_path / "root", "--catalog", tmp_path)[0] == 0
+    assert json_lines(tmp_path / "root" / "cuarentena")[0]["errores"][0]["msg"].endswith("['COCHE', 'VIDA']")
+    assert command("test", tmp_path / "root" / "modelos")[0] == TESTS_FAILED
+
 
 def test_a_plan_runs_by_name(command, sample_dir, tmp_path):
     assert "TOTAL VALIDADOS |0 " in command("plan", "gold_quality_summary", sample_dir, "--as-of", "1800-01-01")[1]

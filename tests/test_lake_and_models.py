@@ -5,6 +5,7 @@ from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from claimlake import full_run
 from claimlake.full_run import Platform
@@ -14,7 +15,9 @@ from claimlake.models import gold
 from claimlake.models.refresh import changed_groups
 from claimlake.models.silver import silver_claims
 from claimlake.models.warehouse import MONTHLY, PROVIDERS, SILVER, TEST_REPORT, Warehouse
-from claimlake.plans import inputs
+from claimlake.plans import inputs, models
+from claimlake.reports import traces
+from claimlake.schemas import CLAIM_KEY
 from claimlake.sources.tables import read_table
 from claimlake.sources.trace import RunTrace
 from tests.odd_tables import accepted, claim, correction, frame
@@ -169,3 +172,61 @@ def test_a_run_stopped_in_any_phase_ends_with_the_same_tables_when_restarted(spa
     assert_same_rows(restarted.lake.read(), unbroken.lake.read())
     for name in (SILVER, MONTHLY, PROVIDERS, TEST_REPORT):
         assert_same_rows(restarted.warehouse.read(name), unbroken.warehouse.read(name))
+
+
+def test_the_audit_tells_stopped_whole_and_leaking_runs_apart(spark, validator, tmp_path, monkeypatch):
+    source, platform = tmp_path / "claims.jsonl", Platform(spark, str(tmp_path / "root"))
+    claims = [claim(), claim(siniestro_id=10002), claim(tipo_seguro="BARCO"), claim(tipo_seguro="MOTO"), []]
+    source.write_text("\n".join(map(json.dumps, claims)))
+    platform.validate(str(source), validator)
+    platform.run(str(source), validator)
+    platform.validate(str(source), validator)
+    monkeypatch.setattr(jobs, "lake_rows", lambda rows: lake_rows(rows).where("siniestro_id != 10002"))
+    platform.load()
+
+    runs = rows_of(platform.audit().orderBy("ejecucion"))
+    outcomes = [(run["ejecucion"], run["generados"], run["leidos"], run["cargados"], run["resultado"]) for run in runs]
+    assert outcomes == [(1, 5, None, None, "INCOMPLETA"), (2, 5, 2, 2, "OK"), (3, 5, 2, 1, "DESCUADRE")]
+    assert [tuple(reason.values()) for reason in runs[0]["motivos"]] == [
+        ("json", "Input should be one JSON object", 1),
+        ("tipo_seguro", "Value error, Tipo de seguro '…' no válido. Debe ser …", 2),
+    ]
+    entries = traces.as_office_trace(platform.trace.read())
+    assert sorted(run["resultado"] for run in rows_of(traces.run_audit(entries))) == ["DESCUADRE", "INCOMPLETA", "OK"]
+    assert sum(reason["total"] for reason in rows_of(traces.reject_trend(entries))) == 9
+
+
+def test_descriptions_are_stored_with_the_models(spark, odd_dir, tmp_path):
+    dictionary = rows_of(models.model_catalog(spark, odd_dir, tmp_path))
+    stored = Warehouse(spark.newSession(), tmp_path / "modelos")
+    assert Counter(row["modelo"] for row in dictionary) == {SILVER: 4, MONTHLY: 2, PROVIDERS: 1}
+    for row in dictionary:
+        table = stored.read(row["modelo"])
+        column = table.schema[row["columna"]]
+        assert (row["descripcion"], row["tipo_dato"]) == (column.metadata["comment"], column.dataType.simpleString())
+        assert row["filas"] == table.count() and row["descripcion_modelo"]
+    catalogue = {(row["modelo"], row["columna"]): row for row in rows_of(stored.write_catalogue())}
+    assert catalogue.keys() == {(name, c) for name in (SILVER, MONTHLY, PROVIDERS) for c in stored.read(name).columns}
+    assert (catalogue[SILVER, "siniestro_id"]["pruebas"], catalogue[MONTHLY, "anio_mes"]["origen"]) == (
+        ["unique", "not_null"],
+        SILVER,
+    )
+
+
+def test_many_junk_types_and_providers_grow_no_list_in_python(spark, lake, trace, warehouse, four_claims, monkeypatch):
+    fetched, collect = [0], type(four_claims).collect
+    monkeypatch.setattr(type(four_claims), "collect", lambda rows: fetched.append(len(found := collect(rows))) or found)
+    junk = F.concat(F.lit("pasted text " * 6), "number")
+    numbered = four_claims.limit(1).withColumn("number", F.explode(F.sequence(F.lit(1), F.lit(100_000)).cast("array<bigint>")))
+    claims = numbered.withColumns({"oficina_id": "number", "tipo_seguro": junk, "codigo_proveedor": junk})
+    jobs.load(claims, lake, trace)
+    warehouse.build(lake)
+    changes = claims.where("number % 2 = 0").withColumn("importe_reclamado", F.lit(1.0))
+    lake.merge(lake_rows(changes), CLAIM_KEY)
+    warehouse.refresh_monthly(lake)
+    lake.compact()
+
+    totals = warehouse.read(MONTHLY).selectExpr("count(*)", "sum(num_siniestros)", "sum(importe_total)").first()
+    assert tuple(totals) == (100_000, 100_000, 50_000 * 6001.0)
+    assert lake.read().count() == warehouse.read(PROVIDERS).count() == 100_000
+    assert max(fetched) <= 4096

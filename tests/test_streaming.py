@@ -1,5 +1,6 @@
 """Streams give the batch result whatever the arrival order, across stops, restarts and replayed batches."""
 
+import json
 import random
 from collections import Counter
 from pathlib import Path
@@ -10,14 +11,22 @@ from pyspark.errors import StreamingQueryException
 
 from claimlake.plans import streams
 from claimlake.plans.directory import sql_of
+from claimlake.reports.traces import own_run_audit
 from claimlake.schemas import TABLES
 from claimlake.sources.trace import RunTrace
 from claimlake.sources.versioned import VersionedTable
 from claimlake.streaming import monitors
-from claimlake.streaming.runtime import MicroBatch, StreamOptions, read_arrivals, without_nearby_repeats
+from claimlake.streaming.jobs import DOUBLE_FILINGS, QUARANTINE, REJECT_RATE, StreamJobs
+from claimlake.streaming.runtime import (
+    MicroBatch,
+    StreamOptions,
+    read_arrivals,
+    read_landed_lines,
+    without_nearby_repeats,
+)
 from tests import odd_tables
-from tests.odd_tables import arrow_table, instant, landed
-from tests.support import assert_same_rows, rows_of, sql_rows, table_rows
+from tests.odd_tables import arrow_table, claim, instant, landed
+from tests.support import assert_same_rows, physical_plan, rows_of, sql_rows, table_rows
 
 FEEDS = {
     streams.stream_validate_to_lake: "claims_raw",
@@ -68,8 +77,44 @@ def test_shuffled_arrivals_and_a_crash_after_a_commit(spark, odd_dir, tmp_path,
     assert_same_rows(plan(spark, inbox.data_dir, output), expected)
     assert_same_rows(plan(spark, inbox.data_dir, output), expected)
     if plan is streams.stream_validate_to_lake:
-        traced = [entry["registros_entrada"] for entry in rows_of(RunTrace(spark, output / "traza").read())]
-        assert (len(traced), sum(filter(None, traced))) == (6, len(expected))
+        runs = rows_of(own_run_audit(RunTrace(spark, output / "traza").read()))
+        assert ([run["resultado"] for run in runs], sum(run["generados"] for run in runs)) == (["OK"] * 3, len(expected))
+
+
+def test_every_line_of_a_json_stream_reaches_the_lake_or_the_quarantine_once(spark, validator, tmp_path):
+    inbox, jobs = tmp_path / "inbox", StreamJobs(spark, str(tmp_path / "out"))
+    inbox.mkdir()
+    # The broken lines are made up for the test.
+    broken, numbered = ['{"siniestro_id": 1', "not JSON"], json.dumps(claim(siniestro_id=20000, registro_id=7))
+    plain = [json.dumps(claim(siniestro_id=10001 + number)) for number in range(5)]
+    for name, lines in enumerate([[*plain[:3], broken[0], "", numbered], [*plain[3:], broken[1], numbered], []]):
+        (inbox / f"{name}.jsonl").write_text("\n".join(lines))
+        jobs.validate(read_landed_lines(spark, inbox), validator).awaitTermination()
+
+    assert sorted(row["siniestro_id"] for row in rows_of(jobs.lake.read())) == [*range(10001, 10006), 20000]
+    rejects = rows_of(jobs.table(QUARANTINE).read())
+    assert sorted((row["texto"], row["campos"]) for row in rejects) == [(line, ["json"]) for line in sorted(broken)]
+
+    jobs.reject_rate(read_landed_lines(spark, inbox), validator).awaitTermination()
+    assert [(row["registros"], row["invalidos"]) for row in rows_of(jobs.table(REJECT_RATE).read())] == [(8, 2)]
+    jobs.double_filings(read_landed_lines(spark, inbox), validator).awaitTermination()
+    assert [(row["siniestros"], row["registros"]) for row in rows_of(jobs.table(DOUBLE_FILINGS).read())] == [(6, 6)]
+
+
+def test_a_broken_line_stops_a_stream_that_has_no_quarantine(spark, tmp_path):
+    (tmp_path / "accepted.jsonl").write_text("not JSON")
+    arrivals = read_arrivals(spark, tmp_path / "accepted.jsonl", TABLES["claims_accepted"], "json")
+    with pytest.raises(StreamingQueryException, match="accepted.jsonl"):
+        StreamJobs(spark, str(tmp_path / "out")).monthly_kpis(arrivals).awaitTermination()
+
+
+def test_the_pending_changes_of_a_stream_are_bounded_by_their_number(spark, tmp_path):
+    table, options = VersionedTable(spark, tmp_path / "table"), StreamOptions(str(tmp_path), max_pending_changes=4)
+    table.overwrite(spark.range(10))
+    batches = (MicroBatch(spark.range(number, number + 2), "stream", number, options) for number in range(4))
+    commits = [batch.merge_into(table, ["id"]) for batch in batches]
+    assert [(commit.pending_changes, commit.rows) for commit in commits] == [(2, 10), (4, 10), (0, 10), (2, 10)]
+    assert "Join" not in physical_plan(table.read(commits[2].version))
 
 
 def test_a_running_stream_with_bounded_memory_still_takes_late_records(spark, odd_dir, validator, tmp_path):
