@@ -14,13 +14,13 @@ from claimlake.llm.line_dedup import remove_repeated_line_chunks
 from claimlake.llm.mixing import mix_sources
 from claimlake.llm.quality import fit_quality, score_quality
 from claimlake.llm.queries import SOURCE_WEIGHTS, read_corpus_table, trusted_documents
-from claimlake.sources.scratch import ScratchTables
+from claimlake.sources.scratch import materialize, releases_scratch
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects, which it learns from ``docs`` and the trusted labels.
 
-    Null and empty texts are scored like any other. Without a trusted document among ``docs``, all are kept.
+    Null, empty and blank texts go. Without a trusted document among ``docs``, all others are kept.
     """
     scored = score_quality(_packed(docs), fit_quality(docs, trusted_documents(spark, sf_dir)))
     return _unpacked(scored.where("predicted = 1"), docs)
@@ -59,14 +59,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The training mixture made from the documents in ``sf_dir``. Each stage's table is removed once it is used up."""
-    docs, stored = read_corpus_table(spark, sf_dir, "documents"), []
-    with ScratchTables() as scratch:
-        for _, stage in STAGES:
-            docs = scratch.add(stage(spark, docs, sf_dir))
-            scratch.release(*stored)
-            stored = [docs]
-        return scratch.keep(docs)
+    """The training mixture made from the documents in ``sf_dir``."""
+    return _output_of(STAGES, spark, sf_dir)
+
+
+@releases_scratch
+def _output_of(stages: list, spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The stored output of the last of ``stages``. Once it is written, the tables that it was made from are removed."""
+    if not stages:
+        return read_corpus_table(spark, sf_dir, "documents")
+    *earlier, (_, stage) = stages
+    return materialize(stage(spark, _output_of(earlier, spark, sf_dir), sf_dir))
 
 
 def _packed(docs: DataFrame) -> DataFrame:
