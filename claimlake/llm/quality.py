@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from claimlake.llm.arrays import changes, mix, offsets_of, sigmoid
 from claimlake.llm.documents import WHITE_SPACE, map_blocks
 from claimlake.llm.pu_learning import estimate_prior, fit_non_negative
-from claimlake.llm.texts import Texts
+from claimlake.llm.texts import Texts, Words
 from claimlake.llm.training import sample_ids, with_scores, with_texts
 
 # What is measured of a text. Each is a share of its words, so that it means the same at any length.
@@ -42,20 +42,21 @@ class QualityModel:
     prior: float
 
     def probabilities(self, texts: Texts) -> np.ndarray:
-        """How likely each whole text is good."""
-        return sigmoid(_standardised(text_traits(texts), self.centre, self.scale) @ self.weights)
+        """How likely each whole text is good; 0 if it has no word."""
+        words = texts.words(WHITE_SPACE)
+        return sigmoid(_standardised(word_traits(words), self.centre, self.scale) @ self.weights) * (words.counts > 0)
 
 
 def fit_quality(docs: DataFrame, trusted: DataFrame, *, max_rows: int = 20_000) -> QualityModel:
     """Learn from at most ``max_rows`` of the ``trusted`` doc_ids, and as many of all ``docs`` as unlabelled text.
 
-    Only the traits of those documents are collected. Without any trusted document, every text is scored 0.5.
+    Only the traits of those documents are collected. Without any trusted document, every text with words is scored 0.5.
     """
     positives = sample_ids(trusted.select("doc_id").distinct(), max_rows).withColumn("trusted", F.lit(True))
     others = sample_ids(docs.select("doc_id").distinct(), max_rows, seed=1).withColumn("trusted", F.lit(False))
 
     def measure(block: pa.RecordBatch) -> list:
-        return list(text_traits(Texts.of(block["text"])).T)
+        return list(word_traits(Texts.of(block["text"]).words(WHITE_SPACE)).T)
 
     schema = ", ".join(f"{name} double" for name in TRAITS)
     sample = map_blocks(with_texts(positives.union(others), docs), measure, schema, keep=["doc_id", "trusted"])
@@ -75,16 +76,15 @@ def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.3)
     """Give each row a ``score`` from 0 to 1, and ``predicted``, which is 1 for a score of ``threshold`` or more.
 
     A score depends on the whole text, however long, and on nothing else. So repeated rows and ids do not matter, and
-    other columns pass through. A text that is null, empty or blank has every trait 0 and is scored as such.
+    other columns pass through. A text that is null, empty or blank is scored 0.
     """
     return with_scores(docs, model.probabilities, threshold)
 
 
-def text_traits(texts: Texts) -> np.ndarray:
+def word_traits(words: Words) -> np.ndarray:
     """The `TRAITS` of each text."""
-    words = texts.words(WHITE_SPACE)
     ends = words.starts + words.lengths
-    first, last, before_last = (texts.data[at] for at in (words.starts, ends - 1, np.maximum(ends - 2, words.starts)))
+    first, last, before_last = (words.data[at] for at in (words.starts, ends - 1, np.maximum(ends - 2, words.starts)))
     # Mixing in the text's number keeps words of different texts from counting as repeats.
     hashes = mix(words.hashes() + mix(words.rows.astype(np.uint64) + 1))
     triples = mix(mix(np.roll(hashes, 2)) + np.roll(hashes, 1)) + hashes

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from claimlake.llm import queries
 from claimlake.llm.factorization_machine import FactorizationMachine
 from claimlake.llm.pu_learning import estimate_prior, fit_non_negative, negative_risk
-from claimlake.llm.quality import TRAITS, fit_quality, score_quality, text_traits
+from claimlake.llm.quality import TRAITS, fit_quality, score_quality, word_traits
 from claimlake.llm.texts import Texts
 from claimlake.llm.toxicity import fit_toxicity, score_toxicity
 from claimlake.llm.training import is_held_out, sample_ids, training_labels
@@ -102,7 +102,8 @@ def test_the_risk_stays_non_negative_where_a_model_could_memorise():
 
 def test_traits_are_shares_of_a_texts_own_words():
     texts = ["go go go go", None, "GO!! | 42 END one.", "go go go go"]
-    found = [{name: n for name, n in zip(TRAITS, row) if n} for row in text_traits(Texts.of(pa.array(texts)))]
+    traits = word_traits(Texts.of(pa.array(texts)).words(b" "))
+    found = [{name: share for name, share in zip(TRAITS, row) if share} for row in traits]
     repeats = {"short_words": 4 / 7, "words_said_twice": 3 / 7, "words_ending_a_repeated_triple": 1 / 7}
     assert found[0] == found[3] == repeats and found[1] == {}
     assert [8 * found[2].get(name, 0) for name in TRAITS] == [3, 0, 1, 1, 1, 2, 2, 1, 0, 0]
@@ -125,10 +126,10 @@ def test_odd_rows_get_scores_that_depend_on_their_whole_text_alone(spark, scorer
 
 
 @pytest.mark.parametrize("scorer, verdict", [(toxicity_scorer, 0), (quality_scorer, 1)])
-def test_without_labels_nothing_is_flagged(spark, scorer, verdict):
+def test_without_labels_no_text_is_flagged(spark, scorer, verdict):
     score = scorer(frame(spark, []), spark.createDataFrame([], LABEL))
     assert rows_of(score(frame(spark, []))) == []
-    assert [row["predicted"] for row in rows_of(score(frame(spark, [(1, "a b"), (2, None)])))] == [verdict] * 2
+    assert [row["predicted"] for row in rows_of(score(frame(spark, [(1, "a b"), (2, None)])))] == [verdict, 0]
 
 
 @pytest.mark.parametrize("query, label", [(queries.toxicity_scores, "toxic"), (queries.quality_scores, "quality")])
