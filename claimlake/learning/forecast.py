@@ -1,6 +1,6 @@
 """A year of monthly claim counts per line of business, as a yearly level times a seasonal share."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from claimlake.models.silver import by_clean_type
@@ -16,8 +16,8 @@ _MOST_CLAIMS = 1e300
 def monthly_volume(silver: DataFrame, types: DataFrame, year: int) -> DataFrame:
     """Forecast (previstos) and actual (reales) claims per type and month of ``year``, from all earlier years.
 
-    The level carries each past year forward by the median yearly growth and takes the median again. In these medians a
-    year weighs the square of its months with claims, so that a partial first year or stray dates do not bend them.
+    The level carries each past year forward by the median yearly growth and takes the median again. In medians and shares
+    a year weighs the square of its months with claims, so that a partial first year or stray dates do not bend them.
     Windows see twelve rows per type and year.
     """
     keys = ["tipo_seguro", "year", "month"]
@@ -32,21 +32,21 @@ def monthly_volume(silver: DataFrame, types: DataFrame, year: int) -> DataFrame:
     months = _without_catastrophes(months)
 
     of_type = Window.partitionBy("tipo_seguro")
-    by_year = of_type.orderBy("year")
+    by_year, evidence = of_type.orderBy("year"), F.sum(F.col("known") * F.col("weight") / 12**2)
     months = months.withColumns(
         {
             "total": F.nullifzero(F.sum("known").over(by_year.rangeBetween(0, 0))),
             "previous": F.nullifzero(F.sum("known").over(by_year.rangeBetween(-1, -1))),
             "pair_weight": F.min("weight").over(by_year.rangeBetween(-1, 0)),
-            "share": (F.sum("known").over(Window.partitionBy("tipo_seguro", "month")) + _SEASON_PRIOR)
-            / (F.sum("known").over(of_type) + 12 * _SEASON_PRIOR),
+            "share": (evidence.over(Window.partitionBy("tipo_seguro", "month")) + _SEASON_PRIOR)
+            / (evidence.over(of_type) + 12 * _SEASON_PRIOR),
             "on_sale": F.max(F.expr(f"year = {year - 1} AND known > 0")).over(of_type),
         }
     )
-    growth = _median((F.col("total") + _GROWTH_PRIOR) / (F.col("previous") + _GROWTH_PRIOR), "pair_weight")
+    growth = _median((F.col("total") + _GROWTH_PRIOR) / (F.col("previous") + _GROWTH_PRIOR), "pair_weight", of_type)
     carried = F.col("total") * F.pow(F.coalesce("growth", F.lit(1.0)), year - F.col("year"))
-    level = _median(F.least(carried, F.lit(_MOST_CLAIMS)), "weight")
-    levelled = months.withColumn("growth", growth.over(of_type)).withColumn("level", level.over(of_type))
+    level = _median(F.least(carried, F.lit(_MOST_CLAIMS)), "weight", of_type)
+    levelled = months.withColumn("growth", growth).withColumn("level", level)
     return levelled.where(F.col("year") == year).selectExpr(
         "tipo_seguro",
         "format_string('%04d-%02d', year, month) AS anio_mes",
@@ -58,12 +58,14 @@ def monthly_volume(silver: DataFrame, types: DataFrame, year: int) -> DataFrame:
 def _without_catastrophes(months: DataFrame) -> DataFrame:
     """Replace a ``known`` count that is far above those of its calendar month by the mean of the others."""
     same_month, count = Window.partitionBy("tipo_seguro", "month"), F.nullifzero("known")
-    limit = _median(count, "weight").over(same_month) * _CATASTROPHE + _SEASON_PRIOR
+    limit = _median(count, "weight", same_month) * _CATASTROPHE + _SEASON_PRIOR
     flagged = months.withColumn("catastrophe", F.col("known") > limit)
     weight = F.expr("if(catastrophe OR known = 0, 0, weight)")
     ordinary = F.try_divide(F.sum(weight * count).over(same_month), F.sum(weight).over(same_month))
     return flagged.withColumn("known", F.when(F.col("catastrophe"), ordinary).otherwise(F.col("known")))
 
 
-def _median(value: Column, weight: str) -> Column:
-    return F.percentile(value, 0.5, F.col(weight))
+def _median(value: Column, weight: str, rows: WindowSpec) -> Column:
+    """The weighted median, as the mean of two quantiles beside it: a trifling weight cannot tip it to either side."""
+    lower, upper = (F.percentile(value, share, F.col(weight)).over(rows) for share in (0.45, 0.55))
+    return (lower + upper) / 2

@@ -53,9 +53,14 @@ def _growth_to_come(known: DataFrame) -> DataFrame:
     The factor of a delay is what it added over what the months that have reached it had before. That base is what all
     months of at least this age hold, less what came with at least this delay: a running sum from the oldest month on.
     So each cell of the triangle makes two rows, however old its month is.
+
+    A month's weight halves with every month that its first claim took, and a base of less than one claim is trusted
+    ever less. Otherwise a placeholder date, whose claims all seem a century late, would inflate every real month.
     """
     measures = ("siniestros", "importe")
-    events = known.selectExpr("tipo_seguro", *measures, "stack(2, age, 1, meses_demora, -1) AS (age, sign)")
+    weight = F.pow(0.5, F.min("meses_demora").over(Window.partitionBy("tipo_seguro", "mes")))
+    weighted = known.withColumns({measure: F.col(measure) * weight for measure in measures})
+    events = weighted.selectExpr("tipo_seguro", *measures, "stack(2, age, 1, meses_demora, -1) AS (age, sign)")
     steps = events.groupBy("tipo_seguro", "age").agg(
         *[F.expr(f"sum({measure} * sign) AS {measure}_net") for measure in measures],
         *[F.expr(f"sum({measure}) FILTER (WHERE sign < 0) AS {measure}_added") for measure in measures],
@@ -64,8 +69,8 @@ def _growth_to_come(known: DataFrame) -> DataFrame:
     base = {measure: F.sum(f"{measure}_net").over(from_oldest) for measure in measures}
 
     def log_factor(measure: str) -> Column:
-        has_base = (base["siniestros"] > 0) & (base[measure] > 0)
-        return F.when(has_base, F.log1p(F.col(f"{measure}_added") / base[measure])).alias(measure)
+        trust = F.least(base["siniestros"], F.lit(1.0)) ** 2
+        return F.when(base[measure] > 0, F.log1p(trust * F.col(f"{measure}_added") / base[measure])).alias(measure)
 
     def to_come(measure: str) -> Column:
         later_steps = F.sum(measure).over(from_oldest.rowsBetween(Window.unboundedPreceding, -1))

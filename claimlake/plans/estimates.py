@@ -72,10 +72,14 @@ LATE_CLAIMS_ESTIMATE_SQL = f"""WITH known AS (
     SELECT *, date_diff('month', mes, DATE '{HELD_OUT_YEAR}-12-01') AS age FROM ({FILING_DELAY_TRIANGLE_SQL})
     WHERE meses_demora <= age
 ),
+weighted AS (SELECT *, pow(0.5, min(meses_demora) OVER (PARTITION BY tipo_seguro, mes)) AS w FROM known),
 factors AS (
-    SELECT tipo_seguro, step, sum(siniestros) / sum(siniestros) FILTER (meses_demora < step) AS of_claims,
-        sum(importe) / sum(importe) FILTER (meses_demora < step) AS of_cost
-    FROM known JOIN (SELECT DISTINCT meses_demora AS step FROM known) ON step BETWEEN meses_demora AND age GROUP BY ALL
+    SELECT tipo_seguro, step, nullif(sum(w * siniestros) FILTER (meses_demora < step), 0) AS base,
+        pow(least(base, 1), 2) AS trust, 1 + trust * sum(w * siniestros) FILTER (meses_demora = step) / base AS of_claims,
+        1 + trust * sum(w * importe) FILTER (meses_demora = step)
+            / nullif(sum(w * importe) FILTER (meses_demora < step), 0) AS of_cost
+    FROM weighted JOIN (SELECT DISTINCT meses_demora AS step FROM known) ON step BETWEEN meses_demora AND age
+    GROUP BY 1, 2
 ),
 months AS (SELECT tipo_seguro, mes, age, sum(siniestros)::BIGINT AS n, sum(importe) AS cost FROM known GROUP BY ALL)
 SELECT m.tipo_seguro, mes, n AS siniestros, cost AS importe,
