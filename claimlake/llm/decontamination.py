@@ -16,11 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimlake.llm.arrays import distinct, flatten, lists, merge_spans, offsets_of, owners, ranges, span_lists
-from claimlake.llm.documents import NOT_ALPHANUMERIC, SPANS, keyed, map_blocks, restored
+from claimlake.llm.documents import NOT_ALPHANUMERIC, SPANS, in_passes, keyed, map_blocks, restored
 from claimlake.llm.fm_index import FMIndex
 from claimlake.llm.suffix_array import END, MAX_SYMBOLS
 from claimlake.llm.texts import Texts, Words
-from claimlake.sources.scratch import ScratchTables
 
 _FINDINGS = f"n_words bigint, n_hit bigint, item_ids array<string>, removed_spans {SPANS}, clean_text string"
 
@@ -43,20 +42,10 @@ def decontaminate(
     """
     if window < 1 or not 0 < shard_words <= MAX_SYMBOLS - window:
         raise ValueError(f"window and shard_words must be positive and add up to at most {MAX_SYMBOLS}")
+    parts = _parts(benchmark, part_bytes)
     nothing_found = ["CAST(array() AS array<string>) AS item_ids", f"CAST(array() AS {SPANS}) AS removed_spans"]
-    found, stored = keyed(docs).selectExpr("row", "text", *nothing_found), []
-    with ScratchTables() as scratch:
-        for number, items in enumerate(_parts(benchmark, part_bytes)):
-            found = found.select("row", "text", "item_ids", "removed_spans")
-            if number:
-                found = scratch.add(found)
-                scratch.release(*stored)
-                stored = [found]
-            phrases = docs.sparkSession.sparkContext.broadcast(_phrases(items, window))
-            search = partial(_search_block, phrases=phrases, window=window, shard_words=shard_words)
-            found = map_blocks(found, search, _FINDINGS, keep=["row", "text"])
-        for table in stored:
-            scratch.keep(table)
+    passes = (partial(_search, items=items, window=window, shard_words=shard_words) for items in parts)
+    found = in_passes(keyed(docs).selectExpr("row", "text", *nothing_found), passes)
     found = found.withColumns({"item_ids": F.sort_array(F.array_distinct("item_ids")), "contaminated": found.n_hit > 0})
     return restored(found, docs, found.columns[1:])
 
@@ -71,6 +60,13 @@ def _parts(benchmark: DataFrame, part_bytes: int) -> Iterator[pa.Table]:
         yield items.where(F.col("text").isNotNull() & (F.pmod(F.xxhash64("text"), F.lit(parts)) == part)).toArrow()
 
 
+def _search(found: DataFrame, items: pa.Table, window: int, shard_words: int) -> DataFrame:
+    """One pass over the corpus for one part of the benchmark."""
+    phrases = found.sparkSession.sparkContext.broadcast(_phrases(items, window))
+    search = partial(_search_block, phrases=phrases, window=window, shard_words=shard_words)
+    return map_blocks(found.select("row", "text", "item_ids", "removed_spans"), search, _FINDINGS, keep=["row", "text"])
+
+
 def _phrases(items: pa.Table, window: int) -> dict:
     """The different phrases of ``items``, as spans of an array of word numbers, with the item_ids that have each."""
     words = _words(Texts.of(items["text"].combine_chunks()))

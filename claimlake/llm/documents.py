@@ -7,7 +7,7 @@ A document is a pair of doc_id and text. A row that is repeated is one document,
 document's result. Documents are ordered by doc_id, null last; those that share a doc_id by the hash of their text.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from claimlake.llm.texts import BLOCK_BYTES, in_blocks
+from claimlake.sources.scratch import ScratchTables
 
 DOCUMENT_KEY = ["doc", "variant"]
 SPANS = "array<struct<start: bigint, end: bigint>>"
@@ -68,3 +69,18 @@ def map_blocks(
             yield pa.record_batch([*(block[name] for name in keep), *map(pa.array, compute(block))], names=names)
 
     return work.mapInArrow(task, StructType(fields))
+
+
+def in_passes(rows: DataFrame, passes: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply one pass after the other. Between two the rows are stored, so that a task holds what only one needs."""
+    stored = []
+    with ScratchTables() as scratch:
+        for number, apply in enumerate(passes):
+            if number:
+                rows = scratch.add(rows)
+                scratch.release(*stored)
+                stored = [rows]
+            rows = apply(rows)
+        for table in stored:
+            scratch.keep(table)
+    return rows

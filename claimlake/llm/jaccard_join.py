@@ -126,7 +126,8 @@ def _memberships(prefixes: DataFrame, percent: int, scratch: ScratchTables) -> D
     """
     tokens = prefixes.groupBy("token").agg(F.min("set").alias("leader"), F.count("*").alias("sets"))
     leaders = scratch.add(tokens.where("sets > 1").drop("sets"))
-    shared = join_lookup(prefixes, leaders, ["token"]).withColumn("shared", F.count("*").over(Window.partitionBy("set")))
+    of_set = Window.partitionBy("set")
+    shared = join_lookup(prefixes, leaders, ["token"]).withColumn("shared", F.count("*").over(of_set))
     promising = shared.where(f"shared > size * {percent}L DIV {100 * _TOKENS_PER_WITNESS}")
     in_prefix = promising.where(f"position <= size * {100 - percent}L DIV 100")
     members = scratch.add(in_prefix.groupBy("set", "size", "leader").agg(F.collect_list("position").alias("positions")))
@@ -151,8 +152,8 @@ def _linked_sets(members: DataFrame, join: _Join, scratch: ScratchTables) -> Dat
 
 def _bridged_blocks(members: DataFrame, large: DataFrame) -> DataFrame:
     """Each block of a ``large`` group as a tile of its own. Most near copies get connected here, at linear cost."""
-    placed = join_lookup(members, large, ["leader"])
-    placed = placed.withColumn("bridge", F.expr(f"pmod(xxhash64(set, leader), sets) < least({_BRIDGES}, sets / blocks)"))
+    is_bridge = F.expr(f"pmod(xxhash64(set, leader), sets) < least({_BRIDGES}, sets / blocks)")
+    placed = join_lookup(members, large, ["leader"]).withColumn("bridge", is_bridge)
     tile = F.expr("explode(IF(bridge, sequence(0, blocks - 1), array(pmod(xxhash64(set), blocks))))")
     return placed.withColumn("tile", tile).withColumns({"probe": F.lit(True), "target": F.lit(True)})
 
@@ -204,7 +205,8 @@ def _join_block(block: pa.RecordBatch, join: _Join) -> pa.RecordBatch:
                 links[partners] += copies[first + probe]
 
     linked = np.flatnonzero(np.bincount(labels)[labels] > 1)
-    columns = [*block.select(["leader", "set"]).take(linked), block["set"].take(labels[linked]), pa.array(links[linked])]
+    sets = block.select(["leader", "set"])
+    columns = [*sets.take(linked), sets["set"].take(labels[linked]), pa.array(links[linked])]
     return pa.record_batch(columns, names=_LINKS)
 
 

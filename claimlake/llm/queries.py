@@ -1,6 +1,10 @@
-"""Each corpus operator bound, with its production parameters, to the tables of a data folder."""
+"""Each corpus operator bound, with its production parameters, to the tables of a data folder.
+
+Where SQL can state a query's result, DuckDB SQL that does so by brute force stands beside it, for the tests.
+"""
 
 import os
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,10 +26,19 @@ from claimlake.sources.tables import table_path
 SOURCE_WEIGHTS = {"src0": 2.0, "src1": 3.0, "src2": 2.0, "src3": 0.5}
 
 # The crawl policy, as host, path and verdict.
-URL_RULES = (("net", "/", BLOCK), ("example.net", "/en/", ALLOW), ("example.com", "/de/", BLOCK), ("org", "/fr/", ALLOW))
+URL_RULES = (
+    ("net", "/", BLOCK),
+    ("example.net", "/en/", ALLOW),
+    ("example.com", "/de/", BLOCK),
+    ("org", "/fr/", ALLOW),
+)
 
 TOKENIZER_FILE = "piece_bpe_32k.model"
 
+# SQL for a text with A-Z in lower case, and for all runs of a number of ``words``.
+_LOWER = f"translate(coalesce({{}}, ''), '{ascii_uppercase}', '{ascii_lowercase}')".format
+_RUNS = "list_transform(range(1, len(words) - {0} + 2), lambda i: array_to_string(words[i : i + {0} - 1], ' '))".format
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan documents, labels, benchmark, pages or embeddings."""
@@ -44,6 +57,26 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+REPEATED_SUBSTRINGS_SQL = """
+WITH texts AS (SELECT doc_id, regexp_extract_all(hex(encode(coalesce(text, ''))), '..') AS bytes FROM documents),
+places AS (
+    SELECT doc_id, len(bytes) AS n_bytes, generate_subscripts(bytes, 1) AS place, unnest(bytes) AS byte FROM texts
+),
+windows AS (
+    SELECT *, string_agg(byte, '') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 99 FOLLOWING) w
+    FROM places
+),
+repeats AS (
+    SELECT *, place + 99 <= n_bytes AND row_number() OVER (PARTITION BY w ORDER BY doc_id, place) > 1 AS repeated
+    FROM windows
+),
+covered AS (SELECT *, bool_or(repeated) OVER (PARTITION BY doc_id ORDER BY place ROWS 99 PRECEDING) gone FROM repeats),
+runs AS (SELECT *, gone AND NOT lag(gone, 1, false) OVER (PARTITION BY doc_id ORDER BY place) AS opens FROM covered)
+SELECT doc_id, count(byte) AS n_bytes, count(*) FILTER (gone) AS n_removed, count(*) FILTER (opens) AS n_spans,
+    sha256(unhex(coalesce(string_agg(byte, '' ORDER BY place) FILTER (NOT gone), ''))) AS kept_sha256
+FROM (SELECT doc_id FROM documents) LEFT JOIN runs USING (doc_id) GROUP BY doc_id"""
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its words, those inside ten-word benchmark phrases, and a digest of the items they come from."""
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
@@ -57,6 +90,22 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+_WORDS = rf"regexp_extract_all({_LOWER('text')}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words"
+BENCHMARK_CONTAMINATION_SQL = f"""
+WITH docs AS (SELECT doc_id, {_WORDS} FROM documents),
+items AS (SELECT item_id, {_WORDS}, least(len(words), 10) AS size FROM benchmark),
+phrases AS (SELECT item_id::VARCHAR AS item, size, unnest({_RUNS("size")}) AS run FROM items WHERE size > 0),
+runs AS (
+    SELECT doc_id, unnest(range(1, len(words) - size + 2)) AS place, unnest({_RUNS("size")}) AS run
+    FROM docs, (SELECT DISTINCT size FROM phrases)
+),
+hits AS (SELECT doc_id, item, unnest(range(place, place + size)) AS word FROM runs JOIN phrases USING (run)),
+found AS (SELECT doc_id, count(DISTINCT word) AS n, list_sort(list(DISTINCT item)) AS ids FROM hits GROUP BY doc_id)
+SELECT doc_id, len(words) AS n_words, coalesce(n, 0) AS n_hit, coalesce(len(ids), 0) AS n_items,
+    sha256(coalesce(array_to_string(ids, ','), '')) AS items_sha256, n IS NOT NULL AS contaminated
+FROM docs LEFT JOIN found USING (doc_id)"""
+
+
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents, repeated or left out to meet the weights of the training mixture, in shuffled order."""
     return mix_sources(read_corpus_table(spark, data_dir, "documents"), SOURCE_WEIGHTS, default_weight=1.0)
@@ -79,6 +128,23 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")).drop("text")
 
 
+NEAR_DUPLICATES_SQL = rf"""
+WITH RECURSIVE
+docs AS (SELECT doc_id, regexp_extract_all({_LOWER("text")}, '[^\x20\x09-\x0D]+') AS words FROM documents),
+shingles AS (SELECT DISTINCT doc_id, unnest({_RUNS("least(len(words), 5)")}) AS shingle FROM docs WHERE len(words) > 0),
+sized AS (SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles),
+links AS (
+    SELECT a.doc_id AS source, b.doc_id AS target FROM sized a JOIN sized b USING (shingle)
+    GROUP BY a.doc_id, b.doc_id, a.size, b.size HAVING 100 * count(*) >= 80 * (a.size + b.size - count(*))
+),
+reached AS (
+    SELECT doc_id, doc_id AS other FROM docs UNION SELECT doc_id, target FROM reached JOIN links ON other = source
+)
+SELECT doc_id, (SELECT count(*) FROM shingles s WHERE s.doc_id = reached.doc_id) AS n_shingles,
+    min(other) AS component_id, component_id = doc_id AS is_representative
+FROM reached GROUP BY doc_id"""
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per page: its host and path, the rule of the crawl policy that fits it best, and whether it is allowed."""
     rows = F.array(*[F.struct(*map(F.lit, rule)) for rule in URL_RULES])
@@ -86,6 +152,18 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return filter_urls(read_corpus_table(spark, data_dir, "pages").select("page_id", "url"), rules).drop("url")
 
 
+URL_VERDICTS_SQL = f"""
+WITH rules (domain, prefix, verdict) AS (VALUES {", ".join(map(str, URL_RULES))}),
+urls AS (
+    SELECT page_id, regexp_extract({_LOWER("url")}, '://([^/?#]*)', 1) AS host,
+        regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
+    FROM pages
+)
+SELECT page_id, host, path, domain || prefix AS rule, coalesce(verdict, '{ALLOW}') AS verdict
+FROM urls LEFT JOIN rules ON ends_with('.' || host, '.' || domain) AND starts_with(path, prefix)
+QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1"""
+
+
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every hundredth embedding, the ten others with the greatest inner product, in steps of 1/1024."""
     embeddings = read_corpus_table(spark, data_dir, "embeddings")
@@ -93,6 +171,19 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_k_inner_products(vectors, vectors.where("vec_id % 100 = 0"), k=10)
 
 
+NEAREST_VECTORS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, list_transform(embedding, lambda x: floor(1024 * x::DOUBLE)) AS vector FROM embeddings
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+),
+scores AS (
+    SELECT q.vec_id AS query_id, v.vec_id, list_dot_product(q.vector, v.vector)::BIGINT AS score
+    FROM vectors q JOIN vectors v ON q.vec_id != v.vec_id WHERE q.vec_id % 100 = 0
+)
+SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INT AS rank, vec_id, score
+FROM scores QUALIFY rank <= 10"""
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: how likely it is toxic, learned from the labels that are not held out."""
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")

@@ -38,8 +38,8 @@ class SkippingJoin:
     def links(self, probes: np.ndarray, targets: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """Each set marked in ``probes`` with those marked in ``targets`` that it links to; a pair comes at most once.
 
-        A set that no earlier one resembles probes the index. The probes among its answers then do not: their
-        overlaps follow from its own by the few tokens in which they differ from it.
+        A set that no earlier one resembles probes the index. The probes among its answers and near misses then do
+        not: their overlaps follow from its own by the few tokens in which they differ from it.
         """
         waiting, targets = probes.copy(), targets.copy()
         for base in np.flatnonzero(probes):
@@ -49,11 +49,13 @@ class SkippingJoin:
             if not targets.any():
                 return
             candidates = self.candidates(base)
-            answers = self._verified(base, candidates[(waiting | targets)[candidates]])
-            yield base, answers[targets[answers]]
+            candidates = candidates[(waiting | targets)[candidates]]
+            common, size, sizes = self._verified(base, candidates), self._sizes[base], self._sizes[candidates]
+            is_answer = common >= self._needed(size, sizes)
+            yield base, candidates[is_answer & targets[candidates]]
 
-            overlaps = None
-            for similar in answers[waiting[answers]]:
+            overlaps, differs_little = None, size + sizes - 2 * common < common
+            for similar in candidates[(is_answer | differs_little) & waiting[candidates]]:
                 waiting[similar] = targets[similar] = False
                 if not targets.any():
                     return
@@ -102,12 +104,12 @@ class SkippingJoin:
         return -(-(size + sizes) * self._percent // (100 + self._percent))
 
     def _verified(self, probe: int, candidates: np.ndarray) -> np.ndarray:
+        """How many tokens each of ``candidates`` has in common with ``probe``."""
         in_probe = np.zeros(len(self._holder_offsets), bool)
         in_probe[self._set(probe)] = True
         sizes = self._sizes[candidates]
         common = in_probe[self._tokens[ranges(self._offsets[candidates], sizes)]]
-        overlaps = np.bincount(owners(sizes)[common], minlength=len(candidates))
-        return candidates[overlaps >= self._needed(self._sizes[probe], sizes)]
+        return np.bincount(owners(sizes)[common], minlength=len(candidates))
 
     def _overlaps(self, tokens: np.ndarray) -> np.ndarray:
         """How many of ``tokens`` each set holds."""

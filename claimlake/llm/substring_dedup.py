@@ -28,6 +28,9 @@ from claimlake.sources.scratch import ScratchTables, materialize
 
 _CORPUS_ORDER = [(name, "ascending") for name in (*DOCUMENT_KEY, "start")]
 _SPLIT_FACTOR = 4
+# In a run of one byte every window is a segment, so a task cuts only so many windows at a time.
+_SECTION_WINDOWS = 2**18
+_SECTION_KEY = [*DOCUMENT_KEY, "offset"]
 
 
 def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 100, shard_bytes: int = 2**17) -> DataFrame:
@@ -44,10 +47,10 @@ def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 100, shard_byte
     if not 2 <= 2 * min_bytes <= shard_bytes < 2**20:
         raise ValueError("shard_bytes must be below 2**20 and at least twice min_bytes, which must be positive")
     work = keyed(docs)
-    texts = work.drop("row")
+    sections = _sections(work, min_bytes)
     with ScratchTables() as scratch:
-        lone = scratch.add(_lone_segments(texts, min_bytes))
-        segments = scratch.add(_other_segments(texts.join(lone, DOCUMENT_KEY, "left"), min_bytes), "zstd")
+        lone = scratch.add(_lone_segments(sections, min_bytes))
+        segments = scratch.add(_other_segments(sections.join(lone, _SECTION_KEY, "left"), min_bytes), "zstd")
         scratch.release(lone)
         grouped = _in_bounded_groups(segments, min_bytes, shard_bytes // (2 * min_bytes), scratch)
         firsts = _first_occurrences(grouped, min_bytes, shard_bytes)
@@ -59,40 +62,55 @@ def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 100, shard_byte
     return restored(cut, docs, cut.columns[1:])
 
 
-def _lone_segments(texts: DataFrame, window: int) -> DataFrame:
-    """Per document, the segments whose anchor occurs nowhere else, as 64-bit pages of a bit set over their numbers."""
+def _sections(work: DataFrame, window: int) -> DataFrame:
+    """The bytes of each text, those of a very long one in overlapping sections that share out its windows."""
+    offsets = f"sequence(0, length(bytes) - {window}, {_SECTION_WINDOWS})"
+    section = f"named_struct('offset', at, 'text', substring(bytes, at + 1, {_SECTION_WINDOWS + window - 1}))"
+    sections = f"inline(transform(array(binary(text)), bytes -> transform({offsets}, at -> {section}))[0])"
+    return work.where(F.octet_length("text") >= window).selectExpr(*DOCUMENT_KEY, sections)
+
+
+def _lone_segments(sections: DataFrame, window: int) -> DataFrame:
+    """Per section, the segments whose anchor occurs nowhere else, as 64-bit pages of a bit set over their numbers.
+
+    The segments of a section are numbered from its offset on.
+    """
 
     def anchors(block: pa.RecordBatch) -> list:
         segments = Segments.of(Texts.of(block["text"]), window)
-        return [*block.select(DOCUMENT_KEY).take(segments.rows), segments.numbers.astype(np.int32), segments.anchors]
+        numbers = block["offset"].to_numpy()[segments.rows] + segments.numbers.astype(np.int32)
+        return [*block.select(DOCUMENT_KEY).take(segments.rows), numbers, segments.anchors]
 
-    occurrences = map_blocks(texts, anchors, "doc bigint, variant bigint, number int, anchor bigint")
+    schema = "doc bigint, variant bigint, number int, anchor bigint"
+    occurrences = map_blocks(sections, anchors, schema, block_bytes=_SECTION_WINDOWS)
     place = [F.min(name).alias(name) for name in (*DOCUMENT_KEY, "number")]
     lone = occurrences.groupBy("anchor").agg(F.count("*").alias("count"), *place).where("count = 1")
     bits = F.expr("bit_or(shiftleft(1L, number % 64)) AS bits")
-    pages = lone.groupBy(*DOCUMENT_KEY, F.shiftright("number", 6).alias("page")).agg(bits)
-    return pages.groupBy(*DOCUMENT_KEY).agg(F.collect_list(F.struct("page", "bits")).alias("lone"))
+    pages = lone.groupBy(*DOCUMENT_KEY, F.expr("number - number % 64 AS page")).agg(bits)
+    pages = pages.withColumn("offset", F.expr(f"page - page % {_SECTION_WINDOWS}"))
+    return pages.groupBy(*_SECTION_KEY).agg(F.expr("collect_list(struct(page - offset AS page, bits)) AS lone"))
 
 
-def _other_segments(texts_with_lone: DataFrame, window: int) -> DataFrame:
+def _other_segments(sections_with_lone: DataFrame, window: int) -> DataFrame:
     """The place and the bytes of each segment that is not marked as lone."""
 
     def cut(block: pa.RecordBatch) -> list:
         texts = Texts.of(block["text"])
         segments = Segments.of(texts, window)
         pages, counts = flatten(block["lone"])
-        page_starts = np.searchsorted(segments.rows, owners(counts)) + 64 * pages.field("page").to_numpy()
+        page_starts = np.searchsorted(segments.rows, owners(counts)) + pages.field("page").to_numpy()
         bits = np.flatnonzero(np.unpackbits(pages.field("bits").to_numpy().view(np.uint8), bitorder="little"))
         other = np.delete(np.arange(len(segments.rows)), page_starts[bits >> 6] + (bits & 63))
 
         rows, starts, windows = segments.rows[other], segments.starts[other], segments.windows[other]
         data, firsts = texts.data.tobytes(), texts.offsets[rows] + starts
         content = [data[first:end] for first, end in zip(firsts.tolist(), (firsts + windows + window - 1).tolist())]
+        starts = starts + block["offset"].to_numpy()[rows]
         numbers = [column.astype(np.int32) for column in (starts, windows, segments.leads[other])]
         return [*block.select(DOCUMENT_KEY).take(rows), *numbers, pa.array(content, pa.binary())]
 
     schema = "doc bigint, variant bigint, start int, windows int, lead int, content binary"
-    return map_blocks(texts_with_lone, cut, schema)
+    return map_blocks(sections_with_lone, cut, schema, block_bytes=_SECTION_WINDOWS)
 
 
 def _in_bounded_groups(segments: DataFrame, window: int, max_segments: int, scratch: ScratchTables) -> DataFrame:

@@ -74,7 +74,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5
     """Give each row a ``score`` from 0 to 1, and ``predicted``, which is 1 for a score of ``threshold`` or more.
 
     A score depends on the whole text, however long, and on nothing else; a null text is scored as an empty one. So
-    repeated rows and ids do not matter, and other columns pass through. A model that saw no toxic example flags nothing.
+    repeated rows and ids do not matter, and other columns pass through. Without a toxic example nothing is flagged.
     """
     return with_scores(docs, model.probabilities, threshold)
 

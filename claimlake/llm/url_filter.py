@@ -6,13 +6,14 @@ without a join or a shuffle, so a host with a third of all pages is no different
 """
 
 import math
+from functools import partial
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimlake.llm.bloom_cascade import BloomCascade
-from claimlake.llm.documents import columns_except, restored
+from claimlake.llm.documents import columns_except, in_passes, restored
 from claimlake.operators.projection import with_columns_once
 from claimlake.sources.scratch import ScratchTables
 
@@ -34,24 +35,19 @@ def filter_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW, rules_
     repeated rows do not matter; other columns pass through.
 
     The cascades are part of the plan, under 10 bytes a rule. More than ``rules_per_pass`` rules take several passes.
+    ``pages`` is read more than once and must give the same urls each time.
     """
     if default not in (ALLOW, BLOCK):
         raise ValueError(f"default must be {ALLOW} or {BLOCK}")
     url = F.coalesce(F.col("url").cast("string"), F.lit(""))
     parts = {"host": _lower(F.regexp_extract(url, _HOST_AND_PATH, 1)), "path": F.regexp_extract(url, _HOST_AND_PATH, 2)}
     parsed = with_columns_once(pages.select(F.struct(*columns_except(pages)).alias("row"), "url"), parts).drop("url")
-    judged, stored = parsed.selectExpr("*", "CAST(NULL AS struct<length: int, blocks: boolean, key: string>) best"), []
+    unjudged = parsed.selectExpr("*", "CAST(NULL AS struct<length: int, blocks: boolean, key: string>) AS best")
     with ScratchTables() as scratch:
         listed = scratch.add(_listed_keys(rules))
         passes = math.ceil(listed.count() / rules_per_pass)
-        for number in range(passes):
-            if number:
-                judged = scratch.add(judged)
-                scratch.release(*stored)
-                stored = [judged]
-            judged = _with_best_rule(judged, listed.where(F.pmod(F.hash("key"), F.lit(passes)) == number))
-        for table in stored:
-            scratch.keep(table)
+        shares = (listed.where(F.pmod(F.hash("key"), F.lit(passes)) == number) for number in range(passes))
+        judged = in_passes(unjudged, (partial(_with_best_rule, listed=share) for share in shares))
     verdict = F.when(F.col("best").isNull(), default).when(F.col("best.blocks"), BLOCK).otherwise(ALLOW)
     judged = judged.withColumns({"rule": F.col("best.key"), "verdict": verdict})
     return restored(judged, pages, ["host", "path", "rule", "verdict"])
@@ -64,7 +60,7 @@ def _lower(text: Column) -> Column:
 def _listed_keys(rules: DataFrame) -> DataFrame:
     """Each different rule as its key, whether it blocks, the labels of its host and the characters of its path."""
     path = F.coalesce("path", F.lit("")).alias("path")
-    usable = rules.where(F.col("verdict").isin(ALLOW, BLOCK)).select(_lower(F.col("host")).alias("host"), path, "verdict")
+    usable = rules.select(_lower(F.col("host")).alias("host"), path, "verdict").where(rules.verdict.isin(ALLOW, BLOCK))
     usable = usable.where("host != '' AND NOT contains(host, '/') AND left(path, 1) IN ('', '/')")
     shape = [F.size(F.split("host", r"\.")).alias("labels"), F.length("path").alias("characters")]
     keys = usable.groupBy(F.concat("host", "path").alias("key"), *shape)

@@ -6,7 +6,6 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 
 from claimlake.llm import queries
 from claimlake.llm.factorization_machine import FactorizationMachine
@@ -14,7 +13,7 @@ from claimlake.llm.pu_learning import estimate_prior, fit_non_negative, negative
 from claimlake.llm.quality import TRAITS, fit_quality, score_quality, word_traits
 from claimlake.llm.texts import Texts
 from claimlake.llm.toxicity import fit_toxicity, score_toxicity
-from claimlake.llm.training import is_held_out, sample_ids, training_labels
+from claimlake.llm.training import sample_ids, training_labels
 from tests.llm.corpus import assert_other_columns_pass_through, frame, prose
 from tests.support import rows_of, table_rows
 
@@ -27,7 +26,7 @@ def held_out(doc_id: int) -> bool:
 
 def recalls(scored: list[dict], labels: dict) -> tuple[float, float]:
     """The shares of held-out documents with the label 0, and with the label 1, that are predicted rightly."""
-    tested = [(labels[row["doc_id"]], row["predicted"]) for row in scored if row["doc_id"] in labels and row["held_out"]]
+    tested = [(labels.get(row["doc_id"]), row["predicted"]) for row in scored if held_out(row["doc_id"])]
     return tuple(np.mean([predicted == label for label, predicted in tested if label == kind]) for kind in (0, 1))
 
 
@@ -73,9 +72,7 @@ def test_pairs_of_terms_tell_what_no_term_tells_alone(spark):
         rows.append((n, f"{prose(rng, 6, 200)} {verb} {prose(rng, 4, 200)} {noun}"))
         labels[n] = int(harsh == about_people)
     docs, known = frame(spark, rows), training_labels(spark.createDataFrame(list(labels.items()), LABEL), "label")
-    linear, pairwise = (
-        rows_of(score_toxicity(docs, fit_toxicity(docs, known, rank=rank)).withColumn("held_out", is_held_out(F.col("doc_id"))))
-        for rank in (0, 8)
+    linear, pairwise = (rows_of(score_toxicity(docs, fit_toxicity(docs, known, rank=rank))) for rank in (0, 8))
     )
     assert np.mean(recalls(linear, labels)) < 0.65
     assert min(recalls(pairwise, labels)) > 0.97
@@ -114,9 +111,10 @@ def test_odd_rows_get_scores_that_depend_on_their_whole_text_alone(spark, scorer
     rng, bad = random.Random(12), "dolt!! " * 30
     plain = [(n, prose(rng, 40) + f" {bad}" * (n % 4 == 0)) for n in range(300)]
     label_of_bad = int(scorer is toxicity_scorer)
-    labels = spark.createDataFrame([(n, label_of_bad if n % 4 == 0 else 1 - label_of_bad) for n in range(1, 303)], LABEL)
+    labels = spark.createDataFrame([(n, 1 - label_of_bad if n % 4 else label_of_bad) for n in range(1, 303)], LABEL)
     start = prose(rng, 50_000)
-    odd = [(301, None), (302, ""), (None, " \n"), (500, start), (501, f"{start} {bad * 9000}"), plain[0], (1, plain[0][1])]
+    odd = [(301, None), (302, ""), (None, " \n"), (500, start), (501, f"{start} {bad * 9000}")]
+    odd += [plain[0], (1, plain[0][1])]
     score = scorer(frame(spark, plain + odd), labels)
     scores = [row["score"] for row in rows_of(score(frame(spark, odd)))]
     assert len(scores) == len(odd) and all(0 <= value <= 1 for value in scores)

@@ -76,8 +76,8 @@ def test_the_index_locates_every_occurrence(symbols, phrase):
 def test_odd_rows_match_brute_force(spark, sizes):
     rng = random.Random(3)
     one, two, nameless = (prose(rng, 30).split() for _ in range(3))
-    items = [(2, " ".join(one)), (10, " ".join(one[5:] + two)), (10, "Étude in C"), (7, None), (8, "?!"), (9, "ha " * 12)]
-    items += [items[0], (3, items[0][1]), (None, " ".join(nameless))]
+    items = [(2, " ".join(one)), (10, " ".join(one[5:] + two)), (10, "Étude in C"), (7, None), (8, "?!")]
+    items += [(9, "ha " * 12), items[0], (3, items[0][1]), (None, " ".join(nameless))]
     texts = [None, "", "...", " ".join(one[:9]), " ".join(one[:10]), "-\n".join(one).upper(), "ha " * 500]
     texts += ["an ÉTUDE in c, an étude in c", " ".join(two[:5]), " ".join(two[5:10]), " ".join(nameless)]
     texts += [" ".join([*one[:10], *two[-10:], "x", *nameless[:12], *two]), f"{prose(rng, 99)} {' '.join(two)} end"]

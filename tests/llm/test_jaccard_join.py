@@ -82,7 +82,8 @@ def test_similar_sets_derive_their_answers_without_probing(monkeypatch):
 def test_odd_rows_match_brute_force(spark):
     rng = random.Random(7)
     words, long = prose(rng, 104).split(), prose(rng, 200_000)
-    texts = [None, None, "", "", " \n\t", "one", "ONE ", "a b c d", "a\tb\nc  D", "a b c d e", "É", "é", "a\u00a0b", "a b"]
+    texts = [None, None, "", "", " \n\t", "one", "ONE ", "a b c d", "a\tb\nc  D", "a b c d e"]
+    texts += ["É", "é", "a\u00a0b", "a b"]
     texts += [" ".join(words[:length]) for length in (104, 84, 67)] + ["ha " * 50, "ha " * 5, long, f"{long} more"]
     texts += [" ".join(long.split()[start : start + 104]) for start in range(0, 60, 10)]
     rows = list(zip(rng.sample(range(-40, 40), len(texts)), texts))
@@ -105,7 +106,12 @@ def test_the_work_on_a_group_of_near_copies_is_linear(spark, monkeypatch):
     original = prose(rng, 300)
     rows = [(n, f"{edited(rng, original, 1)} {n}") for n in range(3000)]
     real = jaccard_join._join_tiles
-    monkeypatch.setattr(jaccard_join, "_join_tiles", lambda tiles, join: tile_rows.append(tiles.count()) or real(tiles, join))
+
+    def counted(tiles, join):
+        tile_rows.append(tiles.count())
+        return real(tiles, join)
+
+    monkeypatch.setattr(jaccard_join, "_join_tiles", counted)
     assert {row["component_id"] for row in rows_of(near_duplicate_groups(frame(spark, rows), block_sets=50))} == {0}
     assert sum(tile_rows) < 5 * len(rows)
 

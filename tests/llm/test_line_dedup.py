@@ -55,7 +55,8 @@ def test_odd_rows_match_brute_force(spark, window, divisor):
     texts += ["\n".join(lines_of(rng, shift) + block + lines_of(rng, 3)) for shift in range(6)]
     texts += ["\n".join(block * 3), "\n".join(long + long[-90:-40])]
     rows = [*enumerate(texts), (50, own), (50, own), (51, f"a\n{own}"), (51, f"b\n{own}"), (None, own)]
-    assert_same_rows(remove_repeated_line_chunks(frame(spark, rows), window, divisor), brute_force(rows, window, divisor))
+    result = remove_repeated_line_chunks(frame(spark, rows), window, divisor)
+    assert_same_rows(result, brute_force(rows, window, divisor))
 
 
 def test_a_block_is_found_at_every_shift_and_other_lines_stay(spark):

@@ -80,9 +80,10 @@ def test_segments_do_not_depend_on_neighbouring_texts():
 
 def test_odd_rows_match_brute_force(spark):
     rng = random.Random(2)
-    passage, twice, long = prose(rng, 60), prose(rng, 40), prose(rng, 400_000)
+    passage, twice, long = prose(rng, 60), prose(rng, 40), prose(rng, 120_000)
     texts = [None, "", "short", passage, passage, "a" * 100, "a" * 101, "ab" * 300, "é" * 200, "\0" * 150]
-    texts += [f"<{passage[:99]}>", f"<{passage[:100]}>", f"ñ{twice}é", f"í{twice}è", long + long[1000:1300], long[-150:]]
+    texts += [f"<{passage[:99]}>", f"<{passage[:100]}>", f"ñ{twice}é", f"í{twice}è"]
+    texts += ["z" * 600_000, long + long[1000:1300], long[-150:], long[2**18 - 80 : 2**18 + 80]]
     texts += [f"{prose(rng, 30)} {passage[rng.randrange(100) : rng.randrange(150, 350)]} {n}" for n in range(30)]
     rows = list(zip(rng.sample(range(-50, 50), len(texts)), texts))
     own, shared = prose(rng, 50), prose(rng, 50)

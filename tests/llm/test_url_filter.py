@@ -41,13 +41,15 @@ def test_a_cascade_is_exact_where_its_first_level_is_not(spark):
 
 
 def test_odd_urls_match_brute_force(spark):
-    urls = [None, "", "example.net/en/", "://", "http:///en/", "http://net", "http://net/", "http://planet/", "x://a.net?/"]
+    urls = [None, "", "example.net/en/", "://", "http:///en/", "http://net", "http://net/", "http://planet/"]
     urls += ["HTTP://WWW.Example.NET/en/x", "http://example.net/EN/", "http://myexample.net/en/", "http://É.org/fr/#a"]
-    urls += ["http://example.net:80/en/", "http://me@example.com/de/", "http://example.com/de", "http://a.net./", "a://.net/"]
-    urls += ["a?b://c.net/\n", "http://a.org/go?to=http://b.net/", "http://" + "a." * 50_000 + "org/fr/" + "x" * 100_000]
+    urls += ["http://example.net:80/en/", "http://me@example.com/de/", "http://example.com/de", "http://a.net./"]
+    urls += ["x://a.net?/", "a://.net/", "a?b://c.net/\n", "http://a.org/go?to=http://b.net/"]
+    urls += ["http://" + "a." * 50_000 + "org/fr/" + "x" * 100_000]
     urls += urls[-3:-1]
     result = filter_urls(pages(spark, urls), spark.createDataFrame(list(queries.URL_RULES), RULE))
-    assert_same_rows(result, [{"page_id": n, "url": url} | judged(url, queries.URL_RULES) for n, url in enumerate(urls)])
+    expected = [{"page_id": n, "url": url} | judged(url, queries.URL_RULES) for n, url in enumerate(urls)]
+    assert_same_rows(result, expected)
 
 
 def test_many_rules_in_several_passes(spark):
