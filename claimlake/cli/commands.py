@@ -101,7 +101,8 @@ def run(spark: SparkSession, args: Namespace) -> int:
     platform = Platform(spark, args.root)
     test_report = platform.run(args.input, _validator(spark, args), archived=args.archived)
     counts = platform.trace.last(VALIDATION)
-    print(f"{counts.registros_entrada} ingested, {counts.registros_validos} valid, {counts.registros_invalidos} rejected")
+    valid, rejected = counts.registros_validos, counts.registros_invalidos
+    print(f"{counts.registros_entrada} ingested, {valid} valid, {rejected} rejected")
     return _verdict(test_report)
 
 

@@ -36,7 +36,7 @@ def load(claims: DataFrame, lake: VersionedTable, trace: RunTrace) -> Commit | N
 
 
 def load_entry(lake: VersionedTable, commit: Commit, rows_in: int, stored: DataFrame) -> DataFrame:
-    """The trace entry of a load that was given ``rows_in`` rows. What came out is read back from the ``stored`` ones."""
+    """The trace entry of a load that was given ``rows_in`` rows. What came out is read from the ``stored`` ones."""
     return stored.select(
         F.lit(LAKE_LOAD).alias("fase"),
         F.lit(rows_in).cast("bigint").alias("registros_entrada"),

@@ -16,8 +16,8 @@ _MOST_CLAIMS = 1e300
 def monthly_volume(silver: DataFrame, types: DataFrame, year: int) -> DataFrame:
     """Forecast (previstos) and actual (reales) claims per type and month of ``year``, from all earlier years.
 
-    The level carries each past year forward by the median yearly growth and takes the median again. In medians and shares
-    a year weighs the square of its months with claims, so that a partial first year or stray dates do not bend them.
+    The level carries each past year forward by the median yearly growth and takes the median again. In medians and
+    shares a year weighs the square of its months with claims, so a partial first year or stray dates do not bend them.
     Windows see twelve rows per type and year.
     """
     keys = ["tipo_seguro", "year", "month"]

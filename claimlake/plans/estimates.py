@@ -75,7 +75,8 @@ LATE_CLAIMS_ESTIMATE_SQL = f"""WITH known AS (
 weighted AS (SELECT *, pow(0.5, min(meses_demora) OVER (PARTITION BY tipo_seguro, mes)) AS w FROM known),
 factors AS (
     SELECT tipo_seguro, step, nullif(sum(w * siniestros) FILTER (meses_demora < step), 0) AS base,
-        pow(least(base, 1), 2) AS trust, 1 + trust * sum(w * siniestros) FILTER (meses_demora = step) / base AS of_claims,
+        pow(least(base, 1), 2) AS trust,
+        1 + trust * sum(w * siniestros) FILTER (meses_demora = step) / base AS of_claims,
         1 + trust * sum(w * importe) FILTER (meses_demora = step)
             / nullif(sum(w * importe) FILTER (meses_demora < step), 0) AS of_cost
     FROM weighted JOIN (SELECT DISTINCT meses_demora AS step FROM known) ON step BETWEEN meses_demora AND age

@@ -28,7 +28,7 @@ def register_views(landed: DataFrame | None, valid: DataFrame) -> None:
 
 def register_versions(lake: VersionedTable, versions: Mapping[str, int | datetime]) -> None:
     """Offer versions of the lake, by number or by moment, as views of the given names; none if one is unknown."""
-    rows = {name: lake.read(at=when) if isinstance(when, datetime) else lake.read(when) for name, when in versions.items()}
+    rows = {name: lake.read(at=at) if isinstance(at, datetime) else lake.read(at) for name, at in versions.items()}
     for name, version in rows.items():
         version.createOrReplaceTempView(name)
 

@@ -25,7 +25,8 @@ def as_office_trace(entries: DataFrame) -> DataFrame:
     """
     phase = F.array_position(F.lit([INTAKE, VALIDATION, LAKE_LOAD]), F.col("fase"))
     own = entries.withColumns({"oficina_id": F.lit(0).cast("bigint"), "_phase": phase})
-    numbered = OrderedGroups(own, ["oficina_id"], ["anotado_en", "lote_id", "_phase"]).with_earlier_sum("traza_id", F.lit(1))
+    in_order = OrderedGroups(own, ["oficina_id"], ["anotado_en", "lote_id", "_phase"])
+    numbered = in_order.with_earlier_sum("traza_id", F.lit(1))
     return numbered.withColumn("motivos_rechazo", F.col("mensajes_rechazo")).drop("_phase")
 
 

@@ -61,8 +61,8 @@ class Validator:
         source, rules = "_input." if _is_from_json(checked) else "", _by_field(self._rules_for(checked))
         errors = F.array_compact(F.array(*[F.when(fails(field), _error(field, own, source)) for field, own in rules]))
         if _is_from_json(checked):
-            unreadable = f"'json_invalid' AS type, array('{WHOLE_RECORD}') AS loc, '{UNREADABLE}' AS msg, texto AS input"
-            whole = F.expr(f"array(struct({unreadable}, NULL::map<string, string> AS ctx))")
+            unreadable = f"'json_invalid' AS type, array('{WHOLE_RECORD}') AS loc, '{UNREADABLE}' AS msg"
+            whole = F.expr(f"array(struct({unreadable}, texto AS input, NULL::map<string, string> AS ctx))")
             errors = F.when(F.col("_is_object"), errors).otherwise(whole)
         wordings = {
             "_amount": money.shortest_text(F.col("importe_reclamado")),

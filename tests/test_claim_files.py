@@ -170,7 +170,7 @@ def test_the_quality_summary_of_bronze(spark, data_dir):
 
 def test_json_beyond_the_limits_of_the_parser_is_quarantined_whole(spark, validator, outputs, tmp_path):
     # Made-up claims with a key that is too long, and a value that is nested too deeply.
-    texts = [json.dumps(claim() | {"k" * 60_000: 1}), json.dumps(claim())[:-1] + ', "k": ' + "[" * 1100 + "]" * 1100 + "}"]
+    texts = [json.dumps(claim() | {"k" * 60_000: 1}), json.dumps(claim(k=[])).replace("[]", "[" * 1100 + "]" * 1100)]
     (tmp_path / "claims.jsonl").write_text("\n".join(texts))
     validate_line_files(spark, str(tmp_path / "claims.jsonl"), outputs, validator)
     assert {reject["datos_originales"] for reject in json_lines(outputs.quarantine)} == set(texts)

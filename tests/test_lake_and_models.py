@@ -217,7 +217,7 @@ def test_many_junk_types_and_providers_grow_no_list_in_python(spark, lake, trace
     fetched, collect = [0], type(four_claims).collect
     monkeypatch.setattr(type(four_claims), "collect", lambda rows: fetched.append(len(found := collect(rows))) or found)
     junk = F.concat(F.lit("pasted text " * 6), "number")
-    numbered = four_claims.limit(1).withColumn("number", F.explode(F.sequence(F.lit(1), F.lit(100_000)).cast("array<bigint>")))
+    numbered = four_claims.limit(1).selectExpr("*", "explode(sequence(1L, 100000L)) AS number")
     claims = numbered.withColumns({"oficina_id": "number", "tipo_seguro": junk, "codigo_proveedor": junk})
     jobs.load(claims, lake, trace)
     warehouse.build(lake)

@@ -86,7 +86,8 @@ def test_scratch_tables_lie_in_the_shared_folder_and_go_when_done(spark):
 
 
 @pytest.mark.parametrize(
-    "name", ["duplicate_claim_groups", "raw_to_gold", "gold_incremental_refresh", "outliers_iterated", "quarantine_claims"]
+    "name",
+    ["duplicate_claim_groups", "raw_to_gold", "gold_incremental_refresh", "outliers_iterated", "quarantine_claims"],
 )
 def test_only_the_scratch_tables_behind_a_result_outlive_its_query(spark, huge_dir, name):
     def tables() -> set[str]:

@@ -78,7 +78,8 @@ def test_shuffled_arrivals_and_a_crash_after_a_commit(spark, odd_dir, tmp_path,
     assert_same_rows(plan(spark, inbox.data_dir, output), expected)
     if plan is streams.stream_validate_to_lake:
         runs = rows_of(own_run_audit(RunTrace(spark, output / "traza").read()))
-        assert ([run["resultado"] for run in runs], sum(run["generados"] for run in runs)) == (["OK"] * 3, len(expected))
+        assert [run["resultado"] for run in runs] == ["OK"] * 3
+        assert sum(run["generados"] for run in runs) == len(expected)
 
 
 def test_every_line_of_a_json_stream_reaches_the_lake_or_the_quarantine_once(spark, validator, tmp_path):

@@ -27,7 +27,8 @@ def test_the_cost_reports(spark, tmp_path, vast):
 
     mean = statistics.mean(amounts)
     assert figures(gold.gold_kpi_by_type, "total_coste", "coste_medio", "pct_sobre_total") == close(total, mean, 100)
-    assert figures(gold.gold_yearly_change, "coste_total", "variacion_pct_anual") == close(2e4, None, total, total / 200)
+    years = figures(gold.gold_yearly_change, "coste_total", "variacion_pct_anual")
+    assert years == close(2e4, None, total, total / 200)
     assert figures(gold.gold_provider_rank, "ranking_por_tipo", "coste_total") == close(1, total, 2, 2e4)
     assert figures(gold.top_providers_by_cost, "puesto", "importe_total") == close(1, total, 2, 2e4)
     assert figures(gold.seasonal_index, "importe_total", "indice_importe") == close(2e4, 0, total, 100)
