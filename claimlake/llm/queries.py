@@ -20,6 +20,7 @@ from claimlake.llm.toxicity import fit_toxicity, score_toxicity
 from claimlake.llm.training import is_held_out, training_labels
 from claimlake.llm.url_filter import ALLOW, BLOCK, filter_urls
 from claimlake.llm.vector_search import quantised, top_k_inner_products
+from claimlake.operators.sizing import spread_over_cores
 from claimlake.sources.tables import table_path
 
 # The training mixture: each source's weight, against 1 for every source that is not listed.
@@ -45,9 +46,14 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents, dealt out first if they lie in too few row groups to keep the cores busy."""
+    return spread_over_cores(read_corpus_table(spark, data_dir, "documents"), "doc_id")
+
+
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its bytes, those that repeat 100 earlier bytes, and a digest of the rest."""
-    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
     return remove_repeated_substrings(docs).select(
         "doc_id",
         "n_bytes",
@@ -79,7 +85,7 @@ FROM (SELECT doc_id FROM documents) LEFT JOIN runs USING (doc_id) GROUP BY doc_i
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its words, those inside ten-word benchmark phrases, and a digest of the items they come from."""
-    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
     return decontaminate(docs, read_corpus_table(spark, data_dir, "benchmark")).select(
         "doc_id",
         "n_words",
@@ -108,24 +114,24 @@ FROM docs LEFT JOIN found USING (doc_id)"""
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents, repeated or left out to meet the weights of the training mixture, in shuffled order."""
-    return mix_sources(read_corpus_table(spark, data_dir, "documents"), SOURCE_WEIGHTS, default_weight=1.0)
+    return mix_sources(read_documents(spark, data_dir), SOURCE_WEIGHTS, default_weight=1.0)
 
 
 def repeated_line_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its text without the chunks of lines that occur earlier in the corpus, and what was removed."""
-    return remove_repeated_line_chunks(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return remove_repeated_line_chunks(read_documents(spark, data_dir).select("doc_id", "text"))
 
 
 def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Per document: its bytes, pre-tokens and tokens. The tokenizer's folder defaults to ``TOKENIZER_DIR``."""
     pieces = read_sentencepiece(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
-    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "source", "lang", "text")
+    docs = read_documents(spark, data_dir).select("doc_id", "source", "lang", "text")
     return count_tokens(docs, pieces).drop("text")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its number of five-word shingles and its group of texts linked by 80 % Jaccard similarity."""
-    return near_duplicate_groups(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")).drop("text")
+    return near_duplicate_groups(read_documents(spark, data_dir).select("doc_id", "text")).drop("text")
 
 
 NEAR_DUPLICATES_SQL = rf"""
@@ -186,14 +192,14 @@ FROM scores QUALIFY rank <= 10"""
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: how likely it is toxic, learned from the labels that are not held out."""
-    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
     model = fit_toxicity(docs, training_labels(read_corpus_table(spark, data_dir, "labels"), "toxic"))
     return _with_folds(score_toxicity(docs, model))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: how likely it is good, learned from the trusted documents and the unlabelled corpus."""
-    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
     return _with_folds(score_quality(docs, fit_quality(docs, trusted_documents(spark, data_dir))))
 
 

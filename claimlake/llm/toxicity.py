@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimlake.llm.arrays import distinct, flatten, lists, offsets_of, owners, ranges, sigmoid
+from claimlake.llm.arrays import flatten, lists, offsets_of, owners, ranges, sigmoid
 from claimlake.llm.documents import NOT_ALPHANUMERIC, map_blocks
 from claimlake.llm.factorization_machine import FactorizationMachine
 from claimlake.llm.texts import Texts, Words

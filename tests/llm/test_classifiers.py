@@ -73,7 +73,6 @@ def test_pairs_of_terms_tell_what_no_term_tells_alone(spark):
         labels[n] = int(harsh == about_people)
     docs, known = frame(spark, rows), training_labels(spark.createDataFrame(list(labels.items()), LABEL), "label")
     linear, pairwise = (rows_of(score_toxicity(docs, fit_toxicity(docs, known, rank=rank))) for rank in (0, 8))
-    )
     assert np.mean(recalls(linear, labels)) < 0.65
     assert min(recalls(pairwise, labels)) > 0.97
 
@@ -134,7 +133,7 @@ def test_without_labels_no_text_is_flagged(spark, scorer, verdict):
 def test_the_queries_are_right_on_held_out_documents(spark, test_data, query, label):
     data_dir = str(test_data / "sf0.1")
     scored = rows_of(query(spark, data_dir))
-    assert [row["doc_id"] for row in scored] == [row["doc_id"] for row in table_rows(data_dir, "documents")]
+    assert sorted(row["doc_id"] for row in scored) == sorted(row["doc_id"] for row in table_rows(data_dir, "documents"))
     assert all(row["held_out"] == held_out(row["doc_id"]) for row in scored)
     of_zeros, of_ones = recalls(scored, {row["doc_id"]: row[label] for row in table_rows(data_dir, "labels")})
     of_clean, of_flawed = (of_zeros, of_ones) if label == "toxic" else (of_ones, of_zeros)
