@@ -13,7 +13,7 @@ from claimlake.llm.jaccard_join import near_duplicate_groups
 from claimlake.llm.line_dedup import remove_repeated_line_chunks
 from claimlake.llm.mixing import mix_sources
 from claimlake.llm.quality import fit_quality, score_quality
-from claimlake.llm.queries import SOURCE_WEIGHTS, read_corpus_table, trusted_documents
+from claimlake.llm.queries import SOURCE_WEIGHTS, read_corpus_table, read_documents, trusted_documents
 from claimlake.sources.scratch import materialize, releases_scratch
 
 
@@ -67,7 +67,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _output_of(stages: list, spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored output of the last of ``stages``. Once it is written, the tables that it was made from are removed."""
     if not stages:
-        return read_corpus_table(spark, sf_dir, "documents")
+        return read_documents(spark, sf_dir)
     *earlier, (_, stage) = stages
     return materialize(stage(spark, _output_of(earlier, spark, sf_dir), sf_dir))
 
