@@ -1,7 +1,8 @@
 """Connected components by randomised contraction.
 
-After Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020): each node joins the
-neighbour with the least hash, which shrinks the graph by a constant factor per step however long its chains are.
+After Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020): each node chooses the
+neighbour with the least hash, and joins it or its choice, whichever has the lesser. This shrinks the graph by a constant
+factor per step however long its chains are, and a star to one node.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -14,16 +15,16 @@ from claimlake.sources.scratch import ScratchTables
 def connected_components(edges: DataFrame, scratch: ScratchTables) -> DataFrame:
     """Label the ends of undirected bigint ``edges`` (source, target) as (node, component), in a table of ``scratch``.
 
-    A component is named after an arbitrary one of its nodes. Nodes linked only to themselves get no row.
+    A component is named after an arbitrary one of its nodes. Nodes linked only to themselves get no row. ``edges`` are
+    read twice, so they should be stored.
     """
-    edges = scratch.add(_simplified(edges))
-    merges = []
+    edges, merges, used_up = edges.where("source != target"), [], []
     while not merges or not edges.isEmpty():
-        merge = scratch.add(_merge_into_neighbours(edges, step=len(merges)))
-        contracted = scratch.add(_simplified(_renamed(_renamed(edges, "source", merge), "target", merge)))
-        scratch.release(edges)
-        edges = contracted
-        merges.append(merge)
+        choices = scratch.add(_chosen_neighbours(edges, step=len(merges)))
+        merges.append(scratch.add(_merged(choices, step=len(merges))))
+        edges = scratch.add(_simplified(_renamed(_renamed(edges, "source", merges[-1]), "target", merges[-1])))
+        scratch.release(choices, *used_up)
+        used_up = [edges]
     scratch.release(edges)
 
     labels = merges.pop()
@@ -39,19 +40,20 @@ def _simplified(edges: DataFrame) -> DataFrame:
     return ordered.where("source != target").distinct()
 
 
-def _merge_into_neighbours(edges: DataFrame, step: int) -> DataFrame:
-    """Map each node to the one of least priority among itself and its neighbours.
+def _priority(node: str, step: int) -> Column:
+    """The first step goes by the nodes' own numbers, which settles at once any group that links to its least member."""
+    return F.xxhash64(node, F.lit(step)) if step else F.col(node)
 
-    The first step goes by the nodes' own numbers, which settles at once every group that links to its least member.
-    """
-
-    def priority(column: str) -> Column:
-        return F.xxhash64(column, F.lit(step)) if step else F.col(column)
 
+def _chosen_neighbours(edges: DataFrame, step: int) -> DataFrame:
     neighbours = edges.selectExpr("stack(2, source, target, target, source) AS (node, other)")
-    best = neighbours.groupBy("node").agg(F.min_by("other", priority("other")).alias("other"))
-    stays = priority("node") < priority("other")
-    return best.select("node", F.when(stays, F.col("node")).otherwise(F.col("other")).alias("component"))
+    return neighbours.groupBy("node").agg(F.min_by("other", _priority("other", step)).alias("component"))
+
+
+def _merged(choices: DataFrame, step: int) -> DataFrame:
+    both = _renamed(choices.withColumn("further", F.col("component")), "further", choices)
+    goes_further = _priority("further", step) < _priority("component", step)
+    return both.select("node", F.when(goes_further, F.col("further")).otherwise(F.col("component")).alias("component"))
 
 
 def _renamed(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:

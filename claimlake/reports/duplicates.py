@@ -43,7 +43,7 @@ def accident_groups(valid: DataFrame) -> DataFrame:
         records = _with_claim_nodes(valid.select("registro_id", *CLAIM_KEY, *ACCIDENT_KEY).distinct())
         accidents = records.groupBy(*ACCIDENT_KEY).agg(F.min("node").alias("source"), F.max("node").alias("last"))
         refiled = join_lookup(records, scratch.add(accidents.where("source < last")), ACCIDENT_KEY)
-        components = connected_components(refiled.selectExpr("source", "node AS target"), scratch)
+        components = connected_components(scratch.add(refiled.selectExpr("source", "node AS target")), scratch)
 
         linked_claims = records.where("registro_id = node").join(components, "node")
         groups = linked_claims.groupBy("component").agg(
