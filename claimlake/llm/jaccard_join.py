@@ -17,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimlake.llm.arrays import distinct, flatten, offsets_of, owners, ranges
+from claimlake.llm.arrays import distinct, flatten, lists, offsets_of, owners, ranges
 from claimlake.llm.documents import DOCUMENT_KEY, keyed, map_blocks, restored
 from claimlake.llm.shingles import frequency_levels, shingle_sets
 from claimlake.llm.skipping_join import SkippingJoin
@@ -28,12 +28,14 @@ from claimlake.session import shuffle_partitions
 from claimlake.sources.scratch import ScratchTables, materialize
 
 _TILE = ["leader", "tile"]
-_LINKS = ["leader", "set", "label", "links"]
+_LINKS = {"leader": "bigint", "set": "bigint", "label": "bigint", "bridge": "int", "links": "bigint"}
 
 # A prefix is one token longer for every so many tokens of its set, and must then share as many tokens more.
 _TOKENS_PER_WITNESS = 25
 # About so many members of a large group are copied into all its blocks, to connect them.
 _BRIDGES = 8
+# In sizing blocks, a long text counts as one set for every so many shingles.
+_SHINGLES_PER_SET = 512
 
 
 @dataclass(frozen=True)
@@ -49,11 +51,6 @@ class _Join:
     def sets(self, block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         return shingle_sets(Texts.of(block["text"]), self.words, self.levels.value)
 
-    def blocks(self, among: Column) -> Column:
-        """How many blocks the members ``among`` a group need, so that each has few sets and few shingles."""
-        sets, shingles = F.count_if(among), F.sum(F.when(among, F.col("size")).otherwise(0))
-        return F.least(sets, F.ceil(F.greatest(sets, shingles / 512) / self.block_sets))
-
 
 def near_duplicate_groups(
     docs: DataFrame, words: int = 5, percent: int = 80, *, count_links: bool = False, block_sets: int = 1024
@@ -76,25 +73,29 @@ def near_duplicate_groups(
         texts = scratch.add(_different_texts(work), "zstd")
         levels = docs.sparkSession.sparkContext.broadcast(frequency_levels(texts, words))
         join = _Join(words, percent, count_links, block_sets, levels)
-        schema = "set bigint, size int, position int, token bigint"
-        prefixes = scratch.add(map_blocks(texts.select("set", "text"), partial(_prefixes, join=join), schema))
+        schema, kept = "size int, prefix array<bigint>", ["set", "digest", "first"]
+        sets = scratch.add(map_blocks(texts, partial(_prefixes, join=join), schema, keep=kept))
 
         weighted = texts.join(_copies(work), "digest") if count_links else texts.withColumn("copies", F.lit(1))
-        members = _memberships(prefixes, percent, scratch).join(weighted.select("set", "copies", "text"), "set")
-        links = _linked_sets(scratch.add(members), join, scratch)
-        sets = texts.select("digest", "set", "first").join(prefixes.where("position = 0"), "set", "left")
-        sets = materialize(_with_components(sets, links, scratch))
+        members = _memberships(sets, percent, scratch).join(weighted.select("set", "copies", "text"), "set")
+        members = scratch.add(members)
+        scratch.release(texts)
+        links = _linked_sets(members, join, scratch)
+        sets = _with_first_of_component(sets.drop("prefix"), links, scratch)
+        if count_links:
+            counted = links.groupBy("set").agg(F.sum("links").alias("links"))
+            sets = sets.join(counted, "set", "left").join(_copies(work), "digest")
+        sets = materialize(sets)
 
     own = F.struct(*DOCUMENT_KEY, "row.doc_id")
-    first = F.when(F.col("size").isNotNull(), F.col("first")).otherwise(own)
+    first = F.when(F.col("size") > 0, F.col("first")).otherwise(own)
     results = {
-        "n_shingles": F.coalesce("size", F.lit(0)).cast("bigint"),
+        "n_shingles": F.col("size").cast("bigint"),
         "component_id": first["doc_id"],
         "is_representative": first == own,
     }
     if count_links:
-        sets = sets.join(_copies(work), "digest")
-        results["n_links"] = F.expr("IF(size IS NULL, 0, coalesce(links, 0) + copies - 1)")
+        results["n_links"] = F.expr("IF(size = 0, 0, coalesce(links, 0) + copies - 1)")
     return restored(join_lookup(work, sets, ["digest"]).withColumns(results), docs, ["text", *results])
 
 
@@ -110,67 +111,77 @@ def _copies(work: DataFrame) -> DataFrame:
 
 
 def _prefixes(block: pa.RecordBatch, join: _Join) -> list:
-    """The first tokens of each set: those of which a similar set shares one, and then its witnesses."""
+    """The size and the first tokens of each set: those of which a similar set shares one, and then its witnesses."""
     tokens, offsets = join.sets(block)
     sizes = np.diff(offsets)
     lengths = np.minimum(sizes * (100 - join.percent) // 100 + 1 + sizes // _TOKENS_PER_WITNESS, sizes)
-    rows, positions = owners(lengths), ranges(np.zeros_like(lengths), lengths)
-    first_tokens = tokens[offsets[rows] + positions].view(np.int64)
-    return [block["set"].take(rows), sizes.astype(np.int32)[rows], positions.astype(np.int32), first_tokens]
+    first_tokens = tokens[ranges(offsets[:-1], lengths)].view(np.int64)
+    return [sizes.astype(np.int32), lists(first_tokens, owners(lengths), len(block))]
 
 
-def _memberships(prefixes: DataFrame, percent: int, scratch: ScratchTables) -> DataFrame:
+def _memberships(sets: DataFrame, percent: int, scratch: ScratchTables) -> DataFrame:
     """Per set and leader, the positions of the set's prefix tokens that this leader has.
 
     A set is left out if fewer of its prefix tokens occur in other prefixes than a single link would need.
     """
+    prefixes = sets.selectExpr("set", "size", "posexplode(prefix) AS (position, token)")
     tokens = prefixes.groupBy("token").agg(F.min("set").alias("leader"), F.count("*").alias("sets"))
     leaders = scratch.add(tokens.where("sets > 1").drop("sets"))
     of_set = Window.partitionBy("set")
     shared = join_lookup(prefixes, leaders, ["token"]).withColumn("shared", F.count("*").over(of_set))
     promising = shared.where(f"shared > size * {percent}L DIV {100 * _TOKENS_PER_WITNESS}")
     in_prefix = promising.where(f"position <= size * {100 - percent}L DIV 100")
-    members = scratch.add(in_prefix.groupBy("set", "size", "leader").agg(F.collect_list("position").alias("positions")))
+    positions = F.collect_list("position").alias("positions")
+    members = scratch.add(in_prefix.groupBy("set", "size", "shared", "leader").agg(positions))
     scratch.release(leaders)
     return members
 
 
 def _linked_sets(members: DataFrame, join: _Join, scratch: ScratchTables) -> DataFrame:
     """Per tile and linked set: a set that it is connected to (label), and how many documents it links to there."""
-    groups = members.groupBy("leader").agg(F.count("*").alias("sets"), join.blocks(F.lit(True)).alias("blocks"))
-    large = scratch.add(groups.where("blocks > 1"))
-    if join.count_links or large.isEmpty():
+    blocks = _blocks(F.lit(True), join).alias("blocks")
+    centre = F.expr("max_by(set, struct(shared / size, size(positions), set)) AS centre")
+    groups = members.groupBy("leader").agg(F.count("*").alias("sets"), blocks, centre)
+    if join.count_links or (large := scratch.add(groups.where(f"blocks > 1 AND sets > {2 * _BRIDGES}"))).isEmpty():
         return scratch.add(_join_tiles(_open_tiles(members.withColumn("settled", F.lit(False)), join, scratch), join))
 
     early = scratch.add(_join_tiles(_bridged_blocks(members, large), join))
-    votes = early.groupBy("leader", "label").count()
-    main = scratch.add(votes.groupBy("leader").agg(F.max(F.struct("count", "label"))["label"].alias("label")))
+    main = scratch.add(early.where("bridge > 0").groupBy("leader").agg(F.mode("label").alias("label")))
     settled = join_lookup(early, main, ["leader", "label"], "left_semi").select("leader", "set", "label")
     members = members.join(settled, ["leader", "set"], "left").withColumn("settled", F.col("label").isNotNull())
     return early.unionByName(scratch.add(_join_tiles(_open_tiles(members, join, scratch), join)))
 
 
 def _bridged_blocks(members: DataFrame, large: DataFrame) -> DataFrame:
-    """Each block of a ``large`` group as a tile of its own. Most near copies get connected here, at linear cost."""
-    is_bridge = F.expr(f"pmod(xxhash64(set, leader), sets) < least({_BRIDGES}, sets / blocks)")
-    placed = join_lookup(members, large, ["leader"]).withColumn("bridge", is_bridge)
-    tile = F.expr("explode(IF(bridge, sequence(0, blocks - 1), array(pmod(xxhash64(set), blocks))))")
+    """Each block of a ``large`` group as a tile of its own. Most near copies get connected here, at linear cost.
+
+    The bridges are a few random members and the group's centre, the one with the least text of its own. That is
+    mostly the original, to which copies link even where they do not link to each other.
+    """
+    bridge = F.expr(f"IF(set = centre, 2, int(pmod(xxhash64(set, leader), sets) < {_BRIDGES}))")
+    placed = join_lookup(members, large, ["leader"]).withColumn("bridge", bridge)
+    tile = F.expr("explode(IF(bridge > 0, sequence(0, blocks - 1), array(pmod(xxhash64(set), blocks))))")
     return placed.withColumn("tile", tile).withColumns({"probe": F.lit(True), "target": F.lit(True)})
 
 
 def _open_tiles(members: DataFrame, join: _Join, scratch: ScratchTables) -> DataFrame:
     """The tiles in which each member of a group meets each other one, unless both are ``settled`` as connected."""
     settled = F.col("settled")
-    groups = members.groupBy("leader").agg(
-        F.count("*").alias("sets"), join.blocks(~settled).alias("open"), join.blocks(settled).alias("closed")
-    )
+    blocks = _blocks(~settled, join).alias("open"), _blocks(settled, join).alias("closed")
+    groups = members.groupBy("leader").agg(F.count("*").alias("sets"), *blocks)
     placed = join_lookup(members, scratch.add(groups.where("sets > 1 AND open > 0")), ["leader"]).selectExpr(
         "*",
         "IF(settled, open + pmod(xxhash64(set), closed), pmod(xxhash64(set), open)) AS block",
         "explode(sequence(0, IF(settled, open, open + closed) - 1)) AS other",
     )
     tile = "least(block, other) * (open + closed) + greatest(block, other) AS tile"
-    return placed.selectExpr("*", tile, "block <= other AS probe", "block >= other AS target", "false AS bridge")
+    return placed.selectExpr("*", tile, "block <= other AS probe", "block >= other AS target", "0 AS bridge")
+
+
+def _blocks(among: Column, join: _Join) -> Column:
+    """How many blocks the members ``among`` a group need, so that each has few sets and few shingles."""
+    sets, shingles = F.count_if(among), F.sum(F.when(among, F.col("size")).otherwise(0))
+    return F.least(sets, F.ceil(F.greatest(sets, shingles / _SHINGLES_PER_SET) / join.block_sets))
 
 
 def _join_tiles(tiles: DataFrame, join: _Join) -> DataFrame:
@@ -180,7 +191,7 @@ def _join_tiles(tiles: DataFrame, join: _Join) -> DataFrame:
 
     tiles = tiles.select(*_TILE, "bridge", "set", "probe", "target", "copies", "positions", "text")
     dealt = tiles.repartition(shuffle_partitions(tiles.sparkSession), *_TILE)
-    schema = ", ".join(f"{name} bigint" for name in _LINKS)
+    schema = ", ".join(f"{name} {kind}" for name, kind in _LINKS.items())
     return dealt.sortWithinPartitions(*_TILE, F.desc("bridge"), "set").mapInArrow(task, schema)
 
 
@@ -205,9 +216,8 @@ def _join_block(block: pa.RecordBatch, join: _Join) -> pa.RecordBatch:
                 links[partners] += copies[first + probe]
 
     linked = np.flatnonzero(np.bincount(labels)[labels] > 1)
-    sets = block.select(["leader", "set"])
-    columns = [*sets.take(linked), sets["set"].take(labels[linked]), pa.array(links[linked])]
-    return pa.record_batch(columns, names=_LINKS)
+    sets, firsts = block.select(["leader", "set"]).take(linked), block.select(["set", "bridge"]).take(labels[linked])
+    return pa.record_batch([*sets, *firsts, pa.array(links[linked])], names=list(_LINKS))
 
 
 def _unite(labels: np.ndarray, members: np.ndarray) -> None:
@@ -216,11 +226,9 @@ def _unite(labels: np.ndarray, members: np.ndarray) -> None:
         labels[merged.take(np.searchsorted(merged, labels), mode="clip") == labels] = merged[0]
 
 
-def _with_components(sets: DataFrame, links: DataFrame, scratch: ScratchTables) -> DataFrame:
-    """Per digest: the size of its set, its links, and the first document of its component."""
-    nodes = connected_components(links.selectExpr("set AS source", "label AS target"), scratch)
-    linked = links.groupBy("set").agg(F.sum("links").alias("links")).join(nodes.withColumnRenamed("node", "set"), "set")
-    sets = scratch.add(sets.join(linked, "set", "left").select("digest", "size", "first", "links", "component"))
-    grouped, alone = sets.where("component IS NOT NULL"), sets.where("component IS NULL")
-    firsts = scratch.add(grouped.groupBy("component").agg(F.min("first").alias("first")))
-    return alone.unionByName(join_lookup(grouped.drop("first"), firsts, ["component"])).drop("component")
+def _with_first_of_component(sets: DataFrame, links: DataFrame, scratch: ScratchTables) -> DataFrame:
+    """Replace the ``first`` document of each linked set by the first of its component."""
+    nodes = connected_components(links.selectExpr("set AS source", "label AS target"), scratch).toDF("set", "component")
+    firsts = scratch.add(nodes.join(sets, "set").groupBy("component").agg(F.min("first").alias("least")))
+    labelled = sets.join(join_lookup(nodes, firsts, ["component"]).drop("component"), "set", "left")
+    return labelled.withColumn("first", F.coalesce("least", "first")).drop("least")

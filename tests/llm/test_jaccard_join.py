@@ -101,10 +101,11 @@ def test_large_groups_are_cut_into_blocks_without_losing_links(spark, as_if_huge
     assert_same_rows(result, brute_force(rows, 3, 85, count_links))
 
 
-def test_the_work_on_a_group_of_near_copies_is_linear(spark, monkeypatch):
+@pytest.mark.parametrize("own_words", [1, 50], ids=["all linked", "linked to the original only"])
+def test_the_work_on_a_group_of_near_copies_is_linear(spark, monkeypatch, own_words):
     rng, tile_rows = random.Random(9), []
     original = prose(rng, 300)
-    rows = [(n, f"{edited(rng, original, 1)} {n}") for n in range(3000)]
+    rows = [(0, original), *((n, f"{edited(rng, original, 1)} {prose(rng, own_words)}") for n in range(1, 3000))]
     real = jaccard_join._join_tiles
 
     def counted(tiles, join):
@@ -112,8 +113,8 @@ def test_the_work_on_a_group_of_near_copies_is_linear(spark, monkeypatch):
         return real(tiles, join)
 
     monkeypatch.setattr(jaccard_join, "_join_tiles", counted)
-    assert {row["component_id"] for row in rows_of(near_duplicate_groups(frame(spark, rows), block_sets=50))} == {0}
-    assert sum(tile_rows) < 5 * len(rows)
+    assert {row["component_id"] for row in rows_of(near_duplicate_groups(frame(spark, rows), block_sets=100))} == {0}
+    assert sum(tile_rows) < 4 * len(rows)
 
 
 def test_an_empty_table_and_wrong_parameters(spark):
