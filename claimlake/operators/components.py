@@ -1,8 +1,8 @@
 """Connected components by randomised contraction.
 
 After Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020): each node chooses the
-neighbour with the least hash, and joins it or its choice, whichever has the lesser. This shrinks the graph by a constant
-factor per step however long its chains are, and a star to one node.
+neighbour with the least hash, and joins it or its choice, whichever has the lesser. This shrinks the graph by a
+constant factor per step however long its chains are, and a star to one node.
 """
 
 from pyspark.sql import Column, DataFrame
