@@ -53,7 +53,7 @@ def fit_quality(docs: DataFrame, trusted: DataFrame, *, max_rows: int = 20_000)
     Only the traits of those documents are collected. Without any trusted document, every text with words is scored 0.5.
     """
     positives = sample_ids(trusted.select("doc_id").distinct(), max_rows).withColumn("trusted", F.lit(True))
-    others = sample_ids(docs.select("doc_id").distinct(), max_rows, seed=1).withColumn("trusted", F.lit(False))
+    others = sample_ids(docs.select("doc_id"), max_rows, seed=1).distinct().withColumn("trusted", F.lit(False))
 
     def measure(block: pa.RecordBatch) -> list:
         return list(word_traits(Texts.of(block["text"]).words(WHITE_SPACE)).T)

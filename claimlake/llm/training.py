@@ -24,8 +24,12 @@ def training_labels(labels: DataFrame, name: str) -> DataFrame:
 
 
 def sample_ids(rows: DataFrame, max_rows: int, seed: int = 0) -> DataFrame:
-    """At most ``max_rows`` of ``rows``, picked by a hash of their doc_id and so the same in every run."""
-    return rows.orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id").limit(max_rows)
+    """The ``max_rows`` of ``rows`` with the least hash of their doc_id, and so the same in every run.
+
+    Only hashes that can be among the least are sorted. Otherwise every task would hand in ``max_rows`` of its own.
+    """
+    uniform = F.xxhash64(F.lit(seed), "doc_id") / 2.0**64 + 0.5
+    return rows.where(uniform <= (2 * max_rows + 100) / max(rows.count(), 1)).orderBy(uniform, "doc_id").limit(max_rows)
 
 
 def with_texts(sample: DataFrame, docs: DataFrame) -> DataFrame:
