@@ -104,8 +104,10 @@ class VersionedTable:
         return self._snapshot(self.commit_of(version)).rows_not_in(self._snapshot(self.commit_of(other)))
 
     def read_added(self, version: int) -> DataFrame:
-        """The stored rows that ``version`` shows and the one before it does not."""
-        return self.read_difference(version, version - 1) if version else self.read(version)
+        """The rows that were written for ``version``. No other folder is listed."""
+        commit = self.commit_of(version)
+        own = {write_id: rows for write_id, rows in commit.writes.items() if write_id.startswith(f"{version}-")}
+        return self._snapshot(replace(commit, writes=own, retired={}, merges={})).rows()
 
     def files(self, version: int | None = None) -> DataFrame:
         """One row per data file of a version: its write_id, partition values, name (file) and stored rows."""
