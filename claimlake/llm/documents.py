@@ -44,12 +44,11 @@ def keyed(docs: DataFrame) -> DataFrame:
 
 def restored(work: DataFrame, original: DataFrame, results: Sequence[str]) -> DataFrame:
     """The columns of ``original`` from the struct ``row`` of ``work``, and its ``results`` in their place or after."""
-    names = [name.lower() for name in original.columns]
-    kept = [
-        F.col(name.lower()) if name.lower() in results else F.col("row").getField(name).alias(name)
-        for name in original.columns
-    ]
-    return work.select(*kept, *[name for name in results if name not in names])
+    fields = {name: f"field_{number}" for number, name in enumerate(work.schema["row"].dataType.names)}
+    # The struct is unpacked whole. Spark would push single fields down through earlier generators, and lose some.
+    unpacked = work.select(*results, F.inline(F.array("row")).alias(*fields.values()))
+    kept = [name.lower() if name.lower() in results else F.col(fields[name]).alias(name) for name in original.columns]
+    return unpacked.select(*kept, *[name for name in results if name not in map(str.lower, original.columns)])
 
 
 def map_blocks(
