@@ -34,6 +34,8 @@ def pin(summary: DataFrame) -> DataFrame:
     """
     spark = summary.sparkSession
     limit = max_pinned_rows(spark)
+    if has_at_most(summary, limit):
+        return spark.createDataFrame(summary.toArrow(), summary.schema)
     summary = summary.select("*").persist()
     try:
         head = summary.limit(limit + 1).toArrow()

@@ -34,15 +34,13 @@ def validate_to_lake(
     def store(batch: MicroBatch) -> None:
         with materialized(lake.spark, batch.rows) as checked:
             text = "texto" if "texto" in checked.columns else F.lit(None).cast("string").alias("texto")
-            valid = lake_rows(only_valid(checked))
-            commit, rows_in, figures, _ = concurrently(
+            commit, figures, _ = concurrently(
                 lake.spark,
-                lambda: batch.with_rows(valid).append_to(lake),
-                valid.count,
+                lambda: batch.with_rows(lake_rows(only_valid(checked))).append_to(lake),
                 lambda: pin(metrics.validation_figures(validator, checked)),
                 lambda: batch.with_rows(rejects(validator, checked, text)).append_to(quarantine),
             )
-        loaded = jobs.load_entry(lake, commit, rows_in, lake.read_added(commit.version))
+        loaded = jobs.load_entry(lake, commit, figures.first()["registros_validos"], lake.read_added(commit.version))
         trace.append(metrics.trace_entries(figures).unionByName(loaded, allowMissingColumns=True), batch.name)
 
     return start(validator.check(first_deliveries(landed, options)), "append", store, options)
