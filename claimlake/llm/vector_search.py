@@ -1,10 +1,13 @@
 """Exact top-k search by inner product, with a KD-tree per shard of the vectors.
 
-Each query first searches one shard. Its k-th best score there travels with it to all other shards as a floor, so that
-their trees prune from the start and report only what can still matter. A task holds one shard and one block of queries.
+Each query first searches one shard, and then the others in waves. Its k-th best score so far travels with it as a
+floor, so that later trees prune from the start and report only what can still matter. A wave shuffles the vectors once
+and about as many bytes of queries, however many shards there are. A task holds one shard and one block of queries.
 """
 
 import math
+from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +16,7 @@ from pyspark.sql import functions as F
 
 from claimlake.llm.arrays import flatten
 from claimlake.llm.kd_tree import NO_SCORE, KDTree
-from claimlake.sources.scratch import materialize
+from claimlake.sources.scratch import ScratchTables
 
 _MATCHES = ["query_id", "vec_id", "score"]
 _QUERIES_AT_ONCE = 2**11
@@ -41,24 +44,23 @@ def top_k_inner_products(
     """
     if k < 1 or shard_values < 1 or leaf_size < 2:
         raise ValueError("k and shard_values must be positive, and leaf_size at least 2")
-    vectors = _usable(vectors)
-    queries = materialize(_usable(queries).groupBy("vec_id").agg(F.max("vector").alias("vector")))
-    shards, blocks = (max(math.ceil(_values(rows) / shard_values), 1) for rows in (vectors, queries))
-    home = F.pmod(F.xxhash64("vec_id"), F.lit(shards))
-    vectors = vectors.withColumn("shard", home)
-
-    at_home = queries.withColumns({"shard": home, "floor": F.lit(NO_SCORE)})
-    matches = _search(vectors, at_home, math.ceil(blocks / shards), k, leaf_size)
-    if shards > 1:
-        matches = materialize(matches)
-        kth_score = F.when(F.count("*") == k, F.min("score")).alias("floor")
-        floors = matches.groupBy(F.col("query_id").alias("vec_id")).agg(kth_score)
-        others = F.explode(F.array_remove(F.sequence(F.lit(0).cast("bigint"), F.lit(shards - 1)), home))
-        abroad = queries.join(floors, "vec_id", "left").withColumn("shard", others)
-        matches = matches.unionByName(_search(vectors, abroad, blocks, k, leaf_size))
-
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return matches.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    with ScratchTables() as scratch:
+        vectors = scratch.add(_candidates(vectors, k))
+        queries = scratch.add(_usable(queries).groupBy("vec_id").agg(F.max("vector").alias("vector")))
+        indexed, asked = (max(_values(rows), 1) for rows in (vectors, queries))
+        shards = math.ceil(indexed / shard_values)
+        home = F.pmod(F.xxhash64("vec_id", "vector"), F.lit(shards))
+
+        best = None
+        for first, end in pairwise([0, *range(1, shards, max(indexed // asked, 1)), shards]):
+            visited = F.transform(F.sequence(home + first, home + end - 1), lambda shard: shard % shards)
+            visits = _with_floors(queries, best, k).withColumn("shard", F.explode(visited))
+            blocks = math.ceil(asked * (end - first) / (shards * shard_values))
+            matches = _search(vectors.withColumn("shard", home), visits, blocks, k, leaf_size)
+            earlier = [] if best is None else [best]
+            best = scratch.add(_ranked([*earlier, matches], k))
+            scratch.release(*earlier)
+        return scratch.keep(best)
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -66,6 +68,26 @@ def _usable(rows: DataFrame) -> DataFrame:
     return typed.where("vec_id IS NOT NULL AND forall(vector, component -> component IS NOT NULL)")
 
 
+def _candidates(vectors: DataFrame, k: int) -> DataFrame:
+    """The usable rows, each at most ``k`` times: no answer has room for more, and equal rows share a shard."""
+    counted = _usable(vectors).groupBy("vec_id", "vector").count()
+    return counted.selectExpr(f"explode(array_repeat(vec_id, int(least(count, {k})))) AS vec_id", "vector")
+
+
+def _with_floors(queries: DataFrame, best: DataFrame | None, k: int) -> DataFrame:
+    """``queries`` with their k-th ``best`` score (floor), which is null until they have ``k`` matches."""
+    if best is None:
+        return queries.withColumn("floor", F.lit(None).cast("bigint"))
+    floors = best.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score AS floor")
+    return queries.join(floors, "vec_id", "left")
+
+
+def _ranked(matches: list[DataFrame], k: int) -> DataFrame:
+    together = reduce(DataFrame.union, [found.select(_MATCHES) for found in matches])
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return together.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
+
 def _values(rows: DataFrame) -> int:
     return rows.agg(F.sum(F.size("vector") + 1)).first()[0] or 0
 

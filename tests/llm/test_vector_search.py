@@ -1,12 +1,13 @@
 """Top-k search against scoring every pair."""
 
 import math
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from claimlake.llm import queries
+from claimlake.llm import queries, vector_search
 from claimlake.llm.kd_tree import NO_SCORE, KDTree
 from claimlake.llm.vector_search import quantised, top_k_inner_products
 from tests.support import assert_same_rows, rows_of, table_rows
@@ -51,6 +52,38 @@ def test_odd_rows_match_brute_force(spark):
     assert_same_rows(top_k_inner_products(rows, rows, shard_values=8), brute_force([*usable, usable[0]], usable))
 
 
+@pytest.fixture
+def waves(monkeypatch) -> list[tuple[list[dict], list[dict]]]:
+    """The vectors and the queries that each wave of a search deals to its shards."""
+    dealt, search = [], vector_search._search
+
+    def recording(vectors, visits, *sizes):
+        dealt.append((rows_of(vectors), rows_of(visits)))
+        return search(vectors, visits, *sizes)
+
+    monkeypatch.setattr(vector_search, "_search", recording)
+    return dealt
+
+
+def test_neither_a_repeated_row_nor_a_repeated_id_fills_a_shard(spark, waves):
+    different = np.random.default_rng(2).integers(-99, 99, (1200, 3)).tolist()
+    vectors = [*enumerate(different[:600]), *[(600, vector) for vector in different[600:]], *[(601, [99, 99, 0])] * 600]
+    asked = vectors[:600:30]
+    result = top_k_inner_products(*(spark.createDataFrame(rows, SCHEMA) for rows in (vectors, asked)), shard_values=400)
+    assert_same_rows(result, brute_force(vectors, asked))
+    assert max(Counter(row["shard"] for row in waves[0][0]).values()) < 200
+
+
+def test_waves_stay_as_small_as_the_vectors_and_raise_the_floors(spark, waves):
+    vectors = list(enumerate(np.random.default_rng(3).integers(-99, 99, (1000, 3)).tolist()))
+    rows = spark.createDataFrame(vectors, SCHEMA)
+    result = top_k_inner_products(rows, rows.where("vec_id % 5 = 0"), shard_values=400)
+    assert_same_rows(result, brute_force(vectors, vectors[::5]))
+    assert [len(visits) for _, visits in waves] == [200, 1000, 800]
+    second, third = ({row["vec_id"]: row["floor"] for row in visits} for _, visits in waves[1:])
+    assert second != third and all(third[query] >= floor for query, floor in second.items())
+
+
 def test_empty_tables_and_a_single_row(spark):
     none, one = spark.createDataFrame([], SCHEMA), spark.createDataFrame([(0, [1])], SCHEMA)
     assert [rows_of(top_k_inner_products(*pair)) for pair in ((none, one), (one, none), (one, one))] == [[], [], []]
