@@ -51,13 +51,16 @@ def decontaminate(
 
 
 def _parts(benchmark: DataFrame, part_bytes: int) -> Iterator[pa.Table]:
-    """The benchmark's different texts with their item_ids, dealt by hash into as many parts as their size needs."""
-    ids = F.collect_set(F.col("item_id").cast("string")).alias("item_ids")
-    items = benchmark.groupBy(F.col("text").cast("string").alias("text")).agg(ids)
-    size = items.agg(F.sum(F.octet_length("text") + F.octet_length(F.array_join("item_ids", ",")))).first()[0]
+    """The benchmark's texts with their item_ids, dealt by hash into as many parts as their size needs.
+
+    Items are dealt before they are grouped, so the ids of a text that very many of them share are split too.
+    """
+    items = benchmark.selectExpr("string(item_id) AS item_id", "string(text) AS text").dropna(subset="text").distinct()
+    size = items.agg(F.sum(F.octet_length(F.concat_ws(",", "item_id", "text")))).first()[0]
     parts = max(math.ceil((size or 0) / part_bytes), 1)
     for part in range(parts):
-        yield items.where(F.col("text").isNotNull() & (F.pmod(F.xxhash64("text"), F.lit(parts)) == part)).toArrow()
+        share = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part)
+        yield share.groupBy("text").agg(F.collect_set("item_id").alias("item_ids")).toArrow()
 
 
 def _search(found: DataFrame, items: pa.Table, window: int, shard_words: int) -> DataFrame:

@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from claimlake.llm import queries
-from claimlake.llm.decontamination import decontaminate
+from claimlake.llm.decontamination import _parts, decontaminate
 from claimlake.llm.fm_index import FMIndex, WaveletTree
 from tests.llm.corpus import assert_other_columns_pass_through, frame, prose
 from tests.support import assert_same_rows, physical_plan, rows_of, table_rows
@@ -92,6 +92,14 @@ def test_a_phrase_across_the_shards_of_a_very_long_text(spark):
     assert_same_rows(decontaminate(frame(spark, rows), benchmark(spark, items)), brute_force(rows, items))
 
 
+def test_the_ids_of_a_text_that_most_items_share_are_split_over_the_parts(spark):
+    items, rows = [(number, "a b") for number in range(1000, 1600)], [(1, "x a b"), (2, "b a")]
+    ids = [sum(map(len, part["item_ids"].to_pylist())) for part in _parts(benchmark(spark, items), part_bytes=1600)]
+    assert sum(ids) == 600 and max(ids) < 300
+    result = decontaminate(frame(spark, rows), benchmark(spark, items), part_bytes=1600)
+    assert_same_rows(result, brute_force(rows, items))
+
+
 def test_empty_tables(spark):
     assert rows_of(decontaminate(frame(spark, []), benchmark(spark, [(1, "a")]))) == []
     rows = [(1, "a"), (2, None)]
