@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from claimlake.llm.documents import DOCUMENT_KEY, keyed, restored
 from claimlake.operators.projection import with_columns_once
+from claimlake.operators.skew import join_lookup
 from claimlake.sources.scratch import materialize
 
 # The base and the prime modulus of the rolling hash.
@@ -35,7 +36,7 @@ def remove_repeated_line_chunks(docs: DataFrame, window: int = 2, divisor: int =
     chunks = _with_chunks(work.drop("row"), window, divisor).select(*DOCUMENT_KEY, F.inline("chunks"))
     firsts = materialize(_first_occurrences(chunks.where("removable")))
 
-    marked = _with_chunks(work.join(firsts, DOCUMENT_KEY, "left"), window, divisor)
+    marked = _with_chunks(join_lookup(work, firsts, DOCUMENT_KEY, "left"), window, divisor)
     always_kept = "transform(filter(chunks, chunk -> NOT chunk.removable), chunk -> chunk.number)"
     numbers = f"sort_array(concat(coalesce(firsts, array()), {always_kept}))"
     marked = _with(marked, kept=f"transform({numbers}, number -> chunks[number])")

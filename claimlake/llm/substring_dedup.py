@@ -50,14 +50,14 @@ def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 100, shard_byte
     sections = _sections(work, min_bytes)
     with ScratchTables() as scratch:
         lone = scratch.add(_lone_segments(sections, min_bytes))
-        segments = scratch.add(_other_segments(sections.join(lone, _SECTION_KEY, "left"), min_bytes), "zstd")
+        segments = scratch.add(_other_segments(join_lookup(sections, lone, _SECTION_KEY, "left"), min_bytes), "zstd")
         scratch.release(lone)
         grouped = _in_bounded_groups(segments, min_bytes, shard_bytes // (2 * min_bytes), scratch)
         firsts = _first_occurrences(grouped, min_bytes, shard_bytes)
         marks = materialize(_marks_by_document(segments, firsts))
 
     results = f"n_bytes bigint, n_removed bigint, removed_spans {SPANS}, kept binary"
-    marked = work.join(marks, DOCUMENT_KEY, "left")
+    marked = join_lookup(work, marks, DOCUMENT_KEY, "left")
     cut = map_blocks(marked, partial(_cut_repeats, window=min_bytes), results, keep=["row", "text"])
     return restored(cut, docs, cut.columns[1:])
 

@@ -69,6 +69,15 @@ def test_a_block_is_found_at_every_shift_and_other_lines_stay(spark):
         assert row["n_removed_lines"] >= 45 if row["doc_id"] else row["text"] == rows[0][1]
 
 
+def test_a_row_that_fills_most_of_the_table_is_salted(spark, as_if_huge):
+    rng = random.Random(7)
+    rows = [(number, "\n".join(lines_of(rng, 6))) for number in range(30)]
+    rows += [rows[3]] * 100 + [(None, rows[4][1])] * 100
+    result = remove_repeated_line_chunks(frame(spark, rows))
+    assert_same_rows(result, brute_force(rows))
+    assert re.search(r"hashpartitioning\(doc#.*_salt", physical_plan(result))
+
+
 def test_an_empty_table_and_wrong_parameters(spark):
     assert rows_of(remove_repeated_line_chunks(frame(spark, []))) == []
     with pytest.raises(ValueError, match="divisor"):

@@ -18,7 +18,7 @@ from claimlake.llm.substring_dedup import remove_repeated_substrings
 from claimlake.llm.suffix_array import suffix_array
 from claimlake.llm.texts import Texts
 from tests.llm.corpus import assert_other_columns_pass_through, frame, in_corpus_order, prose
-from tests.support import assert_same_rows, rows_of, table_rows
+from tests.support import assert_same_rows, physical_plan, rows_of, table_rows
 
 BYTE_TEXTS = st.lists(st.lists(st.sampled_from([0, 1, 97, 255]), max_size=40).map(bytes), min_size=1, max_size=6)
 
@@ -103,6 +103,15 @@ def test_crowded_anchors_are_split_without_losing_matches(spark, window):
     assert_same_rows(result, brute_force(rows, window))
 
 
+def test_a_row_that_fills_most_of_the_table_is_salted(spark, as_if_huge):
+    rng = random.Random(7)
+    rows = [(number, prose(rng, 60)) for number in range(30)]
+    rows += [rows[3]] * 100 + [(None, rows[4][1])] * 100
+    result = remove_repeated_substrings(frame(spark, rows))
+    assert_same_rows(result, brute_force(rows, 100))
+    assert re.search(r"hashpartitioning\(doc#.*_salt", physical_plan(result))
+
+
 def test_an_empty_table_and_wrong_parameters(spark):
     assert rows_of(remove_repeated_substrings(frame(spark, []))) == []
     with pytest.raises(ValueError, match="min_bytes"):
