@@ -46,9 +46,9 @@ def monthly_kpis(silver: DataFrame) -> DataFrame:
     return kpis.select(*columns[:place], "mediana_importe", *columns[place:])
 
 
-def provider_kpis(silver: DataFrame) -> DataFrame:
-    """Volume, amounts, active months, first and last accident and share of the type's claims, per provider and type."""
-    providers = _provider_months(silver).groupBy(*_PROVIDER_AND_TYPE).agg(
+def provider_totals(silver: DataFrame) -> DataFrame:
+    """The KPIs per provider and type that need no other provider's: all but the share."""
+    return _provider_months(silver).groupBy(*_PROVIDER_AND_TYPE).agg(
         F.sum("claims").alias("total_siniestros"),
         F.sum("amount").alias("importe_total"),
         (F.sum("amount") / F.sum("claims")).alias("importe_promedio"),
@@ -57,7 +57,11 @@ def provider_kpis(silver: DataFrame) -> DataFrame:
         F.min("first").alias("primer_siniestro"),
         F.max("last").alias("ultimo_siniestro"),
     )
-    providers = pin(providers)
+
+
+def provider_kpis(silver: DataFrame) -> DataFrame:
+    """Volume, amounts, active months, first and last accident and share of the type's claims, per provider and type."""
+    providers = pin(provider_totals(silver))
     types = providers.groupBy("tipo_seguro").agg(F.sum("total_siniestros").alias("_of_type"))
     of_type = join_lookup(providers, types, ["tipo_seguro"], match_nulls=True)
     share = percentage(F.col("total_siniestros"), F.col("_of_type"))

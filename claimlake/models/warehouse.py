@@ -151,6 +151,6 @@ class Warehouse:
 
 
 def unwritten_models(claims: DataFrame) -> dict[str, DataFrame]:
-    """The models as plans, to test them before anything is stored. No test needs the costly median."""
+    """The models as plans, to test them before anything is stored. No test needs the median or the shares."""
     silver = silver_claims(claims)
-    return {SILVER: silver, MONTHLY: gold.monthly_totals(silver), PROVIDERS: gold.provider_kpis(silver)}
+    return {SILVER: silver, MONTHLY: gold.monthly_totals(silver), PROVIDERS: gold.provider_totals(silver)}

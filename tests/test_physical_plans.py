@@ -57,6 +57,12 @@ def test_outliers_are_found_without_moving_the_claims(plan_of, name):
     assert "hashpartitioning" not in plan
 
 
+def test_data_tests_compute_no_figure_that_they_do_not_read(plan_of):
+    plan = plan_of("model_tests")
+    assert "LocalTableScan" not in plan
+    assert not re.search(r"(sum|max|min)\(importe_reclamado", plan)
+
+
 def test_the_preview_cuts_each_batch_before_its_shuffle(plan_of):
     assert re.search("WindowGroupLimit .* Partial", plan_of("reject_preview"))
 
