@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -23,6 +25,7 @@ def in_blocks(batches: Iterable[pa.RecordBatch], column: str, size: int = BLOCK_
         cuts = np.flatnonzero(changes(starts // size)).tolist()
         for first, end in zip(cuts, [*cuts[1:], len(batch)]):
             yield batch.slice(first, end - first)
+    _release_memory()
 
 
 def in_whole_groups(
@@ -40,6 +43,14 @@ def in_whole_groups(
         rest = batch.slice(cuts[-1])
     if rest is not None:
         yield rest
+    _release_memory()
+
+
+def _release_memory() -> None:
+    """Hand freed memory back to the system. A Python worker outlives its task, and counts against its executor."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(allocator := ctypes.CDLL(None), "malloc_trim"):
+        allocator.malloc_trim(0)
 
 
 def group_starts(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
