@@ -1,7 +1,7 @@
-"""Removing repeated runs of lines by content-defined chunking, in DataFrame functions alone.
+"""Removing repeated runs of lines by rolling chunks, in DataFrame functions alone.
 
-Where a chunk ends depends only on the few lines before that place. So a block of lines is cut alike wherever it stands
-in a document, and its inner chunks are equal in all its occurrences.
+A chunk starts at every line. So all chunks of a block are equal in all its occurrences, whatever stands beside it, and
+the content alone decides where a removed passage starts and ends.
 """
 
 from pyspark.sql import DataFrame
@@ -12,60 +12,56 @@ from claimlake.operators.projection import with_columns_once
 from claimlake.operators.skew import join_lookup
 from claimlake.sources.scratch import materialize
 
-# The base and the prime modulus of the rolling hash.
-HASH_BASE = 1_000_003
-HASH_MODULUS = 2**31 - 1
+_LINES = "IF(text != '', split(text, chr(10)), array())"
 
 
-def remove_repeated_line_chunks(docs: DataFrame, window: int = 2, divisor: int = 2) -> DataFrame:
-    """Keep only the first occurrence in the corpus of each chunk of lines.
+def remove_repeated_line_chunks(docs: DataFrame, window: int = 2) -> DataFrame:
+    """Remove every block of ``window`` or more lines that stands in an earlier document, or earlier in its own.
 
-    Lines end at a line feed. A line is a candidate if the rolling hash over the CRC-32 of the last ``window`` lines is
-    divisible by ``divisor``. A chunk ends after a candidate that follows a line which is none, unless only one line
-    would be left. So chunks have two lines or more, four on average by default. They are grouped by fingerprint and
-    then compared byte by byte; a hash collision removes nothing.
+    Lines end at a line feed. Any ``window`` lines in a row are a chunk, which is a repeat if an equal one ends before
+    it starts. So a long run of one line keeps its first chunk, and the first occurrence of a line always stays. Chunks
+    are grouped by fingerprint and then compared byte by byte; a hash collision removes nothing. Repeats that overlap
+    are joined, and are removed and counted as one chunk.
 
     Each row gets its text without the removed chunks, and n_lines, n_removed_lines and n_removed_chunks. Texts of one
-    line, and chunks of white space alone, always stay. A null text stays null and, like an empty one, has no lines; a
-    later copy of a whole text becomes empty. Texts of any length are read whole. A repeated row does not repeat
-    itself; see `documents` for this, ties and other columns.
+    line, and joined chunks of white space alone, always stay. A null text stays null and, like an empty one, has no
+    lines; a later copy of a whole text becomes empty. Texts of any length are read whole. A repeated row does not
+    repeat itself; see `documents` for this, ties and other columns.
     """
-    if window < 1 or divisor < 2:
-        raise ValueError("window must be at least 1 and divisor at least 2")
+    if window < 2:
+        raise ValueError("window must be at least 2")
     work = keyed(docs)
-    chunks = _with_chunks(work.drop("row"), window, divisor).select(*DOCUMENT_KEY, F.inline("chunks"))
-    firsts = materialize(_first_occurrences(chunks.where("removable")))
-
-    marked = _with_chunks(join_lookup(work, firsts, DOCUMENT_KEY, "left"), window, divisor)
-    always_kept = "transform(filter(chunks, chunk -> NOT chunk.removable), chunk -> chunk.number)"
-    numbers = f"sort_array(concat(coalesce(firsts, array()), {always_kept}))"
-    marked = _with(marked, kept=f"transform({numbers}, number -> chunks[number])")
+    starts = f"filter(sequence(0, size(lines)), at -> at + {window} <= size(lines))"
+    contents = F.expr(rf"transform({starts}, at -> array_join(slice(lines, at + 1, {window}), '\n'))")
+    texts = _with(work.drop("row"), lines=_LINES)
+    chunks = texts.select(*DOCUMENT_KEY, F.posexplode(contents).alias("number", "content"))
+    firsts = materialize(_first_occurrences(chunks))
+
+    marked = _with(join_lookup(work, firsts, DOCUMENT_KEY, "left"), lines=_LINES)
+    # A chunk that overlaps its own first occurrence is no repeat: removing it would cut into that occurrence.
+    is_equal = f"slice(lines, at + 1, {window}) = slice(lines, first + 1, {window})"
+    overlapping = f"filter(sequence(first, first + {window - 1}), at -> at = first OR {is_equal})"
+    new = f"flatten(transform(coalesce(firsts, array()), first -> {overlapping}))"
+    marked = _without_repeats(_with(marked, repeats=f"sort_array(array_except({starts}, {new}))"), window)
     cleaned = marked.selectExpr(
         "row",
-        r"IF(text IS NULL, NULL, array_join(kept.content, '\n')) AS text",
+        r"IF(text IS NULL, NULL, array_join(kept, '\n')) AS text",
         "bigint(size(lines)) AS n_lines",
-        "size(lines) - aggregate(kept.n_lines, 0L, (total, count) -> total + count) AS n_removed_lines",
-        "bigint(size(chunks) - size(kept)) AS n_removed_chunks",
+        "bigint(size(lines) - size(kept)) AS n_removed_lines",
+        "bigint(size(removed)) AS n_removed_chunks",
     )
     return restored(cleaned, docs, cleaned.columns[1:])
 
 
-def _with_chunks(texts: DataFrame, window: int, divisor: int) -> DataFrame:
-    """Add ``lines`` and ``chunks``, an array of (number, n_lines, content, removable)."""
-    texts = _with(texts, lines="IF(text != '', split(text, chr(10)), array())")
-    texts = _with(texts, hashes="transform(lines, line -> crc32(line))")
-    rolled = f"(rolling, hash) -> (rolling * {HASH_BASE} + hash) % {HASH_MODULUS}"
-    rolling = f"aggregate(slice(hashes, greatest(at + 2 - {window}, 1), least(at + 1, {window})), 0L, {rolled})"
-    texts = _with(texts, candidates=f"transform(hashes, (hash, at) -> {rolling} % {divisor} = 0)")
-
-    is_boundary = "IF(at > 0 AND at < size(lines) - 2, candidate AND NOT candidates[at - 1], at = size(lines) - 1)"
-    ends = f"array_compact(transform(candidates, (candidate, at) -> IF({is_boundary}, at + 1, NULL)))"
-    texts = _with(texts, ends=ends)
-    texts = _with(texts, sizes="transform(ends, (end, at) -> end - IF(at = 0, 0, ends[at - 1]))")
-    content = r"array_join(slice(lines, ends[at] - size + 1, size), '\n')"
-    removable = r"sizes[at] > 1 AND content RLIKE '\\S'"
-    chunk = f"named_struct('number', at, 'n_lines', sizes[at], 'content', content, 'removable', {removable})"
-    return _with(texts, chunks=f"transform(transform(sizes, (size, at) -> {content}), (content, at) -> {chunk})")
+def _without_repeats(texts: DataFrame, window: int) -> DataFrame:
+    """Add ``removed``, the (start, end) of the joined chunks that start at ``repeats``, and the ``kept`` lines."""
+    opens = f"filter(repeats, (at, n) -> IF(n = 0, true, at - repeats[n - 1] >= {window}))"
+    closes = f"filter(repeats, (at, n) -> IF(n = size(repeats) - 1, true, repeats[n + 1] - at >= {window}))"
+    spans = f"zip_with({opens}, {closes}, (first, last) -> named_struct('start', first, 'end', last + {window}))"
+    has_text = r"exists(slice(lines, span.start + 1, span.end - span.start), line -> line RLIKE '\\S')"
+    texts = _with(texts, removed=f"filter({spans}, span -> {has_text})")
+    gaps = "concat(array(0), removed.end), concat(removed.start, array(size(lines)))"
+    return _with(texts, kept=f"flatten(zip_with({gaps}, (start, end) -> slice(lines, start + 1, end - start)))")
 
 
 def _with(rows: DataFrame, **columns: str) -> DataFrame:

@@ -2,43 +2,31 @@
 
 import random
 import re
-import zlib
-from functools import reduce
 
 import pytest
 
 from claimlake.llm import queries
-from claimlake.llm.line_dedup import HASH_BASE, HASH_MODULUS, remove_repeated_line_chunks
+from claimlake.llm.line_dedup import remove_repeated_line_chunks
 from tests.llm.corpus import assert_other_columns_pass_through, frame, in_corpus_order, prose
 from tests.support import assert_same_rows, physical_plan, rows_of, table_rows
 
 
-def chunks_of(lines: list[str], window: int, divisor: int) -> list[list[str]]:
-    chunks, after_candidate = [[]], True
-    for at, line in enumerate(lines):
-        chunks[-1].append(line)
-        hashes = [zlib.crc32(line.encode()) for line in lines[max(at + 1 - window, 0) : at + 1]]
-        candidate = reduce(lambda total, value: (total * HASH_BASE + value) % HASH_MODULUS, hashes, 0) % divisor == 0
-        if candidate and not after_candidate and len(lines) - at > 2:
-            chunks.append([])
-        after_candidate = candidate
-    return chunks if lines else []
-
-
-def brute_force(rows, window: int = 2, divisor: int = 2) -> list[dict]:
-    seen, results = set(), {}
+def brute_force(rows, window: int = 2) -> list[dict]:
+    first_seen, results, offset = {}, {}, 0
     for doc_id, text in in_corpus_order(rows):
-        lines = text.split("\n") if text else []
-        kept, removed = [], 0
-        for chunk in chunks_of(lines, window, divisor):
-            if tuple(chunk) in seen and len(chunk) > 1 and "".join(chunk).encode().strip():
-                removed += 1
-            else:
-                kept += chunk
-            seen.add(tuple(chunk))
+        lines, passages = text.split("\n") if text else [], []
+        for at in range(len(lines) - window + 1):
+            if first_seen.setdefault(tuple(lines[at : at + window]), offset + at) + window <= offset + at:
+                if not passages or at not in passages[-1]:
+                    passages.append(set())
+                passages[-1].update(range(at, at + window))
+        offset += len(lines)
+        removed = [passage for passage in passages if any(lines[at].encode().strip() for at in passage)]
+        gone = set().union(*removed)
+        kept = [line for at, line in enumerate(lines) if at not in gone]
         results[doc_id, text] = {"doc_id": doc_id, "text": text and "\n".join(kept), "n_lines": len(lines)} | {
             "n_removed_lines": len(lines) - len(kept),
-            "n_removed_chunks": removed,
+            "n_removed_chunks": len(removed),
         }
     return [results[row] for row in rows]
 
@@ -47,16 +35,21 @@ def lines_of(rng: random.Random, count: int) -> list[str]:
     return [prose(rng, 4) for _ in range(count)]
 
 
-@pytest.mark.parametrize("window, divisor", [(2, 2), (3, 5)])
-def test_odd_rows_match_brute_force(spark, window, divisor):
+def cleaned_lines(spark, texts: list[list[str]]) -> list[list[str]]:
+    result = remove_repeated_line_chunks(frame(spark, list(enumerate(map("\n".join, texts)))))
+    return [row["text"].split("\n") for row in sorted(rows_of(result), key=lambda row: row["doc_id"])]
+
+
+@pytest.mark.parametrize("window", [2, 3])
+def test_odd_rows_match_brute_force(spark, window):
     rng = random.Random(5)
     block, own, long = lines_of(rng, 40), "\n".join(lines_of(rng, 9)), lines_of(rng, 30_000)
     texts = [None, "", "one line", "one line", "\n\n \n", "\n\n \n", "é\r\nü\r\n", "é\r\nü\r\n", "é\nü\n", "x\n" * 50]
     texts += ["\n".join(lines_of(rng, shift) + block + lines_of(rng, 3)) for shift in range(6)]
     texts += ["\n".join(block * 3), "\n".join(long + long[-90:-40])]
     rows = [*enumerate(texts), (50, own), (50, own), (51, f"a\n{own}"), (51, f"b\n{own}"), (None, own)]
-    result = remove_repeated_line_chunks(frame(spark, rows), window, divisor)
-    assert_same_rows(result, brute_force(rows, window, divisor))
+    result = remove_repeated_line_chunks(frame(spark, rows), window)
+    assert_same_rows(result, brute_force(rows, window))
 
 
 def test_a_block_is_found_at_every_shift_and_other_lines_stay(spark):
@@ -66,7 +59,23 @@ def test_a_block_is_found_at_every_shift_and_other_lines_stay(spark):
     rows = [(n, "\n".join(lines[:n] + block + lines[n:])) for n, lines in enumerate(own)]
     for row in rows_of(remove_repeated_line_chunks(frame(spark, rows))):
         assert set(own[row["doc_id"]]) <= set(row["text"].split("\n"))
-        assert row["n_removed_lines"] >= 45 if row["doc_id"] else row["text"] == rows[0][1]
+        assert row["n_removed_lines"] == 60 if row["doc_id"] else row["text"] == rows[0][1]
+
+
+def test_short_blocks_go_whole_from_the_start_the_middle_and_the_end_of_a_text(spark):
+    rng, texts, expected = random.Random(8), [], []
+    for size in range(2, 9):
+        for place in range(5):
+            block, own = lines_of(rng, size), lines_of(rng, 4)
+            first = lines_of(rng, 2) + block + lines_of(rng, 2)
+            texts += [first, own[:place] + block + own[place:]]
+            expected += [first, own]
+    assert cleaned_lines(spark, texts) == expected
+
+
+def test_blank_lines_go_only_as_part_of_a_block_and_a_single_repeated_line_stays(spark):
+    spaced, others = ["a", "", "", "", "b"], [["c", "", "", "", "d"], ["e", "a", "f"]]
+    assert cleaned_lines(spark, [spaced, ["g", *spaced, "h"], *others]) == [spaced, ["g", "h"], *others]
 
 
 def test_a_row_that_fills_most_of_the_table_is_salted(spark, as_if_huge):
@@ -80,8 +89,8 @@ def test_a_row_that_fills_most_of_the_table_is_salted(spark, as_if_huge):
 
 def test_an_empty_table_and_wrong_parameters(spark):
     assert rows_of(remove_repeated_line_chunks(frame(spark, []))) == []
-    with pytest.raises(ValueError, match="divisor"):
-        remove_repeated_line_chunks(frame(spark, []), divisor=1)
+    with pytest.raises(ValueError, match="window"):
+        remove_repeated_line_chunks(frame(spark, []), window=1)
 
 
 def test_other_columns_pass_through(spark):
