@@ -78,6 +78,15 @@ def test_blank_lines_go_only_as_part_of_a_block_and_a_single_repeated_line_stays
     assert cleaned_lines(spark, [spaced, ["g", *spaced, "h"], *others]) == [spaced, ["g", "h"], *others]
 
 
+def test_a_run_of_one_line_keeps_only_its_first_two_lines_in_the_corpus(spark):
+    texts, expected = [], []
+    for length in (4, 5, 8, 9, 181):
+        line, a, b, c, d = (f"{name} {length}" for name in "xabcd")
+        texts += [[a, *[line] * length, b], [c, *[line] * (length + 3), d]]
+        expected += [[a, line, line, b], [c, d]]
+    assert cleaned_lines(spark, texts) == expected
+
+
 def test_a_row_that_fills_most_of_the_table_is_salted(spark, as_if_huge):
     rng = random.Random(7)
     rows = [(number, "\n".join(lines_of(rng, 6))) for number in range(30)]
