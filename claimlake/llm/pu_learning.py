@@ -5,35 +5,50 @@ any, as the loss on the unlabelled less the prior times that on the positives. O
 below 0, which a model would exploit; Kiryo, Niu, du Plessis and Sugiyama (2017) therefore hold it at 0.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 
 from claimlake.llm.arrays import sigmoid
 from claimlake.llm.training import Adam
 
 _STEPS, _RATE, _DECAY = 400, 0.1, 1e-4
+# Scores this close are equal, so that rounding cannot part equal rows that are scored in different places.
+_TIE = 1e-9
 
 
-def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
+def estimate_prior(
+    positive: np.ndarray,
+    unlabelled: np.ndarray,
+    histogram: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None,
+) -> float:
     """The share of positives among the ``unlabelled``, by best-bin estimation (Garg et al., 2021).
 
     A model learns to tell the two samples apart, each half being scored by a model of the other half. Above some
     score nearly only positives are left, and there the ratio of the samples' shares is the prior. That score is chosen
     by an upper confidence bound on the ratio.
+
+    If ``unlabelled`` is drawn from a larger population, ``histogram(models, edges)`` counts all of that by
+    `score_bins`, with row ``n`` of the sample in half ``n % 2``. The share is then that of the population.
     """
-    scores = [], []
-    for half in (0, 1):
-        weights = _fit_apart(positive[1 - half :: 2], unlabelled[1 - half :: 2])
-        for found, sample in zip(scores, (positive, unlabelled)):
-            found.append(sample[half::2] @ weights)
-    of_positive, of_unlabelled = (np.sort(np.concatenate(found)) for found in scores)
-    positives_above, unlabelled_above = (
-        1 - np.searchsorted(sample, of_positive) / len(sample) for sample in (of_positive, of_unlabelled)
-    )
-    margin = sum(np.sqrt(np.log(40) / (2 * len(sample))) for sample in (positive, unlabelled))
+    models = np.stack([_fit_apart(positive[1 - half :: 2], unlabelled[1 - half :: 2]) for half in (0, 1)])
+    edges = np.sort(np.concatenate([positive[half::2] @ models[half] for half in (0, 1)])) - _TIE
+
+    def counted(sample: np.ndarray) -> np.ndarray:
+        return np.bincount(score_bins(sample, np.arange(len(sample)) % 2, models, edges), minlength=len(edges) + 1)
+
+    counts = counted(positive), histogram(models, edges) if histogram else counted(unlabelled)
+    positives_above, unlabelled_above = (1 - np.cumsum(count)[:-1] / count.sum() for count in counts)
+    margin = sum(np.sqrt(np.log(40) / (2 * count.sum())) for count in counts)
     best = np.argmin((unlabelled_above + margin) / positives_above)
     return float(np.clip(unlabelled_above[best] / positives_above[best], 0.01, 1))
 
 
+def score_bins(features: np.ndarray, halves: np.ndarray, models: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """How many of the ascending ``edges`` each row's score reaches, under the one of ``models`` for its half."""
+    return np.searchsorted(edges, (features * models[halves]).sum(axis=1), "right")
+
+
 def fit_non_negative(positive: np.ndarray, unlabelled: np.ndarray, prior: float) -> np.ndarray:
     """The weights that minimise the non-negative estimate of the logistic risk.
 

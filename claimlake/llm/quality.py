@@ -1,18 +1,21 @@
 """A quality classifier that needs no examples of bad text: it learns from trusted documents and the corpus itself."""
 
 from dataclasses import dataclass
+from functools import partial
 from string import ascii_uppercase, digits, punctuation
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimlake.llm.arrays import changes, mix, offsets_of, sigmoid
-from claimlake.llm.documents import WHITE_SPACE, map_blocks
-from claimlake.llm.pu_learning import estimate_prior, fit_non_negative
+from claimlake.llm.documents import DOCUMENT_KEY, WHITE_SPACE, keyed, map_blocks
+from claimlake.llm.pu_learning import estimate_prior, fit_non_negative, score_bins
 from claimlake.llm.texts import Texts, Words
 from claimlake.llm.training import sample_ids, with_scores, with_texts
+from claimlake.sources.scratch import ScratchTables
 
 # What is measured of a text. Each is a share of its words, so that it means the same at any length.
 TRAITS = (
@@ -50,25 +53,25 @@ class QualityModel:
 def fit_quality(docs: DataFrame, trusted: DataFrame, *, max_rows: int = 20_000) -> QualityModel:
     """Learn from at most ``max_rows`` of the ``trusted`` doc_ids, and as many of all ``docs`` as unlabelled text.
 
-    Only the traits of those documents are collected. Without any trusted document, every text with words is scored 0.5.
+    Only the traits of those documents are collected. The traits' scales and the share of good documents are aggregated
+    over all documents. Without any trusted document, every text with words is scored 0.5.
     """
     positives = sample_ids(trusted.select("doc_id").distinct(), max_rows).withColumn("trusted", F.lit(True))
     others = sample_ids(docs.select("doc_id"), max_rows, seed=1).distinct().withColumn("trusted", F.lit(False))
-
-    def measure(block: pa.RecordBatch) -> list:
-        return list(word_traits(Texts.of(block["text"]).words(WHITE_SPACE)).T)
-
-    schema = ", ".join(f"{name} double" for name in TRAITS)
-    sample = map_blocks(with_texts(positives.union(others), docs), measure, schema, keep=["doc_id", "trusted"])
-    sample = sample.toArrow().sort_by("doc_id")
-    traits, is_trusted = np.column_stack([sample[name].to_numpy() for name in TRAITS]), sample["trusted"].to_numpy()
+    sample = _measured(with_texts(positives.union(others), docs), ["doc_id", "trusted"]).toArrow().sort_by("doc_id")
+    traits, is_trusted = _matrix(sample), sample["trusted"].to_numpy()
     if not is_trusted.any() or is_trusted.all():
         return QualityModel(np.zeros(len(TRAITS)), np.ones(len(TRAITS)), np.zeros(len(TRAITS) + 1), prior=0.5)
 
-    centre, scale = traits[is_trusted].mean(axis=0), traits[~is_trusted].std(axis=0) + 0.05
-    features = _standardised(traits, centre, scale)
-    positive, unlabelled = features[is_trusted], features[~is_trusted]
-    prior = estimate_prior(positive, unlabelled)
+    with ScratchTables() as scratch:
+        corpus = scratch.add(_measured(keyed(docs).drop("row"), DOCUMENT_KEY).distinct())
+        # Rounding hides the order in which the tasks' sums were added.
+        deviations = corpus.agg(*[F.round(F.stddev_pop(name), 9) for name in TRAITS]).first()
+        centre, scale = traits[is_trusted].mean(axis=0), np.array(deviations) + 0.05
+        features = _standardised(traits, centre, scale)
+        positive, unlabelled = features[is_trusted], features[~is_trusted]
+        sampled = sample["doc_id"].to_numpy()[~is_trusted]
+        prior = estimate_prior(positive, unlabelled, partial(_score_histogram, corpus, sampled, centre, scale))
     return QualityModel(centre, scale, fit_non_negative(positive, unlabelled, prior), prior)
 
 
@@ -112,5 +115,35 @@ def word_traits(words: Words) -> np.ndarray:
     return counts / (words.counts[:, None] + 3)
 
 
+def _measured(texts: DataFrame, keep: list[str]) -> DataFrame:
+    """The columns to ``keep`` and the `TRAITS` of each text."""
+
+    def measure(block: pa.RecordBatch) -> list:
+        return list(word_traits(Texts.of(block["text"]).words(WHITE_SPACE)).T)
+
+    return map_blocks(texts, measure, ", ".join(f"{name} double" for name in TRAITS), keep=keep)
+
+
+def _score_histogram(
+    corpus: DataFrame, sampled: np.ndarray, centre: np.ndarray, scale: np.ndarray, models: np.ndarray, edges: np.ndarray
+) -> np.ndarray:
+    """Count all documents by `score_bins`. The ``sampled`` ones are scored by the model that has not seen them."""
+
+    def task(batches):
+        places = pd.Index(sampled)
+        for batch in batches:
+            place = places.get_indexer(batch["doc"].to_numpy())
+            halves = np.where(place >= 0, place, batch["variant"].to_numpy()) % 2
+            bins = score_bins(_standardised(_matrix(batch), centre, scale), halves, models, edges)
+            yield pa.record_batch([bins], names=["bin"])
+
+    counts = corpus.mapInArrow(task, "bin bigint").groupBy("bin").count().toArrow()
+    return np.bincount(counts["bin"].to_numpy(), counts["count"].to_numpy(), len(edges) + 1)
+
+
+def _matrix(measured: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return np.column_stack([measured[name].to_numpy() for name in TRAITS])
+
+
 def _standardised(traits: np.ndarray, centre: np.ndarray, scale: np.ndarray) -> np.ndarray:
     return np.column_stack([(traits - centre) / scale, np.ones(len(traits))])

@@ -91,6 +91,18 @@ def test_the_prior_and_the_classes_are_learned_without_negatives(prior):
     assert np.mean((draw(fresh) @ fit_non_negative(positive, unlabelled, estimate) > 0) == fresh) > 0.95
 
 
+def test_the_scales_and_the_prior_come_from_all_documents_and_not_from_the_sample(spark):
+    ids = spark.range(1000).toDF("doc_id")
+    sampled = [row["doc_id"] for row in rows_of(sample_ids(ids, 100, seed=1))]
+    # Nine in ten sampled documents are good, but only four in ten of all.
+    good = {*sampled[:90], *[n for n in range(1000) if n not in sampled][:310]}
+    rows = [(n, "these are plain words." if n in good else "buy!! " * 20) for n in range(1000)]
+    model = fit_quality(frame(spark, rows), ids.where(ids.doc_id.isin(good)), max_rows=100)
+    traits = word_traits(Texts.of(pa.array([text for _, text in rows])).words(b" "))
+    assert model.prior == pytest.approx(0.4)
+    assert model.scale == pytest.approx(traits.std(axis=0) + 0.05)
+
+
 def test_the_risk_stays_non_negative_where_a_model_could_memorise():
     positive, unlabelled = np.random.default_rng(2).normal(size=(2, 30, 100))
     assert negative_risk(fit_non_negative(positive, unlabelled, 0.5), positive, unlabelled, 0.5)[0] > -0.01
