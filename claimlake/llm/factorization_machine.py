@@ -7,10 +7,13 @@ from dataclasses import dataclass
 import numpy as np
 
 from claimlake.llm.arrays import sigmoid
+from claimlake.llm.sparse import SparseRows
 from claimlake.llm.training import Adam
 
 _STEPS, _BATCH_ROWS, _RATE = 600, 1024, 0.1
 
+Matrix = np.ndarray | SparseRows
+
 
 @dataclass(frozen=True)
 class FactorizationMachine:
@@ -22,7 +25,7 @@ class FactorizationMachine:
 
     @classmethod
     def fit(
-        cls, features: np.ndarray, labels: np.ndarray, rank: int, sparsity: float, shrinkage: float
+        cls, features: Matrix, labels: np.ndarray, rank: int, sparsity: float, shrinkage: float
     ) -> FactorizationMachine:
         """Minimise the summed loss, plus ``sparsity`` times the weights' sizes and ``shrinkage`` times squared factors.
 
@@ -45,13 +48,17 @@ class FactorizationMachine:
             pairwise.step([factors + 2 * shrinkage / rows * model.factors])
         return model
 
-    def margins(self, features: np.ndarray) -> np.ndarray:
+    def margins(self, features: Matrix) -> np.ndarray:
         """The log odds of the label 1 for each row. All pairs are summed in time linear in the features."""
-        pairs = ((features @ self.factors) ** 2).sum(axis=1) - features**2 @ (self.factors**2).sum(axis=1)
-        return self.bias + features @ self.weights + pairs / 2
+        return self._margins(features, features**2, features @ self.factors)
 
-    def gradients(self, features: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def gradients(self, features: Matrix, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The gradients of the mean loss by bias, weights and factors."""
-        errors = ((sigmoid(self.margins(features)) - labels) / len(labels)).astype(features.dtype)
-        by_sums = features.T @ (errors[:, None] * (features @ self.factors))
-        return errors.sum(keepdims=True), errors @ features, by_sums - (errors @ features**2)[:, None] * self.factors
+        squares, sums = features**2, features @ self.factors
+        errors = ((sigmoid(self._margins(features, squares, sums)) - labels) / len(labels)).astype(features.dtype)
+        by_sums = ((errors * sums.T) @ features).T
+        return errors.sum(keepdims=True), errors @ features, by_sums - (errors @ squares)[:, None] * self.factors
+
+    def _margins(self, features: Matrix, squares: Matrix, sums: np.ndarray) -> np.ndarray:
+        pairs = (sums**2).sum(axis=1) - squares @ np.einsum("ij,ij->i", self.factors, self.factors)
+        return self.bias + features @ self.weights + pairs / 2

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from claimlake.llm.arrays import flatten, lists, offsets_of, owners, ranges, sigmoid
 from claimlake.llm.documents import NOT_ALPHANUMERIC, map_blocks
 from claimlake.llm.factorization_machine import FactorizationMachine
+from claimlake.llm.sparse import SparseRows
 from claimlake.llm.texts import Texts, Words
 from claimlake.llm.training import sample_ids, with_scores, with_texts
 from claimlake.sources.scratch import ScratchTables
@@ -24,6 +25,8 @@ from claimlake.sources.scratch import ScratchTables
 # A word's terms are the word and its beginnings of these many bytes, so that inflected forms share what is learned.
 _SHORTEST_STEM, _LONGEST_STEM = 4, 8
 _HASH_BITS = 30
+# Terms without a feature of their own share these many.
+_BUCKETS = 2**17
 # In choosing and scaling terms, a text that repeats one without end speaks no louder than this.
 _USES_PER_TEXT = 4
 _LEAST_SCALE, _SCALE_PER_NAT = 0.3, 0.7
@@ -31,7 +34,7 @@ _LEAST_SCALE, _SCALE_PER_NAT = 0.3, 0.7
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A factorization machine on the counts of the hashed ``terms`` in a text and on its length, times ``scales``."""
+    """A factorization machine on a text's counts of ``terms``, of all other terms by bucket and of words, scaled."""
 
     terms: np.ndarray
     scales: np.ndarray
@@ -39,7 +42,7 @@ class ToxicityModel:
 
     def probabilities(self, texts: Texts) -> np.ndarray:
         """How likely each whole text is toxic."""
-        return sigmoid(self.machine.margins(_features(texts, self.terms).astype(float) * self.scales))
+        return sigmoid(self.machine.margins(_features(texts, self.terms, self.scales)))
 
 
 def fit_toxicity(
@@ -47,27 +50,32 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from at most ``max_rows`` of the ``labels`` (doc_id, label), one per document, and their whole texts.
 
-    Spark counts every term of the sample and keeps ``max_terms``: half of them those that tell most about the label,
-    half the most frequent ones, which may matter in pairs alone. Only that bounded matrix is collected. A ``rank`` of 0
-    gives a linear model.
+    Spark counts every term of the sample and gives ``max_terms`` a feature of their own: half of them those that tell
+    most about the label, half the most frequent ones. All others are hashed into buckets, so every term counts, alone
+    and in pairs. Only the sample's sparse features are collected. A ``rank`` of 0 gives a linear model.
     """
     with ScratchTables() as scratch:
         sample = scratch.add(with_texts(sample_ids(labels.select("doc_id", "label"), max_rows), docs))
         terms, scales = _chosen_terms(sample, max_terms // 2, scratch)
 
         def sparse_rows(block: pa.RecordBatch) -> list:
-            features = _features(Texts.of(block["text"]), terms) * scales
-            rows, columns = np.nonzero(features)
-            return [lists(values, rows, len(block)) for values in (columns.astype(np.int32), features[rows, columns])]
+            features = _features(Texts.of(block["text"]), terms, scales)
+            rows = owners(np.diff(features.offsets))
+            return [lists(data, rows, len(block)) for data in (features.columns, features.values.astype(np.float32))]
 
         table = map_blocks(sample, sparse_rows, "columns array<int>, values array<float>", keep=["doc_id", "label"])
         table = table.toArrow().sort_by("doc_id")
 
-    features = np.zeros((len(table), len(terms) + 1), np.float32)
     (columns, counts), (values, _) = (flatten(table[name].combine_chunks()) for name in ("columns", "values"))
-    features[owners(counts), columns.to_numpy()] = values.to_numpy()
-    machine = FactorizationMachine.fit(features, table["label"].to_numpy(), rank, sparsity=0.2, shrinkage=2)
-    return ToxicityModel(terms, scales, machine)
+    # A bucket that no sampled text uses has nothing to learn from, so its weight and factors stay 0.
+    used = np.zeros(len(scales), bool)
+    used[columns.to_numpy()] = True
+    places = np.cumsum(used, dtype=np.int32) - 1
+    features = SparseRows(offsets_of(counts), places[columns.to_numpy()], values.to_numpy(), used.sum())
+    fitted = FactorizationMachine.fit(features, table["label"].to_numpy(), rank, sparsity=0.2, shrinkage=2)
+    weights, factors = np.zeros(len(used), np.float32), np.zeros((len(used), rank), np.float32)
+    weights[used], factors[used] = fitted.weights, fitted.factors
+    return ToxicityModel(terms, scales, FactorizationMachine(fitted.bias, weights, factors))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
@@ -80,7 +88,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5
 
 
 def _terms(texts: Texts, among: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The words of each text, and for each occurrence of a term its text and its hash, or its place ``among`` some."""
+    """The words of each text, and for each occurrence of a term its text and its hash, or its place ``among`` some.
+
+    The places of the buckets for all other terms follow those.
+    """
     words = texts.lower().words(NOT_ALPHANUMERIC)
     codes, vocabulary = words.encode()
     vocabulary = Texts.of(vocabulary)
@@ -90,25 +101,27 @@ def _terms(texts: Texts, among: np.ndarray | None = None) -> tuple[np.ndarray, n
     hashes = Words(vocabulary.data, vocabulary.offsets[word], lengths, offsets_of(counts)).hashes()
     terms = hashes.view(np.int64) & (2**_HASH_BITS - 1)
     if among is not None:
-        terms = pd.Index(among).get_indexer(terms)
-        terms, counts = terms[terms >= 0], np.bincount(word[terms >= 0], minlength=len(vocabulary))
+        places = pd.Index(among).get_indexer(terms)
+        terms = np.where(places >= 0, places, len(among) + terms % _BUCKETS)
     return words.counts, np.repeat(words.rows, counts[codes]), terms[ranges(offsets_of(counts)[codes], counts[codes])]
 
 
-def _features(texts: Texts, terms: np.ndarray) -> np.ndarray:
-    """Per text, the logarithm of one more than the count of each of ``terms``, and than its number of words."""
+def _features(texts: Texts, terms: np.ndarray, scales: np.ndarray) -> SparseRows:
+    """Per text, ``scales`` times the logarithm of one more than its counts: of ``terms``, of each bucket, of words."""
     lengths, rows, columns = _terms(texts, terms)
-    counts = np.zeros((len(texts), len(terms) + 1), np.float32)
-    np.add.at(counts.reshape(-1), rows * counts.shape[1] + columns, np.float32(1))
-    counts[:, -1] = lengths
-    return np.log1p(counts)
+    width = len(scales)
+    last_cells = np.arange(1, len(texts) + 1) * width - 1
+    cells, counts = np.unique(np.append(rows * width + columns, last_cells), return_counts=True)
+    ends, columns = np.searchsorted(cells, last_cells, "right"), (cells % width).astype(np.int32)
+    counts[ends - 1] = lengths
+    return SparseRows(np.append(0, ends), columns, np.log1p(counts) * scales[columns], width)
 
 
 def _chosen_terms(sample: DataFrame, count: int, scratch: ScratchTables) -> tuple[np.ndarray, np.ndarray]:
     """The ``count`` terms that mark toxic texts best, the ``count`` most frequent ones, and the scale of each feature.
 
     A scale grows with the log ratio of the term's counts under the two labels (Wang and Manning, 2012), so that
-    regularisation spares a rare term that only toxic texts use.
+    regularisation spares a rare term that only toxic texts use. The buckets and the length have the least scale.
     """
 
     def frequencies(block: pa.RecordBatch) -> list:
@@ -132,4 +145,5 @@ def _chosen_terms(sample: DataFrame, count: int, scratch: ScratchTables) -> tupl
     telling = counted.where((toxic > uses * share) & (F.col("toxic_texts") > 1)).orderBy(g_statistic.desc(), "term")
     chosen = telling.take(count) + counted.orderBy(uses.desc(), "term").take(count)
     ratios = dict(sorted((row["term"], row["ratio"]) for row in chosen))
-    return np.array(list(ratios), np.int64), _LEAST_SCALE + _SCALE_PER_NAT * np.array([*ratios.values(), 0], np.float32)
+    by_feature = np.pad(np.array(list(ratios.values()), np.float32), (0, _BUCKETS + 1))
+    return np.array(list(ratios), np.int64), _LEAST_SCALE + _SCALE_PER_NAT * by_feature

@@ -2,6 +2,7 @@
 
 import random
 import zlib
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -77,6 +78,16 @@ def test_pairs_of_terms_tell_what_no_term_tells_alone(spark):
     assert min(recalls(pairwise, labels)) > 0.97
 
 
+def test_insults_count_even_if_there_are_more_than_have_a_feature_of_their_own(spark):
+    rng = random.Random(14)
+    rude, kind = (["".join(rng.choices(ascii_lowercase, k=10)) for _ in range(300)] for _ in range(2))
+    rows = [(n, f"{prose(rng, 5, 50)} {word}") for n, word in enumerate((rude + kind * 2) * 4)]
+    labels = spark.createDataFrame([(n, int(n % 900 < 300)) for n, _ in rows], LABEL)
+    fresh = [(n, f"{prose(rng, 5, 50)} {word}") for n, word in enumerate(rude + kind)]
+    scored = rows_of(score_toxicity(frame(spark, fresh), fit_toxicity(frame(spark, rows), labels)))
+    assert {row["doc_id"] for row in scored if row["predicted"]} == set(range(300))
+
+
 @pytest.mark.parametrize("prior", [0.3, 0.8])
 def test_the_prior_and_the_classes_are_learned_without_negatives(prior):
     rng = np.random.default_rng(1)
