@@ -7,7 +7,7 @@ from dataclasses import dataclass
 import numpy as np
 
 from claimlake.llm.arrays import sigmoid
-from claimlake.llm.sparse import SparseRows
+from claimlake.llm.sparse import SparseRows, SpilledRows
 from claimlake.llm.training import Adam
 
 _STEPS, _BATCH_ROWS, _RATE = 600, 1024, 0.1
@@ -25,7 +25,7 @@ class FactorizationMachine:
 
     @classmethod
     def fit(
-        cls, features: Matrix, labels: np.ndarray, rank: int, sparsity: float, shrinkage: float
+        cls, features: Matrix | SpilledRows, labels: np.ndarray, rank: int, sparsity: float, shrinkage: float
     ) -> FactorizationMachine:
         """Minimise the summed loss, plus ``sparsity`` times the weights' sizes and ``shrinkage`` times squared factors.
 
@@ -43,7 +43,7 @@ class FactorizationMachine:
         linear, pairwise = Adam([model.bias, model.weights], _RATE, _STEPS), Adam([model.factors], _RATE / 5, _STEPS)
         for _ in range(_STEPS):
             batch = random.choice(rows, min(rows, _BATCH_ROWS), replace=False)
-            bias, weights, factors = model.gradients(features[batch], labels[batch])
+            bias, weights, factors = model._batch_gradients(features, labels, batch)
             linear.step([bias, weights + sparsity / rows * np.sign(model.weights)])
             pairwise.step([factors + 2 * shrinkage / rows * model.factors])
         return model
@@ -59,6 +59,14 @@ class FactorizationMachine:
         by_sums = ((errors * sums.T) @ features).T
         return errors.sum(keepdims=True), errors @ features, by_sums - (errors @ squares)[:, None] * self.factors
 
+    def _batch_gradients(self, features: Matrix | SpilledRows, labels: np.ndarray, batch: np.ndarray) -> list:
+        """The `gradients` of the rows in ``batch``. Spilled rows are read part by part."""
+        totals = [np.zeros_like(values) for values in (self.bias, self.weights, self.factors)]
+        for part in features.parts(batch) if isinstance(features, SpilledRows) else [batch]:
+            for total, gradient in zip(totals, self.gradients(features[part], labels[part])):
+                total += len(part) / len(batch) * gradient
+        return totals
+
     def _margins(self, features: Matrix, squares: Matrix, sums: np.ndarray) -> np.ndarray:
         pairs = (sums**2).sum(axis=1) - squares @ np.einsum("ij,ij->i", self.factors, self.factors)
         return self.bias + features @ self.weights + pairs / 2

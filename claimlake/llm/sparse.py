@@ -5,10 +5,16 @@ from __future__ import annotations
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
+from typing import BinaryIO
 
 import numpy as np
 
-from claimlake.llm.arrays import offsets_of
+from claimlake.llm.arrays import changes, offsets_of
+
+ENTRY = np.dtype([("column", "<i4"), ("value", "<f4")])
+
+# Spilled rows are multiplied about this many bytes at a time, which takes up to 20 times as much memory.
+_PART_BYTES = 2**23
 
 
 @dataclass(frozen=True)
@@ -31,6 +37,12 @@ class SparseRows:
     def dtype(self) -> np.dtype:
         return self.values.dtype
 
+    def packed(self) -> list[bytes]:
+        """Each row as the bytes of an array of `ENTRY`."""
+        entries = np.empty(len(self.columns), ENTRY)
+        entries["column"], entries["value"] = self.columns, self.values
+        return [entries[start:end].tobytes() for start, end in zip(self.offsets, self.offsets[1:])]
+
     def __getitem__(self, rows: np.ndarray) -> SparseRows:
         starts, ends = self.offsets[rows], self.offsets[rows + 1]
         spans = list(map(slice, starts.tolist(), ends.tolist()))
@@ -54,6 +66,37 @@ class SparseRows:
         return _per_vector(by_column, dense, self.width)
 
 
+@dataclass(frozen=True)
+class SpilledRows:
+    """Sparse rows that need not fit in memory: row ``i`` is packed in ``sizes[i]`` bytes of ``file`` at ``starts[i]``.
+
+    A column that is packed as ``c`` is read as ``places[c]``.
+    """
+
+    file: BinaryIO
+    starts: np.ndarray
+    sizes: np.ndarray
+    places: np.ndarray
+    width: int
+
+    @property
+    def shape(self) -> tuple[int, int]:
+        return len(self.starts), self.width
+
+    def parts(self, rows: np.ndarray) -> list[np.ndarray]:
+        """The row numbers ``rows``, cut into parts that are small enough to be read at once."""
+        cuts = np.flatnonzero(changes(offsets_of(self.sizes[rows])[:-1] // _PART_BYTES))
+        return np.split(rows, cuts[1:])
+
+    def __getitem__(self, rows: np.ndarray) -> SparseRows:
+        offsets = offsets_of(self.sizes[rows] // ENTRY.itemsize)
+        entries = np.empty(offsets[-1], ENTRY)
+        for start, row in zip(self.starts[rows].tolist(), np.split(entries, offsets[1:-1])):
+            self.file.seek(start)
+            self.file.readinto(row)
+        return SparseRows(offsets, self.places.take(entries["column"]), entries["value"].copy(), self.width)
+
+
 def _per_vector(multiply: Callable[[np.ndarray], np.ndarray], dense: np.ndarray, length: int) -> np.ndarray:
     """Apply ``multiply``, whose results have this ``length``, to a vector, or to the rows of a matrix side by side."""
     if dense.ndim == 1:

@@ -6,19 +6,21 @@ learn that an insult is toxic next to the mention of a group and harmless next t
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from tempfile import TemporaryFile
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from claimlake.llm.arrays import flatten, lists, offsets_of, owners, ranges, sigmoid
+from claimlake.llm.arrays import offsets_of, owners, ranges, sigmoid
 from claimlake.llm.documents import NOT_ALPHANUMERIC, map_blocks
 from claimlake.llm.factorization_machine import FactorizationMachine
-from claimlake.llm.sparse import SparseRows
-from claimlake.llm.texts import Texts, Words
+from claimlake.llm.sparse import ENTRY, SparseRows, SpilledRows
+from claimlake.llm.texts import BLOCK_BYTES, Texts, Words
 from claimlake.llm.training import sample_ids, with_scores, with_texts
 from claimlake.sources.scratch import ScratchTables
 
@@ -52,27 +54,27 @@ def fit_toxicity(
 
     Spark counts every term of the sample and gives ``max_terms`` a feature of their own: half of them those that tell
     most about the label, half the most frequent ones. All others are hashed into buckets, so every term counts, alone
-    and in pairs. Only the sample's sparse features are collected. A ``rank`` of 0 gives a linear model.
+    and in pairs. A ``rank`` of 0 gives a linear model.
+
+    The sample's sparse features grow with its texts. So the driver keeps them in a temporary file, 8 bytes an entry,
+    and has only a few megabytes of them in memory at a time.
     """
-    with ScratchTables() as scratch:
+    with ScratchTables() as scratch, TemporaryFile() as file:
         sample = scratch.add(with_texts(sample_ids(labels.select("doc_id", "label"), max_rows), docs))
         terms, scales = _chosen_terms(sample, max_terms // 2, scratch)
 
-        def sparse_rows(block: pa.RecordBatch) -> list:
-            features = _features(Texts.of(block["text"]), terms, scales)
-            rows = owners(np.diff(features.offsets))
-            return [lists(data, rows, len(block)) for data in (features.columns, features.values.astype(np.float32))]
-
-        table = map_blocks(sample, sparse_rows, "columns array<int>, values array<float>", keep=["doc_id", "label"])
-        table = table.toArrow().sort_by("doc_id")
-
-    (columns, counts), (values, _) = (flatten(table[name].combine_chunks()) for name in ("columns", "values"))
-    # A bucket that no sampled text uses has nothing to learn from, so its weight and factors stay 0.
-    used = np.zeros(len(scales), bool)
-    used[columns.to_numpy()] = True
-    places = np.cumsum(used, dtype=np.int32) - 1
-    features = SparseRows(offsets_of(counts), places[columns.to_numpy()], values.to_numpy(), used.sum())
-    fitted = FactorizationMachine.fit(features, table["label"].to_numpy(), rank, sparsity=0.2, shrinkage=2)
+        # A bucket that no sampled text uses has nothing to learn from, so its weight and factors stay 0.
+        used, examples = np.zeros(len(scales), bool), []
+        for doc_id, label, entries in _packed_examples(sample, terms, scales):
+            used[np.frombuffer(entries, ENTRY)["column"]] = True
+            examples.append((doc_id, label, file.tell(), len(entries)))
+            file.write(entries)
+
+        index = pd.DataFrame(examples, columns=["doc_id", "label", "start", "size"]).sort_values(["doc_id", "label"])
+        starts, sizes = index["start"].to_numpy(), index["size"].to_numpy()
+        features = SpilledRows(file, starts, sizes, np.cumsum(used) - 1, used.sum())
+        fitted = FactorizationMachine.fit(features, index["label"].to_numpy(float), rank, sparsity=0.2, shrinkage=2)
+
     weights, factors = np.zeros(len(used), np.float32), np.zeros((len(used), rank), np.float32)
     weights[used], factors[used] = fitted.weights, fitted.factors
     return ToxicityModel(terms, scales, FactorizationMachine(fitted.bias, weights, factors))
@@ -117,6 +119,17 @@ def _features(texts: Texts, terms: np.ndarray, scales: np.ndarray) -> SparseRows
     return SparseRows(np.append(0, ends), columns, np.log1p(counts) * scales[columns], width)
 
 
+def _packed_examples(sample: DataFrame, terms: np.ndarray, scales: np.ndarray) -> Iterator[Row]:
+    """The doc_id, label and packed features of each sampled text, fetched for about one block of text at a time."""
+
+    def pack(block: pa.RecordBatch) -> list:
+        return [_features(Texts.of(block["text"]), terms, scales).packed()]
+
+    text_bytes = sample.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    packed = map_blocks(sample, pack, "entries binary", keep=["doc_id", "label"])
+    return packed.repartition(text_bytes // BLOCK_BYTES + 1, "doc_id").toLocalIterator()
+
+
 def _chosen_terms(sample: DataFrame, count: int, scratch: ScratchTables) -> tuple[np.ndarray, np.ndarray]:
     """The ``count`` terms that mark toxic texts best, the ``count`` most frequent ones, and the scale of each feature.
 

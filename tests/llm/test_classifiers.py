@@ -1,6 +1,8 @@
 """The toxicity and quality classifiers on held-out labels. All texts, the rude ones too, are made up for the test."""
 
+import io
 import random
+import tracemalloc
 import zlib
 from string import ascii_lowercase
 
@@ -8,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from claimlake.llm import queries
+from claimlake.llm import factorization_machine, queries, sparse
 from claimlake.llm.factorization_machine import FactorizationMachine
 from claimlake.llm.pu_learning import estimate_prior, fit_non_negative, negative_risk
 from claimlake.llm.quality import TRAITS, fit_quality, score_quality, word_traits
@@ -88,6 +90,36 @@ def test_insults_count_even_if_there_are_more_than_have_a_feature_of_their_own(s
     assert {row["doc_id"] for row in scored if row["predicted"]} == set(range(300))
 
 
+def test_long_texts_are_learned_from_in_bounded_memory(spark, monkeypatch):
+    # Every step needs the same memory, so two show the peak.
+    monkeypatch.setattr(factorization_machine, "_STEPS", 2)
+    text = "concat_ws(' ', transform(sequence(1, 5000), n -> hex(xxhash64(id, n)))) AS text"
+    docs = spark.range(500).selectExpr("id AS doc_id", "int(id % 2) AS label", text)
+    tracemalloc.start()
+    try:
+        model = fit_toxicity(docs, docs.select("doc_id", "label"))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 250e6
+    assert model.machine.factors.any(axis=1).all()
+
+
+def test_spilled_rows_read_in_parts_give_the_same_machine_as_a_dense_matrix(monkeypatch):
+    monkeypatch.setattr(sparse, "_PART_BYTES", 300)
+    rng = np.random.default_rng(3)
+    dense, labels = rng.random((40, 6), np.float32) * (rng.random((40, 6)) < 0.5), rng.integers(0, 2, 40)
+    dense[:, 0] += 1
+    rows, columns = dense.nonzero()
+    packed = sparse.SparseRows(np.searchsorted(rows, np.arange(41)), 2 * columns, dense[rows, columns], 12).packed()
+    sizes = np.array([len(row) for row in packed])
+    spilled = sparse.SpilledRows(io.BytesIO(b"".join(packed)), sizes.cumsum() - sizes, sizes, np.arange(12) // 2, 6)
+    parts = spilled.parts(np.arange(40))
+    assert len(parts) > 2 and np.concatenate(parts).tolist() == list(range(40))
+    whole, in_parts = (FactorizationMachine.fit(features, labels, 2, 0, 2) for features in (dense, spilled))
+    assert in_parts.margins(dense) == pytest.approx(whole.margins(dense), abs=1e-4)
+
+
 @pytest.mark.parametrize("prior", [0.3, 0.8])
 def test_the_prior_and_the_classes_are_learned_without_negatives(prior):
     rng = np.random.default_rng(1)
