@@ -104,12 +104,17 @@ def double_filings(
     accident = ("dni_asegurado", "dia", _AMOUNT)
     valid = validator.valid(landed).withColumn("dia", F.col("fecha_accidente").try_cast("date"))
     sightings = valid.withColumn("of_claim", F.explode(F.lit([False, True])))
-    filing = F.concat_ws(" ", "fecha_accidente", "dni_asegurado", _AMOUNT, *CLAIM_KEY).cast("binary")
-    seen = F.when(F.col("of_claim"), filing).otherwise(record_identity()).alias("seen")
-    identified = sightings.select(*accident, "emitido_en", "of_claim", seen).where("seen IS NOT NULL")
+    of_claim = F.col("of_claim")
+    # A sighting is shuffled with one copy of its accident: that of a claim in its key, that of a record beside it.
+    filing = {f"filed_{name}": F.when(of_claim, F.col(name)) for name in (*accident, *CLAIM_KEY)}
+    key = {"record": F.when(~of_claim, record_identity()), **filing}
+    beside_key = {name: F.when(~of_claim, F.col(name)) for name in accident}
+    identified = sightings.where("of_claim OR registro_id IS NOT NULL").withColumns(key | beside_key)
     unnumbered = valid.where("registro_id IS NULL").select(*accident, "emitido_en", F.lit(False).alias("of_claim"))
     accidents = (
-        first_seen(identified, "seen", options)
+        first_seen(identified.select(*key, *accident, "emitido_en"), list(key), options)
+        .withColumns({name: F.coalesce(name, f"filed_{name}") for name in accident})
+        .select(*accident, "emitido_en", F.isnull("record").alias("of_claim"))
         .union(unnumbered)
         .groupBy(*accident)
         .agg(

@@ -136,16 +136,16 @@ def record_identity() -> Column:
 def first_deliveries(records: DataFrame, options: StreamOptions) -> DataFrame:
     """The stream without the records that it has seen before. One without a registro_id is nobody's copy."""
     numbered = records.where("registro_id IS NOT NULL").withColumn("_record", record_identity())
-    return first_seen(numbered, "_record", options).union(records.where("registro_id IS NULL"))
+    return first_seen(numbered, ["_record"], options).drop("_record").union(records.where("registro_id IS NULL"))
 
 
-def first_seen(rows: DataFrame, identity: str, options: StreamOptions) -> DataFrame:
-    """The first row of a stream for each value of the column ``identity``, which is dropped."""
-    rows = without_nearby_repeats(rows, [identity])
+def first_seen(rows: DataFrame, keys: Sequence[str], options: StreamOptions) -> DataFrame:
+    """The first row of a stream for each value of its ``keys``; nulls match nulls."""
+    rows = without_nearby_repeats(rows, keys)
     if options.remember_for is None:
-        return rows.dropDuplicates([identity]).drop(identity)
+        return rows.dropDuplicates(list(keys))
     arrived = rows.withColumn("_arrived", F.current_timestamp()).withWatermark("_arrived", options.remember_for)
-    return arrived.dropDuplicatesWithinWatermark([identity]).drop(identity, "_arrived")
+    return arrived.dropDuplicatesWithinWatermark(list(keys)).drop("_arrived")
 
 
 def without_nearby_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

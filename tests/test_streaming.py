@@ -102,6 +102,35 @@ def test_every_line_of_a_json_stream_reaches_the_lake_or_the_quarantine_once(spa
     assert [(row["siniestros"], row["registros"]) for row in rows_of(jobs.table(DOUBLE_FILINGS).read())] == [(6, 6)]
 
 
+@pytest.mark.parametrize("remember_for", [None, "90 days"])
+def test_double_filings_with_missing_and_reused_ids(spark, odd_dir, validator, tmp_path, remember_for):
+    inbox = Inbox(odd_dir, "claims_raw", tmp_path / "in")
+    jobs = StreamJobs(spark, str(tmp_path / "out"), remember_for=remember_for)
+    officeless, unnumbered = landed(2, oficina_id=None, emitido_en=None), landed(None, oficina_id=3)
+    reused_id = landed(1, siniestro_id=20000, emitido_en=instant(5))
+    other_accident = [landed(1, importe_reclamado=7.0), landed(4, importe_reclamado=7.0, oficina_id=2)]
+    resent_only = [landed(number, importe_reclamado=9.0) for number in (5, 6)]
+    first = [landed(1), landed(1), officeless, unnumbered, landed(7, dni_asegurado=None)]
+    second = [landed(1), landed(3, oficina_id=None), unnumbered, reused_id, *other_accident, *resent_only]
+    for rows in (first, [], second):
+        inbox.deliver(rows)
+        jobs.double_filings(read_arrivals(spark, inbox.files, TABLES["claims_raw"]), validator).awaitTermination()
+
+    found = rows_of(jobs.table(DOUBLE_FILINGS).read().drop("dni_asegurado", "dia").orderBy("importe_reclamado"))
+    assert [tuple(row.values()) for row in found] == [
+        (7.0, 2, 1, instant(), instant()),
+        (1200.5, 4, 5, instant(), instant(5)),
+    ]
+
+
+def test_a_sighting_is_shuffled_with_one_copy_of_its_accident(spark, validator, tmp_path, monkeypatch):
+    shuffled, first_seen = [], monitors.first_seen
+    monkeypatch.setattr(monitors, "first_seen", lambda rows, *rest: shuffled.append(rows) or first_seen(rows, *rest))
+    monkeypatch.setattr(monitors, "start", lambda *_: None)
+    StreamJobs(spark, str(tmp_path)).double_filings(odd_tables.frame(spark, "claims_raw", [landed(1)]), validator)
+    assert [str(sighting).count(claim()["dni_asegurado"]) for sighting in rows_of(*shuffled)] == [1, 1]
+
+
 def test_a_broken_line_stops_a_stream_that_has_no_quarantine(spark, tmp_path):
     (tmp_path / "accepted.jsonl").write_text("not JSON")
     arrivals = read_arrivals(spark, tmp_path / "accepted.jsonl", TABLES["claims_accepted"], "json")
