audit_own_runs: count rows while they are written

Symptom: Validating landed claims and loading the lake each read all claims once more, only to count them for the trace.
Evidence: 1,739,343 input rows led to 18,795,601 rows read. Two scans fed the validations' figures, and the load parsed 342 MB of JSON for a count before parsing it again to write.
Fix: Valid rows, reject reasons and the load's input rows are observed during the writes. The load still reads its stored rows back, and recounts its input only if the two counts differ, so a retried task cannot look like lost rows.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 856 -> 840 s, shuffle 0.78 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 10.13 -> 5.34 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 3208 -> 2854 s, shuffle 4.70 -> 4.70 GB, spill 0.00 -> 0.00 GB, read 61.50 -> 32.25 GB, longest task 26 -> 24 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 878 -> 815 s, shuffle 0.78 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 10.02 -> 5.29 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -1,6 +1,6 @@
 """The jobs that change the lake. Each commits at most one version, all or nothing."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from claimlake.lake.layout import ADDED_COLUMNS, lake_rows
@@ -27,10 +27,14 @@ def load_files(input_path: str, lake: VersionedTable, trace: RunTrace) -> Commit
 
 def load(claims: DataFrame, lake: VersionedTable, trace: RunTrace) -> Commit | None:
     """Replace the lake's content with ``claims`` and trace it. An empty input changes neither, and gives None."""
-    rows_in = claims.count()
-    if not rows_in:
+    if not claims.take(1):
         return None
-    commit = lake.overwrite(lake_rows(claims))
+    read = Observation()
+    commit = lake.overwrite(lake_rows(claims.observe(read, F.count("*").alias("rows"))))
+    rows_in = read.get["rows"]
+    if rows_in != commit.rows:
+        # A task that Spark repeats before the shuffle is observed twice, which must not pass for lost rows.
+        rows_in = claims.count()
     trace.append(load_entry(lake, commit, rows_in, lake.read(commit.version)))
     return commit
 

@@ -81,16 +81,16 @@ def _split(records: DataFrame, outputs: Outputs, validator: Validator, with_inde
 
 def validate_landed(landed: DataFrame, outputs: Outputs, validator: Validator) -> None:
     """Split landed claims into valid ones and a quarantine, checking each once, and trace that as one run."""
-    spark = landed.sparkSession
+    spark, counted = landed.sparkSession, metrics.WriteCounts(validator)
     json_files.check_replaceable(spark, outputs.valid, outputs.quarantine)
     with materialized(spark, validator.check(landed)) as checked:
-        entries, *_ = concurrently(
+        concurrently(
             spark,
-            lambda: pin(metrics.trace_entries(metrics.validation_figures(validator, checked))),
-            lambda: write_json_lines(checks.only_valid(checked).select(*VALID_CLAIM), outputs.valid),
-            lambda: write_json_lines(quarantine.rejects(validator, checked), outputs.quarantine),
+            lambda: write_json_lines(counted.valid(checked, *VALID_CLAIM), outputs.valid),
+            lambda: write_json_lines(quarantine.rejects(validator, counted.rejected(checked)), outputs.quarantine),
         )
-    RunTrace(spark, outputs.trace).append(entries)
+        figures = pin(metrics.validation_figures(validator, checked, counted=counted))
+    RunTrace(spark, outputs.trace).append(metrics.trace_entries(figures))
 
 
 def write_valid_claims(landed: DataFrame, path: str, validator: Validator) -> DataFrame:

@@ -1,11 +1,12 @@
 """Volumes, reject rates and reasons of a validation, in the form that the run trace keeps."""
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from claimlake.functions.money import rounded_ratio
 from claimlake.sources import trace
-from claimlake.validation.validator import Validator
+from claimlake.validation.validator import Validator, only_rejected, only_valid
 
 # The share of a feed that is expected to be rejected.
 EXPECTED_REJECT_RATE = 0.05
@@ -13,23 +14,46 @@ EXPECTED_REJECT_RATE = 0.05
 # The column in which stored JSON records keep their `Validator.reason_numbers`.
 REASONS = "_reasons"
 
+_COUNTS = "registros_entrada bigint, registros_validos bigint, registros_invalidos bigint, total array<bigint>"
 
-def validation_figures(validator: Validator, checked: DataFrame, *keys: str) -> DataFrame:
+
+class WriteCounts:
+    """Counts checked claims while the valid ones and the rejects are written, so that neither is read for it."""
+
+    def __init__(self, validator: Validator):
+        self._validator, self._valid, self._rejected = validator, Observation(), Observation()
+
+    def valid(self, checked: DataFrame, *columns: str) -> DataFrame:
+        """These ``columns`` of the valid claims, to be written."""
+        return only_valid(checked).select(*columns).observe(self._valid, F.count("*").alias("rows"))
+
+    def rejected(self, checked: DataFrame) -> DataFrame:
+        """The other claims, to be written with no shuffle in between: a task before one may be counted twice."""
+        numbered = only_rejected(checked).withColumn("_numbers", _reason_numbers(self._validator, checked))
+        counts = _counts(_reasons(self._validator, checked), rows="1")
+        return numbered.observe(self._rejected, *counts).drop("_numbers")
+
+    def totals(self) -> dict:
+        """The _COUNTS of all claims. This waits until both kinds are written."""
+        valid, rejected = self._valid.get["rows"], self._rejected.get
+        return rejected | {"registros_entrada": valid + rejected["registros_invalidos"], "registros_validos": valid}
+
+
+def validation_figures(
+    validator: Validator, checked: DataFrame, *keys: str, counted: WriteCounts | None = None
+) -> DataFrame:
     """Rows in, valid and invalid, the reject rate and the errors per field and per message, overall or per ``keys``.
 
     Messages are counted without their offending values, so there are never more of them than rules.
+    Claims that were ``counted`` as they were written are not read again for the overall figures.
     """
-    reasons = validator.reasons(from_json=REASONS in checked.columns or "_json" in checked.columns)
-    numbers = F.col(REASONS) if REASONS in checked.columns else validator.reason_numbers(checked)
-    # Rejects are few and alike, so counting their patterns first leaves little work for the count of each reason.
-    patterns = checked.groupBy(*keys, numbers.alias("reasons")).agg(F.count("*").alias("rows"))
-    totals = ", ".join(f"sum(if(array_contains(reasons, {number}), rows, 0))" for number in range(len(reasons)))
-    counts = patterns.groupBy(*keys).agg(
-        F.expr("zeroifnull(sum(rows))").alias("registros_entrada"),
-        F.expr("zeroifnull(sum(if(reasons IS NULL, rows, 0)))").alias("registros_validos"),
-        F.expr("zeroifnull(sum(if(reasons IS NULL, 0, rows)))").alias("registros_invalidos"),
-        F.expr(f"array({totals})").alias("total"),
-    )
+    reasons = _reasons(validator, checked)
+    if counted is None or keys:
+        # Rejects are few and alike, so counting their patterns first leaves little work for the count of each reason.
+        patterns = checked.groupBy(*keys, _reason_numbers(validator, checked).alias("_numbers"))
+        counts = patterns.agg(F.count("*").alias("rows")).groupBy(*keys).agg(*_counts(reasons, rows="rows"))
+    else:
+        counts = checked.sparkSession.createDataFrame(pa.Table.from_pylist([counted.totals()]), _COUNTS)
 
     fields, messages = map(list, zip(*reasons))
     of_field = {name: " + ".join(f"total[{n}]" for n, field in enumerate(fields) if field == name) for name in fields}
@@ -56,3 +80,22 @@ def trace_entries(figures: DataFrame, expected_reject_rate: float = EXPECTED_REJ
         F.when(is_intake, expected_reject_rate).alias("tasa_error_configurada"),
         *[F.when(is_validation, F.col(name)).alias(name) for name in measures],
     )
+
+
+def _reasons(validator: Validator, checked: DataFrame) -> list[tuple[str, str]]:
+    return validator.reasons(from_json=REASONS in checked.columns or "_json" in checked.columns)
+
+
+def _reason_numbers(validator: Validator, checked: DataFrame) -> Column:
+    return F.col(REASONS) if REASONS in checked.columns else validator.reason_numbers(checked)
+
+
+def _counts(reasons: list[tuple[str, str]], rows: str) -> list[Column]:
+    """The _COUNTS, as aggregates of rows that each stand for ``rows`` claims with the reasons in ``_numbers``."""
+    totals = ", ".join(f"sum(if(array_contains(_numbers, {number}), {rows}, 0))" for number in range(len(reasons)))
+    return [
+        F.expr(f"zeroifnull(sum({rows}))").alias("registros_entrada"),
+        F.expr(f"zeroifnull(sum(if(_numbers IS NULL, {rows}, 0)))").alias("registros_validos"),
+        F.expr(f"zeroifnull(sum(if(_numbers IS NULL, 0, {rows})))").alias("registros_invalidos"),
+        F.expr(f"array({totals})").alias("total"),
+    ]

@@ -2,6 +2,8 @@
 
 import json
 import math
+import tempfile
+from collections import Counter
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
@@ -53,6 +55,29 @@ def physical_plan(frame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0]
 
 
+def rows_read(spark, job) -> list[int]:
+    """Run ``job`` and give, from an event log, the rows read from storage by each of its stages that reads any."""
+    context, jvm, rows = spark.sparkContext._jsc.sc(), spark._jvm, Counter()
+    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    with tempfile.TemporaryDirectory() as folder:
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+            "job", jvm.scala.Option.empty(), jvm.java.io.File(folder).toURI(), plain, context.hadoopConfiguration()
+        )
+        log.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(log)
+        try:
+            job()
+            context.listenerBus().waitUntilEmpty()
+        finally:
+            context.removeSparkListener(log)
+            log.stop()
+        for event in map(json.loads, Path(folder, "job").read_bytes().splitlines()):
+            if "Task Metrics" in event:
+                rows[event["Stage ID"]] += event["Task Metrics"]["Input Metrics"]["Records Read"]
+    return [count for _, count in sorted(rows.items()) if count]
+
+
 @contextmanager
 def settings(spark, values):
     earlier = {key: spark.conf.get(key, None) for key in values}

@@ -5,6 +5,7 @@ from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from claimlake import full_run
@@ -21,7 +22,7 @@ from claimlake.schemas import CLAIM_KEY
 from claimlake.sources.tables import read_table
 from claimlake.sources.trace import RunTrace
 from tests.odd_tables import accepted, claim, correction, frame
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, rows_read
 
 
 @pytest.fixture
@@ -67,6 +68,31 @@ def test_each_load_replaces_the_lake_and_is_traced_unless_it_is_empty(lake, trac
     assert entries == [(0, 4, 4, ["COCHE", "HOGAR"], lake.path), (1, 1, 1, ["HOGAR"], lake.path)]
 
 
+def test_a_load_reads_its_input_once_and_then_the_stored_rows(spark, lake, trace, tmp_path):
+    (tmp_path / "claims.jsonl").write_text("\n".join([json.dumps(claim())] * 50))
+    scans = rows_read(spark, lambda: jobs.load_files(tmp_path / "claims.jsonl", lake, trace))
+    assert [rows for rows in scans if rows > 1] == [50, 50]
+
+
+def test_a_load_counts_repeated_empty_and_broken_records(lake, trace, tmp_path):
+    # The broken lines are made up for the test.
+    lines = [*[json.dumps(claim(fila_id=1))] * 2, "{}", "", "  ", '{"cut": ', '{"siniestro_id": "x"}', "[{}, {}]"]
+    (tmp_path / "claims.jsonl").write_text("\n".join(lines))
+    (tmp_path / "blank.jsonl").write_text("\n  \n")
+    assert jobs.load_files(tmp_path / "blank.jsonl", lake, trace) is None
+    jobs.load_files(tmp_path / "claims.jsonl", lake, trace)
+    assert [(entry["registros_entrada"], entry["registros_salida"]) for entry in rows_of(trace.read())] == [(7, 7)]
+
+
+def test_rows_that_a_repeated_task_reads_again_are_not_traced_as_lost(lake, trace, four_claims, monkeypatch):
+    class SeenTwice(Observation):
+        get = {"rows": 8}
+
+    monkeypatch.setattr(jobs, "Observation", SeenTwice)
+    jobs.load(four_claims, lake, trace)
+    assert [(entry["registros_entrada"], entry["registros_salida"]) for entry in rows_of(trace.read())] == [(4, 4)]
+
+
 def test_a_partition_scan_opens_no_other_file(lake, four_claims):
     lake.overwrite(lake_rows(four_claims))
     wanted = "tipo_seguro=COCHE/anio_accidente=2024"

@@ -6,13 +6,14 @@ from datetime import date
 
 import pytest
 
+from claimlake.full_run import Platform
 from claimlake.plans import validation as plans
 from claimlake.plans.inputs import landed as landed_table
-from claimlake.validation import jobs
+from claimlake.validation import jobs, metrics
 from claimlake.validation.quarantine import read_quarantine
 from claimlake.validation.rules import business_rule
 from tests.odd_tables import INF, NAN, frame, landed
-from tests.support import assert_same_rows, json_lines, rows_of, table_rows
+from tests.support import assert_same_rows, json_lines, rows_of, rows_read, table_rows
 
 # Made-up faults, each with the kind of error it gives in the field that it changes.
 FAULTS = [
@@ -109,3 +110,23 @@ def test_records_that_mending_does_not_save_stay_quarantined_unchanged(spark, od
     staying = {row["registro_id"]: row for row in rows_of(quarantined) if row["registro_id"] not in recovered}
     assert recovered and staying
     assert_same_rows(read_quarantine(spark, tmp_path / "after"), list(staying.values()))
+
+
+def test_landed_claims_are_not_read_again_to_be_counted(spark, odd_dir, validator, tmp_path):
+    claims, outputs = landed_table(spark, odd_dir), Platform(spark, tmp_path).outputs
+    scans = rows_read(spark, lambda: jobs.validate_landed(claims, outputs, validator))
+    assert scans.count(claims.count()) == 3
+
+
+@pytest.mark.parametrize("kept", ["true", "false", "registro_id = 1", "registro_id > 1"])
+def test_null_repeated_and_one_sided_feeds_are_split_and_traced_whole(spark, validator, tmp_path, kept):
+    faulty = [landed(2, tipo_seguro=None, importe_reclamado=NAN), landed(2, dni_asegurado="")]
+    rows = [landed(1), landed(1), landed(None), *faulty, dict.fromkeys(landed(3))]
+    claims, platform = frame(spark, "claims_raw", rows).where(kept), Platform(spark, tmp_path)
+    jobs.validate_landed(claims, platform.outputs, validator)
+
+    valid = validator.valid(claims).select(*jobs.VALID_CLAIM)
+    assert_same_rows(jobs.read_valid_claims(spark, platform.outputs.valid), valid)
+    assert len(json_lines(platform.outputs.quarantine)) == claims.count() - valid.count()
+    entries = metrics.trace_entries(metrics.validation_figures(validator, validator.check(claims)))
+    assert_same_rows(platform.trace.read().select(*entries.columns), entries)
