@@ -17,6 +17,11 @@ SHARED_FOLDER = "spark.checkpoint.dir"
 # Once a table is written, nothing reads the shuffles behind it. Spark would keep them until a garbage collection.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+# A task writes both parts of a split table at once; Spark would sort the rows on reaching this many open files.
+_NO_SORT_FOR_TWO_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
+# The two files together buffer no more than one of Parquet's usual row groups.
+_HALF_ROW_GROUPS = {"parquet.block.size": 64 * 2**20}
+
 # The folders of the tables that are kept for the innermost running function marked with `releases_scratch`.
 _KEPT: ContextVar[list | None] = ContextVar("kept", default=None)
 
@@ -102,10 +107,13 @@ def releases_scratch(job: Callable) -> Callable:
 
 
 @contextmanager
-def materialized(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
-    """Like `materialize`, read in ``spark`` and removed when the block ends."""
+def materialized(spark: SparkSession, rows: DataFrame, split_by: str | None = None) -> Iterator[DataFrame]:
+    """Like `materialize`, read in ``spark`` and removed when the block ends.
+
+    ``split_by`` names a boolean column without nulls. A filter on it then reads none of the other rows.
+    """
     with scratch_folder(spark) as folder:
-        yield _through_parquet(spark, rows, folder)
+        yield _in_two_parts(spark, rows, folder, split_by) if split_by else _through_parquet(spark, rows, folder)
 
 
 class ScratchTables:
@@ -147,3 +155,9 @@ def _through_parquet(spark: SparkSession, rows: DataFrame, folder: str, compress
     with default_settings(rows.sparkSession, _FREE_SHUFFLES):
         rows.write.parquet(folder, compression=compression)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def _in_two_parts(spark: SparkSession, rows: DataFrame, folder: str, flag: str) -> DataFrame:
+    with default_settings(rows.sparkSession, _FREE_SHUFFLES | _NO_SORT_FOR_TWO_FILES):
+        rows.write.options(**_HALF_ROW_GROUPS).parquet(folder, partitionBy=flag, compression="snappy")
+    return spark.read.schema(rows.schema).parquet(folder).select(*rows.columns)

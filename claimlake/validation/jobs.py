@@ -83,7 +83,7 @@ def validate_landed(landed: DataFrame, outputs: Outputs, validator: Validator) -
     """Split landed claims into valid ones and a quarantine, checking each once, and trace that as one run."""
     spark, counted = landed.sparkSession, metrics.WriteCounts(validator)
     json_files.check_replaceable(spark, outputs.valid, outputs.quarantine)
-    with materialized(spark, validator.check(landed)) as checked:
+    with materialized(spark, validator.check(landed), split_by="valido") as checked:
         concurrently(
             spark,
             lambda: write_json_lines(counted.valid(checked, *VALID_CLAIM), outputs.valid),

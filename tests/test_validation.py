@@ -112,10 +112,12 @@ def test_records_that_mending_does_not_save_stay_quarantined_unchanged(spark, od
     assert_same_rows(read_quarantine(spark, tmp_path / "after"), list(staying.values()))
 
 
-def test_landed_claims_are_not_read_again_to_be_counted(spark, odd_dir, validator, tmp_path):
+def test_a_landed_claim_is_read_once_to_check_it_and_once_to_write_it(spark, odd_dir, validator, tmp_path):
     claims, outputs = landed_table(spark, odd_dir), Platform(spark, tmp_path).outputs
     scans = rows_read(spark, lambda: jobs.validate_landed(claims, outputs, validator))
-    assert scans.count(claims.count()) == 3
+    total, valid = claims.count(), validator.valid(claims).count()
+    catalog = validator.catalog.types.count(), validator.catalog.providers.count()
+    assert sorted(rows for rows in scans if rows not in catalog) == sorted([total, valid, total - valid])
 
 
 @pytest.mark.parametrize("kept", ["true", "false", "registro_id = 1", "registro_id > 1"])
