@@ -101,11 +101,14 @@ class OrderedGroups:
         )
 
 
-def with_id_position(rows: DataFrame, among: DataFrame, key: str, id_column: str, name: str) -> DataFrame:
+def with_id_position(
+    rows: DataFrame, among: DataFrame, key: str, id_column: str, name: str, *, reused: bool = False
+) -> DataFrame:
     """Add to each of ``rows`` the number of distinct smaller ids that ``among`` holds under the same key.
 
     ``rows`` is a part of ``among``. Ids are first packed into 64-bit sets, which removes copies and shrinks
     runs of neighbouring ids before the shuffle; the rows of ``among`` themselves never move.
+    For a result that is ``reused`` by several actions, the counted sets are stored, so that they are made only once.
     """
     word = F.shiftright(id_column, 6)
     bit = F.expr(f"shiftleft(1L, int(`{id_column}` & 63))")
@@ -113,6 +116,8 @@ def with_id_position(rows: DataFrame, among: DataFrame, key: str, id_column: str
     words = among.groupBy(key, word.alias("_word")).agg(F.bit_or(bit).alias("_ids"))
     groups = OrderedGroups(words, [key], ["_word"], probe=among)
     counted = groups.with_earlier_sum("_before", F.bit_count("_ids"))
+    if reused:
+        counted = materialize(counted)
     rows, on = rows.withColumn("_word", word), [key, "_word"]
     if groups.is_hot is None:
         placed = rows.join(counted, on)

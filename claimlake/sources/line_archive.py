@@ -25,4 +25,4 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def with_line_index(lines: DataFrame) -> DataFrame:
     """Give the stored ``lines`` of `read_lines` their number within the file (indice), from 0."""
-    return with_id_position(lines, lines, "fichero", "linea_id", "indice")
+    return with_id_position(lines, lines, "fichero", "linea_id", "indice", reused=True)

@@ -10,7 +10,7 @@ import pytest
 from claimlake.full_run import Platform
 from claimlake.plans import claim_files
 from claimlake.schemas import CLAIM_FIELDS
-from claimlake.sources import claim_json, json_files
+from claimlake.sources import claim_json, json_files, line_archive
 from claimlake.validation import jobs
 from claimlake.validation.jobs import Outputs, validate_exports, validate_line_files
 from tests import brute_force, odd_tables
@@ -155,6 +155,29 @@ def test_lines_are_validated_where_they_are_read(spark, sample_dir, monkeypatch)
     assert "texto" not in verdicts and "evidencia" not in verdicts
 
 
+def test_outputs_share_the_line_numbers_of_an_archive(spark, sample_dir):
+    lines = spark.read.parquet(f"{sample_dir}/claim_lines.parquet").withColumnRenamed("fichero_id", "fichero")
+    plan = physical_plan(line_archive.with_line_index(lines))
+    assert "Window" not in plan and "Aggregate" not in plan
+
+
+def test_an_archive_with_missing_and_repeated_ids(spark, tmp_path, either_size):
+    good, bad = json.dumps(claim()), json.dumps(claim(siniestro_id=1))
+    rows = [(-1, 1, bad), (2, 1, good), (2, 1, good), (3, 1, None), (4, 1, " "), (700, 1, bad), (700, 2, bad)]
+    rows += [(5, None, good), (6, None, bad), (None, 1, bad)]
+    lines = [dict(zip(("linea_id", "fichero_id", "texto"), row)) for row in rows]
+    data_dir, platform = odd_tables.write_folder(tmp_path, {"claim_lines": lines}), Platform(spark, tmp_path / "out")
+    claim_files.raw_to_bronze(spark, data_dir, tmp_path / "out")
+
+    def places(records: list[dict]) -> list[tuple]:
+        return sorted((record["fichero"], record["indice"]) for record in records)
+
+    assert places(rows_of(platform.bronze.read())) == [(1, 0), (1, 1), (1, 1), (1, 2), (2, 0)]
+    assert places(json_lines(platform.outputs.quarantine)) == [(1, 0), (1, 2), (2, 0)]
+    (run,) = rows_of(platform.audit())
+    assert [run[name] for name in ("generados", "validos", "invalidos", "errores", "cargados")] == [8, 3, 5, 5, 3]
+
+
 def test_the_quality_summary_of_bronze(spark, data_dir):
     failing, lines = brute_force.Rules(data_dir), content_lines(data_dir)
     files = grouped(lines, lambda line: line["fichero_id"]) | {None: lines}
