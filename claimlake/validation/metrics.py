@@ -18,25 +18,34 @@ _COUNTS = "registros_entrada bigint, registros_validos bigint, registros_invalid
 
 
 class WriteCounts:
-    """Counts checked claims while the valid ones and the rejects are written, so that neither is read for it."""
+    """Counts checked claims while they are written, either `whole` or as the `valid` and the `rejected` ones.
+
+    No shuffle may lie between the count and the write, as a task before a shuffle can be counted twice.
+    """
 
     def __init__(self, validator: Validator):
-        self._validator, self._valid, self._rejected = validator, Observation(), Observation()
+        self._validator, self._by_reason = validator, Observation()
+        self._valid: Observation | None = None
+
+    def whole(self, checked: DataFrame) -> DataFrame:
+        """All claims, to be written."""
+        numbered = checked.withColumn("_numbers", _reason_numbers(self._validator, checked))
+        counts = _counts(_reasons(self._validator, checked), rows="1")
+        return numbered.observe(self._by_reason, *counts).drop("_numbers")
 
     def valid(self, checked: DataFrame, *columns: str) -> DataFrame:
         """These ``columns`` of the valid claims, to be written."""
+        self._valid = Observation()
         return only_valid(checked).select(*columns).observe(self._valid, F.count("*").alias("rows"))
 
     def rejected(self, checked: DataFrame) -> DataFrame:
-        """The other claims, to be written with no shuffle in between: a task before one may be counted twice."""
-        numbered = only_rejected(checked).withColumn("_numbers", _reason_numbers(self._validator, checked))
-        counts = _counts(_reasons(self._validator, checked), rows="1")
-        return numbered.observe(self._rejected, *counts).drop("_numbers")
+        """The other claims, to be written."""
+        return self.whole(only_rejected(checked))
 
     def totals(self) -> dict:
-        """The _COUNTS of all claims. This waits until both kinds are written."""
-        valid, rejected = self._valid.get["rows"], self._rejected.get
-        return rejected | {"registros_entrada": valid + rejected["registros_invalidos"], "registros_validos": valid}
+        """The _COUNTS of all claims. This waits until they are written."""
+        counts, valid = self._by_reason.get, self._valid.get["rows"] if self._valid else 0
+        return counts | {name: counts[name] + valid for name in ("registros_entrada", "registros_validos")}
 
 
 def validation_figures(

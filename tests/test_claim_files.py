@@ -16,7 +16,7 @@ from claimlake.validation.jobs import Outputs, validate_exports, validate_line_f
 from tests import brute_force, odd_tables
 from tests.brute_force import Members, content_lines, declared_fields, grouped
 from tests.odd_tables import claim
-from tests.support import assert_same_rows, json_lines, physical_plan, rows_of, settings, table_rows
+from tests.support import assert_same_rows, json_lines, physical_plan, rows_of, rows_read, settings, table_rows
 
 NESTED_CLAIM = claim(tipo_seguro=[1.5, {"a": None}], codigo_proveedor=True)
 
@@ -161,6 +161,14 @@ def test_outputs_share_the_line_numbers_of_an_archive(spark, sample_dir):
     assert "Window" not in plan and "Aggregate" not in plan
 
 
+def test_checked_lines_are_not_read_again_to_be_counted(spark, validator, outputs, tmp_path):
+    source = tmp_path / "claims.jsonl"
+    source.write_text(f"{json.dumps(claim())}\n{{}}\n" * 25)
+    scans = rows_read(spark, lambda: validate_line_files(spark, str(source), outputs, validator))
+    # The lines are parsed, numbered, and read for each of the two outputs.
+    assert scans.count(50) == 4
+
+
 def test_an_archive_with_missing_and_repeated_ids(spark, tmp_path, either_size):
     good, bad = json.dumps(claim()), json.dumps(claim(siniestro_id=1))
     rows = [(-1, 1, bad), (2, 1, good), (2, 1, good), (3, 1, None), (4, 1, " "), (700, 1, bad), (700, 2, bad)]
